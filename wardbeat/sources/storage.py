@@ -1,0 +1,110 @@
+"""The shared file system: folders for a job's output, and tables that cut a long lineage."""
+
+import tempfile
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wardbeat.session import is_local
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, spelt as Spark's file sources report it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name, which must be free."""
+    system, location = _locate(spark, source)
+    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardbeat-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
+    """The caller's output folder or, without one, a new folder under `spark.checkpoint.dir`."""
+    return output or f"{_shared_root(spark)}/{label}-{uuid4().hex}"
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer can see is empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(1).select(*columns).limit(0)
+
+
+class WorkFolder:
+    """A uniquely named new folder. These are the only paths that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+
+    def discard_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._system.deleteOnExit(self._location)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table under `spark.checkpoint.dir`, and read from there.
+
+    Unlike a cache, the table survives the loss of executors, and its readers get column pruning and a true size
+    for planning joins.
+    """
+    spark = rows.sparkSession
+    folder = WorkFolder(spark, _shared_root(spark), "step")
+    rows.write.parquet(folder.path)
+    folder.discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def store(rows: DataFrame, path: str, *partition_by: str, rows_per_file: int = 0) -> DataFrame:
+    """Write a new Snappy Parquet table and return it as read back. An existing path is refused, never replaced."""
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy=partition_by, compression="snappy")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
