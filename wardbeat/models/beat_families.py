@@ -4,8 +4,6 @@ Beats are first summed into the cells of a coarse grid over their shape. The gri
 millions of beats and one with ten reach the clustering with equally few rows, and no two beats are ever compared.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -76,5 +74,8 @@ def shape_families(beats: DataFrame, min_correlation: float = 0.9) -> DataFrame:
             shape_sum.alias("shape_sum"),
         )
     )
-    merge = partial(_merge_cells, min_correlation=min_correlation)
+
+    def merge(of_one_lead: pd.DataFrame) -> pd.DataFrame:
+        return _merge_cells(of_one_lead, min_correlation)
+
     return cells.groupBy("patient_id", "lead").applyInPandas(merge, _FAMILY_SCHEMA)

@@ -68,7 +68,7 @@ def envelope_repair(spark: SparkSession, data_dir: str, output: str | None = Non
     field_list = schema_usage.load_field_list(read_table(spark, data_dir, "schema_files"))
     repairs = store(repair_envelopes(room_messages(spark, data_dir), field_list), f"{output}/repairs")
     messages = repairs.select("topic", "msg_key", F.col("repaired_value").cast("binary").alias("msg_value"))
-    TopicFolder.create(spark, f"{output}/replay_topics").publish(messages, batch_id=0)
+    TopicFolder.create(spark, f"{output}/replay_topics").publish(messages, "repair", batch_id=0)
     return repairs.drop("msg_key")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -14,37 +15,37 @@ _SETTINGS = {
 
 # Telemetry compresses about thirtyfold, so on one machine even a small file is worth splitting over the cores.
 _LOCAL_SETTINGS = {
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
-def _names_one_machine(master: str) -> bool:
-    return master == "local" or master.startswith("local[")
-
-
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in this process, and so see its disk and its memory."""
-    return _names_one_machine(spark.sparkContext.master)
+    """Whether all tasks run in one process, and so share its disk and its memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` counts."""
-    builder = SparkSession.builder.appName("wardbeat").config(map=_SETTINGS)
-    if master:
-        builder = builder.master(master)
-        if _names_one_machine(master):
-            builder = builder.config(map=_LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("wardbeat").config(map={**_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        _set_where_unset(spark, {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)})
+    return spark
+
+
+def _set_where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those of `defaults` that the session hasn't set, for the length of a `with` block."""
-    applied = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, defaults[key])
+    applied = _set_where_unset(spark, defaults)
     try:
         yield
     finally:

@@ -1,6 +1,7 @@
 """The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbeat.schemas import TABLE_SCHEMAS
 from wardbeat.sources import storage
@@ -16,6 +17,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_schema_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of schema files in the form of the table schema_files."""
+    files = spark.read.text(folder, wholetext=True)
+    return files.select("_metadata.file_name", F.col("value").alias("file_text"))
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Follow a Parquet folder. The file source refuses a single file, but takes a pattern that matches only it."""
     if storage.is_file(spark, path):

@@ -6,6 +6,7 @@ Both give rows in the message layout, so no job needs to know which it is talkin
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from wardbeat.sources.tables import stream_parquet, table_path
 # The columns that name folders come last, in folder order, as a stream started on an empty folder requires.
 _FOLDER_SCHEMA = (
     "partition_id bigint, msg_offset bigint, broker_ts timestamp, msg_key binary, msg_value binary, "
-    "batch_id bigint, topic string"
+    "publisher bigint, batch_id bigint, topic string"
 )
 
 # `monotonically_increasing_id` numbers a task's rows within this range.
 _OFFSETS_PER_BATCH = 1 << 33
+_PARTITIONS_PER_PUBLISHER = 1 << 31
 
 
 class Topics(Protocol):
@@ -38,13 +40,13 @@ class Topics(Protocol):
     def stream_new(self, topics: Sequence[str] | None, bookmark: str) -> DataFrame:
         """Follow the topics from their present end, which may be remembered in the folder `bookmark`."""
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Send each row's msg_key and msg_value to its topic."""
+    def publish(self, messages: DataFrame, publisher: str, batch_id: int) -> None:
+        """Send each row's msg_key and msg_value to its topic. `publisher` names the sequence of batch ids."""
 
 
 @dataclass(frozen=True)
 class TopicFolder:
-    """Messages in Parquet: a recorded table, or what one publisher has written, with a folder per topic."""
+    """Messages in Parquet: a recorded table, or what publishers have written, with a folder per topic."""
 
     spark: SparkSession
     path: str
@@ -76,17 +78,17 @@ class TopicFolder:
         messages = lookup(self.stream(topics), ends, PARTITION, spread_by="msg_offset", how="left")
         return messages.where(F.col("seen").isNull() | (F.col("msg_offset") > F.col("seen"))).drop("seen")
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        """Store a batch exactly once. Each task acts as a partition whose offsets grow from batch to batch."""
-        row_number = F.monotonically_increasing_id() % _OFFSETS_PER_BATCH
+    def publish(self, messages: DataFrame, publisher: str, batch_id: int) -> None:
+        """Store a batch exactly once. Each publisher's task is a partition whose offsets grow from batch to batch."""
+        publisher_no = crc32(publisher.encode())
         placed = messages.withColumns(
             {
-                "partition_id": F.spark_partition_id().cast("bigint"),
-                "msg_offset": row_number + batch_id * _OFFSETS_PER_BATCH,
+                "partition_id": F.spark_partition_id().cast("bigint") + publisher_no * _PARTITIONS_PER_PUBLISHER,
+                "msg_offset": F.monotonically_increasing_id() % _OFFSETS_PER_BATCH + batch_id * _OFFSETS_PER_BATCH,
                 "broker_ts": F.current_timestamp(),
             }
         )
-        BatchTable(self.spark, self.path, MESSAGE_SCHEMA, partition_by="topic").write(placed, batch_id)
+        BatchTable(self.spark, f"{self.path}/publisher={publisher_no}", MESSAGE_SCHEMA, "topic").write(placed, batch_id)
 
 
 def _of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
@@ -114,7 +116,7 @@ class KafkaCluster:
         """Follow the topics from their latest offsets. Spark keeps those in the checkpoint and needs no bookmark."""
         return _from_kafka(self.spark.readStream.format("kafka").options(**self._source(topics, "latest")).load())
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
+    def publish(self, messages: DataFrame, publisher: str, batch_id: int) -> None:
         """Send a batch at least once: Kafka receives a repeated batch again."""
         records = messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").mode("append").options(**self._connection).save()

@@ -35,7 +35,7 @@ def alert_topic_folder(spark: SparkSession, output: str) -> TopicFolder:
 def announce(alerts: DataFrame, batch_id: int, log: BatchTable, destination: Topics) -> None:
     """Log a batch of alerts and publish it from the log, so that what is sent has been stored."""
     if log.write(alerts, batch_id):
-        destination.publish(encode_alerts(log.read_batch(batch_id)), batch_id)
+        destination.publish(encode_alerts(log.read_batch(batch_id)), log.path, batch_id)
 
 
 def start_alerting(

@@ -30,6 +30,6 @@ def start_publishing(
 
     def publish(readings: DataFrame, batch_id: int) -> None:
         quarantine.write(unpublishable(readings), batch_id)
-        destination.publish(encode_readings(readings, field_list), batch_id)
+        destination.publish(encode_readings(readings, field_list), job.output, batch_id)
 
     job.start("publish", gateway_readings.writeStream.foreachBatch(publish))
