@@ -57,14 +57,14 @@ def test_a_stream_opened_on_an_empty_topic_folder_sees_what_is_published_later(s
     assert rows_of(drain_to_table(stream, output, "seen").select("topic", "msg_value")) == [("007_room", b"v")]
 
 
-def test_kafka_records_map_to_messages_and_back(spark, tmp_path):
+def test_kafka_records_map_to_messages_and_back(spark, tmp_path, monkeypatch):
     sent, arrival = tmp_path / "sent.json", moment(5)
 
     # A made-up data source with the connector's columns. Its one record carries the options that it was given.
     class Connector(DataSource, DataSourceReader, DataSourceWriter):
         @classmethod
         def name(cls):
-            return "kafka"
+            return "made_up_connector"
 
         def schema(self):
             return "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -83,9 +83,9 @@ def test_kafka_records_map_to_messages_and_back(spark, tmp_path):
                 sent.write_text(json.dumps([record.topic, record.key.decode(), record.value.decode(), dict(self.options)]))
             return WriterCommitMessage()
 
-    session = spark.newSession()
-    session.dataSource.register(Connector)
-    cluster, servers = KafkaCluster(session, "broker.example:9092"), {"kafka.bootstrap.servers": "broker.example:9092"}
+    spark.dataSource.register(Connector)
+    monkeypatch.setattr("wardbeat.sources.topics.KAFKA_FORMAT", Connector.name())
+    cluster, servers = KafkaCluster(spark, "broker.example:9092"), {"kafka.bootstrap.servers": "broker.example:9092"}
     messages = cluster.read(["ICU_room", "ICC_room"])
     [(*placement, options)] = rows_of(messages)
     assert placement == ["ICU_room", 3, 7, arrival, b"k"]

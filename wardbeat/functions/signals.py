@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardbeat.functions.columns import ColumnOrName
+from wardbeat.functions.columns import ColumnOrName, as_column
 
 SPIKE_MV = 2.0
 
@@ -21,3 +21,8 @@ def is_spike(signal: ColumnOrName = "ecg_signal", threshold: float | Column = SP
 def is_flat(signal: ColumnOrName = "ecg_signal") -> Column:
     """Whether the signal is 0 or -0. A plain `= 0` would be pushed into Parquet, which tells the two apart."""
     return F.abs(signal) == 0
+
+
+def unsigned_zero(signal: ColumnOrName = "ecg_signal") -> Column:
+    """The signal with -0 turned into 0. Streaming state compares keys bit by bit, and would tell the two apart."""
+    return F.when(is_flat(signal), F.abs(signal)).otherwise(as_column(signal))

@@ -7,18 +7,50 @@ from wardbeat.functions import object_names as names
 from wardbeat.functions.times import utc_day
 from wardbeat.operators.bucket_checks import verify_checksums, with_claim
 from wardbeat.operators.parquet_objects import is_broken, is_reading, unpack_objects
-from wardbeat.schemas import ARCHIVE_COLUMNS
+from wardbeat.schemas import ARCHIVE_SCHEMA
 from wardbeat.settings import ARCHIVE_WINDOW_MS
-from wardbeat.sources.checksums import MAX_ROWS_PER_FILE, file_checksums
-from wardbeat.sources.storage import materialize, store
+from wardbeat.sources.batch_tables import BatchTable
+from wardbeat.sources.checksums import CHECKSUM_SCHEMA, MAX_ROWS_PER_FILE, file_checksums
+from wardbeat.sources.storage import materialize
+
+_DAILY_SCHEMA = f"archive_day date, object_name string, {ARCHIVE_SCHEMA}"
+
+# A daily file's path below its table has three parts: run, day and name.
+_FILE_DEPTH = 3
 
 
 def compact(objects: DataFrame, output: str) -> DataFrame:
-    """Compact the patients' verified files, and return their readings as read back.
+    """Compact the patients' verified files that aren't compacted yet, and return all compacted readings.
 
     Writes `daily` (by archive_day), its `checksums`, and `held_back`: the other data objects with the reason.
-    Raises if any object's readings in the daily files aren't as many as in its source.
+    Raises if any object's readings in the daily files aren't as many as in its source. Files that a crash left
+    without checksums get them in the next run.
     """
+    spark = objects.sparkSession
+    daily = BatchTable(spark, f"{output}/daily", _DAILY_SCHEMA, "archive_day", MAX_ROWS_PER_FILE, keeps_empty=True)
+    checksums = BatchTable(spark, f"{output}/checksums", CHECKSUM_SCHEMA, keeps_empty=True)
+    held_back = BatchTable(spark, f"{output}/held_back", "object_name string, reason string", keeps_empty=True)
+    run = daily.next_batch_id()
+
+    compacted = daily.read().select("object_name").distinct()
+    verdicts = materialize(_verdicts(objects).join(compacted, "object_name", "left_anti"))
+    approved = objects.join(verdicts.where(F.col("reason").isNull()), "object_name")
+    opened = materialize(unpack_objects(approved, "archive_day"))
+
+    broken = opened.where(is_broken()).select("object_name", F.col("content").alias("reason"))
+    held_back.write(verdicts.dropna(subset="reason").drop("archive_day").union(broken), held_back.next_batch_id())
+
+    readings = opened.where(is_reading())
+    by_day = readings.hint("rebalance", "archive_day").sortWithinPartitions("archive_day", "object_name", "timestamp")
+    daily.write(by_day, run)
+    _confirm_row_counts(readings, daily.read_batch(run))
+    for unprotected in range(checksums.next_batch_id(), run + 1):
+        checksums.write(file_checksums(spark, daily.batch_path(unprotected), _FILE_DEPTH), unprotected)
+    return daily.read().drop("batch_id")
+
+
+def _verdicts(objects: DataFrame) -> DataFrame:
+    """Each data object's archive_day, and the `reason` to hold it back that its name or checksum gives, if any."""
     status = F.col("status")
     objection = (
         F.when(~names.is_nested(), "flat_layout")
@@ -26,23 +58,9 @@ def compact(objects: DataFrame, output: str) -> DataFrame:
         .when(status == "NEW", "no_checksum")
         .when(status == "CHANGED", "checksum_mismatch")
     )
-    verdicts = materialize(
-        with_claim(verify_checksums(objects).where(status != "MISSING")).select(
-            "object_name", objection.alias("reason"), utc_day(F.col("claim.end_ms") - ARCHIVE_WINDOW_MS).alias("archive_day")
-        )
-    )
-    approved = objects.join(verdicts.where(F.col("reason").isNull()), "object_name")
-    opened = materialize(unpack_objects(approved, "archive_day"))
-
-    readings = opened.where(is_reading()).select("archive_day", "object_name", *ARCHIVE_COLUMNS)
-    by_day = readings.hint("rebalance", "archive_day").sortWithinPartitions("archive_day", "object_name", "timestamp")
-    daily = store(by_day, f"{output}/daily", "archive_day", rows_per_file=MAX_ROWS_PER_FILE)
-    _confirm_row_counts(readings, daily)
-    store(file_checksums(objects.sparkSession, f"{output}/daily", depth=2), f"{output}/checksums")
-
-    broken = opened.where(is_broken()).select("object_name", F.col("content").alias("reason"))
-    store(verdicts.dropna(subset="reason").drop("archive_day").unionByName(broken), f"{output}/held_back")
-    return daily
+    day = utc_day(F.col("claim.end_ms") - ARCHIVE_WINDOW_MS)
+    present = with_claim(verify_checksums(objects).where(status != "MISSING"))
+    return present.select("object_name", objection.alias("reason"), day.alias("archive_day"))
 
 
 def _confirm_row_counts(sources: DataFrame, daily: DataFrame) -> None:

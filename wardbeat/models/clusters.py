@@ -24,8 +24,8 @@ def assign_clusters(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
 def _fit(points: DataFrame, clusters: int, wanted_share: float, max_starts: int) -> list[Centre]:
     """The best of several starts, stopping at the first that leaves at most `wanted_share` of the spread."""
     spread = points.agg(sum(F.var_pop(name) for name in POINT) * F.count("*")).first()[0]
-    if spread is None:
-        return []
+    if not spread:
+        return [list(point) for point in points.select(*POINT).take(1)]
     vectors = points.select(array_to_vector(F.array(*POINT)).alias("features"))
     fits = []
     for seed in range(max_starts):

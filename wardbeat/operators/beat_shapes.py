@@ -26,13 +26,18 @@ _STEP_MS = 4
 _GRID_MS = np.arange(-360, 561, _STEP_MS)
 SHAPE_OFFSETS_MS = tuple(range(-120, 321, 8))
 
-# Averaging over 20 and then 16 ms cancels 50 and 60 Hz hum, and blurs each edge of a wave by about 8 ms.
+# Averaging over 20 and then 16 ms cancels 50 and 60 Hz hum.
 _SMOOTHING = np.convolve(np.convolve(np.ones(5), np.ones(4)), np.ones(2)) / 40
-_BLUR_MS = 8
 
-_MAX_SAMPLE_GAP_MS = 40
+# The trace is quiet where its slope stays below this share of the steepest for this many points.
 _QUIET_SLOPE_SHARE = 0.06
 _QUIET_POINTS = 4
+
+# Smoothing carries a wave's slope beyond its edge, as far as the filter's tail outweighs the quiet share.
+_BLUR_MS = _STEP_MS * int((_SMOOTHING[: len(_SMOOTHING) // 2].cumsum() >= _QUIET_SLOPE_SHARE).sum())
+
+_BASELINE_LEAD_MS = 8
+_MAX_SAMPLE_GAP_MS = 40
 _MIN_WAVE_MV = 0.04
 _ASSUMED_RR_MS = 800
 
@@ -91,7 +96,7 @@ def _measure(traces: np.ndarray, rr_ms: np.ndarray) -> tuple[list[np.ndarray], n
     edge = len(_SMOOTHING) // 2
     smooth = sliding_window_view(np.pad(traces, [(0, 0), (edge, edge)], "edge"), len(_SMOOTHING), axis=1) @ _SMOOTHING
     onset, end = _qrs_bounds(np.gradient(smooth, axis=1))
-    heights = smooth - _value_at(smooth, onset - _BLUR_MS)[:, None]
+    heights = smooth - _value_at(smooth, onset - _BASELINE_LEAD_MS)[:, None]
 
     # The searches shrink with the cycle, lest they find a wave of the beat before or after.
     cycle = np.nan_to_num(rr_ms, nan=_ASSUMED_RR_MS)

@@ -29,13 +29,17 @@ def _folder_value(folder: str) -> str:
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table. It is an ordinary partitioned Parquet folder that any engine can read."""
+    """An append-only table. It is an ordinary partitioned Parquet folder that any engine can read.
+
+    A batch without rows leaves no trace, unless the table `keeps_empty` ones as proof that a run has ended.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: str | None = None
     rows_per_file: int = 0
+    keeps_empty: bool = False
 
     def batch_path(self, batch_id: int) -> str:
         """The folder of one batch."""
@@ -51,7 +55,7 @@ class BatchTable:
         return max((int(_folder_value(folder)) for folder in folders), default=-1) + 1
 
     def write(self, rows: DataFrame, batch_id: int, partitions: Collection[object] = ()) -> bool:
-        """Publish a batch unless that was done before, and tell whether it exists now; an empty one leaves no trace.
+        """Publish a batch unless that was done before, and tell whether it exists now.
 
         `partitions` get a folder even if no row falls into them.
         """
@@ -63,7 +67,7 @@ class BatchTable:
         staged = storage.store(rows.select(*self._columns), staging.path, *layout, rows_per_file=self.rows_per_file)
         for value in partitions:
             storage.make_folder(self.spark, f"{staging.path}/{self.partition_by}={value}")
-        if not partitions and staged.isEmpty():
+        if not (partitions or self.keeps_empty) and staged.isEmpty():
             staging.discard()
             return False
         storage.move_folder(self.spark, staging.path, self.batch_path(batch_id))

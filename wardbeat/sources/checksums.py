@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from wardbeat.functions.object_names import checksum_line
 
+CHECKSUM_SCHEMA = "file string, md5 string, md5_line string"
+
 # Files are hashed in one piece, which Spark allows up to 2 GB. This many readings stay far below that.
 MAX_ROWS_PER_FILE = 16_000_000
 
@@ -15,7 +17,7 @@ def relative_file(depth: int) -> Column:
 
 
 def file_checksums(spark: SparkSession, folder: str, depth: int = 1) -> DataFrame:
-    """One row per Parquet file below `folder`: file (see `relative_file`), md5 and md5_line."""
+    """One row in `CHECKSUM_SCHEMA` per Parquet file below `folder`; `file` is as in `relative_file`."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.parquet", recursiveFileLookup=True)
     digests = files.select(relative_file(depth).alias("file"), F.md5("content").alias("md5"))
     return digests.withColumn("md5_line", checksum_line("md5", "file"))

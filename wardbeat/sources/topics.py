@@ -17,6 +17,8 @@ from wardbeat.sources import storage
 from wardbeat.sources.batch_tables import BatchTable
 from wardbeat.sources.tables import stream_parquet, table_path
 
+KAFKA_FORMAT = "kafka"
+
 # The columns that name folders come last, in folder order, as a stream started on an empty folder requires.
 _FOLDER_SCHEMA = (
     "partition_id bigint, msg_offset bigint, broker_ts timestamp, msg_key binary, msg_value binary, "
@@ -106,20 +108,20 @@ class KafkaCluster:
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """All messages that the brokers still hold."""
-        return _from_kafka(self.spark.read.format("kafka").options(**self._source(topics, "earliest")).load())
+        return _from_kafka(self.spark.read.format(KAFKA_FORMAT).options(**self._source(topics, "earliest")).load())
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Follow the topics from their earliest offsets."""
-        return _from_kafka(self.spark.readStream.format("kafka").options(**self._source(topics, "earliest")).load())
+        return _from_kafka(self.spark.readStream.format(KAFKA_FORMAT).options(**self._source(topics, "earliest")).load())
 
     def stream_new(self, topics: Sequence[str] | None, bookmark: str) -> DataFrame:
         """Follow the topics from their latest offsets. Spark keeps those in the checkpoint and needs no bookmark."""
-        return _from_kafka(self.spark.readStream.format("kafka").options(**self._source(topics, "latest")).load())
+        return _from_kafka(self.spark.readStream.format(KAFKA_FORMAT).options(**self._source(topics, "latest")).load())
 
     def publish(self, messages: DataFrame, publisher: str, batch_id: int) -> None:
         """Send a batch at least once: Kafka receives a repeated batch again."""
         records = messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").mode("append").options(**self._connection).save()
+        records.write.format(KAFKA_FORMAT).mode("append").options(**self._connection).save()
 
     @property
     def _connection(self) -> dict[str, str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbeat.functions.signals import is_flat, is_spike
+from wardbeat.functions.signals import is_flat, is_spike, unsigned_zero
 from wardbeat.functions.times import MINUTE_MS, SECOND_MS, window_number
 from wardbeat.operators.joins import lookup
 from wardbeat.schemas import POSITION, READING_FIELDS
@@ -50,6 +50,7 @@ def distinct_readings(readings: DataFrame, remember_ms: int | None = None) -> Da
     job: a copy is then recognised if it reaches the broker within that time of the first. Event time plays no part,
     so late readings and reset clocks are safe either way.
     """
+    readings = readings.withColumn("ecg_signal", unsigned_zero())
     if remember_ms is None:
         firsts = readings.dropDuplicates(list(READING_FIELDS))
     else:
