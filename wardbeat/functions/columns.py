@@ -1,5 +1,7 @@
 """Small aids for writing column expressions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def struct_of(members: Mapping[str, Column]) -> Column:
+    """A struct with these members, in this order."""
+    return F.struct(*[value.alias(name) for name, value in members.items()])
+
+
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 

@@ -14,11 +14,6 @@ from wardbeat.functions.columns import ColumnOrName, as_column, evaluate_once
 DOCUMENT = "_document"
 
 _FENCE = uuid4().int >> 70
-_STRICT_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
 
 
 def with_document(rows: DataFrame, value: ColumnOrName = "msg_value") -> DataFrame:
@@ -59,29 +54,6 @@ def unreadable_reason(value: ColumnOrName = "msg_value") -> Column:
     )
 
 
-def scan_object(value: ColumnOrName, members: str) -> Column:
-    """Read only the given members of a JSON object, at half the cost of `with_document`.
-
-    `scanned_members` gives their values, and `scan_fits` tells whether the text was strict JSON of that shape.
-    """
-    fence = f'{{"fence":{_FENCE}}}'
-    fenced = F.concat(F.lit(f'{{"items":[{fence},'), as_column(value).cast("string"), F.lit(f",{fence}]}}"))
-    return F.from_json(fenced, f"items array<struct<fence: bigint, {members}>>, misfit string", _STRICT_OPTIONS)
-
-
-def scanned_members(scan: Column) -> Column:
-    """The struct of members that `scan_object` read."""
-    return F.get(scan["items"], 1)
-
-
-def scan_fits(value: ColumnOrName, scan: Column) -> Column:
-    """True only for strict JSON whose members have the types that `scan_object` asked for; never null."""
-    items = scan["items"]
-    fenced = (F.size(items) == 3) & (F.get(items, 0)["fence"] == _FENCE) & (F.get(items, 2)["fence"] == _FENCE)
-    fits = scan["misfit"].isNull() & fenced & F.is_valid_utf8(as_column(value).cast("string"))
-    return F.coalesce(fits, F.lit(False))
-
-
 def json_kind(variant: Column) -> Column:
     """One of string, integer, fraction, boolean, null, array and object. An integer is written without a point."""
     sql_type = F.schema_of_variant(variant)

@@ -5,22 +5,12 @@ from json import dumps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbeat.functions import routine
 from wardbeat.functions import strict_json as json
-from wardbeat.functions.columns import evaluate_once
+from wardbeat.functions.columns import evaluate_once, struct_of
 from wardbeat.functions.signals import is_finite
 from wardbeat.operators.envelopes import json_object, wrap
-from wardbeat.schemas import ALERT_TOPIC, POSITION, POSITION_SCHEMA
-
-# The wire form, in order: JSON key, declared type, and the alert column that it carries. Existing consumers rely
-# on the spelling of the third key, and on finding the patient under `room`.
-WIRE_FIELDS = (
-    ("monitor_id", "string", "monitor_id"),
-    ("alert_type", "string", "alert_type"),
-    ("max_ecg_sinal", "double", "max_ecg_signal"),
-    ("room", "string", "patient_id"),
-    ("start", "int64", "start_ms"),
-    ("end", "int64", "end_ms"),
-)
+from wardbeat.schemas import ALERT_TOPIC, POSITION, POSITION_SCHEMA, WIRE_FIELDS
 
 ALERT_ROW_COLUMNS = (*POSITION, "monitor_id", "alert_type", "patient_id", "max_ecg_signal", "start_ms", "end_ms")
 ALERT_ROW_SCHEMA = (
@@ -74,17 +64,19 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
     """Judge every message of the alert topic, bare or in an envelope; `reason` is null if it is an alert."""
     wire_type = f"struct<{', '.join(f'{key}: variant' for key, _, _ in WIRE_FIELDS)}>"
     body = F.when(json.has_member(".payload"), json.member(".payload", wire_type)).otherwise(json.member("", wire_type))
-    opened = json.with_document(messages).withColumn("body", body)
-    typed = F.struct(*[_typed(F.col("body")[key], kind).alias(column) for key, kind, column in WIRE_FIELDS])
-    first_bad = F.coalesce(*[F.when(F.col("alert")[column].isNull(), key) for key, _, column in WIRE_FIELDS])
-    reason = F.when(F.col("body").isNull(), F.coalesce(json.unreadable_reason(), F.lit("not_object"))).when(
-        first_bad.isNotNull(), "bad_field"
-    )
-    return evaluate_once(opened, "alert", typed).select(
+    pieces = F.col("pieces")
+    opened = evaluate_once(messages, "pieces", F.when(routine.is_alert(), routine.pieces()))
+    opened = json.with_document(opened, F.when(pieces.isNull(), F.col("msg_value"))).withColumn("body", body)
+
+    parsed = struct_of({key: _typed(F.col("body")[key], kind) for key, kind, _ in WIRE_FIELDS})
+    alert = F.when(pieces.isNotNull(), struct_of(routine.alert_values(pieces))).otherwise(parsed)
+    first_bad = F.coalesce(*[F.when(F.col("alert")[key].isNull(), key) for key, _, _ in WIRE_FIELDS])
+    fault = F.coalesce(json.unreadable_reason(), F.when(F.col("body").isNull(), "not_object").otherwise("bad_field"))
+    return evaluate_once(opened, "alert", alert).select(
         *POSITION,
         "broker_ts",
-        "alert.*",
-        reason.alias("reason"),
+        *[F.col("alert")[key].alias(column) for key, _, column in WIRE_FIELDS],
+        F.when(first_bad.isNotNull(), fault).alias("reason"),
         F.when(F.col("body").isNotNull(), first_bad).alias("field_name"),
         F.when(first_bad.isNotNull(), F.col("msg_value")).alias("msg_value"),
     )

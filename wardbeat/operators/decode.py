@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbeat.functions import routine
 from wardbeat.functions import strict_json as json
-from wardbeat.functions.columns import evaluate_once
+from wardbeat.functions.columns import evaluate_once, struct_of
 from wardbeat.functions.signals import is_finite
-from wardbeat.functions.times import parse_time_ms
 from wardbeat.operators.joins import lookup
-from wardbeat.schemas import PARTITION, POSITION, READING_FIELDS
+from wardbeat.operators.readings import with_event_time
+from wardbeat.schemas import MESSAGE_COLUMNS, PARTITION, POSITION, READING_FIELDS, READING_TYPES
 
 READING_COLUMNS = (*POSITION, "broker_ts", *READING_FIELDS, "event_ms")
 QUARANTINE_COLUMNS = (*POSITION, "broker_ts", "reason", "field_name", "msg_key", "msg_value")
@@ -30,6 +31,36 @@ def _coerced(value: Column, sql_type: str, quoted_form: str) -> Column:
     return F.when(~is_misspelt, value.try_cast(sql_type))
 
 
+def _parsed_values(payload: Column) -> dict[str, Column]:
+    return {name: payload[name] for name in READING_FIELDS} | {
+        "ecg_signal": _coerced(payload["ecg_signal"], "double", _DECIMAL_TEXT),
+        "sampling_rate": _coerced(payload["sampling_rate"], "int", _INTEGER_TEXT),
+    }
+
+
+def _is_absent(payload: Column, name: str) -> Column:
+    value = payload[name]
+    return value.isNull() if READING_TYPES[name] == "string" else value.isNull() | F.is_variant_null(value)
+
+
+def _with_fields(messages: DataFrame) -> DataFrame:
+    """Add the reading fields, `_fault` if there is no payload, and the `field_name` of the first that it lacks."""
+    pieces, payload = F.col("_pieces"), F.col("_payload")
+    is_routine = pieces.isNotNull()
+    opened = evaluate_once(messages, "_pieces", F.when(routine.is_envelope(), routine.pieces()))
+    opened = json.with_document(opened, F.when(~is_routine, F.col("msg_value")))
+    # The document tells whether the text is sound, but doesn't keep how its values were spelt.
+    as_spelt = F.from_json(F.col("msg_value").cast("string"), _PAYLOAD)["payload"]
+    opened = evaluate_once(opened, "_payload", F.when(json.is_object(".payload"), as_spelt))
+
+    fault = F.coalesce(json.unreadable_reason(), F.when(payload.isNull(), "no_payload"))
+    first_absent = F.coalesce(*[F.when(_is_absent(payload, name), name) for name in READING_FIELDS])
+    problems = {"_fault": fault, "field_name": F.when(payload.isNotNull(), first_absent)}
+    cut = struct_of(routine.reading_values(pieces) | dict.fromkeys(problems, F.lit(None)))
+    fields = F.when(is_routine, cut).otherwise(struct_of(_parsed_values(payload) | problems))
+    return evaluate_once(opened, "_fields", fields).select(*messages.columns, "_fields.*")
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Judge every message: add the seven reading fields, event_ms, and a `reason` that is null if it decodes.
 
@@ -37,45 +68,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     `field_name`), bad_signal, bad_rate and bad_time. The schema block and extra keys are ignored. Only a message
     that fails keeps its bulky msg_value.
     """
-    scanned = evaluate_once(messages, "_scan", json.scan_object("msg_value", _PAYLOAD))
-    scanned = scanned.withColumn("_misfit", ~json.scan_fits("msg_value", F.col("_scan")))
-    # Only the few messages that don't fit are parsed in full, to learn what is wrong with them.
-    scanned = json.with_document(scanned, F.when(F.col("_misfit"), F.col("msg_value")))
-    envelope_fault = F.coalesce(json.unreadable_reason(), F.when(~json.is_object(".payload"), "no_payload"))
-
-    payload = json.scanned_members(F.col("_scan"))["payload"]
-    typed = F.struct(
-        *[payload[name].alias(name) for name in ("monitor_id", "patient_id", "room", "created", "lead")],
-        _coerced(payload["ecg_signal"], "double", _DECIMAL_TEXT).cast("float").alias("ecg_signal"),
-        _coerced(payload["sampling_rate"], "int", _INTEGER_TEXT).alias("sampling_rate"),
-        parse_time_ms(payload["created"]).alias("event_ms"),
-        F.coalesce(F.when(F.col("_misfit"), envelope_fault), F.when(payload.isNull(), "no_payload")).alias("fault"),
-        F.coalesce(*[F.when(_is_absent(payload, name), name) for name in READING_FIELDS]).alias("first_absent"),
-    )
-    reading = F.col("_reading")
-    reason = (
-        F.when(reading["fault"].isNotNull(), reading["fault"])
-        .when(reading["first_absent"].isNotNull(), "missing_field")
-        .when(reading["ecg_signal"].isNull() | ~is_finite(reading["ecg_signal"]), "bad_signal")
-        .when(reading["sampling_rate"].isNull(), "bad_rate")
-        .when(reading["event_ms"].isNull(), "bad_time")
+    signal = F.col("ecg_signal").cast("float")
+    reason = F.coalesce(
+        "_fault",
+        F.when(F.col("field_name").isNotNull(), "missing_field")
+        .when(signal.isNull() | ~is_finite(signal), "bad_signal")
+        .when(F.col("sampling_rate").isNull(), "bad_rate")
+        .when(F.col("event_ms").isNull(), "bad_time"),
     )
-    return evaluate_once(scanned, "_reading", typed).select(
-        *POSITION,
-        "broker_ts",
-        "msg_key",
-        F.when(reason.isNotNull(), F.col("msg_value")).alias("msg_value"),
-        *[reading[name].alias(name) for name in (*READING_FIELDS, "event_ms")],
-        reason.alias("reason"),
-        F.when(reading["fault"].isNull(), reading["first_absent"]).alias("field_name"),
+    return (
+        with_event_time(_with_fields(messages), "created")
+        .withColumns({"ecg_signal": signal, "reason": reason})
+        .withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
+        .select(*MESSAGE_COLUMNS, *READING_FIELDS, "event_ms", "reason", "field_name")
     )
 
 
-def _is_absent(payload: Column, name: str) -> Column:
-    value = payload[name]
-    return value.isNull() | F.is_variant_null(value) if name in ("ecg_signal", "sampling_rate") else value.isNull()
-
-
 def readings_of(decoded: DataFrame) -> DataFrame:
     """The readings among the rows of `decode_messages`."""
     return decoded.where(F.col("reason").isNull()).select(*READING_COLUMNS)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbeat.functions import routine
 from wardbeat.functions import strict_json as json
 from wardbeat.functions.columns import evaluate_once
 from wardbeat.functions.field_definitions import all_objects, uses_name_key
@@ -72,7 +73,7 @@ def _with_field_keys() -> Column:
 def repair_envelopes(messages: DataFrame, field_list_json: str) -> DataFrame:
     """Mend what breaks a schema-reading sink: `name` for `field` is 'renamed', a bare reading is 'wrapped'."""
     definitions, has_payload = F.col("definitions"), json.has_member(".payload")
-    opened = json.with_document(messages).withColumn(
+    opened = json.with_document(messages.where(~routine.is_envelope())).withColumn(
         "definitions", json.member(".schema.fields", "array<struct<field: variant, name: variant>>")
     )
     misnamed = F.size(F.filter(definitions, uses_name_key))

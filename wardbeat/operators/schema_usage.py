@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbeat.functions import field_definitions as fields
+from wardbeat.functions import routine
 from wardbeat.functions import strict_json as json
 from wardbeat.functions.columns import evaluate_once
 from wardbeat.functions.times import arrival_ms
@@ -50,21 +51,38 @@ def _seen_together() -> list[Column]:
     ]
 
 
-def _field_list_text() -> Column:
-    """A message's own field list as a grouping key, so that each distinct list is interpreted only once."""
-    return F.to_json(json.member(".schema.fields", "variant")).alias("field_list")
+def _with_field_list(messages: DataFrame) -> DataFrame:
+    """Add a message's own `field_list` as text to group by, so that each distinct list is interpreted only once.
+
+    Only a message that isn't `is_routine` gets a document.
+    """
+    is_routine = F.col("is_routine")
+    marked = evaluate_once(messages, "is_routine", routine.is_envelope())
+    parsed = json.with_document(marked, F.when(~is_routine, F.col("msg_value")))
+    field_list = F.when(is_routine, routine.field_list()).otherwise(F.to_json(json.member(".schema.fields", "variant")))
+    return parsed.withColumn("field_list", field_list)
 
 
 def _grouped_definitions() -> Column:
     return F.try_parse_json("field_list").try_cast(fields.DEFINITIONS_TYPE)
 
 
-def _payload_shapes(messages: DataFrame, *also_by: Column | str) -> DataFrame:
-    """Messages counted by their payload's `keys` and the `kinds` of its values; few shapes cover them all."""
-    payloads = json.with_document(messages).where(json.is_object(".payload"))
+def _payload_shapes(messages: DataFrame) -> DataFrame:
+    """Messages counted by topic, the `declared` names, their payload's `keys` and the `kinds` of its values.
+
+    Few shapes cover them all. A routine payload has just what its field list declares.
+    """
+    payloads = _with_field_list(messages).where(F.col("is_routine") | json.is_object(".payload"))
     payloads = payloads.withColumn("payload", json.member(".payload", "map<string, variant>"))
     keys, kinds = F.map_keys("payload"), F.transform(F.map_values("payload"), json.json_kind)
-    return payloads.groupBy(*also_by, keys.alias("keys"), kinds.alias("kinds")).agg(*_seen())
+    shapes = payloads.groupBy("topic", "field_list", keys.alias("keys"), kinds.alias("kinds")).agg(*_seen())
+    return shapes.withColumn("named", fields.named_fields(_grouped_definitions())).withColumns(
+        {
+            "declared": F.col("named.name"),
+            "keys": F.coalesce("keys", "named.name"),
+            "kinds": F.coalesce("kinds", F.transform("named.type", routine.json_kind)),
+        }
+    )
 
 
 def file_compatibility(schema_files: DataFrame, messages: DataFrame) -> DataFrame:
@@ -95,9 +113,7 @@ def file_compatibility(schema_files: DataFrame, messages: DataFrame) -> DataFram
 
 def payload_profile(messages: DataFrame) -> DataFrame:
     """Per topic, payload key and JSON type: how often it occurs, how often undeclared, and when."""
-    shapes = _payload_shapes(messages, "topic", _field_list_text())
-    declared = F.transform(_grouped_definitions(), fields.name_of)
-    entries = shapes.withColumn("declared", declared).withColumn("entry", F.explode(F.arrays_zip("keys", "kinds")))
+    entries = _payload_shapes(messages).withColumn("entry", F.explode(F.arrays_zip("keys", "kinds")))
     key, kind = F.col("entry.keys"), F.col("entry.kinds")
     json_type = F.when(kind.isin("integer", "fraction"), "number").otherwise(kind)
     undeclared = F.when(F.array_contains("declared", key), 0).otherwise(F.col("messages"))
@@ -111,8 +127,10 @@ def payload_profile(messages: DataFrame) -> DataFrame:
 def versions_in_use(messages: DataFrame, schema_files: DataFrame) -> DataFrame:
     """Per monitor and field list that it sends: when, how often, and the first schema file that has that list."""
     definitions = F.col("definitions")
-    monitor_id = json.string_value(json.member(".payload.monitor_id", "variant"))
-    sent = json.with_document(messages).groupBy(monitor_id.alias("monitor_id"), _field_list_text()).agg(*_seen())
+    parsed_id = json.string_value(json.member(".payload.monitor_id", "variant"))
+    monitor_id = F.when(F.col("is_routine"), routine.reading_values(routine.pieces())["monitor_id"])
+    senders = _with_field_list(messages).withColumn("monitor_id", monitor_id.otherwise(parsed_id))
+    sent = senders.groupBy("monitor_id", "field_list").agg(*_seen())
     in_use = (
         evaluate_once(sent, "definitions", _grouped_definitions())
         .where(F.col("monitor_id").isNotNull() & fields.all_objects(definitions))

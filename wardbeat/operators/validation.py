@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbeat.functions import routine
 from wardbeat.functions import strict_json as json
 from wardbeat.functions.columns import evaluate_once
 from wardbeat.functions.field_definitions import DEFINITIONS_TYPE, all_objects, declared_fields, uses_name_key
@@ -64,15 +65,19 @@ def breaks_type(declared_type: Column, kind: Column) -> Column:
 
 
 def open_envelopes(messages: DataFrame) -> DataFrame:
-    """Add the message's `definitions`, and `sole_rule`: the finding that rules out further checks, if any."""
-    opened = evaluate_once(
-        json.with_document(messages), "definitions", json.member(".schema.fields", DEFINITIONS_TYPE)
-    )
+    """Add `sole_rule`, the finding that rules out further checks, if any.
+
+    A message that `is_routine` has no findings and stays closed. Any other gets its document and `definitions`.
+    """
+    needs_checks = ~F.col("is_routine")
+    marked = evaluate_once(messages, "is_routine", routine.is_envelope())
+    parsed = json.with_document(marked, F.when(needs_checks, F.col("msg_value")))
+    opened = evaluate_once(parsed, "definitions", json.member(".schema.fields", DEFINITIONS_TYPE))
     fields_usable = all_objects(F.col("definitions")) | ~json.has_member(".schema.fields")
     is_sound = json.is_object(".schema") & json.is_object(".payload") & fields_usable
     is_envelope = json.has_member(".schema") & json.has_member(".payload")
     fault = F.coalesce(json.unreadable_reason(), F.when(is_envelope, "unexpected").otherwise("plain_json"))
-    return opened.withColumn("sole_rule", F.when(~is_sound, fault))
+    return opened.withColumn("sole_rule", F.when(needs_checks & ~is_sound, fault))
 
 
 def with_findings(messages: DataFrame) -> DataFrame:
@@ -93,8 +98,10 @@ def with_findings(messages: DataFrame) -> DataFrame:
     of_declared = F.transform(declared, lambda field: _check_field(field, payload[field["name"]]))
     undeclared = F.array_except(F.map_keys(payload), declared["name"])
     of_undeclared = F.transform(undeclared, lambda name: _finding("extra_field", name))
-    findings = F.when(F.col("sole_rule").isNotNull(), F.array(_finding(F.col("sole_rule")))).otherwise(
-        F.array_compact(F.concat(of_schema, of_declared, of_undeclared))
+    findings = (
+        F.when(F.col("is_routine"), F.array())
+        .when(F.col("sole_rule").isNotNull(), F.array(_finding(F.col("sole_rule"))))
+        .otherwise(F.array_compact(F.concat(of_schema, of_declared, of_undeclared)))
     )
     return opened.select(*messages.columns, "sole_rule", findings.alias("findings"))
 
@@ -158,7 +165,7 @@ def summarize_tallies(tallies: DataFrame) -> DataFrame:
 
 def unreadable_samples(messages: DataFrame) -> DataFrame:
     """The start of each value that isn't UTF-8, in hex, or isn't JSON, as text. The whole value is judged."""
-    judged = json.with_document(messages.where(F.col("msg_value").isNotNull()))
+    judged = json.with_document(messages.where(F.col("msg_value").isNotNull() & ~routine.is_envelope()))
     unreadable = judged.where(F.col(json.DOCUMENT).isNull()).withColumn("rule", json.unreadable_reason())
     as_hex = F.lower(F.hex(F.substring("msg_value", 1, _BINARY_SAMPLE_BYTES)))
     as_text = F.substring(F.col("msg_value").cast("string"), 1, _TEXT_SAMPLE_CHARACTERS)

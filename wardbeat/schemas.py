@@ -8,8 +8,30 @@ ROOM_TOPIC_SUFFIX = "_room"
 POSITION = ("topic", "partition_id", "msg_offset")
 PARTITION = POSITION[:2]
 
-# A reading has seven fields. Each store has its own name for the device clock's text.
-READING_FIELDS = ("monitor_id", "patient_id", "room", "created", "ecg_signal", "lead", "sampling_rate")
+# The seven fields of a reading, with the types that its envelope declares.
+READING_TYPES = {
+    "monitor_id": "string",
+    "patient_id": "string",
+    "room": "string",
+    "created": "string",
+    "ecg_signal": "double",
+    "lead": "string",
+    "sampling_rate": "int32",
+}
+READING_FIELDS = tuple(READING_TYPES)
+
+# An alert on the wire, in order: JSON key, declared type, and the alert column that it carries. Existing consumers
+# rely on the spelling of the third key, and on finding the patient under `room`.
+WIRE_FIELDS = (
+    ("monitor_id", "string", "monitor_id"),
+    ("alert_type", "string", "alert_type"),
+    ("max_ecg_sinal", "double", "max_ecg_signal"),
+    ("room", "string", "patient_id"),
+    ("start", "int64", "start_ms"),
+    ("end", "int64", "end_ms"),
+)
+
+# Each store has its own name for the device clock's text.
 ARCHIVE_COLUMNS = ("monitor_id", "patient_id", "room", "timestamp", "ecg_signal", "lead", "sampling_rate")
 LAKE_COLUMNS = ("monitor_id", "patient_id", "room", "timestamp_text", "ecg_signal", "lead", "sampling_rate")
 
