@@ -8,21 +8,25 @@ Results never depend on this: whatever doesn't match is parsed and judged in ful
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbeat.functions.columns import evaluate_once, struct_of
+from wardbeat.functions.field_definitions import SQL_TYPES
 from wardbeat.schemas import READING_TYPES, WIRE_FIELDS
 
 _WIRE_TYPES = {key: declared_type for key, declared_type, _ in WIRE_FIELDS}
 
-# How a routine value of each declared type is spelt. The lengths keep every number within its type.
+# How a routine value of each declared type is spelt; the group is the value. The lengths keep numbers in range.
 _SPELLINGS = {
-    "string": r'"[\w .:/-]{0,255}+"',
-    "double": r"-?(?:0|[1-9]\d{0,8})\.\d{1,20}",
-    "int32": r"-?(?:0|[1-9]\d{0,8})",
-    "int64": r"-?(?:0|[1-9]\d{0,17})",
+    "string": r'"([\w .:/-]{0,255}+)"',
+    "double": r"(-?(?:0|[1-9]\d{0,8})\.\d{1,20})",
+    "int32": r"(-?(?:0|[1-9]\d{0,8}))",
+    "int64": r"(-?(?:0|[1-9]\d{0,17}))",
 }
-_NUMBER_TYPES = {"double": "double", "int32": "int", "int64": "bigint"}
+
+# The schema block's pattern has two groups of its own, which come before those of the values.
+_SCHEMA_GROUPS = 2
 
 
 def _object(members: Mapping[str, str], more: str = "") -> str:
@@ -52,18 +56,9 @@ def _text() -> Column:
     return F.col("msg_value").cast("string")
 
 
-def _matches(pattern: str) -> Column:
-    return _text().rlike(rf"\A{pattern}\z").eqNullSafe(True)
-
-
 def is_envelope() -> Column:
     """Whether msg_value is a routine envelope; never null."""
-    return _matches(_envelope())
-
-
-def is_alert() -> Column:
-    """Whether msg_value is a routine alert; never null."""
-    return _matches(_record(_WIRE_TYPES))
+    return _text().rlike(rf"\A{_envelope()}\z").eqNullSafe(True)
 
 
 def field_list() -> Column:
@@ -71,34 +66,34 @@ def field_list() -> Column:
     return F.concat(F.lit("["), F.substring_index(F.substring_index(_text(), "]", 1), "[", -1), F.lit("]"))
 
 
+def monitor_id() -> Column:
+    """The sender of a routine envelope."""
+    return F.regexp_extract(_text(), f'"monitor_id": ?{_SPELLINGS["string"]}', 1)
+
+
 def json_kind(declared_type: Column) -> Column:
     """The kind of JSON value that a routine payload has for a field of this type."""
     return F.when(declared_type == "string", "string").when(declared_type == "double", "fraction").otherwise("integer")
 
 
-def pieces() -> Column:
-    """A routine envelope's payload, or a routine alert, cut at its quotation marks."""
-    return F.split(F.substring_index(_text(), "{", -1), '"')
-
-
-def _values(cut: Column, types: Mapping[str, str]) -> dict[str, Column]:
-    """Keys are at the odd places. A number is in the piece after its key, and a text in the piece after that."""
-    values, key_place = {}, 1
-    for key, declared_type in types.items():
-        if declared_type == "string":
-            values[key] = cut[key_place + 2]
-            key_place += 4
-        else:
-            values[key] = F.btrim(cut[key_place + 1], F.lit(":, }")).cast(_NUMBER_TYPES[declared_type])
-            key_place += 2
-    return values
+def _with_values(
+    messages: DataFrame, name: str, pattern: str, types: Mapping[str, str], groups_before: int = 0
+) -> DataFrame:
+    """One pass of the pattern both recognises a text and cuts out its values. Any other text leaves them all empty."""
+    separator = '"'
+    groups = separator.join(f"${groups_before + place + 1}" for place in range(len(types)))
+    cut = F.split(F.regexp_replace(_text(), rf"(?s)\A(?:{pattern}\z|.*+)", groups), separator)
+    texts = F.col(name)
+    values = {key: texts[place].cast(SQL_TYPES[kind]) for place, (key, kind) in enumerate(types.items())}
+    ends_in_number = F.element_at(texts, -1) != ""
+    return evaluate_once(evaluate_once(messages, name, cut), name, F.when(ends_in_number, struct_of(values)))
 
 
-def reading_values(cut: Column) -> dict[str, Column]:
-    """The seven reading fields in the `pieces` of a routine envelope."""
-    return _values(cut, READING_TYPES)
+def with_reading(messages: DataFrame, name: str) -> DataFrame:
+    """Add a struct of the seven reading fields, which is null unless msg_value is a routine envelope."""
+    return _with_values(messages, name, _envelope(), READING_TYPES, _SCHEMA_GROUPS)
 
 
-def alert_values(cut: Column) -> dict[str, Column]:
-    """The values, by wire key, in the `pieces` of a routine alert."""
-    return _values(cut, _WIRE_TYPES)
+def with_alert(messages: DataFrame, name: str) -> DataFrame:
+    """Add a struct of an alert's values by wire key, which is null unless msg_value is a routine alert."""
+    return _with_values(messages, name, _record(_WIRE_TYPES), _WIRE_TYPES)

@@ -64,12 +64,10 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
     """Judge every message of the alert topic, bare or in an envelope; `reason` is null if it is an alert."""
     wire_type = f"struct<{', '.join(f'{key}: variant' for key, _, _ in WIRE_FIELDS)}>"
     body = F.when(json.has_member(".payload"), json.member(".payload", wire_type)).otherwise(json.member("", wire_type))
-    pieces = F.col("pieces")
-    opened = evaluate_once(messages, "pieces", F.when(routine.is_alert(), routine.pieces()))
-    opened = json.with_document(opened, F.when(pieces.isNull(), F.col("msg_value"))).withColumn("body", body)
+    opened = routine.with_alert(messages, "routine")
+    opened = json.with_document(opened, F.when(F.col("routine").isNull(), F.col("msg_value"))).withColumn("body", body)
 
-    parsed = struct_of({key: _typed(F.col("body")[key], kind) for key, kind, _ in WIRE_FIELDS})
-    alert = F.when(pieces.isNotNull(), struct_of(routine.alert_values(pieces))).otherwise(parsed)
+    alert = F.coalesce("routine", struct_of({key: _typed(F.col("body")[key], kind) for key, kind, _ in WIRE_FIELDS}))
     first_bad = F.coalesce(*[F.when(F.col("alert")[key].isNull(), key) for key, _, _ in WIRE_FIELDS])
     fault = F.coalesce(json.unreadable_reason(), F.when(F.col("body").isNull(), "not_object").otherwise("bad_field"))
     return evaluate_once(opened, "alert", alert).select(

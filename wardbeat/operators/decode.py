@@ -16,7 +16,7 @@ QUARANTINE_COLUMNS = (*POSITION, "broker_ts", "reason", "field_name", "msg_key",
 
 # A value read as a string becomes its JSON text. The two numbers keep their JSON type, on which coercion depends.
 _PAYLOAD = (
-    "payload: struct<monitor_id: string, patient_id: string, room: string, created: string, "
+    "payload struct<monitor_id: string, patient_id: string, room: string, created: string, "
     "ecg_signal: variant, lead: string, sampling_rate: variant>"
 )
 
@@ -45,20 +45,18 @@ def _is_absent(payload: Column, name: str) -> Column:
 
 def _with_fields(messages: DataFrame) -> DataFrame:
     """Add the reading fields, `_fault` if there is no payload, and the `field_name` of the first that it lacks."""
-    pieces, payload = F.col("_pieces"), F.col("_payload")
-    is_routine = pieces.isNotNull()
-    opened = evaluate_once(messages, "_pieces", F.when(routine.is_envelope(), routine.pieces()))
-    opened = json.with_document(opened, F.when(~is_routine, F.col("msg_value")))
+    reading, unusual, payload = F.col("_reading"), F.col("_unusual"), F.col("_payload")
+    opened = routine.with_reading(messages, "_reading")
+    opened = json.with_document(opened.withColumn("_unusual", F.when(reading.isNull(), F.col("msg_value"))), unusual)
     # The document tells whether the text is sound, but doesn't keep how its values were spelt.
-    as_spelt = F.from_json(F.col("msg_value").cast("string"), _PAYLOAD)["payload"]
+    as_spelt = F.from_json(unusual.cast("string"), _PAYLOAD)["payload"]
     opened = evaluate_once(opened, "_payload", F.when(json.is_object(".payload"), as_spelt))
 
-    fault = F.coalesce(json.unreadable_reason(), F.when(payload.isNull(), "no_payload"))
+    fault = F.coalesce(json.unreadable_reason(unusual), F.when(payload.isNull(), "no_payload"))
     first_absent = F.coalesce(*[F.when(_is_absent(payload, name), name) for name in READING_FIELDS])
-    problems = {"_fault": fault, "field_name": F.when(payload.isNotNull(), first_absent)}
-    cut = struct_of(routine.reading_values(pieces) | dict.fromkeys(problems, F.lit(None)))
-    fields = F.when(is_routine, cut).otherwise(struct_of(_parsed_values(payload) | problems))
-    return evaluate_once(opened, "_fields", fields).select(*messages.columns, "_fields.*")
+    fields = {name: F.coalesce(reading[name], parsed) for name, parsed in _parsed_values(payload).items()}
+    fields |= {"_fault": F.when(reading.isNull(), fault), "field_name": F.when(payload.isNotNull(), first_absent)}
+    return evaluate_once(opened, "_fields", struct_of(fields)).select(*messages.columns, "_fields.*")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def versions_in_use(messages: DataFrame, schema_files: DataFrame) -> DataFrame:
     """Per monitor and field list that it sends: when, how often, and the first schema file that has that list."""
     definitions = F.col("definitions")
     parsed_id = json.string_value(json.member(".payload.monitor_id", "variant"))
-    monitor_id = F.when(F.col("is_routine"), routine.reading_values(routine.pieces())["monitor_id"])
+    monitor_id = F.when(F.col("is_routine"), routine.monitor_id())
     senders = _with_field_list(messages).withColumn("monitor_id", monitor_id.otherwise(parsed_id))
     sent = senders.groupBy("monitor_id", "field_list").agg(*_seen())
     in_use = (
