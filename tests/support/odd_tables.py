@@ -14,7 +14,8 @@ PATIENTS = ["P0000077", "P0000077", " p0000077 ", "P2", "p2", "", "P ß", "P/3",
 ROOMS = ["ICU", "ICU", "ICU", "ICC", "icu", " ICU", "", "ıcu"]
 SIGNALS = [0.7, 0.71, 0.68, 0.66, 0.75, 0.0, 0.0, -0.0, 2.0, 2.00000001, 2.1, -2.0, -2.5, 3.5, -3.5]
 BAD_SIGNALS = [None, math.nan, math.inf, -math.inf]
-BAD_TIMES = [None, "", "2024-02-30 00:00:00", "2024-03-05 24:00:00", "17096000000000", " 1709600000000", "1709600000000\n", "-5"]
+BAD_TIMES = [None, "", "2024-02-30 00:00:00", "2024-03-05 24:00:00"]
+BAD_TIMES += ["17096000000000", " 1709600000000", "1709600000000\n", "-5"]
 RESET_TIMES = ["0", "007", "1970-01-01 00:00:00", "1969-12-31 23:59:59", "1969-12-31 23:59:55", "2000-01-01 00:00:07"]
 STEPS_MS = [0, 0, 1, 999, 1000, 1000, 1000, 2000, 4000, 5000, 5001, 9999, 10_000, 30_000, 30_001, 60_000, 60_001]
 
@@ -35,8 +36,10 @@ def _walk(dice: random.Random, start_ms: int, steps: int) -> list[tuple[int, tup
             if dice.random() < chance:
                 sticky[place] = dice.choice(choices)
         signal = dice.choice(BAD_SIGNALS) if dice.random() < 0.03 else sticky[3]
-        values = (*sticky[:3], _clock(dice, now), signal, dice.choice(["II"] * 5 + ["Ⅱ", ""]), dice.choice([500, 250, 0, -1]))
-        walked += [(now, tuple(None if dice.random() < 0.02 else value for value in values))] * dice.choice([1, 1, 1, 2])
+        clock, lead = _clock(dice, now), dice.choice(["II"] * 5 + ["Ⅱ", ""])
+        values = (*sticky[:3], clock, signal, lead, dice.choice([500, 250, 0, -1]))
+        row = tuple(None if dice.random() < 0.02 else value for value in values)
+        walked += [(now, row)] * dice.choice([1, 1, 1, 2])
     return walked
 
 
@@ -57,24 +60,29 @@ def _lake(dice: random.Random, topic_walk: list[tuple[int, tuple]]) -> list[tupl
     flat_start = utc_ms("2024-03-04") - 11 * MINUTE_MS
     rows += [("m8", "P8", "ICC", str(flat_start + 5000 * step), 0.0, "II", 500) for step in range(300)]
     chain = dice.sample(range(100, 140), 40)
-    rows += [(f"c{link + side}", f"C{patient}", "ICC", None, None, None, None) for link, patient in enumerate(chain) for side in (0, 1)]
+    for link, patient in enumerate(chain):
+        rows += [(f"c{link + side}", f"C{patient}", "ICC", None, None, None, None) for side in (0, 1)]
     return rows + _waveform(dice, utc_ms("2024-03-03") - 4_420)
 
 
 def odd_values() -> list[str | bytes | None]:
     """Message values that stray from the proper envelope in one way each."""
-    good, misnamed = records.reading(), [{"name": "room", "type": "string"}, {"field": "lead", "name": "x"}, {"type": "int"}]
+    good = records.reading()
+    loose = [{"field": "gone", "optional": "true"}, {"field": "room", "type": ["null", "int"]}]
+    misnamed = [{"name": "room", "type": "string"}, {"field": "lead", "name": "x"}, {"type": "int"}]
     typed = [{"field": "sampling_rate", "type": "int"}, {"field": "spare", "type": "int", "optional": True}]
     return [
-        *(None, b"\xff\xfe", good.encode().replace(b"II", b"\xc3"), "", " ", "NaN", "null", "17", '"schema payload"', "[1]"),
+        *(None, b"\xff\xfe", good.encode().replace(b"II", b"\xc3")),
+        *("", " ", "NaN", "null", "17", '"schema payload"', "[1]"),
         *(good + " ack", good + "]", good + ",1", good[:-1], "﻿" + good, f" \t\r\n{good}\n", "é😀" * 150, "{}"),
-        *(json.dumps(payload()), json.dumps(payload(bed=[1, {"a": None}], room=None)), json.dumps({"payload": payload()})),
+        *(json.dumps(payload()), json.dumps(payload(bed=[1, {"a": None}], room=None))),
+        json.dumps({"payload": payload()}),
         *(json.dumps({"schema": block, "payload": payload()}) for block in (None, 1, {}, {"type": "struct"})),
         *(envelope(content) for content in (None, 5, "", [payload()], {}, payload(Room="x", **{"": 1, "a.b": True}))),
         *(envelope(payload(), fields) for fields in (None, {}, [], ["room"], [None], misnamed, FIELD_LIST + typed)),
         *(envelope(payload(sampling_rate=rate), typed) for rate in (True, 500.0, -7.9, "500", "5e2", None, 2**31, [1])),
         *(records.reading(0, signal) for signal in (True, "2.5", "1e1", " 1", "Infinity", 1e39, 3, {}, None)),
-        envelope(payload(), [{"field": "gone", "optional": "true"}, {"field": "room", "type": ["null", "int"]}], "record"),
+        envelope(payload(), loose, "record"),
         records.reading(created=records.T0, room=5, lead=True),
         good.replace('"payload": {', '"payload": {"ecg_signal": 9.5, "lead": null, '),
         good.replace('{"schema"', '{"payload": 5, "schema"'),
@@ -114,7 +122,8 @@ def _alerts(dice: random.Random) -> list[tuple]:
             "room": dice.choice([*PATIENTS, "P4", "P5", "P6"]),
             "end": start + dice.choice([10_000] * 30 + [-5, 10 * MINUTE_MS]),
         }
-        values += [records.alert(start, dice.choice([2.5, -2.5, 3, 2.1]), **changes) for _ in range(dice.choice([1, 1, 2]))]
+        for _ in range(dice.choice([1, 1, 2])):
+            values.append(records.alert(start, dice.choice([2.5, -2.5, 3, 2.1]), **changes))
     good = records.alert(start)
     values += [None, b"\x80", "", "[]", good + "x", good[:-1] + ', "room": "P8"}', good[:-1] + ', "payload": null}']
     values += [envelope(json.loads(good)), records.alert(-10_000), records.alert(start, monitor_id="long " * 9000)]
@@ -134,7 +143,8 @@ def _objects(dice: random.Random) -> list[tuple]:
             files.setdefault(name, []).append(row)
     some_rows = next(iter(files.values()))
     irregular = ["P2/notes.parquet", "P2/_2024-02-29_00-00-00.parquet", "P2/P2_2024-02-30_00-00-00.parquet", ".parquet"]
-    files |= dict.fromkeys([*irregular, "P2/P2_x_2024-02-28_23-45-30.parquet", "P2/tmp/P2_2024-02-28_10-00-00.parquet"], some_rows)
+    misleading = ["P2/P2_x_2024-02-28_23-45-30.parquet", "P2/tmp/P2_2024-02-28_10-00-00.parquet"]
+    files |= dict.fromkeys(irregular + misleading, some_rows)
 
     objects = {"P0000077/left.parquet.upload": b"part", "P2/lost_2024-02-29_00-00-00.parquet.md5": b"0" * 32}
     for name, rows in files.items():
@@ -155,7 +165,8 @@ def _objects(dice: random.Random) -> list[tuple]:
 
 
 def _schema_files() -> list[tuple]:
-    odd = [{"name": "room", "type": "int"}, {"type": "int"}, {"field": "room", "type": "int64"}, {"field": "x", "optional": True}]
+    odd = [{"name": "room", "type": "int"}, {"type": "int"}, {"field": "room", "type": "int64"}]
+    odd += [{"field": "x", "optional": True}]
     lists = (FIELD_LIST, FIELD_LIST, odd, [{"field": "sampling_rate", "type": "int"}], [{}], [], [1], None)
     texts = [json.dumps({"fields": fields}) for fields in lists] + ["{", "[]"]
     return [(f"schema_{number}.avsc", text) for number, text in enumerate(texts)]
@@ -166,7 +177,8 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
     dice = random.Random(seed)
     topic_walk = _walk(dice, utc_ms("2024-03-08 05:35:00"), 800)
     lake, messages = _lake(dice, topic_walk), _messages(dice, topic_walk)
-    corrected = [(*row[:4], dice.choice([*SIGNALS, 1e39, 1e-320]), *row[5:]) for row in dice.choices(lake[:1500], k=300)]
+    stored = dice.choices(lake[:1500], k=300)
+    corrected = [(*row[:4], dice.choice([*SIGNALS, 1e39, 1e-320]), *row[5:]) for row in stored]
     gateway = corrected + [row for _, row in _walk(dice, utc_ms("2024-03-07"), 300)]
     windows = sorted({(row[0], int(row[3]) // 10_000 * 10_000) for row in lake if row[0] and (row[3] or "").isdigit()})
     verdicts = ["normal", "artifact", "LEAD_OFF", "cardiac", "unsure", None]

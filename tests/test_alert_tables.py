@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.support.comparing import assert_same_rows, rows_of
+from tests.support.comparing import assert_as_defined, assert_same_rows, rows_of
 from tests.support.records import T0, Feed, alert, forget_last_commit, frame
 from wardbeat.functions.times import HOUR_MS
 from wardbeat.operators.alert_messages import ALERT_ROW_SCHEMA
-from wardbeat.sources.database import AlertDatabase, alert_database
+from wardbeat.plans.jobs.queries import alert_table_sink_job
+from wardbeat.sources.database import AlertDatabase, CatalogAlertTable, embedded_database
 from wardbeat.streaming import alert_tables
 from wardbeat.streaming.runner import StreamingJob
 
@@ -18,7 +19,7 @@ def feed(spark, tmp_path):
 
 @pytest.fixture
 def database(spark):
-    with alert_database(spark) as embedded:
+    with embedded_database(spark) as embedded:
         yield embedded
 
 
@@ -28,7 +29,10 @@ def run_sink(feed, database, output, **options):
     return sorted(offset for (offset,) in rows_of(database.read().select("msg_offset")))
 
 
-def test_a_message_is_inserted_once_even_if_progress_is_lost(spark, feed, database, output):
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_message_is_inserted_once_even_if_progress_is_lost(spark, feed, database, output, in_catalog):
+    if in_catalog:
+        database = CatalogAlertTable(spark, f"{output}/my tables")
     feed.send(alert(T0), alert(T0), alert(T0, "2.5"))
     assert run_sink(feed, database, output) == [0, 1]
     forget_last_commit(output, "alert_sink")
@@ -39,6 +43,11 @@ def test_a_message_is_inserted_once_even_if_progress_is_lost(spark, feed, databa
     assert rows_of(rejects.select("msg_offset", "reason", "field_name")) == [(2, "bad_field", "max_ecg_sinal")]
 
 
+def test_a_cluster_without_a_database_gets_a_catalog_table(spark, datasets, monkeypatch):
+    monkeypatch.setattr("wardbeat.sources.database.is_local", lambda _: False)
+    assert_as_defined(alert_table_sink_job(spark, datasets["odd"]), datasets["odd"], "alert_table_sink_job")
+
+
 def test_a_start_at_the_latest_offset_skips_only_what_preceded_the_first_run(feed, database, output):
     feed.send(alert(T0))
     assert run_sink(feed, database, output, from_latest=True) == []

@@ -1,18 +1,22 @@
 """The archive stage and the archive that it writes."""
 
 import hashlib
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support.comparing import assert_as_defined, assert_same_rows, rows_of
-from tests.support.records import T0, Feed, reading
+from tests.support.records import T0, Feed, reading, sidecar_for
+from wardbeat.maintenance.export import export_archive
+from wardbeat.operators.bucket_checks import verify_checksums
 from wardbeat.plans.jobs.queries import patient_archive_job
 from wardbeat.schemas import ARCHIVE_COLUMNS
 from wardbeat.sources import archive as archive_module
 from wardbeat.sources import storage
 from wardbeat.sources.archive import BY_MONITOR
+from wardbeat.sources.bucket import read_bucket
 from wardbeat.streaming import archiving
 from wardbeat.streaming.archiving import start_archiving, window_archive
 from wardbeat.streaming.ingest import start_ingest
@@ -56,12 +60,10 @@ def test_an_object_is_fetched_by_patient_and_minute(spark, feed, output):
 
 
 def test_the_names_of_written_objects_are_emitted(spark, feed, output):
-    names = []
+    listings = []
     feed.send(reading(0), reading(60_000))
-    run_archiving(
-        spark, feed, output, layout=BY_MONITOR, on_archived=lambda objects: names.extend(rows_of(objects[["object_name"]]))
-    )
-    assert names == [(f"m1_{FIRST_MINUTE}.parquet",)]
+    run_archiving(spark, feed, output, layout=BY_MONITOR, on_archived=listings.append)
+    assert [rows_of(objects.select("object_name")) for objects in listings] == [[(f"m1_{FIRST_MINUTE}.parquet",)]]
 
 
 def test_an_object_larger_than_a_chunk_and_a_file_stays_whole(spark, feed, output, monkeypatch):
@@ -74,6 +76,33 @@ def test_an_object_larger_than_a_chunk_and_a_file_stays_whole(spark, feed, outpu
     assert archive.fetch("P1", FIRST_MINUTE).count() == 25
 
 
+def test_only_an_overfull_window_is_shared_among_tasks(spark, feed, output, monkeypatch):
+    monkeypatch.setattr(archiving, "OFFSETS_PER_CHUNK", 4)
+    monkeypatch.setattr(archive_module, "_LARGE_FILE_ROWS", 50)
+    feed.send(*[reading(0)] * 400, *[reading(0, patient_id="P2")] * 50, reading(60_000))
+    run_archiving(spark, feed, output)
+    parts = {"P1": [], "P2": []}
+    for key, row_count in rows_of(window_archive(spark, output).manifest.read().select("object_key", "row_count")):
+        parts[key].append(row_count)
+    assert parts["P2"] == [50]
+    assert sum(parts["P1"]) == 400 and max(parts["P1"]) <= 200
+
+
+def test_an_export_writes_each_object_once_under_its_own_name(spark, feed, output, tmp_path):
+    hostile_ids = ["../outside", "", "tmp"]
+    feed.send(reading(0), reading(1), *(reading(0, patient_id=key) for key in hostile_ids), reading(60_000))
+    run_archiving(spark, feed, output)
+    archive, bucket = window_archive(spark, output), tmp_path / "my bucket"
+    assert export_archive(archive, str(bucket), date(2024, 3, 9)) == 0
+    assert export_archive(archive, str(bucket)) == 8
+    assert export_archive(archive, str(bucket)) == 0
+
+    name = f"P1/P1_{FIRST_MINUTE}.parquet"
+    assert_same_rows(pq.read_table(bucket / name), archive.fetch("P1", FIRST_MINUTE))
+    assert (bucket / f"{name}.md5").read_bytes() == sidecar_for(name, (bucket / name).read_bytes())
+    assert rows_of(verify_checksums(read_bucket(spark, str(bucket))).select("status")) == [("OK",)] * 4
+
+
 @pytest.mark.parametrize("failing_table", ["data", "manifest"])
 def test_a_failed_write_is_never_listed_and_is_made_good(spark, feed, output, monkeypatch, failing_table):
     move_folder = storage.move_folder

@@ -112,7 +112,8 @@ def test_migration_merges_both_layouts_and_can_be_repeated(spark, data_dir, file
     moving = defaultdict(Counter)
     for row in (row for name, rows in files.items() if "/" not in name for row in rows or []):
         if row[1] and (at := time_of(row[3])) is not None:
-            moving[f"{row[1]}/{row[1]}_{stamp(at - at % 60_000 + 60_000)}.parquet"][repr(row).replace("-0.0,", "0.0,")] += 1
+            target = f"{row[1]}/{row[1]}_{stamp(at - at % 60_000 + 60_000)}.parquet"
+            moving[target][repr(row).replace("-0.0,", "0.0,")] += 1
     expected = []
     for name, sent in moving.items():
         present = Counter(repr(row).replace("-0.0,", "0.0,") for row in files.get(name) or [])
@@ -127,7 +128,7 @@ def test_migration_merges_both_layouts_and_can_be_repeated(spark, data_dir, file
 
 
 def test_a_file_is_loaded_once_if_any_sidecar_confirms_it(spark, data_dir, bucket, files):
-    vouched = {(owner_of(name), content[:32].lower()) for name, content in bucket.items() if name.endswith(".parquet.md5")}
+    vouched = {(owner_of(name), bucket[name][:32].lower()) for name in bucket if name.endswith(".parquet.md5")}
     expected = [
         (name, len(rows), math.fsum(finite_signals(rows)))
         for name, rows in files.items()
@@ -152,7 +153,7 @@ def test_erasure_removes_the_patient_everywhere_and_nothing_else(spark, data_dir
     gone = {name for name in bucket if "/" in name and is_erased(name.partition("/")[0])}
     matches = {
         "lake": [is_erased(*row) for row in rows_of(run_sql(data_dir, "SELECT patient_id FROM lake_readings"))],
-        "alerts": [is_erased(*row) for row in rows_of(defined(data_dir, "alert_table_sink_job").select(["patient_id"]))],
+        "alerts": [is_erased(key) for key in defined(data_dir, "alert_table_sink_job")["patient_id"].to_pylist()],
         "objects": [name in gone for name in bucket],
         "archived_readings": [name in gone or is_erased(row[1]) for name, rows in files.items() for row in rows or []],
     }
@@ -176,11 +177,16 @@ def test_erasure_removes_the_patient_everywhere_and_nothing_else(spark, data_dir
 
 
 def test_files_of_other_writers_and_large_files_are_unpacked(spark):
-    other = parquet_bytes([(500, 2.5, "P1", "extra")], "sampling_rate bigint, ecg_signal double, patient_id string, note string")
+    other_columns = "sampling_rate bigint, ecg_signal double, patient_id string, note string"
+    other = parquet_bytes([(500, 2.5, "P1", "extra")], other_columns)
     large = parquet_bytes([("m1", "P2", "ICU", "0", 0.5, "II", 500)] * 70_000)
     rows = [("a.parquet", large), ("b.parquet", other), ("c.parquet", large)]
     unpacked = unpack_objects(frame(spark, rows, "object_name string, object_bytes binary").coalesce(1))
     assert_same_rows(
         unpacked.groupBy("object_name", "monitor_id", "ecg_signal", "sampling_rate").count(),
-        [("a.parquet", "m1", 0.5, 500, 70_000), ("b.parquet", None, 2.5, 500, 1), ("c.parquet", "m1", 0.5, 500, 70_000)],
+        [
+            ("a.parquet", "m1", 0.5, 500, 70_000),
+            ("b.parquet", None, 2.5, 500, 1),
+            ("c.parquet", "m1", 0.5, 500, 70_000),
+        ],
     )

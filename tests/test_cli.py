@@ -9,7 +9,7 @@ from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.records import FIELD_LIST, parquet_bytes, payload, sidecar_for, write_table
 from wardbeat.cli import main
 from wardbeat.session import default_settings
-from wardbeat.sources.database import URL_SETTING, alert_database
+from wardbeat.sources.database import URL_SETTING, embedded_database
 from wardbeat.streaming.bucket_loading import BucketLoader
 from wardbeat.streaming.validating import violations
 
@@ -27,7 +27,7 @@ def test_readings_travel_from_the_gateway_to_database_and_archive(spark, tmp_pat
     sources = ("--readings", tmp_path / "gateway_readings.parquet", "--schemas", tmp_path / "schemas")
     assert run("publish", *sources, "--publish-to", rooms, *output) == 0
     assert run("alerts", "--input", rooms, "--publish-to", alerts, "--threshold", 1, *output) == 0
-    with alert_database(spark) as database, default_settings(spark, {URL_SETTING: database.url}):
+    with embedded_database(spark) as database, default_settings(spark, {URL_SETTING: database.url}):
         assert run("sink", "--input", alerts, *output) == 0
         assert rows_of(database.read().select("patient_id", "max_ecg_signal")) == [("P1", 1.5)]
 
@@ -38,6 +38,10 @@ def test_readings_travel_from_the_gateway_to_database_and_archive(spark, tmp_pat
     printed = capsys.readouterr().out
     assert "P1/P1_2024-03-08_00-01-00.parquet" in printed and "ICU_room" in printed
 
+    assert run("archive", "--input", rooms, "--by", "monitor", *output) == 0
+    assert run("export", "--archive", output[1], "--by", "monitor", "--bucket", tmp_path / "flat") == 0
+    assert [file.name for file in (tmp_path / "flat").iterdir()] == ["m1_2024-03-08_00-01-00.parquet"]
+
 
 def test_a_bucket_of_real_files_is_verified_and_loaded(spark, tmp_path):
     content, bucket = parquet_bytes([tuple(payload(signal=0.5).values())]), tmp_path / "my bucket"

@@ -46,7 +46,8 @@ def mended(message):
     content = message.get("payload", message)
     if "schema" not in message:
         is_reading = isinstance(content, dict) and set(READING_FIELDS) <= set(content)
-        return ("wrapped", 0, {"schema": {"type": "struct", "fields": FIELD_LIST}, "payload": content}) if is_reading else None
+        wrapped = {"schema": {"type": "struct", "fields": FIELD_LIST}, "payload": content}
+        return ("wrapped", 0, wrapped) if is_reading else None
     match message:
         case {"payload": dict(), "schema": {"fields": list(fields)}} if all(isinstance(item, dict) for item in fields):
             misnamed = [item for item in fields if "name" in item and "field" not in item]

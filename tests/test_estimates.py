@@ -54,10 +54,12 @@ def test_coverage_estimates_are_close_to_the_true_counts(spark, data_dir):
     results = {row[:2]: row[2:] for row in rows_of(monitored_coverage_approx(spark, data_dir))}
     for (room, day), group in lake.groupby(["room", "day"]):
         week = lake[(lake["room"] == room) & lake["day"].between(day - timedelta(days=6), day)]
-        truths = (group["patient_id"].nunique(), week["patient_id"].nunique(), week.groupby(["patient_id", "minute"]).ngroups)
+        patient_minutes = week.groupby(["patient_id", "minute"]).ngroups
+        truths = (group["patient_id"].nunique(), week["patient_id"].nunique(), patient_minutes)
         readings, *estimates = results.pop((room, day))
         assert readings == len(group)
-        assert all(abs(estimate - truth) <= max(2, 0.05 * truth) for estimate, truth in zip(estimates, truths, strict=True))
+        for estimate, truth in zip(estimates, truths, strict=True):
+            assert abs(estimate - truth) <= max(2, 0.05 * truth)
     assert not results
 
 

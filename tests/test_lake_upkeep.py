@@ -31,14 +31,16 @@ def test_a_backfill_replaces_its_own_days_even_with_nothing(spark, output):
 
 def test_a_merge_rewrites_only_its_days_and_a_second_changes_nothing(spark, output):
     untouched = [row("never", 1.0), row("never", 1.0), row(0, 1.0, None), row(DAY_MS, 1.0)]
-    lake_merge.import_lake(frame(spark, [*untouched, row(0, 1.0), row("2024-03-08 00:00:00", 2.0)], LAKE_SCHEMA), output)
+    outdated = [row(0, 1.0), row("2024-03-08 00:00:00", 2.0)]
+    lake_merge.import_lake(frame(spark, [*untouched, *outdated], LAKE_SCHEMA), output)
     offered = [(1, *row(0, 3.0)), (2, *row(0, 4.0)), (3, *row(0, 1e39)), (4, *row(1, 5.0))]
     gateway, table = frame(spark, offered, TABLE_SCHEMAS["gateway_readings"]), lake_merge.daily_lake(spark, output)
     for counts in ((1, 1, 2), (0, 2, 2)):
         assert rows_of(lake_merge.merge_gateway_readings(gateway, output).drop("monitor_id", "day")) == [counts]
         assert_same_rows(table.current().drop("event_ms", "day"), [*untouched, row(0, 4.0), row(1, 5.0)])
     assert [folder.name for folder in Path(table.batch_path(1)).glob("day=*")] == ["day=2024-03-08"]
-    assert set(rows_of(spark.read.parquet(f"{output}/quarantine").select("ecg_signal", "reason"))) == {(1e39, "bad_signal")}
+    quarantine = spark.read.parquet(f"{output}/quarantine")
+    assert set(rows_of(quarantine.select("ecg_signal", "reason"))) == {(1e39, "bad_signal")}
 
 
 def test_cleaning_keeps_rows_without_a_key_and_is_done_after_one_pass(spark):

@@ -65,7 +65,8 @@ def test_paging(spark, series, width):
             else:
                 pages.append([key, at, len(pages) + 1, 0])
         expected += pages
-    alerts = frame(spark, [(key, at) for key in series for at, _ in series[key]] * 2, "monitor_id string, start_ms bigint")
+    sent_twice = [(key, at) for key in series for at, _ in series[key]] * 2
+    alerts = frame(spark, sent_twice, "monitor_id string, start_ms bigint")
     assert_same_rows(page_alerts(alerts, quiet_ms=12, slice_ms=width), expected)
 
 
@@ -75,7 +76,8 @@ def test_exact_medians(spark):
     groups = {key: [(dice.choice(pool), dice.randint(1, 3)) for _ in range(dice.randint(1, 9))] for key in range(200)}
     counts = frame(spark, [(key, *row) for key in groups for row in groups[key]], "key int, value double, count bigint")
     medians = {row.key: row.middle for row in exact_median(counts, ["key"], "value", "middle").collect()}
-    assert medians == {key: median(value for value, count in rows for _ in range(count)) for key, rows in groups.items()}
+    expected = {key: median(value for value, count in rows for _ in range(count)) for key, rows in groups.items()}
+    assert medians == expected
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -92,5 +94,6 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(6).sample(range(1_000, 1_400), 400)
     links = [*zip(chain, chain[1:]), *((99, spoke) for spoke in range(10, 60)), (2, 1)]
     roots = component_roots(frame(spark, [(max(link), min(link)) for link in links], "node int, parent int"))
-    expected = [*((node, 1_000) for node in range(1_001, 1_400)), *((node, 10) for node in (*range(11, 60), 99)), (2, 1)]
+    expected = [(node, 1_000) for node in range(1_001, 1_400)]
+    expected += [(node, 10) for node in (*range(11, 60), 99)] + [(2, 1)]
     assert_same_rows(roots, expected)

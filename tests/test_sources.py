@@ -1,7 +1,6 @@
 """Tables, topics, replays and scratch space."""
 
 import json
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +12,7 @@ from tests.support.records import frame, moment
 from wardbeat.schemas import MESSAGE_SCHEMA
 from wardbeat.sources import storage
 from wardbeat.sources.batch_tables import BatchTable, VersionedTable
-from wardbeat.sources.database import alert_database
+from wardbeat.sources.database import embedded_database
 from wardbeat.sources.replay import replay
 from wardbeat.sources.topics import KafkaCluster, TopicFolder
 from wardbeat.streaming.runner import drain_to_table
@@ -80,7 +79,8 @@ def test_kafka_records_map_to_messages_and_back(spark, tmp_path, monkeypatch):
 
         def write(self, records):
             for record in records:
-                sent.write_text(json.dumps([record.topic, record.key.decode(), record.value.decode(), dict(self.options)]))
+                texts = [record.topic, record.key.decode(), record.value.decode()]
+                sent.write_text(json.dumps([*texts, dict(self.options)]))
             return WriterCommitMessage()
 
     spark.dataSource.register(Connector)
@@ -101,7 +101,7 @@ def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
     cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.output_folder(cluster, None, "job")
-    with pytest.raises(RuntimeError, match="spark.wardbeat.jdbc.url"), alert_database(cluster):
+    with pytest.raises(RuntimeError, match="spark.wardbeat.jdbc.url"), embedded_database(cluster):
         pass
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert storage.output_folder(cluster, None, "job").startswith("hdfs:///shared/job-")

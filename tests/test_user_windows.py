@@ -1,6 +1,6 @@
 from tests.support.comparing import assert_same_rows
 from tests.support.records import frame
-from wardbeat.operators.user_windows import apply_to_windows
+from wardbeat.operators.user_windows import SHAPE_SCHEMA, apply_to_windows, shape_features
 
 
 def test_a_function_sees_whole_ordered_windows_and_may_give_any_number_of_rows(spark):
@@ -18,3 +18,16 @@ def test_a_function_sees_whole_ordered_windows_and_may_give_any_number_of_rows(s
     readings = frame(session, rows, "patient_id string, event_ms bigint, ecg_signal float, lead string")
     result = apply_to_windows(readings, "patient_id", 100, both_ways, "who string, at bigint, leads string", ["lead"])
     assert_same_rows(result, [("P1", 0, "abcdefghij"), ("P1", 100, "jihgfedcba"), ("P1", -100, "xy"), ("P1", 0, "yx")])
+
+
+def test_copies_reach_the_function_as_a_count(spark):
+    signal = "float(if(id < 3, id + 1, 0.5)) AS ecg_signal"
+    readings = spark.range(300_000).selectExpr("'m1' AS monitor_id", "least(id, 3) AS event_ms", signal)
+
+    def sizes(window):
+        yield len(window.distinct["ecg_signal"]), len(window.readings["ecg_signal"])
+
+    counted = apply_to_windows(readings, "monitor_id", 10, sizes, "different int, with_repeats int")
+    assert_same_rows(counted, [(4, 300_000)])
+    shapes = apply_to_windows(readings, "monitor_id", 10, shape_features, SHAPE_SCHEMA)
+    assert_same_rows(shapes, [("m1", 0, 10, 300_000, 0.5, 4.5, 2.5, 1)])

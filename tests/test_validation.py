@@ -27,7 +27,8 @@ CASES = [
     (envelope({"a": 1}, [{"field": None, "name": "a"}]), []),
     (envelope({"X": 1}, [{"field": "x"}]), [("missing_required", "x", "ERROR"), ("extra_field", "X", "WARNING")]),
     (envelope({}, [{"field": "x"}, {"field": "x", "optional": True}]), [("missing_optional", "x", "INFO")]),
-    *[(declared(*case), []) for case in [("int", True), ("int", 10**30), ("double", 1), ("int32", "x"), ("string", "")]],
+    *[(declared(*case), []) for case in [("int", True), ("int", 10**30), ("double", 1)]],
+    *[(declared(*case), []) for case in [("int32", "x"), ("string", "")]],
     *[
         (declared(*case), [("wrong_type", "x", "WARNING")])
         for case in [("int", 1.0), ("int", "1"), ("double", None), ("string", 5), ("string", [])]

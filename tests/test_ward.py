@@ -37,7 +37,9 @@ def test_a_failed_stage_stops_the_others_and_reaches_the_caller(spark, feed, out
             raise ConnectionError("made-up outage")
 
     with pytest.raises(JobFailed, match="alerts") as failure:
-        run_ward(spark, feed.source, output, ["ICU_room"], alert_destination=Unreachable(), trigger_interval="0 seconds")
+        run_ward(
+            spark, feed.source, output, ["ICU_room"], alert_destination=Unreachable(), trigger_interval="0 seconds"
+        )
     assert "made-up outage" in str(failure.value.__cause__)
     assert not spark.streams.active
 

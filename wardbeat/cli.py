@@ -7,10 +7,12 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbeat.maintenance.export import export_archive
 from wardbeat.operators.bucket_checks import verify_checksums
 from wardbeat.plans.catalogue import all_queries
 from wardbeat.schemas import ALERT_TOPIC, ICU_TOPIC, TABLE_SCHEMAS
@@ -18,13 +20,13 @@ from wardbeat.session import build_session
 from wardbeat.settings import WardSettings
 from wardbeat.sources.archive import BY_MONITOR, BY_PATIENT
 from wardbeat.sources.bucket import read_bucket, stream_bucket
-from wardbeat.sources.database import URL_SETTING, AlertDatabase
+from wardbeat.sources.database import lasting_alert_table
 from wardbeat.sources.storage import store
 from wardbeat.sources.tables import read_schema_folder, stream_parquet
 from wardbeat.sources.topics import KafkaCluster, TopicFolder, Topics
 from wardbeat.streaming.alert_tables import start_alert_sink
 from wardbeat.streaming.alerting import start_alerting
-from wardbeat.streaming.archiving import start_archiving
+from wardbeat.streaming.archiving import start_archiving, window_archive
 from wardbeat.streaming.bucket_loading import BucketLoader
 from wardbeat.streaming.idle_aware_alerting import start_idle_aware_alerting
 from wardbeat.streaming.ingest import start_ingest
@@ -92,10 +94,16 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sink(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Insert the alert topic's alerts into the database that spark.wardbeat.jdbc.url names."""
-    database = AlertDatabase(spark, spark.conf.get(URL_SETTING), args.table)
+    """Insert the alert topic's alerts into the database at spark.wardbeat.jdbc.url, or else a catalog table."""
+    table = lasting_alert_table(spark, args.output, args.table)
     with StreamingJob(spark, args.output, args.every) as job:
-        start_alert_sink(job, _topics_at(spark, args.input, args), database, args.topics, args.from_latest)
+        start_alert_sink(job, _topics_at(spark, args.input, args), table, args.topics, args.from_latest)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write an archive's objects to a bucket as files of their own, each patient's with its MD5 sidecar."""
+    written = export_archive(window_archive(spark, args.archive, _LAYOUTS[args.by]), args.bucket, args.day)
+    print(f"{written} new objects in {args.bucket}")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,7 +158,8 @@ def _parser() -> argparse.ArgumentParser:
         windows.add_argument(flag, type=setting.type, default=setting.default, help="default: %(default)s")
 
     def command(run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), parents=parents, help=_summary(run), description=_summary(run))
+        name, summary = run.__name__.lstrip("_"), _summary(run)
+        sub = commands.add_parser(name, parents=parents, help=summary, description=summary)
         sub.set_defaults(run=run)
         return sub
 
@@ -175,6 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--readings", required=True, help="Parquet folder of gateway readings")
     publish.add_argument("--schemas", required=True, help="folder of schema files")
     command(_load, streams).add_argument("--bucket", required=True)
+    export = command(_export)
+    export.add_argument("--archive", required=True, help="the --output of an archive job")
+    export.add_argument("--by", choices=_LAYOUTS, default="patient")
+    export.add_argument("--day", type=date.fromisoformat, help="only the windows that start on this UTC date")
+    export.add_argument("--bucket", required=True)
     verify = command(_verify)
     verify.add_argument("--bucket", required=True)
     verify.add_argument("--report", required=True, help="new folder for the report")

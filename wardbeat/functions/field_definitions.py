@@ -9,7 +9,14 @@ from wardbeat.functions import strict_json as json
 DEFINITIONS_TYPE = "array<struct<field: variant, name: variant, type: variant, optional: variant>>"
 
 # Declared types and the SQL types that they load as. All others load as strings.
-SQL_TYPES = {"string": "string", "double": "double", "int": "int", "int32": "int", "int64": "bigint", "boolean": "boolean"}
+SQL_TYPES = {
+    "string": "string",
+    "double": "double",
+    "int": "int",
+    "int32": "int",
+    "int64": "bigint",
+    "boolean": "boolean",
+}
 
 
 def all_objects(definitions: Column) -> Column:

@@ -15,6 +15,15 @@ CHECKSUM_TAG = "ecg_checksum"
 
 _REGULAR_FILE_NAME = rf"(?s)\A(.+)_({STAMP_PATTERN})\.parquet(?:\.md5)?\z"
 
+# A folder `tmp` would be taken for one of misplaced sidecars.
+_PATH_SAFE_KEY = r"\A(?!tmp\z)[A-Za-z0-9][\w-]{0,62}\z"
+
+
+def path_safe(key: ColumnOrName) -> Column:
+    """The key itself if it can name a file and a folder on any store, else its SHA-256 digest."""
+    key = as_column(key)
+    return F.when(key.rlike(_PATH_SAFE_KEY), key).otherwise(F.sha2(key, 256))
+
 
 def flat_name(key: ColumnOrName, stamp: ColumnOrName) -> Column:
     """`<key>_<end>.parquet`, the layout of the per-monitor archive."""

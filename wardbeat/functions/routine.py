@@ -43,7 +43,7 @@ def _definition(name: str, declared_type: str) -> str:
 
 
 def _envelope() -> str:
-    # A reference to a group that took no part fails, so the payload has the extra field exactly if it is declared.
+    # Repeating a group that took no part fails, so the payload has the extra field exactly if it is declared.
     extra_name = rf'(?!(?:{"|".join(READING_TYPES)})")(?<extra>\w{{1,255}}+)'
     extra_definition = f"(?:, ?{_definition(extra_name, 'int32')}|(?<none>))"
     extra_member = rf'(?:, ?"\k<extra>": ?{_SPELLINGS["int32"]}|\k<none>)'

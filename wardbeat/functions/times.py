@@ -16,7 +16,8 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 # The two notations of a device clock: epoch milliseconds, or yyyy-MM-dd HH:mm:ss in UTC.
-_EPOCH_NOTATION = r"\A\d{1,13}\z"
+_EPOCH_NOTATION = r"\A\d++\z"
+_MAX_EPOCH_DIGITS = 13
 _CALENDAR_NOTATION = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 # The notation of a window's end in object names: yyyy-MM-dd_HH-mm-ss in UTC.
@@ -33,9 +34,9 @@ def parse_time_ms(text: ColumnOrName) -> Column:
     """The instant that a device clock's text stands for, or null. Nothing is trimmed or guessed."""
     text = as_column(text)
     calendar_ms = F.unix_millis(F.concat(text, F.lit("Z")).try_cast("timestamp"))
-    return F.when(text.rlike(_EPOCH_NOTATION), text.try_cast("bigint")).when(
-        text.rlike(_CALENDAR_NOTATION), calendar_ms
-    )
+    epoch_ms = F.when(text.rlike(_EPOCH_NOTATION), text.try_cast("bigint"))
+    is_short = F.octet_length(text) <= _MAX_EPOCH_DIGITS
+    return F.when(is_short, epoch_ms).when(text.rlike(_CALENDAR_NOTATION), calendar_ms)
 
 
 def arrival_ms() -> Column:

@@ -14,8 +14,9 @@ _IDENTITY = ["event_ms", "monitor_id", "patient_id", "lead", "ecg_signal"]
 
 def without_copies(lake: DataFrame) -> DataFrame:
     """One row of each set of copies. Rows without a monitor or a time can't be compared, and all stay."""
-    unkeyed = with_event_time(lake).where(F.col("monitor_id").isNull() | F.col("event_ms").isNull())
-    return timed_rows(lake, "monitor_id").dropDuplicates(_IDENTITY).unionByName(unkeyed).select(*LAKE_COLUMNS)
+    is_unkeyed = F.col("monitor_id").isNull() | F.col("event_ms").isNull()
+    rows = with_event_time(lake).withColumn("_apart", F.when(is_unkeyed, F.monotonically_increasing_id()))
+    return rows.dropDuplicates([*_IDENTITY, "_apart"]).select(*LAKE_COLUMNS)
 
 
 def deduplicate_lake(lake: DataFrame, output: str) -> DataFrame:

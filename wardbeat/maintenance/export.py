@@ -1,11 +1,17 @@
-"""Exporting one patient's trace for a period, in time order."""
+"""Handing data to other tools: a patient's trace in time order, or an archive as single files."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbeat.functions.object_names import path_safe
+from wardbeat.operators.bucket_checks import as_patient_objects
+from wardbeat.operators.parquet_objects import pack_objects
 from wardbeat.operators.readings import usable_readings
+from wardbeat.sources.archive import WindowArchive
+from wardbeat.sources.bucket import no_tags, write_bucket
 from wardbeat.sources.checksums import MAX_ROWS_PER_FILE, file_checksums
 from wardbeat.sources.storage import materialize, store
 
@@ -41,3 +47,20 @@ def export_trace(lake: DataFrame, patient_id: str, from_ms: int, until_ms: int,
     exported = store(numbered.orderBy("sample_no"), f"{output}/samples", rows_per_file=MAX_ROWS_PER_FILE)
     store(file_checksums(lake.sparkSession, f"{output}/samples"), f"{output}/checksums")
     return exported
+
+
+def export_archive(archive: WindowArchive, bucket: str, day: date | None = None) -> int:
+    """Write each of an archive's objects, or of one day's, as a file of its own; return how many files were new.
+
+    This is for readers that fetch `<patient>/<patient>_<end>.parquet` and its `.md5` by name. A key that can't be
+    part of a path is replaced by its digest in names and tags, but not in the readings.
+    """
+    layout = archive.layout
+    readings = archive.readings().withColumn("object_key", path_safe(layout.key))
+    if day:
+        readings = readings.where(F.col("archive_day") == day)
+    if layout.protected:
+        return write_bucket(as_patient_objects(readings), bucket)
+    name = layout.object_name("object_key", "window_end").alias("object_name")
+    files = pack_objects(readings, "window_end", "object_key")
+    return write_bucket(files.select(name, "object_bytes", no_tags()), bucket)

@@ -24,7 +24,8 @@ def _summary() -> list[Column]:
 
 def apply_retention(lake: DataFrame, cut_off_ms: int, output: str) -> DataFrame:
     """Write the tables `raw`, `summaries` and `quarantine`, and describe the first two per monitor and day."""
-    rows = with_event_time(lake).withColumns({"reason": unusable_reason(), "minute_ms": window_start("event_ms", MINUTE_MS)})
+    minute = window_start("event_ms", MINUTE_MS)
+    rows = with_event_time(lake).withColumns({"reason": unusable_reason(), "minute_ms": minute})
     store(rows.dropna(subset="reason").select(*LAKE_COLUMNS, "reason"), f"{output}/quarantine")
 
     usable, is_old = rows.where(F.col("reason").isNull()), F.col("minute_ms") < cut_off_ms

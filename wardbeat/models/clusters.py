@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbeat.models.features import POINT
-from wardbeat.sources.storage import materialize, store
+from wardbeat.sources.storage import materialize, one_row, store
 
 Centre = Sequence[float]
 
@@ -18,7 +18,8 @@ def assign_clusters(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     offsets = [[F.col(name) - float(value) for name, value in zip(POINT, centre)] for centre in centres]
     distances = F.array(*[sum(offset * offset for offset in centre) for centre in offsets]).cast("array<double>")
     nearest = F.array_min(distances)
-    return points.withColumns({"cluster_id": (F.array_position(distances, nearest) - 1).cast("int"), "distance": nearest})
+    cluster_id = (F.array_position(distances, nearest) - 1).cast("int")
+    return points.withColumns({"cluster_id": cluster_id, "distance": nearest})
 
 
 def _fit(points: DataFrame, clusters: int, wanted_share: float, max_starts: int) -> list[Centre]:
@@ -55,6 +56,6 @@ def cluster_windows(
     points = materialize(points)
     centres = _fill_up(points, _fit(points, clusters, wanted_share, max_starts), clusters)
     numbered = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("cluster_id", "centre")
-    table = points.sparkSession.range(0, 1, 1, 1).select(numbered)
-    store(table.select("cluster_id", *[F.col("centre")[axis].alias(name) for axis, name in enumerate(POINT)]), f"{output}/centres")
+    coordinates = [F.col("centre")[axis].alias(name) for axis, name in enumerate(POINT)]
+    store(one_row(points.sparkSession).select(numbered).select("cluster_id", *coordinates), f"{output}/centres")
     return assign_clusters(points, centres).drop("distance")

@@ -34,7 +34,8 @@ def _train(examples: DataFrame, counts: dict[int, int], balanced: bool, path: st
     """
     total = sum(counts.values())
     weights = [total / counts[target] if balanced and target in counts else 1.0 for target in range(max(counts) + 1)]
-    laid_out = examples.repartition(math.ceil(total / _TRAINING_ROWS_PER_TASK), *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
+    tasks = math.ceil(total / _TRAINING_ROWS_PER_TASK)
+    laid_out = examples.repartition(tasks, *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
     weighted = _with_vector(laid_out).withColumn("weight", F.lit(weights)[F.col("target")])
     forest = RandomForestClassifier(labelCol="target", weightCol="weight", numTrees=20, maxDepth=6, seed=7)
     forest.fit(weighted).save(path)
@@ -62,8 +63,8 @@ def classify_windows(windows: DataFrame, labels: DataFrame, cut_ms: int, output:
     predicted = verdicts[F.col("prediction").cast("int") if counts else 0]
     predictions = store(later.select(*WINDOW_KEY, "label", predicted.alias("predicted")), f"{output}/predictions")
 
-    recall = F.avg((F.col("label") == F.col("predicted")).cast("int"))
-    report = predictions.dropna(subset="label").groupBy("label").agg(F.count("*").alias("windows"), recall.alias("recall"))
+    recall = F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("recall")
+    report = predictions.dropna(subset="label").groupBy("label").agg(F.count("*").alias("windows"), recall)
     for row in store(report, f"{output}/recall").collect():
         log.info("recall of %s: %.3f over %d windows", row.label, row.recall, row.windows)
     return predictions

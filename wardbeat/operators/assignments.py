@@ -34,7 +34,9 @@ def census(lake: DataFrame) -> DataFrame:
     )
     # One row for each minute, and one without a minute for the hour as a whole.
     periods = distinct_ids.groupBy(*hour, "minute_ms").agg(
-        F.sum("readings").alias("readings"), F.count("patient_id").alias("patients"), F.count("monitor_id").alias("monitors")
+        F.sum("readings").alias("readings"),
+        F.count("patient_id").alias("patients"),
+        F.count("monitor_id").alias("monitors"),
     )
     minute = F.col("minute_ms")
     busiest = F.max(F.when(minute.isNotNull(), F.struct("patients", (-minute).alias("earliness"))))
@@ -102,14 +104,18 @@ def linked_patients(lake: DataFrame) -> DataFrame:
     links = materialize(_identified(lake).select("patient_id", "monitor_id").distinct())
     # Tying a monitor's patients to its least patient connects the same people as pairing them all would.
     monitors = links.groupBy("monitor_id").agg(F.min("patient_id").alias("parent"))
-    edges = lookup(links, monitors, ["monitor_id"], spread_by="patient_id").select("patient_id", "parent").toDF("node", "parent")
-    roots = component_roots(edges.where(F.col("node") != F.col("parent"))).toDF("patient_id", "root")
+    tied = lookup(links, monitors, ["monitor_id"], spread_by="patient_id")
+    edges = tied.select(F.col("patient_id").alias("node"), "parent").where(F.col("node") != F.col("parent"))
+    roots = component_roots(edges).toDF("patient_id", "root")
 
     # A monitor is counted with its least patient.
     led = monitors.select(F.col("parent").alias("patient_id"), F.lit(1).alias("monitors"))
-    patients = led.union(links.select("patient_id", F.lit(0))).groupBy("patient_id").agg(F.sum("monitors").alias("monitors"))
+    everyone = led.union(links.select("patient_id", F.lit(0)))
+    patients = everyone.groupBy("patient_id").agg(F.sum("monitors").alias("monitors"))
     members = patients.join(roots, "patient_id", "left").withColumn("group_id", F.coalesce("root", "patient_id"))
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_patients"), F.sum("monitors").alias("group_monitors"))
+    sizes = members.groupBy("group_id").agg(
+        F.count("*").alias("group_patients"), F.sum("monitors").alias("group_monitors")
+    )
     return lookup(members, sizes, ["group_id"], spread_by="patient_id").select(
         "patient_id", "group_id", "group_patients", "group_monitors"
     )

@@ -114,7 +114,8 @@ def _describe_beats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         found = []
         for rows in slices:
             beats = rows.start + np.flatnonzero(is_beat[rows])
-            found.append((beats, np.diff(times[beats], prepend=np.nan), _resample(times[rows], signal[rows], times[beats])))
+            around_beats = _resample(times[rows], signal[rows], times[beats])
+            found.append((beats, np.diff(times[beats], prepend=np.nan), around_beats))
         beats, rr_ms, traces = (np.concatenate(part) for part in zip(*found))
         if len(beats):
             intervals, shapes = _measure(traces, np.where(rr_ms <= MAX_RR_MS, rr_ms, np.nan))
@@ -136,11 +137,12 @@ def measure_beats(readings: DataFrame) -> DataFrame:
     dense = marked.where(F.col("neighbours") >= BEAT_MIN_SAMPLES // 2).select(*order, "signal", "is_beat", IS_OWN)
     columns = [*(f"{key} string" for key in TRACE_KEYS), "event_ms bigint", *(f"{name} int" for name in _INTERVALS)]
     beats = dense.sortWithinPartitions(*order).mapInArrow(_describe_beats, ", ".join([*columns, "shape array<double>"]))
-    corrected = F.round(F.col("qt_ms") / F.cbrt(F.col("rr_ms") / SECOND_MS)).cast("int")
-    return beats.select(*TRACE_KEYS, F.col("event_ms").alias("beat_ms"), *_INTERVALS, corrected.alias("qtc_ms"), "shape")
+    corrected = F.round(F.col("qt_ms") / F.cbrt(F.col("rr_ms") / SECOND_MS)).cast("int").alias("qtc_ms")
+    return beats.select(*TRACE_KEYS, F.col("event_ms").alias("beat_ms"), *_INTERVALS, corrected, "shape")
 
 
 def interval_trends(beats: DataFrame) -> DataFrame:
     """Per patient, lead and day, the median of each interval. These are whole milliseconds, so few values differ."""
     medians = [F.median(name).alias(name) for name in (*_INTERVALS, "qtc_ms")]
-    return beats.groupBy("patient_id", "lead", utc_day("beat_ms").alias("day")).agg(F.count("*").alias("beats"), *medians)
+    days = beats.groupBy("patient_id", "lead", utc_day("beat_ms").alias("day"))
+    return days.agg(F.count("*").alias("beats"), *medians)

@@ -109,7 +109,8 @@ def _rewinds(commits: DataFrame) -> DataFrame:
     instants = commits.groupBy(*GROUP_PARTITION, F.unix_micros("committed_ts").alias("at_us")).agg(
         F.min("next_offset").alias("lowest"), F.max("next_offset").alias("highest")
     )
-    steps = with_earlier_max(instants, GROUP_PARTITION, "at_us", DAY_MS * 1000, F.struct("at_us", "highest"), "previous")
+    last_commit = F.struct("at_us", "highest")
+    steps = with_earlier_max(instants, GROUP_PARTITION, "at_us", DAY_MS * 1000, last_commit, "previous")
     return steps.groupBy(*GROUP_PARTITION).agg(F.count_if(F.col("lowest") < F.col("previous.highest")).alias("rewinds"))
 
 

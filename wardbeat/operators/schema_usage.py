@@ -93,7 +93,8 @@ def file_compatibility(schema_files: DataFrame, messages: DataFrame) -> DataFram
         raise ValueError(f"{folder_bytes} bytes of schema files are too many to test at once; pass fewer files")
     candidate = F.struct("file_name", fields.declared_fields(F.col("definitions")).alias("declared"))
     trials = _payload_shapes(messages).withColumn("candidates", usable.agg(F.collect_list(candidate)).scalar())
-    trials = trials.select("messages", "keys", F.map_from_arrays("keys", "kinds").alias("kinds"), F.inline("candidates"))
+    kind_by_key = F.map_from_arrays("keys", "kinds")
+    trials = trials.select("messages", "keys", kind_by_key.alias("kinds"), F.inline("candidates"))
 
     kinds = F.col("kinds")
     faults = {

@@ -10,11 +10,10 @@ from wardbeat.sources.storage import materialize
 
 # A percentile's rank is off by at most the reciprocal of this.
 _PERCENTILE_ACCURACY = 1_000
-_PASSES_PER_PLAN = 5
 
 
 def _value_counts(readings: DataFrame) -> DataFrame:
-    """How often each monitor gave each value. A converter has few levels, so repeated passes read this, not the lake."""
+    """How often each monitor gave each value. A converter has few levels, so this is far smaller than the lake."""
     counts = readings.groupBy("monitor_id", "ecg_signal").count()
     return materialize(counts).select("monitor_id", F.col("ecg_signal").cast("double").alias("value"), "count")
 
@@ -23,7 +22,8 @@ def daily_percentiles(readings: DataFrame) -> DataFrame:
     """Per patient and day, the 1st, 50th and 99th percentile, from sketches that are merged across tasks."""
     percentiles = F.percentile_approx("ecg_signal", [0.01, 0.5, 0.99], _PERCENTILE_ACCURACY)
     return readings.groupBy("patient_id", utc_day("event_ms").alias("day")).agg(
-        F.count("*").alias("readings"), *[percentiles[index].alias(name) for index, name in enumerate(("p01", "p50", "p99"))]
+        F.count("*").alias("readings"),
+        *[percentiles[index].alias(name) for index, name in enumerate(("p01", "p50", "p99"))],
     )
 
 
@@ -61,14 +61,13 @@ def noise_floor(readings: DataFrame, deviations: float = 3.0, max_passes: int =
     state = materialize(state.withColumn("rounds", F.lit(0)))
     state_bytes = size_in_bytes(state)
     discards = is_outlier("low") | is_outlier("high")
-    for done in range(max_passes):
-        if done % _PASSES_PER_PLAN == 0:
-            state = materialize(state) if done else state
-            if state.where(discards).isEmpty():
-                break
-        limits = state.withColumn("rounds", F.col("rounds") + discards.cast("int"))
-        kept = attach(counts, limits, ["monitor_id"], "value", "inner", state_bytes)
+    nearest_zero = F.greatest("low", F.least("high", F.lit(0.0)))
+    for _ in range(max_passes):
+        unsettled = state.where(discards).withColumn("rounds", F.col("rounds") + 1)
+        if unsettled.isEmpty():
+            break
+        kept = attach(counts, unsettled, ["monitor_id"], "value", "inner", state_bytes)
         kept = kept.where(F.col("value").between(F.col("low"), F.col("high")) & ~is_outlier("value"))
-        nearest_zero = F.greatest("low", F.least("high", F.lit(0.0)))
-        state = kept.groupBy("monitor_id", "readings", "rounds").agg(*_kept_statistics(origin=nearest_zero))
+        clipped = kept.groupBy("monitor_id", "readings", "rounds").agg(*_kept_statistics(origin=nearest_zero))
+        state = materialize(state.where(~discards).unionByName(clipped).hint("rebalance"))
     return state.select("monitor_id", "readings", "kept", "rounds", "level", "noise")

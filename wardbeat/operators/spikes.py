@@ -14,6 +14,7 @@ from wardbeat.functions.columns import sum_or_zero
 from wardbeat.functions.signals import SPIKE_MV, is_spike
 from wardbeat.functions.times import SECOND_MS, utc_day, window_start
 from wardbeat.settings import ALERT_WINDOW_MS, DEFAULT_SETTINGS, WardSettings
+from wardbeat.sources.storage import one_row
 
 ALERT_TYPE = "VOLTAGE_SPIKE"
 ALERT_COLUMNS = ("monitor_id", "start_ms", "end_ms", "patient_id", "room", "alert_type", "max_ecg_signal")
@@ -81,7 +82,8 @@ def threshold_sweep(readings: DataFrame, windows_s: Sequence[int], thresholds: S
 
     The readings are aggregated once, at the finest length, and all settings are derived from that.
     """
-    finest = window_peaks(readings, gcd(*windows_s) * SECOND_MS).withColumn("window_s", F.explode(F.lit(list(windows_s))))
+    each_length = F.explode(F.lit(list(windows_s)))
+    finest = window_peaks(readings, gcd(*windows_s) * SECOND_MS).withColumn("window_s", each_length)
     start = window_start("start_ms", F.col("window_s").cast("bigint") * SECOND_MS)
     windows = finest.groupBy("window_s", "monitor_id", start.alias("start_ms")).agg(
         F.max("peak").alias("peak"), F.max("magnitude").alias("magnitude")
@@ -97,7 +99,7 @@ def threshold_sweep(readings: DataFrame, windows_s: Sequence[int], thresholds: S
         )
     )
     # Each setting gets its row even if there are no readings.
-    settings = readings.sparkSession.range(1).select(F.explode(F.lit(list(windows_s))).alias("window_s"))
+    settings = one_row(readings.sparkSession).withColumn("window_s", each_length)
     return (
         per_monitor.unionByName(settings.withColumn("threshold", each_threshold), allowMissingColumns=True)
         .groupBy("window_s", "threshold")

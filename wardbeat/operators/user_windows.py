@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,12 +25,22 @@ SHAPE_SCHEMA = (
 
 @dataclass(frozen=True)
 class KeyedWindow:
-    """All readings of one key in [start_ms, end_ms): a numpy array per column, in order of time, then signal."""
+    """All readings of one key in [start_ms, end_ms): a numpy array per column, in order of time, then signal.
+
+    `distinct` has each different reading once, and `copies` tells how often it came. A function that works on
+    these two needs no more memory for a reading that was replayed a billion times.
+    """
 
     key: object
     start_ms: int
     end_ms: int
-    readings: Mapping[str, np.ndarray]
+    distinct: Mapping[str, np.ndarray]
+    copies: np.ndarray
+
+    @cached_property
+    def readings(self) -> Mapping[str, np.ndarray]:
+        """The readings with all their repeats."""
+        return {name: values.repeat(self.copies) for name, values in self.distinct.items()}
 
 
 WindowFunction = Callable[[KeyedWindow], Iterable[Sequence[object]] | None]
@@ -40,10 +51,11 @@ def _apply(
 ) -> Iterator[pa.RecordBatch]:
     for batch, windows in whole_groups(batches, ["_start_ms", key]):
         arrays = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-        starts, results = arrays.pop("_start_ms"), []
+        starts, copies, results = arrays.pop("_start_ms"), arrays.pop("_copies"), []
         for rows in windows:
-            start_ms, readings = int(starts[rows.start]), {name: values[rows] for name, values in arrays.items()}
-            results.extend(function(KeyedWindow(readings[key][0], start_ms, start_ms + length_ms, readings)) or ())
+            start_ms, distinct = int(starts[rows.start]), {name: values[rows] for name, values in arrays.items()}
+            window = KeyedWindow(distinct[key][0], start_ms, start_ms + length_ms, distinct, copies[rows])
+            results.extend(function(window) or ())
         if results:
             columns = zip(zip(*results, strict=True), schema.types, strict=True)
             yield pa.record_batch([pa.array(values, kind) for values, kind in columns], schema=schema)
@@ -54,22 +66,35 @@ def apply_to_windows(
 ) -> DataFrame:
     """Call `function` once per non-null `key` and epoch-aligned window, and gather the tuples it returns or yields.
 
-    It sees event_ms, ecg_signal and the `also` columns. One window at a time must fit into a task's memory, so
-    prefer built-in aggregates wherever they can say the same.
+    It sees event_ms, ecg_signal and the `also` columns. Copies of a reading are counted before they are shuffled.
+    One window's distinct readings must fit into a task's memory, so prefer built-in aggregates for long windows.
     """
     columns = dict.fromkeys([key, "event_ms", "ecg_signal", *also])
-    windowed = readings.dropna(subset=key).select(window_start("event_ms", length_ms).alias("_start_ms"), *columns)
-    ordered = windowed.repartition("_start_ms", key).sortWithinPartitions("_start_ms", key, "event_ms", "ecg_signal")
+    ordered = (
+        readings.dropna(subset=key)
+        .groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_start_ms", window_start("event_ms", length_ms))
+        .repartition("_start_ms", key)
+        .sortWithinPartitions("_start_ms", key, "event_ms", "ecg_signal")
+    )
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return ordered.mapInArrow(partial(_apply, key=key, length_ms=length_ms, function=function, schema=arrow_schema), schema)
+    apply = partial(_apply, key=key, length_ms=length_ms, function=function, schema=arrow_schema)
+    return ordered.mapInArrow(apply, schema)
 
 
 def shape_features(window: KeyedWindow) -> Iterator[tuple]:
-    """A window function for `SHAPE_SCHEMA`: how jagged the trace is. A lone reading has no shape."""
-    signal = window.readings["ecg_signal"].astype(np.float64)
-    count = len(signal)
+    """A window function for `SHAPE_SCHEMA`: how jagged the trace is. A lone reading has no shape.
+
+    The step from a reading to its copy is 0, so copies matter only to the count and the median.
+    """
+    signal = window.distinct["ecg_signal"].astype(np.float64)
+    by_size = signal.argsort()
+    ranks = window.copies[by_size].cumsum()
+    count = int(ranks[-1])
     if count >= 2:
-        ranked, steps, is_above = np.sort(signal), np.abs(signal[1:] - signal[:-1]), signal > SPIKE_MV
-        median = (ranked[(count - 1) // 2] + ranked[count // 2]) / 2
+        lower, upper = (signal[by_size[ranks.searchsorted(rank)]] for rank in ((count + 1) // 2, count // 2 + 1))
+        steps, is_above = np.abs(signal[1:] - signal[:-1]), signal > SPIKE_MV
         crossings = np.count_nonzero(is_above[1:] > is_above[:-1])
-        yield window.key, window.start_ms, window.end_ms, count, median, steps.sum(), steps.max(), crossings
+        shape = count, (lower + upper) / 2, steps.sum(), steps.max(initial=0), crossings
+        yield window.key, window.start_ms, window.end_ms, *shape

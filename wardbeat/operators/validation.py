@@ -43,12 +43,13 @@ FINDING_SCHEMA = (
 # In a tally, the rule under which all messages are counted.
 ANY_MESSAGE = "any_message"
 
+_DETAILS = ("declared_type", "actual_type", "value")
 _BINARY_SAMPLE_BYTES = 50
 _TEXT_SAMPLE_CHARACTERS = 200
 
 
 def _finding(rule: str | Column, field_name: str | Column = "", **details: Column) -> Column:
-    extras = [details.get(name, F.lit(None)).cast("string").alias(name) for name in ("declared_type", "actual_type", "value")]
+    extras = [details.get(name, F.lit(None)).cast("string").alias(name) for name in _DETAILS]
     return F.struct(F.lit(rule).alias("rule"), F.lit(field_name).alias("field_name"), *extras)
 
 
@@ -109,7 +110,9 @@ def with_findings(messages: DataFrame) -> DataFrame:
 def _check_field(field: Column, value: Column) -> Column:
     missing = F.when(field["optional"], "missing_optional").otherwise("missing_required")
     kind = json.json_kind(value)
-    mistyped = _finding("wrong_type", field["name"], declared_type=field["type"], actual_type=kind, value=F.to_json(value))
+    mistyped = _finding(
+        "wrong_type", field["name"], declared_type=field["type"], actual_type=kind, value=F.to_json(value)
+    )
     return F.when(value.isNull(), _finding(missing, field["name"])).when(breaks_type(field["type"], kind), mistyped)
 
 
@@ -117,9 +120,7 @@ def validate(messages: DataFrame) -> DataFrame:
     """One row per finding, in `FINDING_SCHEMA`."""
     # With a plain explode, Catalyst would compute the findings a second time to skip messages that have none.
     found = with_findings(messages).select(*POSITION, F.inline_outer("findings")).where(F.col("rule").isNotNull())
-    return found.select(
-        *POSITION, "rule", "field_name", _severity().alias("severity"), "declared_type", "actual_type", "value"
-    )
+    return found.select(*POSITION, "rule", "field_name", _severity().alias("severity"), *_DETAILS)
 
 
 def tally_findings(messages: DataFrame) -> DataFrame:
@@ -132,9 +133,8 @@ def tally_findings(messages: DataFrame) -> DataFrame:
         F.when(F.size(rules) == 0, "clean"),
     )
     # Nearly all messages share their list of rules with many others, so the lists are counted before they are opened.
-    alike = with_findings(messages).groupBy(
-        "topic", window_start(arrival_ms(), HOUR_MS).alias("hour_ms"), "sole_rule", F.col("findings.rule").alias("rules")
-    )
+    hour = window_start(arrival_ms(), HOUR_MS).alias("hour_ms")
+    alike = with_findings(messages).groupBy("topic", hour, "sole_rule", F.col("findings.rule").alias("rules"))
     per_rule = (
         alike.count()
         .withColumn("rules", F.concat(rules, F.array_compact(remarks)))

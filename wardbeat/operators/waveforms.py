@@ -73,7 +73,8 @@ def mark_beats(readings: DataFrame, keys: Sequence[str], before_ms: int, after_m
     nothing = F.lit(-math.inf)
     earlier = F.coalesce(F.max(signal).over(order.rangeBetween(-BEAT_RADIUS_MS, -1)), nothing)
     later = F.coalesce(F.max(signal).over(order.rangeBetween(1, BEAT_RADIUS_MS)), nothing)
-    is_beat = (count >= BEAT_MIN_SAMPLES) & (signal > earlier) & (signal >= later) & (signal - mean >= BEAT_MIN_HEIGHT_MV)
+    is_peak = (signal > earlier) & (signal >= later)
+    is_beat = is_peak & (count >= BEAT_MIN_SAMPLES) & (signal - mean >= BEAT_MIN_HEIGHT_MV)
     return sliced.withColumns({"neighbours": count, "is_beat": is_beat})
 
 
@@ -90,12 +91,13 @@ def heartbeats(readings: DataFrame) -> DataFrame:
         .withColumn("rr_ms", F.when(interval <= MAX_RR_MS, interval))
         .withColumn("rr_change_ms", F.col("rr_ms") - F.lag("rr_ms").over(order))
         .where(IS_OWN)
-        .select(*MONITOR, F.col("event_ms").alias("beat_ms"), F.col("signal").alias("amplitude"), "rr_ms", "rr_change_ms")
+        .select(*MONITOR, "event_ms", "signal", "rr_ms", "rr_change_ms")
+        .withColumnsRenamed({"event_ms": "beat_ms", "signal": "amplitude"})
     )
 
 
 def rate_variability(beats: DataFrame, window_ms: int = 5 * MINUTE_MS) -> DataFrame:
-    """Heart rate and the usual time-domain measures of its variability, SDNN, RMSSD and pNN50, per monitor and window."""
+    """Per monitor and window, the heart rate and the usual measures of its variability: SDNN, RMSSD and pNN50."""
     change = F.col("rr_change_ms")
     return (
         beats.dropna(subset="rr_ms")

@@ -35,7 +35,9 @@ def _crash(_objects: DataFrame) -> None:
     raise InterruptedError(_CRASH_NOTICE)
 
 
-def alert_job_restart(spark: SparkSession, data_dir: str, output: str | None = None, stop_at: str = STOP_AT) -> DataFrame:
+def alert_job_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None, stop_at: str = STOP_AT
+) -> DataFrame:
     """Stop the alert job at `stop_at` and resume it, and list the alerts with the run that published each.
 
     Open windows carry over. Readings for windows that the first run closed are dropped, which the job reports.

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardbeat.operators.envelopes import published_readings
 from wardbeat.operators.spikes import ALERT_COLUMNS
@@ -11,7 +10,7 @@ from wardbeat.plans.inputs import room_topics
 from wardbeat.schemas import ARCHIVE_COLUMNS, ICU_TOPIC, POSITION
 from wardbeat.settings import DEFAULT_SETTINGS, WardSettings
 from wardbeat.sources.archive import BY_MONITOR, BY_PATIENT, ArchiveLayout, WindowArchive
-from wardbeat.sources.database import alert_database
+from wardbeat.sources.database import trial_alert_table
 from wardbeat.sources.replay import replay
 from wardbeat.sources.storage import materialize, output_folder
 from wardbeat.sources.tables import read_table, stream_table
@@ -19,7 +18,7 @@ from wardbeat.sources.topics import TopicFolder, Topics
 from wardbeat.streaming.alert_tables import start_alert_sink
 from wardbeat.streaming.alerting import alert_log, alert_topic_folder, start_alerting
 from wardbeat.streaming.archiving import start_archiving, window_archive
-from wardbeat.streaming.idle_aware_alerting import partition_clocks, start_idle_aware_alerting
+from wardbeat.streaming.idle_aware_alerting import start_idle_aware_alerting, watermark_log
 from wardbeat.streaming.ingest import start_ingest
 from wardbeat.streaming.publishing import room_topic_folder, start_publishing
 from wardbeat.streaming.runner import StreamingJob
@@ -47,10 +46,10 @@ def _archive(spark: SparkSession, data_dir: str, output: str, layout: ArchiveLay
 
 
 def _sink(spark: SparkSession, source: Topics, output: str) -> DataFrame:
-    with alert_database(spark) as database:
+    with trial_alert_table(spark, output) as table:
         with StreamingJob(spark, output) as job:
-            start_alert_sink(job, source, database)
-        return materialize(database.read())
+            start_alert_sink(job, source, table)
+        return materialize(table.read())
 
 
 def voltage_spike_alert_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -130,6 +129,5 @@ def live_alerts_with_idle_timeout(spark: SparkSession, data_dir: str, output: st
     for messages in replay(room_topics(spark, data_dir).read([ICU_TOPIC]), "broker_ts", f"{output}/replay"):
         with StreamingJob(spark, output) as job:
             start_idle_aware_alerting(job, messages)
-    clocks = partition_clocks(spark, output).read()
-    watermarks = clocks.groupBy("batch_id").agg(F.max("watermark_ms").alias("watermark_ms"))
-    return alert_log(spark, output).read().join(watermarks, "batch_id").select(*ALERT_COLUMNS, *watermarks.columns)
+    alerts = alert_log(spark, output).read().join(watermark_log(spark, output).read(), "batch_id")
+    return alerts.select(*ALERT_COLUMNS, "batch_id", "watermark_ms")

@@ -28,7 +28,9 @@ def lake_deduplicate(spark: SparkSession, data_dir: str, output: str | None = No
     return deduplicate_lake(lake_rows(spark, data_dir), output_folder(spark, output, "deduplication"))
 
 
-def lake_retention(spark: SparkSession, data_dir: str, output: str | None = None, cut_off: str = "2024-03-05") -> DataFrame:
+def lake_retention(
+    spark: SparkSession, data_dir: str, output: str | None = None, cut_off: str = "2024-03-05"
+) -> DataFrame:
     """Write the lake with the quiet minutes before `cut_off` replaced by summaries."""
     return apply_retention(lake_rows(spark, data_dir), utc_ms(cut_off), output_folder(spark, output, "retention"))
 

@@ -11,6 +11,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job's stages together generate more classes than the default of 100, and would recompile them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Telemetry compresses about thirtyfold, so on one machine even a small file is worth splitting over the cores.

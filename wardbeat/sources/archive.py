@@ -54,23 +54,37 @@ class WindowArchive:
         self.spark = spark
         self.layout = layout
         manifest_schema = f"{_LISTING_SCHEMA}, {_PROTECTION_SCHEMA}" if layout.protected else _LISTING_SCHEMA
-        self.manifest = BatchTable(spark, f"{path}/manifest", manifest_schema)
+        self.manifest = BatchTable(spark, f"{path}/manifest", manifest_schema, keeps_empty=True)
         self.data = BatchTable(spark, f"{path}/data", _DATA_SCHEMA, "archive_day", MAX_ROWS_PER_FILE)
         storage.make_folder(spark, self.data.path)
 
-    def write(self, readings: DataFrame, row_count: int, batch_id: int) -> None:
-        """Store readings that carry their window_end and archive_day, then list their objects. Safe to repeat."""
-        order = ("archive_day", self.layout.key, "window_end")
-        self.data.write(readings.repartition(self._tasks_for(row_count), *order).sortWithinPartitions(*order), batch_id)
+    def write(self, chunks: DataFrame, batch_id: int) -> int:
+        """Store closed windows, then list their objects, and return the number of readings. Safe to repeat.
+
+        A row of `chunks` has a key, window_end, archive_day, a `chunk` number, and some of that window's `readings`.
+        """
+        window = ["archive_day", self.layout.key, "window_end"]
+        sizes = chunks.groupBy(*window).agg(F.sum(F.size("readings")).alias("row_count"))
+        row_count, largest = sizes.agg(F.sum("row_count"), F.max("row_count")).first()
+        if not row_count:
+            return 0
+        part = F.lit(0)
+        if largest > _LARGE_FILE_ROWS:
+            # A stuck clock has overfilled a window. There are fewer such windows than files, so they can be broadcast.
+            chunks = chunks.join(F.broadcast(sizes.where(F.col("row_count") > _LARGE_FILE_ROWS)), window, "left")
+            part = F.pmod(F.hash("chunk"), F.ceil(F.col("row_count") / _LARGE_FILE_ROWS))
+        readings = chunks.repartition(self._tasks_for(row_count), *window, part).select(*window, F.inline("readings"))
+        self.data.write(readings.sortWithinPartitions(*window), batch_id)
         self.manifest.write(self._describe(batch_id), batch_id)
+        return row_count
 
     def objects(self) -> DataFrame:
         """One manifest row per object. An object too large for one file is shown with the first of its files."""
         entries = self.manifest.read()
         totals = {"row_count": F.sum, "min_signal": F.min, "max_signal": F.max}
         details = F.min_by(F.struct(*entries.drop("object_name", *totals).columns), "file").alias("details")
-        merged = entries.groupBy("object_name").agg(details, *[total(name).alias(name) for name, total in totals.items()])
-        return merged.select("object_name", "details.*", *totals)
+        merged = [total(name).alias(name) for name, total in totals.items()]
+        return entries.groupBy("object_name").agg(details, *merged).select("object_name", "details.*", *totals)
 
     def readings(self) -> DataFrame:
         """Every archived reading, with its object_name and window_end."""

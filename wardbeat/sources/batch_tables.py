@@ -67,7 +67,7 @@ class BatchTable:
         staged = storage.store(rows.select(*self._columns), staging.path, *layout, rows_per_file=self.rows_per_file)
         for value in partitions:
             storage.make_folder(self.spark, f"{staging.path}/{self.partition_by}={value}")
-        if not (partitions or self.keeps_empty) and staged.isEmpty():
+        if not self.keeps_empty and self._is_empty(staged, staging.path):
             staging.discard()
             return False
         storage.move_folder(self.spark, staging.path, self.batch_path(batch_id))
@@ -89,6 +89,11 @@ class BatchTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def _is_empty(self, staged: DataFrame, folder: str) -> bool:
+        if self.partition_by:
+            return not storage.glob(self.spark, f"{folder}/{self.partition_by}=*")
+        return staged.isEmpty()
+
     def _read_folders(self, folders: Collection[str]) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"
         if not folders:
@@ -117,15 +122,12 @@ class VersionedTable(BatchTable):
 
         `merge` receives their stored rows together with the changes and reduces them to one row per key.
         """
-        changes = changes.persist()
-        try:
+        with storage.cached(changes):
             touched = self.partitions_of(changes)
             if touched:
                 stored = self.current(touched, before=batch_id)
                 self.write(merge(stored.unionByName(changes, allowMissingColumns=True)), batch_id, touched)
-            return touched
-        finally:
-            changes.unpersist()
+        return touched
 
     def write(self, rows: DataFrame, batch_id: int, partitions: Collection[object] = ()) -> bool:
         """Publish new versions, in few files per partition; Spark splits a large partition over many tasks."""

@@ -1,13 +1,23 @@
 """An object store bucket, or any folder, as a table with one row per object."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+from functools import partial
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardbeat.operators.arrow_groups import ship_with_tasks
 from wardbeat.schemas import OBJECT_SCHEMA
 from wardbeat.sources import storage
 from wardbeat.sources.tables import read_table, spread
 
+ship_with_tasks(__name__)
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -27,7 +37,49 @@ def read_bucket(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_bucket(spark: SparkSession, root: str) -> DataFrame:
     """`read_bucket` as a stream of the files as they appear."""
-    return _as_objects(spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(root, recursiveFileLookup=True), root)
+    files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(root, recursiveFileLookup=True)
+    return _as_objects(files, root)
+
+
+def write_bucket(objects: DataFrame, root: str) -> int:
+    """Let the executors store each object as a file below `root`, and return how many were new.
+
+    An object that exists is left alone, so a repeated task or run changes nothing. Tags are passed on as object
+    metadata, which only some stores keep. Arrow does the writing, with the credentials in the executors' environment.
+    """
+    uri = quote(storage.absolute(objects.sparkSession, root), safe=":/@").replace("s3a://", "s3://", 1)
+    files = objects.select("object_name", "object_bytes", "tags")
+    return files.mapInArrow(partial(_put_all, uri=uri), "is_new boolean").where("is_new").count()
+
+
+def no_tags() -> Column:
+    """The `tags` of an object that has none."""
+    return F.lit(None).cast(StructType.fromDDL(OBJECT_SCHEMA)["tags"].dataType).alias("tags")
+
+
+def _put(system: FileSystem, base: str, object_name: str, object_bytes: bytes, tags: dict[str, str] | None) -> bool:
+    if {"", ".", ".."} & set(object_name.split("/")):
+        raise ValueError(f"{object_name!r} names no file inside the bucket")
+    path = f"{base}/{object_name}"
+    if system.get_file_info(path).type != FileType.NotFound:
+        return False
+    folder = path.rpartition("/")[0]
+    # An object store shows an upload only once it is whole. Elsewhere that takes a hidden file and a rename.
+    draft = f"{folder}/.{uuid4().hex}" if system.type_name in ("local", "hdfs") else path
+    if draft != path:
+        system.create_dir(folder)
+    metadata = {key: value for key, value in (tags or {}).items() if value is not None}
+    with system.open_output_stream(draft, compression=None, metadata=metadata) as stream:
+        stream.write(object_bytes)
+    if draft != path:
+        system.move(draft, path)
+    return True
+
+
+def _put_all(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    system, base = FileSystem.from_uri(uri)
+    for batch in batches:
+        yield pa.record_batch({"is_new": pa.array([_put(system, base, **row) for row in batch.to_pylist()], "bool")})
 
 
 def _as_objects(files: DataFrame, root: str) -> DataFrame:
@@ -36,5 +88,5 @@ def _as_objects(files: DataFrame, root: str) -> DataFrame:
         F.substr("path", F.lit(len(prefix) + 1)).alias("object_name"),
         F.col("modificationTime").alias("modified_ts"),
         F.col("content").alias("object_bytes"),
-        F.lit(None).cast(StructType.fromDDL(OBJECT_SCHEMA)["tags"].dataType).alias("tags"),
+        no_tags(),
     )

@@ -1,10 +1,11 @@
-"""The relational alert table, reached over JDBC."""
+"""The relational alert table: in a database that is reached over JDBC, or in Spark's own catalog."""
 
 import logging
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
-from uuid import uuid4
+from typing import Protocol
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -27,9 +28,28 @@ _INSERT_ATTEMPTS = 3
 _UNIQUE_COLUMNS = ("start_ms", *POSITION)
 
 
+class AlertTable(Protocol):
+    """A table with one row per alert message, in `ALERT_ROW_SCHEMA`."""
+
+    def create_if_missing(self) -> None:
+        """Create the table unless it exists."""
+
+    def insert_new(self, alerts: DataFrame) -> None:
+        """Insert the alerts whose message isn't in the table yet."""
+
+    def read(self) -> DataFrame:
+        """The whole table."""
+
+
+def _span_of(alerts: DataFrame) -> tuple[int, int]:
+    """The first and last start_ms. Only rows within these can be copies of the alerts."""
+    first_ms, last_ms = alerts.agg(F.min("start_ms"), F.max("start_ms")).first()
+    return first_ms or 0, last_ms or 0
+
+
 @dataclass(frozen=True)
 class AlertDatabase:
-    """One row per alert message. `properties` are JDBC connection properties such as user and password."""
+    """An `AlertTable` behind JDBC. `properties` are connection properties such as user and password."""
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -56,9 +76,7 @@ class AlertDatabase:
         An executor may be lost after its rows were committed. The index then refuses the retried task, and the
         next attempt here looks again at what is missing.
         """
-        first_ms, last_ms = alerts.agg(F.min("start_ms"), F.max("start_ms")).first()
-        if first_ms is None:
-            return
+        first_ms, last_ms = _span_of(alerts)
         for attempt in range(1, _INSERT_ATTEMPTS + 1):
             missing = alerts.join(self._read_between(first_ms, last_ms), list(POSITION), "left_anti")
             writer = missing.write.format("jdbc").options(**self._options, numPartitions=self.connections)
@@ -72,9 +90,7 @@ class AlertDatabase:
 
     def read(self) -> DataFrame:
         """The whole table, read over several connections."""
-        starts = self.spark.read.format("jdbc").options(**self._options).load()
-        first_ms, last_ms = starts.agg(F.min("start_ms"), F.max("start_ms")).first()
-        return self._read_between(first_ms or 0, last_ms or 0)
+        return self._read_between(*_span_of(self.spark.read.format("jdbc").options(**self._options).load()))
 
     @property
     def _options(self) -> dict[str, str]:
@@ -86,6 +102,38 @@ class AlertDatabase:
         return rows.where(F.col("start_ms").between(first_ms, last_ms)).withMetadata("topic", {})
 
 
+class CatalogAlertTable:
+    """An `AlertTable` in Spark's catalog, for sites without a database. It is external, over a Parquet folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, table: str = ALERT_TOPIC) -> None:
+        self.spark = spark
+        self._folder = storage.absolute(spark, folder)
+        self._location = f"{self._folder}/{table}"
+        self._namespace = f"wardbeat_{uuid5(NAMESPACE_URL, self._folder).hex}"
+        self.name = f"{self._namespace}.{table}"
+
+    def create_if_missing(self) -> None:
+        """Register the table, in a namespace of its folder's own. Rows of earlier runs are found again."""
+        storage.make_folder(self.spark, self._location)
+        self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self._namespace, self._folder])
+        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({ALERT_ROW_SCHEMA}) USING parquet LOCATION ?"
+        self.spark.sql(statement, [self.name, self._location])
+
+    def insert_new(self, alerts: DataFrame) -> None:
+        """Insert the alerts whose message isn't in the table yet."""
+        present = self._fresh(alerts.sparkSession).where(F.col("start_ms").between(*_span_of(alerts)))
+        alerts.join(present, list(POSITION), "left_anti").select(*present.columns).write.insertInto(self.name)
+
+    def read(self) -> DataFrame:
+        """The whole table."""
+        return self._fresh(self.spark)
+
+    def _fresh(self, spark: SparkSession) -> DataFrame:
+        """A stream inserts through a session of its own, and each session remembers which files it saw."""
+        spark.catalog.refreshTable(self.name)
+        return spark.table(self.name)
+
+
 def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:
     java = spark._jvm.java
     settings = java.util.Properties()
@@ -94,17 +142,22 @@ def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]) -> Ja
     return java.sql.DriverManager.getConnection(url, settings)
 
 
-@contextmanager
-def alert_database(spark: SparkSession) -> Iterator[AlertDatabase]:
-    """The database that `spark.wardbeat.jdbc.url` names.
-
-    Without the setting, a local session gets a new in-memory Derby database for the length of the `with` block.
-    Executors in other processes couldn't see that one, so a cluster must name its own.
-    """
+def lasting_alert_table(spark: SparkSession, output: str, table: str = ALERT_TOPIC) -> AlertTable:
+    """The table in the database that `spark.wardbeat.jdbc.url` names, or else a catalog table under `output`."""
     url = spark.conf.get(URL_SETTING, None)
-    if url:
-        yield AlertDatabase(spark, url)
-        return
+    return AlertDatabase(spark, url, table) if url else CatalogAlertTable(spark, f"{output}/tables", table)
+
+
+def trial_alert_table(spark: SparkSession, output: str) -> AbstractContextManager[AlertTable]:
+    """As `lasting_alert_table`, but a local session without a database tries the JDBC path on an embedded one."""
+    if is_local(spark) and not spark.conf.get(URL_SETTING, None):
+        return embedded_database(spark)
+    return nullcontext(lasting_alert_table(spark, output))
+
+
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[AlertDatabase]:
+    """A new in-memory Derby database for the length of a `with` block. Executors in other processes can't see it."""
     if not is_local(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

@@ -1,6 +1,8 @@
 """The shared file system: folders for a job's output, and tables that cut a long lineage."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -69,10 +71,15 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     return output or f"{_shared_root(spark)}/{label}-{uuid4().hex}"
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer can see is empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(1).select(*columns).limit(0)
+    return one_row(spark).select(*columns).limit(0)
 
 
 class WorkFolder:
@@ -91,6 +98,15 @@ class WorkFolder:
         self._system.deleteOnExit(self._location)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch on the executors while it is written to several places. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table under `spark.checkpoint.dir`, and read from there.
 

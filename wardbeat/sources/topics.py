@@ -8,8 +8,9 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wardbeat.operators.joins import lookup
 from wardbeat.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, PARTITION, ROOM_TOPIC_SUFFIX
@@ -108,15 +109,15 @@ class KafkaCluster:
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """All messages that the brokers still hold."""
-        return _from_kafka(self.spark.read.format(KAFKA_FORMAT).options(**self._source(topics, "earliest")).load())
+        return self._load(self.spark.read, topics, "earliest")
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Follow the topics from their earliest offsets."""
-        return _from_kafka(self.spark.readStream.format(KAFKA_FORMAT).options(**self._source(topics, "earliest")).load())
+        return self._load(self.spark.readStream, topics, "earliest")
 
     def stream_new(self, topics: Sequence[str] | None, bookmark: str) -> DataFrame:
         """Follow the topics from their latest offsets. Spark keeps those in the checkpoint and needs no bookmark."""
-        return _from_kafka(self.spark.readStream.format(KAFKA_FORMAT).options(**self._source(topics, "latest")).load())
+        return self._load(self.spark.readStream, topics, "latest")
 
     def publish(self, messages: DataFrame, publisher: str, batch_id: int) -> None:
         """Send a batch at least once: Kafka receives a repeated batch again."""
@@ -127,11 +128,8 @@ class KafkaCluster:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _source(self, topics: Sequence[str] | None, start: str) -> dict[str, str]:
+    def _load(self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str] | None, start: str) -> DataFrame:
         chosen = {"subscribePattern": f".+{ROOM_TOPIC_SUFFIX}"} if topics is None else {"subscribe": ",".join(topics)}
-        return {**chosen, "startingOffsets": start, **self._connection}
-
-
-def _from_kafka(records: DataFrame) -> DataFrame:
-    columns = ["topic", F.col("partition").cast("bigint"), "offset", "timestamp", "key", "value"]
-    return records.select(*columns).toDF(*MESSAGE_COLUMNS)
+        records = reader.format(KAFKA_FORMAT).options(**chosen, startingOffsets=start).load(**self._connection)
+        columns = ["topic", F.col("partition").cast("bigint"), "offset", "timestamp", "key", "value"]
+        return records.select(*columns).toDF(*MESSAGE_COLUMNS)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbeat.functions.times import format_stamp, utc_day, window_number
-from wardbeat.schemas import READING_FIELDS
+from wardbeat.schemas import ARCHIVE_COLUMNS, PARTITION
 from wardbeat.settings import DEFAULT_SETTINGS, WardSettings
 from wardbeat.sources.archive import BY_PATIENT, ArchiveLayout, WindowArchive
+from wardbeat.sources.storage import cached
 from wardbeat.streaming.event_time import event_window, with_watermark, with_window_bounds
 from wardbeat.streaming.runner import StreamingJob
 
@@ -27,15 +28,15 @@ def window_archive(spark: SparkSession, output: str, layout: ArchiveLayout = BY_
 
 def closed_windows(readings: DataFrame, key: str, settings: WardSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Chunks of `readings` per key and window, all of a window's chunks in the batch in which it closes."""
-    reading = F.struct(*[name for name in READING_FIELDS if name != key])
-    chunk = window_number("msg_offset", OFFSETS_PER_CHUNK).alias("chunk")
+    reading = F.struct(*[name for name in ARCHIVE_COLUMNS if name != key])
+    chunk = F.xxhash64(*PARTITION, window_number("msg_offset", OFFSETS_PER_CHUNK)).alias("chunk")
     chunks = (
-        with_watermark(readings, settings.lateness_ms)
-        .groupBy(event_window(settings.archive_window_ms), key, "partition_id", chunk)
+        with_watermark(readings.withColumnRenamed("created", "timestamp"), settings.lateness_ms)
+        .groupBy(event_window(settings.archive_window_ms), key, chunk)
         .agg(F.collect_list(reading).alias("readings"))
     )
     return with_window_bounds(chunks).select(
-        key, format_stamp("end_ms").alias("window_end"), utc_day("start_ms").alias("archive_day"), "readings"
+        key, format_stamp("end_ms").alias("window_end"), utc_day("start_ms").alias("archive_day"), "chunk", "readings"
     )
 
 
@@ -54,18 +55,12 @@ def start_archiving(
     archive = window_archive(job.spark, job.output, layout)
 
     def store(chunks: DataFrame, batch_id: int) -> None:
-        chunks.persist()
-        try:
-            row_count = chunks.agg(F.sum(F.size("readings"))).first()[0]
-            if not row_count:
-                return
-            rows = chunks.select(layout.key, "window_end", "archive_day", F.inline("readings"))
-            archive.write(rows.withColumnRenamed("created", "timestamp"), row_count, batch_id)
-        finally:
-            chunks.unpersist()
-        log.info("archived %d readings; their objects are listed in %s", row_count, archive.manifest.batch_path(batch_id))
-        if on_archived:
-            on_archived(archive.manifest.read_batch(batch_id))
+        with cached(chunks):
+            row_count = archive.write(chunks, batch_id)
+        if row_count:
+            log.info("archived %d readings, listed in %s", row_count, archive.manifest.batch_path(batch_id))
+            if on_archived:
+                on_archived(archive.manifest.read_batch(batch_id))
 
     job.start(_stage_name(layout), closed_windows(readings, layout.key, settings).writeStream.foreachBatch(store))
 

@@ -10,8 +10,11 @@ from wardbeat.operators.bucket_checks import data_name
 from wardbeat.operators.parquet_objects import is_broken, is_reading, unpack_objects
 from wardbeat.schemas import ARCHIVE_SCHEMA
 from wardbeat.sources.batch_tables import BatchTable
+from wardbeat.sources.storage import cached
 from wardbeat.streaming.runner import StreamingJob
 
+_WAITING_SCHEMA = "object_name string, md5 string, object_bytes binary, is_file boolean"
+
 
 class BucketLoader:
     """The lake table, a ledger of the files that were opened, and the files and sidecars that still wait.
@@ -22,7 +25,7 @@ class BucketLoader:
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.lake = BatchTable(spark, f"{output}/lake", f"object_name string, {ARCHIVE_SCHEMA}")
         self.ledger = BatchTable(spark, f"{output}/ledger", "object_name string, loaded boolean")
-        self.waiting = BatchTable(spark, f"{output}/waiting", "object_name string, md5 string, object_bytes binary")
+        self.waiting = BatchTable(spark, f"{output}/waiting", _WAITING_SCHEMA, "is_file")
 
     def start(self, job: StreamingJob, objects: DataFrame) -> None:
         """Start loading from a stream of objects. A file and its sidecar may come in any order and batch."""
@@ -31,8 +34,9 @@ class BucketLoader:
             data_name().alias("object_name"),
             F.when(is_file, F.md5("object_bytes")).otherwise(names.sidecar_digest()).alias("md5"),
             F.when(is_file, F.col("object_bytes")).alias("object_bytes"),
+            is_file.alias("is_file"),
         )
-        job.start("bucket_load", arrivals.writeStream.foreachBatch(self._load))
+        job.start("bucket_load", arrivals.dropna(subset=["object_name", "md5"]).writeStream.foreachBatch(self._load))
 
     def summary(self) -> DataFrame:
         """Per loaded object, its readings in the lake table and the sum of their finite signals."""
@@ -42,19 +46,17 @@ class BucketLoader:
         )
         return self.ledger.read().where("loaded").select("object_name").join(stored, "object_name", "left").fillna(0)
 
-    def _load(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.persist().dropna(subset=["object_name", "md5"])
-        known = self.waiting.read_before(batch_id).unionByName(arrivals)
-        is_file = F.col("object_bytes").isNotNull()
+    def _confirmed_files(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        """The files, new or waiting, that a sidecar confirms and that no earlier batch has opened."""
+        known, is_file = self.waiting.read_before(batch_id).unionByName(arrivals), F.col("is_file")
         vouched = known.where(~is_file).join(self.ledger.read_before(batch_id), "object_name", "left_anti")
         confirmed = known.where(is_file).join(vouched, ["object_name", "md5"], "left_semi")
         # The count of partitions is given because opening small files costs more than their size suggests.
-        tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        opened = unpack_objects(confirmed.repartition(tasks, "object_name").dropDuplicates(["object_name"])).persist()
-        try:
+        tasks = int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return confirmed.repartition(tasks, "object_name").dropDuplicates(["object_name"])
+
+    def _load(self, arrivals: DataFrame, batch_id: int) -> None:
+        with cached(arrivals), cached(unpack_objects(self._confirmed_files(arrivals, batch_id))) as opened:
             self.lake.write(opened.where(is_reading()), batch_id)
             self.ledger.write(opened.select("object_name", (~is_broken()).alias("loaded")).distinct(), batch_id)
             self.waiting.write(arrivals.join(self.ledger.read(), "object_name", "left_anti"), batch_id)
-        finally:
-            opened.unpersist()
-            batch.unpersist()

@@ -19,13 +19,16 @@ _BOARD_SLOTS = 8
 _SCHEMAS = {
     "board": (
         "monitor_id string, newest struct<event_ms: bigint, broker_ts: timestamp, topic: string, partition_id: bigint, "
-        "msg_offset: bigint, patient_id: string, room: string, ecg_signal: float>, last_spike_ms bigint, readings bigint"
+        "msg_offset: bigint, patient_id: string, room: string, ecg_signal: float>, "
+        "last_spike_ms bigint, readings bigint"
     ),
     "quality": (
         "topic string, hour_ms bigint, rule string, severity string, findings bigint, messages bigint, "
         "message_share double"
     ),
-    "delays": "topic string, hour_ms bigint, readings bigint, over_10s bigint, p50_ms bigint, p95_ms bigint, p99_ms bigint",
+    "delays": (
+        "topic string, hour_ms bigint, readings bigint, over_10s bigint, p50_ms bigint, p95_ms bigint, p99_ms bigint"
+    ),
 }
 
 
@@ -39,7 +42,9 @@ def _board_slot() -> Column:
 
 def _merge_board(entries: DataFrame) -> DataFrame:
     merged = entries.groupBy("monitor_id").agg(
-        F.max("newest").alias("newest"), F.max("last_spike_ms").alias("last_spike_ms"), F.sum("readings").alias("readings")
+        F.max("newest").alias("newest"),
+        F.max("last_spike_ms").alias("last_spike_ms"),
+        F.sum("readings").alias("readings"),
     )
     return merged.withColumn("slot", _board_slot())
 
@@ -100,7 +105,8 @@ def start_delay_percentiles(job: StreamingJob, readings: DataFrame) -> None:
     )
 
     def keep_fullest(versions: DataFrame) -> DataFrame:
-        return versions.groupBy("topic", "hour_ms").agg(F.max_by(F.struct("*"), "readings").alias("row")).select("row.*")
+        fullest = F.max_by(F.struct("*"), "readings").alias("row")
+        return versions.groupBy("topic", "hour_ms").agg(fullest).select("row.*")
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(_with_hour_slot(changed), batch_id, keep_fullest)

@@ -3,7 +3,7 @@
 Spark's watermark follows the fastest partition, so a partition that lags, or one monitor whose clock runs ahead,
 makes other readings late. Here event time is the least of the active partitions' greatest event times, and a
 partition is idle once the newest arrival anywhere is more than 30 seconds after its own. As that can't be said
-with `withWatermark`, each batch saves two small tables for the next: partition clocks and open windows.
+with `withWatermark`, each batch saves three small tables for the next: partition clocks, watermark and windows.
 """
 
 import logging
@@ -11,19 +11,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbeat.functions.signals import is_spike
 from wardbeat.functions.times import arrival_ms, window_end
 from wardbeat.operators.decode import decode_messages, quarantine_of, readings_of
 from wardbeat.operators.spikes import message_order, raise_alerts
 from wardbeat.schemas import MESSAGE_SCHEMA, PARTITION
 from wardbeat.settings import DEFAULT_SETTINGS, IDLE_AFTER_MS, WardSettings
 from wardbeat.sources.batch_tables import BatchTable
+from wardbeat.sources.storage import cached, one_row
 from wardbeat.sources.topics import Topics
 from wardbeat.streaming.alerting import alert_log, alert_topic_folder, announce
 from wardbeat.streaming.runner import StreamingJob
 
 log = logging.getLogger(__name__)
 
-_CLOCKS_SCHEMA = "topic string, partition_id bigint, event_ms bigint, arrival_ms bigint, watermark_ms bigint"
+_CLOCKS_SCHEMA = "topic string, partition_id bigint, event_ms bigint, arrival_ms bigint"
 _WINDOWS_SCHEMA = (
     "monitor_id string, end_ms bigint, peak float, "
     "first struct<event_ms: bigint, partition_id: bigint, msg_offset: bigint, patient_id: string, room: string>"
@@ -31,28 +33,38 @@ _WINDOWS_SCHEMA = (
 _BEFORE_ALL_TIME = -(1 << 62)
 
 
-def partition_clocks(spark: SparkSession, output: str) -> BatchTable:
-    """After each batch of the job at `output`: every partition's newest event and arrival, and the watermark."""
-    return BatchTable(spark, f"{output}/partition_clocks", _CLOCKS_SCHEMA)
+def watermark_log(spark: SparkSession, output: str) -> BatchTable:
+    """The watermark after each batch of the job at `output`."""
+    return BatchTable(spark, f"{output}/watermarks", "watermark_ms bigint", keeps_empty=True)
 
 
-def _watermark_of(clocks: DataFrame) -> int:
-    row = clocks.select("watermark_ms").first()
-    return row.watermark_ms if row else _BEFORE_ALL_TIME
+class _SlowestPartitionClock:
+    """Every partition's newest event and arrival, and the watermark that follows from them."""
 
+    def __init__(self, spark: SparkSession, output: str, idle_after_ms: int, lateness_ms: int) -> None:
+        self._clocks = BatchTable(spark, f"{output}/partition_clocks", _CLOCKS_SCHEMA, keeps_empty=True)
+        self._watermarks = watermark_log(spark, output)
+        self._idle_after_ms = idle_after_ms
+        self._lateness_ms = lateness_ms
 
-def _advance(clocks: DataFrame, readings: DataFrame, reached_ms: int, idle_after_ms: int, lateness_ms: int) -> DataFrame:
-    """The partition clocks after a batch, with a watermark that never goes back from `reached_ms`."""
-    ticks = readings.select(*PARTITION, "event_ms", arrival_ms().alias("arrival_ms"))
-    latest = (
-        clocks.drop("watermark_ms")
-        .unionByName(ticks)
-        .groupBy(*PARTITION)
-        .agg(F.max("event_ms").alias("event_ms"), F.max("arrival_ms").alias("arrival_ms"))
-    )
-    active = latest.where(F.col("arrival_ms") >= latest.agg(F.max("arrival_ms") - idle_after_ms).scalar())
-    slowest = active.agg(F.min("event_ms") - lateness_ms).scalar()
-    return latest.withColumn("watermark_ms", F.greatest(slowest, F.lit(reached_ms)))
+    def advance(self, readings: DataFrame, batch_id: int) -> tuple[int, int]:
+        """Take in a batch, and return the watermark before and after it. It never goes back."""
+        ticks = readings.select(*PARTITION, "event_ms", arrival_ms().alias("arrival_ms"))
+        partitions = self._clocks.read_batch(batch_id - 1).unionByName(ticks).groupBy(*PARTITION)
+        self._clocks.write(partitions.agg(*[F.max(name).alias(name) for name in ("event_ms", "arrival_ms")]), batch_id)
+
+        (before_ms,) = self._watermarks.read_batch(batch_id - 1).first() or [_BEFORE_ALL_TIME]
+        after_ms = max(before_ms, self._slowest_active_ms(self._clocks.read_batch(batch_id)) - self._lateness_ms)
+        entry = one_row(readings.sparkSession).select(F.lit(after_ms).cast("bigint").alias("watermark_ms"))
+        self._watermarks.write(entry, batch_id)
+        return before_ms, after_ms
+
+    def _slowest_active_ms(self, clocks: DataFrame) -> int:
+        newest = clocks.orderBy(F.desc("arrival_ms")).first()
+        if newest is None:
+            return _BEFORE_ALL_TIME
+        active = clocks.where(F.col("arrival_ms") >= newest.arrival_ms - self._idle_after_ms)
+        return active.orderBy("event_ms").first().event_ms
 
 
 def start_idle_aware_alerting(
@@ -64,37 +76,32 @@ def start_idle_aware_alerting(
 ) -> None:
     """Start decoding a stream of messages and raising alerts from it, in a single stage for the sake of latency."""
     spark, output = job.spark, job.output
-    clocks, alerts = partition_clocks(spark, output), alert_log(spark, output)
-    open_windows = BatchTable(spark, f"{output}/open_windows", _WINDOWS_SCHEMA)
+    clock = _SlowestPartitionClock(spark, output, idle_after_ms, settings.lateness_ms)
+    windows = BatchTable(spark, f"{output}/windows", _WINDOWS_SCHEMA, keeps_empty=True)
     quarantine = BatchTable(spark, f"{output}/quarantine", f"{MESSAGE_SCHEMA}, reason string, field_name string")
     destination = destination or alert_topic_folder(spark, output)
+    end = F.col("end_ms")
 
     def close_windows(readings: DataFrame, batch_id: int) -> None:
-        before = clocks.read_batch(batch_id - 1)
-        closed_ms = _watermark_of(before)
-        clocks.write(_advance(before, readings, closed_ms, idle_after_ms, settings.lateness_ms), batch_id)
-        watermark_ms = _watermark_of(clocks.read_batch(batch_id))
+        closed_ms, watermark_ms = clock.advance(readings, batch_id)
         log.info("batch %d closes the windows that end by %d", batch_id, watermark_ms)
-
-        end = F.col("end_ms")
         arrived = readings.select(
             "monitor_id",
             window_end("event_ms", settings.alert_window_ms).alias("end_ms"),
             F.col("ecg_signal").alias("peak"),
             message_order().alias("first"),
         )
-        pending = open_windows.read_batch(batch_id - 1).unionByName(arrived.where(end > closed_ms))
-        windows = pending.groupBy(end, "monitor_id").agg(F.max("peak").alias("peak"), F.min("first").alias("first"))
-        closing = windows.where(end <= watermark_ms).withColumn("start_ms", end - settings.alert_window_ms)
-        announce(raise_alerts(closing, settings.threshold), batch_id, alerts, destination)
-        open_windows.write(windows.where(end > watermark_ms), batch_id)
+        pending = windows.read_batch(batch_id - 1).unionByName(arrived).where(end > closed_ms)
+        merged = pending.groupBy(end, "monitor_id").agg(F.max("peak").alias("peak"), F.min("first").alias("first"))
+        windows.write(merged.where((end > watermark_ms) | is_spike("peak", settings.threshold)), batch_id)
+
+        closing = windows.read_batch(batch_id).where(end <= watermark_ms)
+        alerts = raise_alerts(closing.withColumn("start_ms", end - settings.alert_window_ms), settings.threshold)
+        announce(alerts, batch_id, alert_log(spark, output), destination)
 
     def handle(decoded: DataFrame, batch_id: int) -> None:
-        decoded.persist()
-        try:
+        with cached(decoded):
             close_windows(readings_of(decoded), batch_id)
             quarantine.write(quarantine_of(decoded), batch_id)
-        finally:
-            decoded.unpersist()
 
     job.start("idle_aware_alerts", decode_messages(messages).writeStream.foreachBatch(handle))

@@ -12,8 +12,8 @@ from wardbeat.streaming.event_time import CLOCK, duration, event_ms_of, event_wi
 
 
 def _monitor_windows(readings: DataFrame, settings: WardSettings, *aggregates: Column) -> DataFrame:
-    grouped = with_watermark(readings, settings.lateness_ms).groupBy(event_window(settings.alert_window_ms), "monitor_id")
-    return with_window_bounds(grouped.agg(*aggregates))
+    clocked = with_watermark(readings, settings.lateness_ms)
+    return with_window_bounds(clocked.groupBy(event_window(settings.alert_window_ms), "monitor_id").agg(*aggregates))
 
 
 def magnitude_alerts(readings: DataFrame, settings: WardSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -99,7 +99,8 @@ def silence_alerts(readings: DataFrame, limit_ms: int = 30 * SECOND_MS, lateness
     by one more millisecond, since a reading exactly at the limit would still be in time.
     """
     last = F.max(F.struct("event_ms", *POSITION, "patient_id", "ecg_signal")).alias("last")
-    sessions = with_watermark(readings, lateness_ms + 1).groupBy("monitor_id", F.session_window(CLOCK, duration(limit_ms)))
+    clocked = with_watermark(readings, lateness_ms + 1)
+    sessions = clocked.groupBy("monitor_id", F.session_window(CLOCK, duration(limit_ms)))
     return sessions.agg(last).select(
         "monitor_id",
         F.col("last.event_ms").alias("last_ms"),
@@ -119,7 +120,7 @@ def detached_electrodes(readings: DataFrame, within_ms: int = 10 * SECOND_MS, la
     flats = with_watermark(readings.where(is_flat()), lateness_ms).dropDuplicates(["monitor_id", CLOCK])
     span = window_number("event_ms", within_ms)
     spikes = spikes.select("monitor_id", CLOCK, "ecg_signal", F.explode(F.array(span, span + 1)).alias("span"))
-    flats = flats.select(F.col("monitor_id").alias("flat_monitor"), F.col(CLOCK).alias("flat_clock"), span.alias("flat_span"))
+    flats = flats.select("monitor_id", CLOCK, span).toDF("flat_monitor", "flat_clock", "flat_span")
 
     spike_clock, flat_clock = F.col(CLOCK), F.col("flat_clock")
     matches = spikes.join(

@@ -21,15 +21,19 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Session windows are shuffled by key alone. Merging them beforehand keeps a busy key from flooding one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# Without Hadoop's native library, the default manager starts a shell for every rename on a local disk.
 _LOCAL_DEFAULTS = {
+    # Without Hadoop's native library, the default manager starts a shell for every rename on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # With a class loader of its own, each stream would compile all its code anew and start its own Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -37,6 +41,10 @@ class JobFailed(RuntimeError):
     """A stage of a streaming job has failed; the cause is the stage's own error."""
 
 
+def _dropped_as_late(query: StreamingQuery) -> int:
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+
+
 @dataclass(frozen=True)
 class StreamingJob:
     """The stages that share one output folder, in which each keeps its checkpoint.
@@ -100,10 +108,7 @@ class StreamingJob:
 
     def late_groups(self) -> dict[str, int]:
         """For each stage that dropped late data in its recent batches, how many of its groups were affected."""
-        counts = {
-            name: sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-            for name, query in self.stages.items()
-        }
+        counts = {name: _dropped_as_late(query) for name, query in self.stages.items()}
         return {name: count for name, count in counts.items() if count}
 
     def _checkpoint(self, stage: str) -> str:

@@ -88,8 +88,8 @@ def account_for_messages(
     ]
     for topic in topics:
         folder, name = f"{output}/{topic_section(topic)}", F.lit(topic).alias("topic")
-        objects = window_archive(spark, folder).objects()
-        entries.append(objects.select(name, one.alias("archive_objects"), F.col("row_count").alias("archived_readings")))
+        objects = window_archive(spark, folder).objects().withColumnRenamed("row_count", "archived_readings")
+        entries.append(objects.select(name, one.alias("archive_objects"), "archived_readings"))
         entries.append(alert_log(spark, folder).read().select(name, one.alias("alerts")))
 
     ledger = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), entries)
