@@ -33,8 +33,9 @@ def apply_retention(lake: DataFrame, cut_off_ms: int, output: str) -> DataFrame:
     has_spike = is_spike("min_signal") | is_spike("max_signal")
     summaries = store(old_minutes.where(~has_spike), f"{output}/summaries")
 
-    eventful = usable.where(is_old).join(old_minutes.where(has_spike), _MINUTE, "left_semi")
-    raw = store(usable.where(~is_old).unionByName(eventful).select(*LAKE_COLUMNS, "event_ms"), f"{output}/raw")
+    eventful = old_minutes.where(has_spike).select(*_MINUTE, F.lit(True).alias("is_eventful"))
+    kept = usable.join(eventful, _MINUTE, "left").where(~is_old | F.col("is_eventful"))
+    raw = store(kept.select(*LAKE_COLUMNS, "event_ms"), f"{output}/raw")
     return _describe(raw, summaries)
 
 

@@ -1,7 +1,9 @@
 """The shape of each heartbeat: where its waves begin and end, and its trace for comparing it with others.
 
-Spark finds the beats. The same tasks then cut a trace around each and measure all of them at once with numpy, so
-no further shuffle is needed. These are single-lead estimates for trends, not diagnostic measurements.
+Spark marks the samples that may be beats. The same tasks then pick the peaks, cut a trace around each and measure all
+of them at once with numpy, so no further shuffle is needed.
+
+These are single-lead estimates for trends, not diagnostic measurements.
 """
 
 from collections.abc import Iterable, Iterator
@@ -9,13 +11,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbeat.functions.times import SECOND_MS, utc_day
 from wardbeat.operators.arrow_groups import ship_with_tasks, whole_groups
 from wardbeat.operators.sequences import IS_OWN, SLICE
-from wardbeat.operators.waveforms import BEAT_MIN_SAMPLES, MAX_RR_MS, mark_beats
+from wardbeat.operators.waveforms import BEAT_RADIUS_MS, MAX_RR_MS, mark_candidates
 
 ship_with_tasks(__name__)
 
@@ -44,6 +46,15 @@ _ASSUMED_RR_MS = 800
 _INTERVALS = ("rr_ms", "pr_ms", "qrs_ms", "qt_ms")
 
 
+def _beats_among(candidates: np.ndarray, times: np.ndarray, signal: np.ndarray) -> np.ndarray:
+    """The candidate indices whose sample tops its neighbourhood, the first of equals, as in `heartbeats`."""
+    starts = times.searchsorted(times[candidates] - BEAT_RADIUS_MS)
+    ends = times.searchsorted(times[candidates] + BEAT_RADIUS_MS, side="right")
+    bounds = np.stack([starts, candidates, ends], axis=1).ravel()
+    earlier, from_here, _ = np.maximum.reduceat(np.append(signal, -np.inf), bounds).reshape(-1, 3).T
+    return candidates[((starts == candidates) | (signal[candidates] > earlier)) & (signal[candidates] == from_here)]
+
+
 def _resample(times: np.ndarray, signal: np.ndarray, beat_times: np.ndarray) -> np.ndarray:
     """A row per beat on the grid, NaN where the recording has a hole."""
     wanted = beat_times[:, None] + _GRID_MS
@@ -108,12 +119,12 @@ def _measure(traces: np.ndarray, rr_ms: np.ndarray) -> tuple[list[np.ndarray], n
 
 def _describe_beats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, slices in whole_groups(batches, [SLICE, *TRACE_KEYS]):
-        times, signal, is_beat, is_own = (
-            batch[name].to_numpy(zero_copy_only=False) for name in ("event_ms", "signal", "is_beat", IS_OWN)
+        times, signal, stands_out, is_own = (
+            batch[name].to_numpy(zero_copy_only=False) for name in ("event_ms", "signal", "stands_out", IS_OWN)
         )
         found = []
         for rows in slices:
-            beats = rows.start + np.flatnonzero(is_beat[rows])
+            beats = rows.start + _beats_among(np.flatnonzero(stands_out[rows]), times[rows], signal[rows])
             around_beats = _resample(times[rows], signal[rows], times[beats])
             found.append((beats, np.diff(times[beats], prepend=np.nan), around_beats))
         beats, rr_ms, traces = (np.concatenate(part) for part in zip(*found))
@@ -132,9 +143,10 @@ def measure_beats(readings: DataFrame) -> DataFrame:
     It has the RR, PR, QRS and QT intervals, QT corrected by Fridericia's formula, and the `shape` at
     `SHAPE_OFFSETS_MS`. Whatever can't be measured, because a wave is absent or the recording has a hole, is null.
     """
-    marked = mark_beats(readings.dropna(subset=list(TRACE_KEYS)), TRACE_KEYS, MAX_RR_MS, int(_GRID_MS[-1]))
+    marked = mark_candidates(readings.dropna(subset=list(TRACE_KEYS)), TRACE_KEYS, MAX_RR_MS, int(_GRID_MS[-1]))
     order = (SLICE, *TRACE_KEYS, "event_ms")
-    dense = marked.where(F.col("neighbours") >= BEAT_MIN_SAMPLES // 2).select(*order, "signal", "is_beat", IS_OWN)
+    may_have_beats = F.bool_or("stands_out").over(Window.partitionBy(SLICE, *TRACE_KEYS))
+    dense = marked.withColumn("wanted", may_have_beats).where("wanted").select(*order, "signal", "stands_out", IS_OWN)
     columns = [*(f"{key} string" for key in TRACE_KEYS), "event_ms bigint", *(f"{name} int" for name in _INTERVALS)]
     beats = dense.sortWithinPartitions(*order).mapInArrow(_describe_beats, ", ".join([*columns, "shape array<double>"]))
     corrected = F.round(F.col("qt_ms") / F.cbrt(F.col("rr_ms") / SECOND_MS)).cast("int").alias("qtc_ms")

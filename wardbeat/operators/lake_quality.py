@@ -51,19 +51,20 @@ def sampling_report(readings: DataFrame) -> DataFrame:
     )
     previous = F.col("previous_ms")
     opens_second = time.isNotNull() & ~window_number(time, SECOND_MS).eqNullSafe(window_number(previous, SECOND_MS))
-    samples, seconds = F.count(time), F.count_if(opens_second)
-    declared = F.max(F.when(rate > 0, F.struct("count", rate)))["sampling_rate"]
-    return (
+    gaps = (
         tallies.withColumn("previous_ms", F.lag(time).over(Window.partitionBy(*hour).orderBy(time)))
-        .groupBy("monitor_id", "hour_ms")
-        .agg(
-            samples.alias("samples"),
-            seconds.alias("active_seconds"),
-            declared.alias("declared_rate"),
-            (samples / (declared * seconds)).alias("completeness"),
-            F.median(time - previous).alias("median_gap_ms"),
-            F.max(time - previous).alias("longest_gap_ms"),
-        )
+        .groupBy(*hour, rate, (time - previous).alias("gap_ms"))
+        .agg(F.count(time).alias("instants"), F.count_if(opens_second).alias("seconds"), F.sum("count").alias("rows"))
+    )
+    samples, seconds = F.sum("instants"), F.sum("seconds")
+    declared = F.max(F.when(rate > 0, F.struct("rows", rate)))["sampling_rate"]
+    return gaps.groupBy("monitor_id", "hour_ms").agg(
+        samples.alias("samples"),
+        seconds.alias("active_seconds"),
+        declared.alias("declared_rate"),
+        (samples / (declared * seconds)).alias("completeness"),
+        F.percentile("gap_ms", 0.5, F.col("instants")).alias("median_gap_ms"),
+        F.max("gap_ms").alias("longest_gap_ms"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbeat.functions.columns import sum_or_zero
-from wardbeat.functions.signals import SPIKE_MV, is_spike
+from wardbeat.functions.signals import SPIKE_MV, is_spike, unsigned_zero
 from wardbeat.functions.times import SECOND_MS, utc_day, window_start
 from wardbeat.settings import ALERT_WINDOW_MS, DEFAULT_SETTINGS, WardSettings
 from wardbeat.sources.storage import one_row
@@ -123,19 +123,14 @@ def context_strips(readings: DataFrame, windows_around: int = 3, threshold: floa
     nearby = readings.withColumn("window_ms", window_start("event_ms", ALERT_WINDOW_MS)).join(
         alerts.select("monitor_id", "start_ms", wanted.alias("window_ms")), ["window_ms", "monitor_id"]
     )
-    sample = F.struct((F.col("event_ms") - start).cast("int").alias("offset"), "ecg_signal")
-    samples = nearby.select("start_ms", "monitor_id", sample.alias("sample")).distinct()
-    offset = F.col("sample.offset")
-    strips = samples.groupBy("start_ms", "monitor_id").agg(
-        F.sort_array(F.collect_list("sample")).alias("strip"),
-        F.count_if(offset < 0).alias("samples_before"),
-        F.count_if(offset >= ALERT_WINDOW_MS).alias("samples_after"),
-    )
+    sample = F.struct((F.col("event_ms") - start).cast("int").alias("offset"), unsigned_zero().alias("signal"))
+    strips = nearby.groupBy("start_ms", "monitor_id").agg(F.sort_array(F.collect_set(sample)).alias("strip"))
+    offsets = F.col("strip.offset")
     return strips.select(
         "monitor_id",
         "start_ms",
-        F.col("strip.offset").alias("offsets_ms"),
-        F.col("strip.ecg_signal").alias("signals"),
-        "samples_before",
-        "samples_after",
+        offsets.alias("offsets_ms"),
+        F.col("strip.signal").alias("signals"),
+        F.size(F.filter(offsets, lambda offset: offset < 0)).cast("bigint").alias("samples_before"),
+        F.size(F.filter(offsets, lambda offset: offset >= ALERT_WINDOW_MS)).cast("bigint").alias("samples_after"),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ SHAPE_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedWindow:
     """All readings of one key in [start_ms, end_ms): a numpy array per column, in order of time, then signal.
 
@@ -37,7 +37,7 @@ class KeyedWindow:
     distinct: Mapping[str, np.ndarray]
     copies: np.ndarray
 
-    @cached_property
+    @property
     def readings(self) -> Mapping[str, np.ndarray]:
         """The readings with all their repeats."""
         return {name: values.repeat(self.copies) for name, values in self.distinct.items()}
@@ -50,11 +50,13 @@ def _apply(
     batches: Iterable[pa.RecordBatch], key: str, length_ms: int, function: WindowFunction, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for batch, windows in whole_groups(batches, ["_start_ms", key]):
-        arrays = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-        starts, copies, results = arrays.pop("_start_ms"), arrays.pop("_copies"), []
-        for rows in windows:
-            start_ms, distinct = int(starts[rows.start]), {name: values[rows] for name, values in arrays.items()}
-            window = KeyedWindow(distinct[key][0], start_ms, start_ms + length_ms, distinct, copies[rows])
+        heads = batch.select([key, "_start_ms"]).take([rows.start for rows in windows]).to_pydict().values()
+        measured = batch.drop_columns([key, "_start_ms"])
+        arrays = {name: measured[name].to_numpy(zero_copy_only=False) for name in measured.schema.names}
+        copies, results = arrays.pop("_copies"), []
+        for rows, key_value, start_ms in zip(windows, *heads):
+            distinct = {name: values[rows] for name, values in arrays.items()}
+            window = KeyedWindow(key_value, start_ms, start_ms + length_ms, distinct, copies[rows])
             results.extend(function(window) or ())
         if results:
             columns = zip(zip(*results, strict=True), schema.types, strict=True)

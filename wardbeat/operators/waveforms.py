@@ -63,19 +63,32 @@ def remove_baseline(readings: DataFrame, radius_ms: int = 500, min_samples: int
     )
 
 
-def mark_beats(readings: DataFrame, keys: Sequence[str], before_ms: int, after_ms: int = 0) -> DataFrame:
-    """Samples in slices, with their count of `neighbours` and `is_beat`, exact that far into the slices' margins."""
+def mark_candidates(readings: DataFrame, keys: Sequence[str], before_ms: int, after_ms: int = 0) -> DataFrame:
+    """Samples in slices, with their count of `neighbours`, and `stands_out` if they are high enough for a beat.
+
+    Which of those is the highest of its neighbourhood can then be told exactly that far into the slices' margins.
+    """
     sliced = with_margins(
         samples_of(readings, keys), "event_ms", SLICE_MS, before_ms + BEAT_RADIUS_MS, after_ms + BEAT_RADIUS_MS
     )
-    signal, order = F.col("signal"), in_slice(keys, "event_ms")
-    count, mean = _neighbourhood(order, BEAT_RADIUS_MS)
+    count, mean = _neighbourhood(in_slice(keys, "event_ms"), BEAT_RADIUS_MS)
+    stands_out = (count >= BEAT_MIN_SAMPLES) & (F.col("signal") - mean >= BEAT_MIN_HEIGHT_MV)
+    return sliced.withColumns({"neighbours": count, "stands_out": stands_out})
+
+
+def _highest_candidates(marked: DataFrame) -> DataFrame:
+    """The samples that stand out and top their neighbourhood, the first of equals.
+
+    A sliding maximum is costly. But a sample below all of its slice's candidates can't top any, which spares most.
+    """
+    signal, order = F.col("signal"), in_slice(MONITOR, "event_ms")
+    whole_slice = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lowest_candidate = F.min(F.when(F.col("stands_out"), signal)).over(whole_slice)
+    rivals = marked.withColumn("is_rival", signal >= lowest_candidate).where("is_rival")
     nothing = F.lit(-math.inf)
     earlier = F.coalesce(F.max(signal).over(order.rangeBetween(-BEAT_RADIUS_MS, -1)), nothing)
     later = F.coalesce(F.max(signal).over(order.rangeBetween(1, BEAT_RADIUS_MS)), nothing)
-    is_peak = (signal > earlier) & (signal >= later)
-    is_beat = is_peak & (count >= BEAT_MIN_SAMPLES) & (signal - mean >= BEAT_MIN_HEIGHT_MV)
-    return sliced.withColumns({"neighbours": count, "is_beat": is_beat})
+    return rivals.withColumn("is_beat", F.col("stands_out") & (signal > earlier) & (signal >= later)).where("is_beat")
 
 
 def heartbeats(readings: DataFrame) -> DataFrame:
@@ -86,8 +99,7 @@ def heartbeats(readings: DataFrame) -> DataFrame:
     order = in_slice(MONITOR, "event_ms")
     interval = F.col("event_ms") - F.lag("event_ms").over(order)
     return (
-        mark_beats(readings, MONITOR, before_ms=2 * MAX_RR_MS)
-        .where("is_beat")
+        _highest_candidates(mark_candidates(readings, MONITOR, before_ms=2 * MAX_RR_MS))
         .withColumn("rr_ms", F.when(interval <= MAX_RR_MS, interval))
         .withColumn("rr_change_ms", F.col("rr_ms") - F.lag("rr_ms").over(order))
         .where(IS_OWN)
