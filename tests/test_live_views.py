@@ -6,6 +6,7 @@ from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.records import T0, Feed, forget_last_commit, reading
 from wardbeat.operators.decode import decode_readings
 from wardbeat.streaming import dashboards, live_views
+from wardbeat.streaming.deduplicating import distinct_readings, start_deduplication
 from wardbeat.streaming.runner import StreamingJob, drain_to_table
 
 
@@ -43,12 +44,18 @@ def test_a_spike_meets_a_flat_reading_of_a_later_batch_once(step):
 
 
 @pytest.mark.parametrize("remember_ms", [None, 60_000])
-def test_copies_are_dropped_across_restarts_and_reset_clocks_are_kept(step, remember_ms):
-    def view(readings):
-        return live_views.distinct_readings(readings, remember_ms)
+def test_copies_are_dropped_across_restarts_and_reset_clocks_are_kept(spark, feed, output, remember_ms):
+    def run():
+        with StreamingJob(spark, output) as job:
+            start_deduplication(job, decode_readings(feed.source.stream()), remember_ms)
 
-    step(view, reading(0, 0.0))
-    kept = step(view, reading(0, "-0.0"), reading(created="2024-03-08 00:00:00", signal=0), reading(created="0"))
+    feed.send(reading(0, 0.0), reading(0, 0.0))
+    run()
+    feed.send(reading(0, "-0.0"), reading(created="2024-03-08 00:00:00", signal=0), reading(created="0"))
+    run()
+    forget_last_commit(output, "distinct_readings")
+    run()
+    kept = rows_of(distinct_readings(spark, output).read())
     assert sorted(row[3] for row in kept) == ["0", str(T0), "2024-03-08 00:00:00"]
 
 

@@ -1,17 +1,22 @@
 """The operators that split a busy key give what a plain loop over the whole key gives, however it is cut."""
 
 import random
+import re
+from collections import Counter
 from itertools import groupby
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support.comparing import assert_same_rows
+from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.records import frame
 from wardbeat.operators import joins, sequences
 from wardbeat.operators.components import component_roots
 from wardbeat.operators.medians import exact_median
 from wardbeat.operators.paging import page_alerts
+from wardbeat.session import default_settings
+from wardbeat.streaming.runner import drain_to_table
 
 widths = pytest.mark.parametrize("width", [1, 17, 10_000])
 
@@ -80,14 +85,37 @@ def test_exact_medians(spark):
     assert medians == expected
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_facts_too_large_to_broadcast_are_joined_with_salt(spark, monkeypatch, how):
+@pytest.fixture
+def crowded_join(spark, monkeypatch):
+    """Rows of which most are copies of one, and facts that count as too large to broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    rows = frame(spark, [(key, number) for number in range(100) for key in ("a", "b", None)], "key string, number int")
-    facts = frame(spark, [("a", 1), ("a", 2), ("c", 3)], "key string, fact int")
-    joined = joins.lookup(rows, facts, ["key"], "number", how)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    rows = [(key, number) for number in range(100) for key in ("a", "b", "d", None)] + [("a", 0)] * 700
+    facts = frame(spark, [("a", 1), ("a", 2), ("c", 3), ("d", 4)], "key string, fact int")
+    return frame(spark, rows, "key string, number int").repartition(8), facts
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_facts_too_large_to_broadcast_are_joined_with_salt(crowded_join, how):
+    rows, facts = crowded_join
+    joined = joins.lookup(rows, facts, ["key"], how)
     assert_same_rows(joined, rows.join(facts, "key", how))
-    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"(\w+)Join \[(\w+)#", plan)) == {("SortMerge", "key"), ("BroadcastHash", "_hash")}
+
+
+def test_only_a_crowded_key_is_spread_over_tasks(spark, crowded_join):
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = joins.lookup(*crowded_join, ["key"]).select("key", F.spark_partition_id())
+        tasks = Counter(key for key, _ in set(rows_of(placed)))
+    assert tasks["a"] >= 4 and tasks["d"] == 1
+
+
+def test_a_stream_meets_large_facts_with_salt(spark, crowded_join, output):
+    rows, facts = crowded_join
+    rows.write.parquet(f"{output}/rows")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{output}/rows")
+    assert_same_rows(drain_to_table(joins.lookup(stream, facts, ["key"]), output, "joined"), rows.join(facts, "key"))
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):

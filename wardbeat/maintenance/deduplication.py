@@ -13,7 +13,10 @@ _IDENTITY = ["event_ms", "monitor_id", "patient_id", "lead", "ecg_signal"]
 
 
 def without_copies(lake: DataFrame) -> DataFrame:
-    """One row of each set of copies. Rows without a monitor or a time can't be compared, and all stay."""
+    """One row of each set of copies. Rows without a monitor or a time can't be compared, and all stay.
+
+    Those are told apart by their place in `lake`, so it should be a stored table, which a retried task reads alike.
+    """
     is_unkeyed = F.col("monitor_id").isNull() | F.col("event_ms").isNull()
     rows = with_event_time(lake).withColumn("_apart", F.when(is_unkeyed, F.monotonically_increasing_id()))
     return rows.dropDuplicates([*_IDENTITY, "_apart"]).select(*LAKE_COLUMNS)

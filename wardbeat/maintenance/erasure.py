@@ -35,7 +35,8 @@ def _erase_objects(objects: DataFrame, patient_id: str, output: str) -> list[Dat
 
     new_bytes = F.col("new_bytes")
     rewritten = searched.where(new_bytes.isNotNull() & ~in_own_folder)
-    rewritten = rewritten.select(F.col("object_name").alias("data_name"), new_bytes)
+    # Stored on their own, these few files have a known size, which usually spares the bucket a shuffle.
+    rewritten = materialize(rewritten.select(F.col("object_name").alias("data_name"), new_bytes))
     renewal = F.when(names.is_sidecar(), names.sidecar_bytes(F.md5(new_bytes), "data_name")).otherwise(new_bytes)
     remaining = objects.where(~in_own_folder).withColumn("data_name", data_name()).join(rewritten, "data_name", "left")
     remaining = remaining.select(

@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from wardbeat.functions.columns import sum_or_zero
 from wardbeat.functions.signals import is_finite
 from wardbeat.functions.times import utc_day
+from wardbeat.operators.joins import attach, size_in_bytes
 from wardbeat.operators.readings import unusable_reason, with_event_time
 from wardbeat.schemas import LAKE_COLUMNS, LAKE_SCHEMA, TABLE_SCHEMAS
 from wardbeat.sources.batch_tables import BatchTable, VersionedTable
 from wardbeat.sources.storage import materialize
 
 _KEY = ["event_ms", "monitor_id"]
+_LANES_PER_DAY = 16
 _MERGE_COUNTS = ("inserted", "updated", "replaced_rows")
 
 
 def daily_lake(spark: SparkSession, output: str) -> VersionedTable:
     """The lake table under `output`. Rows without a time have no day."""
-    return VersionedTable(spark, f"{output}/lake", f"{LAKE_SCHEMA}, event_ms bigint, day date", "day")
+    schema = f"{LAKE_SCHEMA}, event_ms bigint, day date"
+    return VersionedTable(spark, f"{output}/lake", schema, "day", lanes=_LANES_PER_DAY)
 
 
 def import_lake(lake: DataFrame, output: str) -> None:
@@ -47,9 +50,11 @@ def merge_gateway_readings(gateway_readings: DataFrame, output: str) -> DataFram
     winners = materialize(winners.select("row.*", "event_ms", utc_day("event_ms").alias("day")))
 
     stored = table.current(table.partitions_of(winners))
-    table.write(stored.join(winners, _KEY, "left_anti").unionByName(winners), table.next_batch_id())
+    keys = winners.select(*_KEY)
+    keys_bytes = size_in_bytes(keys)
+    table.write(attach(stored, keys, _KEY, "left_anti", keys_bytes).unionByName(winners), table.next_batch_id())
 
-    replaced = stored.join(winners, _KEY, "left_semi").groupBy(*_KEY).count()
+    replaced = attach(stored, keys, _KEY, "left_semi", keys_bytes).groupBy(*_KEY).count()
     counts = (F.count_if(F.col("count").isNull()), F.count("count"), sum_or_zero("count"))
     per_day = winners.join(replaced, _KEY, "left").groupBy("monitor_id", "day")
     return per_day.agg(*[count.alias(name) for name, count in zip(_MERGE_COUNTS, counts)])

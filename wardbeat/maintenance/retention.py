@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardbeat.functions.columns import sum_or_zero
 from wardbeat.functions.signals import is_spike
 from wardbeat.functions.times import MINUTE_MS, utc_day, window_start
+from wardbeat.operators.joins import lookup
 from wardbeat.operators.readings import unusable_reason, with_event_time
 from wardbeat.schemas import LAKE_COLUMNS
 from wardbeat.sources.storage import materialize, store
@@ -34,7 +35,7 @@ def apply_retention(lake: DataFrame, cut_off_ms: int, output: str) -> DataFrame:
     summaries = store(old_minutes.where(~has_spike), f"{output}/summaries")
 
     eventful = old_minutes.where(has_spike).select(*_MINUTE, F.lit(True).alias("is_eventful"))
-    kept = usable.join(eventful, _MINUTE, "left").where(~is_old | F.col("is_eventful"))
+    kept = lookup(usable, eventful, _MINUTE, "left").where(~is_old | F.col("is_eventful"))
     raw = store(kept.select(*LAKE_COLUMNS, "event_ms"), f"{output}/raw")
     return _describe(raw, summaries)
 

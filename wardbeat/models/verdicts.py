@@ -18,6 +18,7 @@ from wardbeat.sources.storage import materialize, store
 
 log = logging.getLogger(__name__)
 
+_MIN_TRAINING_TASKS = 8
 _TRAINING_ROWS_PER_TASK = 50_000
 _SCORE_STEPS = 1_000_000
 
@@ -34,7 +35,7 @@ def _train(examples: DataFrame, counts: dict[int, int], balanced: bool, path: st
     """
     total = sum(counts.values())
     weights = [total / counts[target] if balanced and target in counts else 1.0 for target in range(max(counts) + 1)]
-    tasks = math.ceil(total / _TRAINING_ROWS_PER_TASK)
+    tasks = max(_MIN_TRAINING_TASKS, math.ceil(total / _TRAINING_ROWS_PER_TASK))
     laid_out = examples.repartition(tasks, *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
     weighted = _with_vector(laid_out).withColumn("weight", F.lit(weights)[F.col("target")])
     forest = RandomForestClassifier(labelCol="target", weightCol="weight", numTrees=20, maxDepth=6, seed=7)

@@ -104,7 +104,7 @@ def linked_patients(lake: DataFrame) -> DataFrame:
     links = materialize(_identified(lake).select("patient_id", "monitor_id").distinct())
     # Tying a monitor's patients to its least patient connects the same people as pairing them all would.
     monitors = links.groupBy("monitor_id").agg(F.min("patient_id").alias("parent"))
-    tied = lookup(links, monitors, ["monitor_id"], spread_by="patient_id")
+    tied = lookup(links, monitors, ["monitor_id"])
     edges = tied.select(F.col("patient_id").alias("node"), "parent").where(F.col("node") != F.col("parent"))
     roots = component_roots(edges).toDF("patient_id", "root")
 
@@ -116,6 +116,6 @@ def linked_patients(lake: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("group_patients"), F.sum("monitors").alias("group_monitors")
     )
-    return lookup(members, sizes, ["group_id"], spread_by="patient_id").select(
+    return lookup(members, sizes, ["group_id"]).select(
         "patient_id", "group_id", "group_patients", "group_monitors"
     )

@@ -114,7 +114,7 @@ def first_failures(messages: DataFrame) -> DataFrame:
         )
     )
     # This second pass reads only the positions, so each message is still decoded once.
-    positions = lookup(messages.select(*POSITION), stops, PARTITION, spread_by="msg_offset", how="left")
+    positions = lookup(messages.select(*POSITION), stops, PARTITION, how="left")
     offset, stop = F.col("msg_offset"), F.col("stop_offset")
     return (
         positions.fillna({"later_failures": 0})

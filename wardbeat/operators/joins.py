@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from wardbeat.sources.storage import materialize
 
-BROADCAST_BYTES = 64 << 20
-SALTS = 64
+BROADCAST_BYTES = 32 << 20
+
+# A key with more rows than this is crowded, and is shared among as many tasks as that takes.
+ROWS_PER_SALT = 1_000_000
+
+# Only this many of the most crowded keys are split, which bounds their list. Any other holds under 0.01% of the rows.
+_MAX_SPLIT_KEYS = 10_000
+
+# A stream can't be counted beforehand, so all its keys are split this many ways.
+_STREAM_SALTS = 16
 
 _BYTES_PER_VALUE = 16
 
@@ -19,22 +27,33 @@ def size_in_bytes(facts: DataFrame) -> int:
     return facts.agg(F.sum(sum(texts, F.lit(_BYTES_PER_VALUE * len(facts.columns))))).first()[0] or 0
 
 
-def attach(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str, facts_bytes: int
-) -> DataFrame:
-    """Join `facts` of a known size to `rows` without bringing a key's rows together in one task.
+def _with_salt_counts(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Both sides with `_salts`, the number of tasks that share each key."""
+    if rows.isStreaming:
+        return [side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, facts)]
+    # Keys are listed by their hash, which has a fixed size. A collision merely splits a key that didn't need it.
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    hashed = [side.withColumn("_hash", key_hash) for side in (rows, facts)]
+    needs = hashed[0].groupBy("_hash").agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    crowded = materialize(needs.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_SPLIT_KEYS))
+    return [side.join(F.broadcast(crowded), "_hash", "left").fillna({"_salts": 1}).drop("_hash") for side in hashed]
+
+
+def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, facts_bytes: int) -> DataFrame:
+    """Join `facts` of a known size to `rows` without bringing a crowded key's rows together in one task.
 
-    Small facts are broadcast. Larger ones are copied once per salt, and each row picks a copy by its `spread_by`
-    column. `how` is inner, left, left_semi or left_anti.
+    Small facts are broadcast. Otherwise those of a crowded key are copied once per salt, and each partition of `rows`
+    picks one copy, which spreads even rows that are all alike. `how` is inner, left, left_semi or left_anti.
     """
     if facts_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(facts), list(keys), how)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows, facts = _with_salt_counts(rows, facts, keys)
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
+    salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     return salted_rows.join(salted_facts.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Compute `facts`, measure them, and `attach` them to `rows`, which may be a stream."""
     facts = materialize(facts)
-    return attach(rows, facts, keys, spread_by, how, size_in_bytes(facts))
+    return attach(rows, facts, keys, how, size_in_bytes(facts))

@@ -7,6 +7,7 @@ from wardbeat.functions.columns import sum_or_zero
 from wardbeat.functions.signals import is_finite, is_spike
 from wardbeat.functions.text import has_text
 from wardbeat.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, utc_ms, window_number, window_start
+from wardbeat.operators.joins import lookup
 from wardbeat.operators.readings import with_event_time
 from wardbeat.schemas import ICU_TOPIC, LAKE_COLUMNS, ROOM_TOPIC_SUFFIX
 from wardbeat.sources.storage import materialize
@@ -78,7 +79,7 @@ def reconcile(topic_readings: DataFrame, lake_readings: DataFrame) -> DataFrame:
     sent = materialize(topic_readings.select(*identity, F.lit(True).alias("sent")))
     # The topics hold a day and the lake holds years, so it is narrowed to their minutes before the comparison.
     stored = lake_readings.select(*identity, F.lit(False).alias("sent"))
-    stored = stored.join(sent.select(*minute).distinct(), minute, "left_semi")
+    stored = lookup(stored, sent.select(*minute).distinct(), minute, "left_semi")
     readings = (
         sent.unionByName(stored)
         .groupBy(*minute, "event_ms", "ecg_signal")

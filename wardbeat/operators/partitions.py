@@ -129,7 +129,7 @@ def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
     starts = positions.select(*GROUP_PARTITION, F.coalesce("committed_offset", "first_offset").alias("start"))
     unread = (
-        lookup(messages.select(*POSITION, "broker_ts"), starts, PARTITION, spread_by="msg_offset")
+        lookup(messages.select(*POSITION, "broker_ts"), starts, PARTITION)
         .where(F.col("msg_offset") >= F.col("start"))
         .groupBy(*GROUP_PARTITION)
         .agg(F.count("*").alias("unread_messages"), F.min(arrival_ms()).alias("oldest_unread_ms"))

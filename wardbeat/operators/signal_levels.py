@@ -31,7 +31,7 @@ def monitor_baselines(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     """Each monitor's exact median and median absolute deviation, if it has enough readings and they vary."""
     counts = _value_counts(readings)
     medians = exact_median(counts, ["monitor_id"], "value", "baseline").where(F.col("total") >= min_readings)
-    distances = lookup(counts, medians.drop("total"), ["monitor_id"], spread_by="value")
+    distances = lookup(counts, medians.drop("total"), ["monitor_id"])
     distances = distances.withColumn("distance", F.abs(F.col("value") - F.col("baseline")))
     spreads = exact_median(distances, ["monitor_id", "baseline"], "distance", "spread")
     return spreads.where(F.col("spread") > 0).drop("total")
@@ -66,7 +66,7 @@ def noise_floor(readings: DataFrame, deviations: float = 3.0, max_passes: int =
         unsettled = state.where(discards).withColumn("rounds", F.col("rounds") + 1)
         if unsettled.isEmpty():
             break
-        kept = attach(counts, unsettled, ["monitor_id"], "value", "inner", state_bytes)
+        kept = attach(counts, unsettled, ["monitor_id"], "inner", state_bytes)
         kept = kept.where(F.col("value").between(F.col("low"), F.col("high")) & ~is_outlier("value"))
         clipped = kept.groupBy("monitor_id", "readings", "rounds").agg(*_kept_statistics(origin=nearest_zero))
         state = materialize(state.where(~discards).unionByName(clipped).hint("rebalance"))

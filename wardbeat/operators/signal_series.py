@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbeat.functions.signals import is_flat
 from wardbeat.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, window_number, window_start
+from wardbeat.operators.joins import lookup
 from wardbeat.operators.sequences import IS_OWN, find_runs, in_slice, with_margins
 
 ROLLUP_LEVELS_S = (10, 60, 3_600, 86_400)
@@ -105,7 +106,7 @@ def flat_runs(readings: DataFrame, max_gap_ms: int = 5 * SECOND_MS, min_length_m
     spanned = readings.withColumn("span", window_number("event_ms", max_gap_ms))
     suspect_spans = spanned.where(is_flat()).select("span", "monitor_id").distinct()
     instants = (
-        spanned.join(suspect_spans, ["span", "monitor_id"], "left_semi")
+        lookup(spanned, suspect_spans, ["span", "monitor_id"], "left_semi")
         .groupBy("event_ms", "monitor_id")
         .agg(F.bool_and(is_flat()).alias("is_flat"), F.min("patient_id").alias("patient_id"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardbeat.functions.columns import sum_or_zero
 from wardbeat.functions.signals import SPIKE_MV, is_spike, unsigned_zero
 from wardbeat.functions.times import SECOND_MS, utc_day, window_start
+from wardbeat.operators.joins import lookup
 from wardbeat.settings import ALERT_WINDOW_MS, DEFAULT_SETTINGS, WardSettings
 from wardbeat.sources.storage import one_row
 
@@ -120,8 +121,10 @@ def context_strips(readings: DataFrame, windows_around: int = 3, threshold: floa
     alerts = window_peaks(readings, ALERT_WINDOW_MS).where(is_spike("peak", threshold))
     start, reach = F.col("start_ms"), windows_around * ALERT_WINDOW_MS
     wanted = F.explode(F.sequence(start - reach, start + reach, F.lit(ALERT_WINDOW_MS)))
-    nearby = readings.withColumn("window_ms", window_start("event_ms", ALERT_WINDOW_MS)).join(
-        alerts.select("monitor_id", "start_ms", wanted.alias("window_ms")), ["window_ms", "monitor_id"]
+    nearby = lookup(
+        readings.withColumn("window_ms", window_start("event_ms", ALERT_WINDOW_MS)),
+        alerts.select("monitor_id", "start_ms", wanted.alias("window_ms")),
+        ["window_ms", "monitor_id"],
     )
     sample = F.struct((F.col("event_ms") - start).cast("int").alias("offset"), unsigned_zero().alias("signal"))
     strips = nearby.groupBy("start_ms", "monitor_id").agg(F.sort_array(F.collect_set(sample)).alias("strip"))

@@ -8,6 +8,7 @@ from wardbeat.plans.inputs import lake_readings, replayed_messages, room_topics
 from wardbeat.sources.batch_tables import BatchTable
 from wardbeat.sources.storage import output_folder
 from wardbeat.streaming import dashboards, live_views
+from wardbeat.streaming.deduplicating import distinct_readings, start_deduplication
 from wardbeat.streaming.ingest import start_ingest
 from wardbeat.streaming.runner import StreamingJob, drain_to_table
 
@@ -26,8 +27,9 @@ def stream_deduplicate(spark: SparkSession, data_dir: str, output: str | None =
     """Pass each reading on once, however often and however much later its sender repeats it."""
     output = output_folder(spark, output, "live")
     for messages in replayed_messages(spark, data_dir, "ecg_messages", output):
-        table = drain_to_table(live_views.distinct_readings(decode_readings(messages)), output, "distinct_readings")
-    return table
+        with StreamingJob(spark, output) as job:
+            start_deduplication(job, decode_readings(messages))
+    return distinct_readings(spark, output).read().drop("batch_id")
 
 
 def sliding_signal_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -108,8 +108,14 @@ class BatchTable:
             raise RuntimeError(f"{self.batch_path(batch_id)} holds {stored} rows, but its repeat has {offered}")
 
 
+@dataclass(frozen=True)
 class VersionedTable(BatchTable):
-    """A partitioned table in which a batch supersedes the partitions it writes and leaves the others alone."""
+    """A partitioned table in which a batch supersedes the partitions it writes and leaves the others alone.
+
+    A partition is written in up to `lanes` parts side by side, and Spark splits any that is still large.
+    """
+
+    lanes: int = 1
 
     def current(self, partitions: Collection[object] | None = None, before: int | None = None) -> DataFrame:
         """The newest version of the given partitions, or of all; with `before`, as that batch found them."""
@@ -130,8 +136,9 @@ class VersionedTable(BatchTable):
         return touched
 
     def write(self, rows: DataFrame, batch_id: int, partitions: Collection[object] = ()) -> bool:
-        """Publish new versions, in few files per partition; Spark splits a large partition over many tasks."""
-        return super().write(rows.hint("rebalance", self.partition_by), batch_id, partitions)
+        """Publish new versions, in few files per partition."""
+        in_lanes = rows.withColumn("_lane", F.spark_partition_id() % self.lanes)
+        return super().write(in_lanes.hint("rebalance", self.partition_by, "_lane"), batch_id, partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[object]:
         """The partitions into which the rows fall."""

@@ -78,7 +78,7 @@ class TopicFolder:
         if not storage.exists(self.spark, bookmark):
             self.read(topics).groupBy(*PARTITION).agg(F.max("msg_offset").alias("seen")).write.parquet(bookmark)
         ends = self.spark.read.parquet(bookmark)
-        messages = lookup(self.stream(topics), ends, PARTITION, spread_by="msg_offset", how="left")
+        messages = lookup(self.stream(topics), ends, PARTITION, how="left")
         return messages.where(F.col("seen").isNull() | (F.col("msg_offset") > F.col("seen"))).drop("seen")
 
     def publish(self, messages: DataFrame, publisher: str, batch_id: int) -> None:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbeat.functions.signals import is_flat, is_spike, unsigned_zero
+from wardbeat.functions.signals import is_flat, is_spike
 from wardbeat.functions.times import MINUTE_MS, SECOND_MS, window_number
 from wardbeat.operators.joins import lookup
-from wardbeat.schemas import POSITION, READING_FIELDS
+from wardbeat.schemas import POSITION
 from wardbeat.settings import DEFAULT_SETTINGS, WardSettings
 from wardbeat.streaming.event_time import CLOCK, duration, event_ms_of, event_window, with_watermark, with_window_bounds
 
@@ -35,7 +35,7 @@ def deviation_alerts(
 ) -> DataFrame:
     """Windows whose mean lies more than `max_score` spreads from their monitor's baseline."""
     windows = _monitor_windows(readings, settings, F.avg("ecg_signal").alias("mean_signal"))
-    scored = lookup(windows, baselines, ["monitor_id"], spread_by="start_ms").withColumn(
+    scored = lookup(windows, baselines, ["monitor_id"]).withColumn(
         "score", (F.col("mean_signal") - F.col("baseline")) / F.col("spread")
     )
     return scored.where(F.abs("score") > max_score).select(
@@ -43,22 +43,6 @@ def deviation_alerts(
     )
 
 
-def distinct_readings(readings: DataFrame, remember_ms: int | None = None) -> DataFrame:
-    """Each reading once, however often it is sent.
-
-    By default every reading is remembered for good, in state on disk. `remember_ms` bounds that state for an endless
-    job: a copy is then recognised if it reaches the broker within that time of the first. Event time plays no part,
-    so late readings and reset clocks are safe either way.
-    """
-    readings = readings.withColumn("ecg_signal", unsigned_zero())
-    if remember_ms is None:
-        firsts = readings.dropDuplicates(list(READING_FIELDS))
-    else:
-        arriving = readings.withWatermark("broker_ts", duration(remember_ms))
-        firsts = arriving.dropDuplicatesWithinWatermark(list(READING_FIELDS))
-    return firsts.select(*READING_FIELDS, "event_ms")
-
-
 def sliding_stats(
     readings: DataFrame, length_ms: int = MINUTE_MS, slide_ms: int = 10 * SECOND_MS, lateness_ms: int = 0
 ) -> DataFrame:

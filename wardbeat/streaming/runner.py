@@ -1,5 +1,6 @@
 """Starting, watching and stopping the streaming queries that make up one job."""
 
+import itertools
 import logging
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
@@ -15,6 +16,8 @@ from wardbeat.sources import storage
 
 log = logging.getLogger(__name__)
 
+_REPORT_EVERY_S = 60
+
 # State lives on disk and is saved as a log of changes, so its size is limited by neither heap nor upload time.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -68,8 +71,7 @@ class StreamingJob:
                 self._await_stages()
         finally:
             self.stop()
-        for name, groups in self.late_groups().items():
-            log.warning("%s dropped late data for %d windows that had already closed", name, groups)
+        self._report_late_data()
 
     def section(self, folder: str) -> Self:
         """A view of this job that writes to a subfolder, for running the same stages more than once."""
@@ -114,14 +116,20 @@ class StreamingJob:
     def _checkpoint(self, stage: str) -> str:
         return f"{self.output}/checkpoints/{stage}"
 
+    def _report_late_data(self) -> None:
+        for name, groups in self.late_groups().items():
+            log.warning("%s recently dropped late data for %d windows that had already closed", name, groups)
+
     def _await_stages(self) -> None:
-        while True:
+        for seconds in itertools.count(1):
             active = [query for query in self.stages.values() if query.isActive]
             for name, query in self.stages.items():
                 if error := query.exception():
                     raise JobFailed(f"stage {name} failed") from error
             if not active:
                 return
+            if seconds % _REPORT_EVERY_S == 0:
+                self._report_late_data()
             with suppress(StreamingQueryException):
                 active[0].awaitTermination(1)
 

@@ -31,7 +31,7 @@ def _unread_ranges(messages: DataFrame, starts: DataFrame) -> DataFrame:
     offset, start = F.col("msg_offset"), F.col("resumed_from")
     unread = F.when(start.isNull() | (offset >= start), offset)
     return (
-        lookup(messages.select(*POSITION), starts, PARTITION, spread_by="msg_offset", how="left")
+        lookup(messages.select(*POSITION), starts, PARTITION, how="left")
         .groupBy(*PARTITION, "resumed_from")
         .agg(F.count(unread).alias("messages"), F.coalesce(F.max(unread) + 1, start).alias("next_offset"))
     )
@@ -60,7 +60,7 @@ def resume_validation(messages: DataFrame, commits: DataFrame, output: str, grou
 
     offset = F.col("msg_offset")
     in_range = (offset >= F.coalesce("resumed_from", offset)) & (offset < F.col("next_offset"))
-    findings.write(validate(lookup(messages, planned, PARTITION, spread_by="msg_offset").where(in_range)), run)
+    findings.write(validate(lookup(messages, planned, PARTITION).where(in_range)), run)
     positions.write(planned, run)
 
     counts = findings.read_batch(run).groupBy(*PARTITION)
