@@ -9,12 +9,12 @@ import pytest
 
 from tests.support.comparing import assert_as_defined, assert_same_rows, rows_of
 from tests.support.records import T0, Feed, reading, sidecar_for
+from wardbeat import storage
 from wardbeat.maintenance.export import export_archive
 from wardbeat.operators.bucket_checks import verify_checksums
 from wardbeat.plans.jobs.queries import patient_archive_job
 from wardbeat.schemas import ARCHIVE_COLUMNS
 from wardbeat.sources import archive as archive_module
-from wardbeat.sources import storage
 from wardbeat.sources.archive import BY_MONITOR
 from wardbeat.sources.bucket import read_bucket
 from wardbeat.streaming import archiving

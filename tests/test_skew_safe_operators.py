@@ -2,8 +2,8 @@
 
 import random
 import re
-from collections import Counter
-from itertools import groupby
+from collections import Counter, defaultdict
+from itertools import combinations, groupby
 from statistics import median
 
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.records import frame
-from wardbeat.operators import joins, sequences
+from wardbeat.operators import assignments, joins, sequences
 from wardbeat.operators.components import component_roots
 from wardbeat.operators.medians import exact_median
 from wardbeat.operators.paging import page_alerts
@@ -75,6 +75,21 @@ def test_paging(spark, series, width):
     assert_same_rows(page_alerts(alerts, quiet_ms=12, slice_ms=width), expected)
 
 
+@widths
+def test_conflicts_among_many_monitors(spark, monkeypatch, width):
+    monkeypatch.setattr(assignments, "_WINDOWS_PER_SLICE", width)
+    dice, monitors = random.Random(8), [f"m{number}" for number in range(9)]
+    reports = {start: sorted(dice.sample(monitors, dice.randrange(10))) for start in range(0, 900_000, 10_000)}
+    shared = defaultdict(list)
+    for start, present in reports.items():
+        for pair in combinations(present, 2):
+            shared[pair].append(start)
+    rows = [("P1", monitor, str(start + 7)) for start, present in reports.items() for monitor in present * 2]
+    lake = frame(spark, rows, "patient_id string, monitor_id string, timestamp_text string")
+    expected = [("P1", *pair, len(starts), starts[0], starts[-1]) for pair, starts in shared.items()]
+    assert_same_rows(assignments.monitor_conflicts(lake), expected)
+
+
 def test_exact_medians(spark):
     dice = random.Random(4)
     pool = [0.0, -0.0, 5e-324, -1e300, 1e300, 0.7, 0.7000001, 0.7000002, -0.7, 1.0, 2.0]

@@ -9,8 +9,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWrite
 
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.records import frame, moment
+from wardbeat import storage
 from wardbeat.schemas import MESSAGE_SCHEMA
-from wardbeat.sources import storage
 from wardbeat.sources.batch_tables import BatchTable, VersionedTable
 from wardbeat.sources.database import embedded_database
 from wardbeat.sources.replay import replay

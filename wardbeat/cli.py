@@ -21,9 +21,9 @@ from wardbeat.settings import WardSettings
 from wardbeat.sources.archive import BY_MONITOR, BY_PATIENT
 from wardbeat.sources.bucket import read_bucket, stream_bucket
 from wardbeat.sources.database import lasting_alert_table
-from wardbeat.sources.storage import store
 from wardbeat.sources.tables import read_schema_folder, stream_parquet
 from wardbeat.sources.topics import KafkaCluster, TopicFolder, Topics
+from wardbeat.storage import store
 from wardbeat.streaming.alert_tables import start_alert_sink
 from wardbeat.streaming.alerting import start_alerting
 from wardbeat.streaming.archiving import start_archiving, window_archive

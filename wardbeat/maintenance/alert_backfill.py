@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardbeat.operators.spikes import ALERT_SCHEMA, alerts_by_day
 from wardbeat.settings import DEFAULT_SETTINGS, WardSettings
 from wardbeat.sources.batch_tables import VersionedTable
-from wardbeat.sources.storage import materialize
+from wardbeat.storage import materialize
 
 
 def backfill_alerts(readings: DataFrame, output: str, settings: WardSettings = DEFAULT_SETTINGS) -> VersionedTable:

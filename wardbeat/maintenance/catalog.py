@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbeat import storage
 from wardbeat.functions.object_names import layout_of
 from wardbeat.functions.times import utc_day
 from wardbeat.operators.parquet_objects import READING, is_broken, unpack_objects
 from wardbeat.operators.readings import with_event_time
-from wardbeat.sources import storage
 
 _PATIENT_DAYS = """
     SELECT layout, patient_id, day,

@@ -11,7 +11,7 @@ from wardbeat.schemas import ARCHIVE_SCHEMA
 from wardbeat.settings import ARCHIVE_WINDOW_MS
 from wardbeat.sources.batch_tables import BatchTable
 from wardbeat.sources.checksums import CHECKSUM_SCHEMA, MAX_ROWS_PER_FILE, file_checksums
-from wardbeat.sources.storage import materialize
+from wardbeat.storage import materialize
 
 _DAILY_SCHEMA = f"archive_day date, object_name string, {ARCHIVE_SCHEMA}"
 

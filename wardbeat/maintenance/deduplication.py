@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardbeat.functions.times import utc_day
 from wardbeat.operators.readings import timed_rows, with_event_time
 from wardbeat.schemas import LAKE_COLUMNS
-from wardbeat.sources.storage import store
+from wardbeat.storage import store
 
 # Rows that agree in these are copies, in whichever notation their time is written.
 _IDENTITY = ["event_ms", "monitor_id", "patient_id", "lead", "ecg_signal"]

@@ -10,7 +10,7 @@ from wardbeat.functions.columns import ColumnOrName, sum_or_zero
 from wardbeat.functions.text import cleaned_id
 from wardbeat.operators.bucket_checks import data_name
 from wardbeat.operators.parquet_objects import is_reading, rewrite_without_patient, unpack_objects
-from wardbeat.sources.storage import materialize, store
+from wardbeat.storage import materialize, store
 
 
 def _is_patient(value: ColumnOrName, patient_id: str) -> Column:

@@ -13,7 +13,7 @@ from wardbeat.operators.readings import usable_readings
 from wardbeat.sources.archive import WindowArchive
 from wardbeat.sources.bucket import no_tags, write_bucket
 from wardbeat.sources.checksums import MAX_ROWS_PER_FILE, file_checksums
-from wardbeat.sources.storage import materialize, store
+from wardbeat.storage import materialize, store
 
 _SAMPLE_COLUMNS = ("event_ms", "monitor_id", "lead", "ecg_signal", "sampling_rate")
 

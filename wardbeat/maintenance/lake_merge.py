@@ -10,7 +10,7 @@ from wardbeat.operators.joins import attach, size_in_bytes
 from wardbeat.operators.readings import unusable_reason, with_event_time
 from wardbeat.schemas import LAKE_COLUMNS, LAKE_SCHEMA, TABLE_SCHEMAS
 from wardbeat.sources.batch_tables import BatchTable, VersionedTable
-from wardbeat.sources.storage import materialize
+from wardbeat.storage import materialize
 
 _KEY = ["event_ms", "monitor_id"]
 _LANES_PER_DAY = 16

@@ -11,7 +11,7 @@ from wardbeat.operators.parquet_objects import EMPTY_FILE, is_reading, unpack_ob
 from wardbeat.operators.readings import with_event_time
 from wardbeat.schemas import ARCHIVE_COLUMNS
 from wardbeat.settings import ARCHIVE_WINDOW_MS
-from wardbeat.sources.storage import materialize, store
+from wardbeat.storage import materialize, store
 
 _TARGET = ("object_name", "object_key", "window_end")
 

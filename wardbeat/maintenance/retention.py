@@ -9,7 +9,7 @@ from wardbeat.functions.times import MINUTE_MS, utc_day, window_start
 from wardbeat.operators.joins import lookup
 from wardbeat.operators.readings import unusable_reason, with_event_time
 from wardbeat.schemas import LAKE_COLUMNS
-from wardbeat.sources.storage import materialize, store
+from wardbeat.storage import materialize, store
 
 _MINUTE = ["minute_ms", "monitor_id"]
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbeat.models.features import POINT
-from wardbeat.sources.storage import materialize, one_row, store
+from wardbeat.storage import materialize, one_row, store
 
 Centre = Sequence[float]
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbeat.functions.times import HOUR_MS, window_number
-from wardbeat.sources.storage import materialize
+from wardbeat.storage import materialize
 
 _HOURS_PER_DAY = 24
 

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbeat.models.features import POINT
-from wardbeat.sources.storage import materialize, store
+from wardbeat.storage import materialize, store
 
 # A correlation matrix with a smaller eigenvalue is singular but for rounding.
 _LEAST_EIGENVALUE = 1e-12

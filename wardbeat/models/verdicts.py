@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardbeat.functions.signals import is_spike
 from wardbeat.models.features import FEATURES, VERDICTS, WINDOW_KEY
 from wardbeat.operators.sequences import with_earlier_sum
-from wardbeat.sources.storage import materialize, store
+from wardbeat.storage import materialize, store
 
 log = logging.getLogger(__name__)
 

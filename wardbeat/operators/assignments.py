@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbeat.functions.text import ascii_upper, cleaned_id, has_text
-from wardbeat.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, window_start
+from wardbeat.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, window_number, window_start
 from wardbeat.operators.components import component_roots
 from wardbeat.operators.joins import lookup
 from wardbeat.operators.readings import timed_rows
-from wardbeat.operators.sequences import find_runs, with_earlier_max
+from wardbeat.operators.sequences import SLICE, find_runs, in_slice, with_earlier_max
 from wardbeat.settings import ALERT_WINDOW_MS
-from wardbeat.sources.storage import materialize
+from wardbeat.storage import materialize
+
+_WINDOWS_PER_SLICE = 1 << 12
 
 
 def _identified(lake: DataFrame) -> DataFrame:
@@ -68,34 +70,40 @@ def assignment_history(lake: DataFrame) -> DataFrame:
     )
 
 
+def _reporting_runs(lake: DataFrame, window_ms: int) -> DataFrame:
+    """The `first` and `last` window number of each unbroken run in which a monitor reports a patient."""
+    ids = ["patient_id", "monitor_id"]
+    window_no = window_number("event_ms", window_ms).alias("window_no")
+    reports = timed_rows(_identified(lake)).select(*ids, window_no).distinct()
+    run = F.col("window_no") - F.row_number().over(in_slice(ids, "window_no"))
+    return (
+        reports.withColumn(SLICE, window_number("window_no", _WINDOWS_PER_SLICE))
+        .withColumn("run", run)
+        .groupBy(SLICE, *ids, "run")
+        .agg(F.min("window_no").alias("first"), F.max("window_no").alias("last"))
+        .select(*ids, "first", "last")
+    )
+
+
 def monitor_conflicts(lake: DataFrame, window_ms: int = ALERT_WINDOW_MS) -> DataFrame:
     """The pairs of monitors that reported one patient in the same window, with how often and when.
 
-    Pairs are the result, but they aren't formed window by window. A mix-up lasts, so its windows are first counted
-    per set of monitors, and each set is paired once. A set of k monitors yields k(k-1)/2 rows of the result, which
-    bounds its size by the square root of the result's.
+    Pairs are the result, but they aren't formed window by window. Two runs of reports overlap exactly if one begins
+    within the other, so they meet once, in that window, however long the mix-up lasts.
     """
-    reports = timed_rows(_identified(lake)).select(
-        window_start("event_ms", window_ms).alias("start_ms"), "patient_id", "monitor_id"
-    )
-    mix_ups = (
-        reports.distinct()
-        .groupBy("start_ms", "patient_id")
-        .agg(F.sort_array(F.collect_list("monitor_id")).alias("monitors"))
-        .where(F.size("monitors") > 1)
-        .groupBy("patient_id", "monitors")
-        .agg(F.count("*").alias("windows"), F.min("start_ms").alias("first_ms"), F.max("start_ms").alias("last_ms"))
-    )
-    later_monitors = F.slice("monitors", F.col("index") + 2, F.size("monitors"))
-    return (
-        mix_ups.select("*", F.posexplode("monitors").alias("index", "monitor_a"))
-        .withColumn("monitor_b", F.explode(later_monitors))
-        .groupBy("patient_id", "monitor_a", "monitor_b")
-        .agg(
-            F.sum("windows").alias("windows"),
-            F.min("first_ms").alias("first_start_ms"),
-            F.max("last_ms").alias("last_start_ms"),
-        )
+    runs = materialize(_reporting_runs(lake, window_ms))
+    run = F.struct("first", "monitor_id", "last")
+    ongoing = runs.select("patient_id", F.explode(F.sequence("first", "last")).alias("window_no"), run.alias("older"))
+    beginning = runs.select("patient_id", F.col("first").alias("window_no"), run.alias("newer"))
+    overlaps = ongoing.join(beginning, ["window_no", "patient_id"]).where(F.col("older") < F.col("newer"))
+
+    monitors = ("older.monitor_id", "newer.monitor_id")
+    pair = F.least(*monitors).alias("monitor_a"), F.greatest(*monitors).alias("monitor_b")
+    first, last = F.col("window_no"), F.least("older.last", "newer.last")
+    return overlaps.groupBy("patient_id", *pair).agg(
+        F.sum(last - first + 1).alias("windows"),
+        (F.min(first) * window_ms).alias("first_start_ms"),
+        (F.max(last) * window_ms).alias("last_start_ms"),
     )
 
 

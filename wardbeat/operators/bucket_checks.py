@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wardbeat.functions import object_names as names
 from wardbeat.functions.columns import evaluate_once
-from wardbeat.functions.times import SECOND_MS, window_start
+from wardbeat.functions.times import DAY_MS, SECOND_MS, format_stamp, window_start
 from wardbeat.operators.parquet_objects import is_broken, is_reading, pack_objects, unpack_objects
 from wardbeat.operators.readings import with_event_time
+from wardbeat.operators.sequences import IS_OWN, in_slice, with_margins
 from wardbeat.settings import ARCHIVE_WINDOW_MS
-from wardbeat.sources.checksums import checksum_status
 
 
 def with_claim(rows: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def verify_checksums(objects: DataFrame) -> DataFrame:
         .agg(F.min("sidecar").alias("sidecar"), F.max("actual_md5").alias("actual_md5"))
     )
     expected = F.col("sidecar.digest")
-    status = checksum_status(expected, F.col("actual_md5"), F.col("sidecar").isNotNull())
+    status = names.checksum_status(expected, F.col("actual_md5"), F.col("sidecar").isNotNull())
     return pairs.select("object_name", status.alias("status"), expected.alias("expected_md5"), "actual_md5")
 
 
@@ -132,3 +132,30 @@ def audit_contents(objects: DataFrame) -> DataFrame:
         readings(~F.col("own_key").eqNullSafe(claim["key"]), needs_claim=True).alias("foreign_rows"),
         readings(is_outside, needs_claim=True).alias("outside_minute_rows"),
     )
+
+
+def missing_windows(objects: DataFrame, max_missing: int = 3) -> DataFrame:
+    """The data objects that are absent between two of the same key, as after a failed upload. Only names are read.
+
+    A hole of more than `max_missing` windows is taken for a pause in monitoring. `has_sidecar` proves that the
+    object once existed.
+    """
+    series, end = ["layout", "object_key"], F.col("end_ms")
+    present = (
+        with_claim(objects.where(names.is_data_object()))
+        .dropna(subset="claim")
+        .select(names.layout_of().alias("layout"), F.col("claim.key").alias("object_key"), "claim.end_ms")
+    )
+    reach = (max_missing + 1) * ARCHIVE_WINDOW_MS
+    holes = (
+        with_margins(present.distinct(), "end_ms", DAY_MS, after=reach)
+        .withColumn("step", F.lead(end).over(in_slice(series, "end_ms")) - end)
+        .where(F.col(IS_OWN) & F.col("step").between(2 * ARCHIVE_WINDOW_MS, reach))
+    )
+    between = F.sequence(end + ARCHIVE_WINDOW_MS, end + F.col("step") - ARCHIVE_WINDOW_MS, F.lit(ARCHIVE_WINDOW_MS))
+    window = "object_key", format_stamp("window_end_ms")
+    name = F.when(F.col("layout") == "patient", names.nested_name(*window)).otherwise(names.flat_name(*window))
+    absent = holes.select(*series, F.explode(between).alias("window_end_ms")).withColumn("object_name", name)
+
+    vouched = objects.where(names.is_sidecar()).select(names.sidecar_owner().alias("object_name")).distinct()
+    return absent.join(vouched.withColumn("has_sidecar", F.lit(True)), "object_name", "left").fillna(False)

@@ -7,7 +7,7 @@ passes that is logarithmic even for long chains, never adds edges, and never lis
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbeat.sources.storage import materialize
+from wardbeat.storage import materialize
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbeat.sources.storage import materialize
+from wardbeat.storage import materialize
 
 BROADCAST_BYTES = 32 << 20
 

@@ -10,7 +10,7 @@ from wardbeat.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, utc_ms, wind
 from wardbeat.operators.joins import lookup
 from wardbeat.operators.readings import with_event_time
 from wardbeat.schemas import ICU_TOPIC, LAKE_COLUMNS, ROOM_TOPIC_SUFFIX
-from wardbeat.sources.storage import materialize
+from wardbeat.storage import materialize
 
 KNOWN_ROOMS = ("ICU", "ICC")
 

@@ -12,7 +12,7 @@ from wardbeat.operators.medians import exact_median
 from wardbeat.operators.sequences import with_earlier_max
 from wardbeat.schemas import PARTITION, POSITION
 from wardbeat.settings import ALERT_WINDOW_MS, ARCHIVE_WINDOW_MS
-from wardbeat.sources.storage import materialize
+from wardbeat.storage import materialize
 
 OFFSETS_PER_SLICE = 1 << 14
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbeat.operators.joins import lookup
+
 _BINS_PER_OCTAVE = 64
 _OCTAVES_BELOW_ONE = 1100
 
@@ -30,7 +32,7 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str, name: str)
     ranked_bins = histogram.withColumns(
         {"below": F.sum("count").over(in_key.orderBy("bin")) - F.col("count"), "total": F.sum("count").over(in_key)}
     )
-    candidates = binned.join(ranked_bins.where(holds_middle).drop("count"), [*keys, "bin"])
+    candidates = lookup(binned, ranked_bins.where(holds_middle).drop("count"), [*keys, "bin"])
 
     so_far = Window.partitionBy(*keys, "bin").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle = candidates.withColumn("below", below + F.sum("count").over(so_far) - F.col("count")).where(holds_middle)

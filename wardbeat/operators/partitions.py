@@ -10,7 +10,7 @@ from wardbeat.operators.sequences import IS_OWN, in_slice, with_earlier_max, wit
 from wardbeat.operators.validation import open_envelopes
 from wardbeat.schemas import PARTITION, POSITION
 from wardbeat.settings import IDLE_AFTER_MS
-from wardbeat.sources.storage import materialize
+from wardbeat.storage import materialize
 
 GROUP_PARTITION = ("consumer_group", *PARTITION)
 

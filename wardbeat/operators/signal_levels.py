@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardbeat.functions.times import utc_day
 from wardbeat.operators.joins import attach, lookup, size_in_bytes
 from wardbeat.operators.medians import exact_median
-from wardbeat.sources.storage import materialize
+from wardbeat.storage import materialize
 
 # A percentile's rank is off by at most the reciprocal of this.
 _PERCENTILE_ACCURACY = 1_000

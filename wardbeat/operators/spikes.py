@@ -15,7 +15,7 @@ from wardbeat.functions.signals import SPIKE_MV, is_spike, unsigned_zero
 from wardbeat.functions.times import SECOND_MS, utc_day, window_start
 from wardbeat.operators.joins import lookup
 from wardbeat.settings import ALERT_WINDOW_MS, DEFAULT_SETTINGS, WardSettings
-from wardbeat.sources.storage import one_row
+from wardbeat.storage import one_row
 
 ALERT_TYPE = "VOLTAGE_SPIKE"
 ALERT_COLUMNS = ("monitor_id", "start_ms", "end_ms", "patient_id", "room", "alert_type", "max_ecg_signal")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardbeat.functions.times import MINUTE_MS, SECOND_MS, window_start
-from wardbeat.operators.sequences import IS_OWN, in_slice, with_margins
+from wardbeat.operators.sequences import IS_OWN, find_runs, in_slice, with_margins
 
 MONITOR = ("monitor_id",)
 SLICE_MS = 2 * MINUTE_MS
@@ -124,6 +124,16 @@ def rate_variability(beats: DataFrame, window_ms: int = 5 * MINUTE_MS) -> DataFr
     )
 
 
+def rate_episodes(beats: DataFrame, slow_bpm: int = 60, fast_bpm: int = 100, min_beats: int = 5) -> DataFrame:
+    """Runs of at least `min_beats` beats that each came too soon (tachycardia) or too late (bradycardia)."""
+    bpm = MINUTE_MS / F.col("rr_ms")
+    rhythm = F.when(bpm > fast_bpm, "tachycardia").when(bpm < slow_bpm, "bradycardia").otherwise("normal")
+    rated = beats.select(*MONITOR, F.col("beat_ms").alias("event_ms"), rhythm.alias("rhythm"))
+    runs = find_runs(rated, "monitor_id", "rhythm", MAX_RR_MS).withColumnRenamed("instants", "beats")
+    rate = F.try_divide(MINUTE_MS * (F.col("beats") - 1), F.col("last_ms") - F.col("first_ms"))
+    return runs.where((F.col("rhythm") != "normal") & (F.col("beats") >= min_beats)).withColumn("heart_rate_bpm", rate)
+
+
 def mains_hum(
     readings: DataFrame, window_ms: int = 10 * SECOND_MS, min_samples: int = 250, limit_mv: float = 0.03
 ) -> DataFrame:

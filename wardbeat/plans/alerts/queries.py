@@ -9,7 +9,7 @@ from wardbeat.operators import alert_history, spikes
 from wardbeat.operators.alert_messages import wire_forms
 from wardbeat.operators.paging import page_alerts
 from wardbeat.plans.inputs import lake_readings, latest_alerts, replayed_messages, sent_alerts
-from wardbeat.sources.storage import output_folder
+from wardbeat.storage import output_folder
 from wardbeat.streaming.alert_tables import start_alert_upsert, stored_alerts, stored_rollup
 from wardbeat.streaming.runner import StreamingJob
 
@@ -73,3 +73,8 @@ def alert_paging_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_alerting_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten patients with the most alerts on each day, with their count of the day before."""
     return alert_history.top_patients(latest_alerts(spark, data_dir))
+
+
+def alert_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each monitor's alerts took from their window's end to the alert topic, and how many took over 10 s."""
+    return alert_history.delivery_latency(sent_alerts(spark, data_dir))

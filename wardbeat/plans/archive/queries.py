@@ -10,8 +10,8 @@ from wardbeat.maintenance.migration import migrate_flat_files
 from wardbeat.operators import bucket_checks
 from wardbeat.sources.bucket import recorded_bucket
 from wardbeat.sources.replay import replay
-from wardbeat.sources.storage import materialize, output_folder, store
 from wardbeat.sources.tables import read_table
+from wardbeat.storage import materialize, output_folder, store
 from wardbeat.streaming.bucket_loading import BucketLoader
 from wardbeat.streaming.runner import StreamingJob
 
@@ -47,6 +47,11 @@ def archive_content_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_checks.audit_contents(recorded_bucket(spark, data_dir))
 
 
+def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute files that are absent from otherwise unbroken recordings, the trace of a failed upload."""
+    return bucket_checks.missing_windows(read_table(spark, data_dir, "archive_objects"))
+
+
 def archive_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the verified minute files into few daily files, and read their readings back."""
     return compact(recorded_bucket(spark, data_dir), output_folder(spark, output, "compaction"))

@@ -9,8 +9,8 @@ from wardbeat.functions.times import utc_ms
 from wardbeat.plans.inputs import room_messages, room_topics
 from wardbeat.schemas import ICU_TOPIC
 from wardbeat.sources.replay import replay_at
-from wardbeat.sources.storage import output_folder
 from wardbeat.sources.tables import read_table
+from wardbeat.storage import output_folder
 from wardbeat.streaming.alerting import alert_log, start_alerting
 from wardbeat.streaming.archiving import start_archiving, window_archive
 from wardbeat.streaming.ingest import start_ingest

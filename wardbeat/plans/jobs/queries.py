@@ -12,9 +12,9 @@ from wardbeat.settings import DEFAULT_SETTINGS, WardSettings
 from wardbeat.sources.archive import BY_MONITOR, BY_PATIENT, ArchiveLayout, WindowArchive
 from wardbeat.sources.database import trial_alert_table
 from wardbeat.sources.replay import replay
-from wardbeat.sources.storage import materialize, output_folder
 from wardbeat.sources.tables import read_table, stream_table
 from wardbeat.sources.topics import TopicFolder, Topics
+from wardbeat.storage import materialize, output_folder
 from wardbeat.streaming.alert_tables import start_alert_sink
 from wardbeat.streaming.alerting import alert_log, alert_topic_folder, start_alerting
 from wardbeat.streaming.archiving import start_archiving, window_archive

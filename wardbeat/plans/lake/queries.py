@@ -11,8 +11,8 @@ from wardbeat.maintenance.retention import apply_retention
 from wardbeat.operators import assignments, coverage, lake_quality
 from wardbeat.plans.inputs import lake_readings, lake_rows, sent_alerts, topic_readings
 from wardbeat.sources.bucket import recorded_bucket
-from wardbeat.sources.storage import output_folder, store
 from wardbeat.sources.tables import read_table
+from wardbeat.storage import output_folder, store
 
 
 def lake_backfill_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from wardbeat.models.forecast import forecast_load
 from wardbeat.models.outliers import score_windows
 from wardbeat.operators.beat_shapes import measure_beats
 from wardbeat.plans.inputs import lake_readings, latest_alerts
-from wardbeat.sources.storage import output_folder
 from wardbeat.sources.tables import read_table
+from wardbeat.storage import output_folder
 
 TRAIN_BEFORE = "2024-03-06"
 

@@ -6,7 +6,7 @@ from wardbeat.operators.decode import decode_readings
 from wardbeat.operators.signal_levels import monitor_baselines
 from wardbeat.plans.inputs import lake_readings, replayed_messages, room_topics
 from wardbeat.sources.batch_tables import BatchTable
-from wardbeat.sources.storage import output_folder
+from wardbeat.storage import output_folder
 from wardbeat.streaming import dashboards, live_views
 from wardbeat.streaming.deduplicating import distinct_readings, start_deduplication
 from wardbeat.streaming.ingest import start_ingest

@@ -9,9 +9,9 @@ from wardbeat.operators.lake_quality import routing_audit
 from wardbeat.operators.validation import unreadable_samples
 from wardbeat.plans.inputs import room_messages, room_topics, topic_readings
 from wardbeat.schemas import POSITION
-from wardbeat.sources.storage import output_folder, store
 from wardbeat.sources.tables import read_table
 from wardbeat.sources.topics import TopicFolder
+from wardbeat.storage import output_folder, store
 from wardbeat.streaming.dashboards import start_quality_summary, stored_quality_summary
 from wardbeat.streaming.runner import StreamingJob
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbeat.operators import beat_shapes, signal_levels, signal_series, user_windows, waveforms
 from wardbeat.plans.inputs import lake_readings
 from wardbeat.settings import ALERT_WINDOW_MS
-from wardbeat.sources.storage import output_folder, store
+from wardbeat.storage import output_folder, store
 
 
 def patient_minute_waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,11 @@ def heart_rate_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     return waveforms.rate_variability(waveforms.heartbeats(lake_readings(spark, data_dir)))
 
 
+def heart_rate_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of five or more beats above 100 or below 60 a minute, which no voltage threshold sees."""
+    return waveforms.rate_episodes(waveforms.heartbeats(lake_readings(spark, data_dir)))
+
+
 def mains_interference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 and 60 Hz hum in full-rate waveforms, to find badly grounded monitors."""
     return waveforms.mains_hum(lake_readings(spark, data_dir))

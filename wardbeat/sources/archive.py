@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbeat import storage
 from wardbeat.functions import object_names as names
 from wardbeat.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
-from wardbeat.sources import storage
 from wardbeat.sources.batch_tables import BatchTable
-from wardbeat.sources.checksums import MAX_ROWS_PER_FILE, checksum_status, file_checksums, relative_file
+from wardbeat.sources.checksums import MAX_ROWS_PER_FILE, file_checksums, relative_file
 
 _DATA_SCHEMA = f"{ARCHIVE_SCHEMA}, window_end string, archive_day date"
 _LISTING_SCHEMA = (
@@ -105,7 +105,7 @@ class WindowArchive:
         """Hash the files again and compare with the manifest: file, status, objects, expected_md5, actual_md5."""
         listed = self.manifest.read().groupBy("file", F.col("md5").alias("expected_md5")).count()
         found = file_checksums(self.spark, self.data.path, _FILE_DEPTH).withColumnRenamed("md5", "actual_md5")
-        status = checksum_status(F.col("expected_md5"), F.col("actual_md5"), F.col("count").isNotNull())
+        status = names.checksum_status(F.col("expected_md5"), F.col("actual_md5"), F.col("count").isNotNull())
         return listed.join(found, "file", "full").select(
             "file", status.alias("status"), F.coalesce("count", F.lit(0)).alias("objects"), "expected_md5", "actual_md5"
         )

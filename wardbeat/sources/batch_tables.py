@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardbeat import storage
 from wardbeat.functions.columns import ColumnOrName
 from wardbeat.functions.times import DAY_MS, window_number
-from wardbeat.sources import storage
 
 DAY_SLOTS = 1024
 

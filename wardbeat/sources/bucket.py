@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardbeat import storage
 from wardbeat.operators.arrow_groups import ship_with_tasks
 from wardbeat.schemas import OBJECT_SCHEMA
-from wardbeat.sources import storage
 from wardbeat.sources.tables import read_table, spread
 
 ship_with_tasks(__name__)

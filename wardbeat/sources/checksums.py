@@ -21,13 +21,3 @@ def file_checksums(spark: SparkSession, folder: str, depth: int = 1) -> DataFram
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.parquet", recursiveFileLookup=True)
     digests = files.select(relative_file(depth).alias("file"), F.md5("content").alias("md5"))
     return digests.withColumn("md5_line", checksum_line("md5", "file"))
-
-
-def checksum_status(expected_md5: Column, actual_md5: Column, is_listed: Column) -> Column:
-    """MISSING for a lost file, NEW for one that no checksum lists, else OK or CHANGED."""
-    return (
-        F.when(actual_md5.isNull(), "MISSING")
-        .when(~is_listed, "NEW")
-        .when(expected_md5 == actual_md5, "OK")
-        .otherwise("CHANGED")
-    )

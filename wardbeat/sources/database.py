@@ -13,10 +13,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbeat import storage
 from wardbeat.operators.alert_messages import ALERT_ROW_SCHEMA
 from wardbeat.schemas import ALERT_TOPIC, POSITION
 from wardbeat.session import is_local
-from wardbeat.sources import storage
 
 log = logging.getLogger(__name__)
 

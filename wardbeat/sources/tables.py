@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbeat import storage
 from wardbeat.schemas import TABLE_SCHEMAS
-from wardbeat.sources import storage
 
 
 def table_path(data_dir: str, name: str) -> str:

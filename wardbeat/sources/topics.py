@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wardbeat import storage
 from wardbeat.operators.joins import lookup
 from wardbeat.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, PARTITION, ROOM_TOPIC_SUFFIX
-from wardbeat.sources import storage
 from wardbeat.sources.batch_tables import BatchTable
 from wardbeat.sources.tables import stream_parquet, table_path
 

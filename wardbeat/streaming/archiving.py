@@ -10,7 +10,7 @@ from wardbeat.functions.times import format_stamp, utc_day, window_number
 from wardbeat.schemas import ARCHIVE_COLUMNS, PARTITION
 from wardbeat.settings import DEFAULT_SETTINGS, WardSettings
 from wardbeat.sources.archive import BY_PATIENT, ArchiveLayout, WindowArchive
-from wardbeat.sources.storage import cached
+from wardbeat.storage import cached
 from wardbeat.streaming.event_time import event_window, with_watermark, with_window_bounds
 from wardbeat.streaming.runner import StreamingJob
 

@@ -10,7 +10,7 @@ from wardbeat.operators.bucket_checks import data_name
 from wardbeat.operators.parquet_objects import is_broken, is_reading, unpack_objects
 from wardbeat.schemas import ARCHIVE_SCHEMA
 from wardbeat.sources.batch_tables import BatchTable
-from wardbeat.sources.storage import cached
+from wardbeat.storage import cached
 from wardbeat.streaming.runner import StreamingJob
 
 _WAITING_SCHEMA = "object_name string, md5 string, object_bytes binary, is_file boolean"

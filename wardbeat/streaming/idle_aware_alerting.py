@@ -18,8 +18,8 @@ from wardbeat.operators.spikes import message_order, raise_alerts
 from wardbeat.schemas import MESSAGE_SCHEMA, PARTITION
 from wardbeat.settings import DEFAULT_SETTINGS, IDLE_AFTER_MS, WardSettings
 from wardbeat.sources.batch_tables import BatchTable
-from wardbeat.sources.storage import cached, one_row
 from wardbeat.sources.topics import Topics
+from wardbeat.storage import cached, one_row
 from wardbeat.streaming.alerting import alert_log, alert_topic_folder, announce
 from wardbeat.streaming.runner import StreamingJob
 

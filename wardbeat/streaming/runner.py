@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardbeat import storage
 from wardbeat.session import default_settings, is_local
-from wardbeat.sources import storage
 
 log = logging.getLogger(__name__)
 
