@@ -75,6 +75,24 @@ def test_rows_committed_by_a_lost_task_are_not_doubled(spark, database, monkeypa
     assert_same_rows(database.read(), rows)
 
 
+def test_an_alert_from_a_reset_clock_does_not_widen_the_search_for_copies(spark, database, monkeypatch):
+    starts = [10_000, T0 - 48 * HOUR_MS, T0]
+    rows = [("t", 0, offset, "m1", "VOLTAGE_SPIKE", "P1", 2.5, at, at + 10_000) for offset, at in enumerate(starts)]
+    database.create_if_missing()
+    database.insert_new(frame(spark, rows, ALERT_ROW_SCHEMA))
+
+    searched, read_between = [], AlertDatabase._read_between
+
+    def watched(self, spans):
+        searched.extend(rows_of(read_between(self, spans)))
+        return read_between(self, spans)
+
+    monkeypatch.setattr(AlertDatabase, "_read_between", watched)
+    database.insert_new(frame(spark, rows[::2], ALERT_ROW_SCHEMA))
+    assert_same_rows(searched, rows[::2])
+    assert_same_rows(database.read(), rows)
+
+
 def test_revisions_and_late_alerts_correct_the_stored_tables_once(spark, feed, output):
     def run():
         with StreamingJob(spark, output) as job:

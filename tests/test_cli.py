@@ -8,6 +8,7 @@ import pytest
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.records import FIELD_LIST, parquet_bytes, payload, sidecar_for, write_table
 from wardbeat.cli import main
+from wardbeat.schemas import reading_schema
 from wardbeat.session import default_settings
 from wardbeat.sources.database import URL_SETTING, embedded_database
 from wardbeat.streaming.bucket_loading import BucketLoader
@@ -56,6 +57,23 @@ def test_a_bucket_of_real_files_is_verified_and_loaded(spark, tmp_path):
     assert rows_of(BucketLoader(spark, str(tmp_path / "load")).summary()) == [("P 1%/good.parquet", 1, 0.5)]
 
 
+def test_sql_runs_over_the_files_of_different_writers(spark, tmp_path):
+    row, bucket = tuple(payload(signal=0.5).values()), tmp_path / "bucket"
+    (bucket / "P1").mkdir(parents=True)
+    (bucket / "P1/narrow.parquet").write_bytes(parquet_bytes([row]))
+    (bucket / "P1/narrow.parquet.md5").write_bytes(b"no Parquet")
+    (bucket / "wide.parquet").write_bytes(parquet_bytes([row], reading_schema("timestamp", "double", "bigint")))
+    command = "sql", "SELECT sum(ecg_signal), sum(sampling_rate) FROM ecg_lake WHERE ecg_signal > 0", "--bucket", bucket
+    assert run(*command, "--result", tmp_path / "whole") == 0
+
+    (bucket / "cut.parquet").write_bytes(parquet_bytes([row])[:-9])
+    with pytest.raises(Exception, match="cut.parquet"):
+        run(*command)
+    assert run(*command, "--skip-broken", "--result", tmp_path / "skipped") == 0
+    for result in ("whole", "skipped"):
+        assert rows_of(spark.read.parquet(str(tmp_path / result))) == [(1.0, 1_000)]
+
+
 def test_a_listed_query_runs_with_its_arguments(spark, datasets, output, capsys):
     assert run("list") == 0
     assert "alert_threshold_sweep" in capsys.readouterr().out

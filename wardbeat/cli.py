@@ -19,7 +19,7 @@ from wardbeat.schemas import ALERT_TOPIC, ICU_TOPIC, TABLE_SCHEMAS
 from wardbeat.session import build_session
 from wardbeat.settings import WardSettings
 from wardbeat.sources.archive import BY_MONITOR, BY_PATIENT
-from wardbeat.sources.bucket import read_bucket, stream_bucket
+from wardbeat.sources.bucket import bucket_readings, read_bucket, stream_bucket
 from wardbeat.sources.database import lasting_alert_table
 from wardbeat.sources.tables import read_schema_folder, stream_parquet
 from wardbeat.sources.topics import KafkaCluster, TopicFolder, Topics
@@ -119,14 +119,23 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if report.where(F.col("status").isin("CHANGED", "MISSING")).isEmpty() else 1
 
 
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        store(result, folder)
+    else:
+        result.show()
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL statement in which the table ecg_lake holds the readings of a bucket's files."""
+    bucket_readings(spark, args.bucket, args.skip_broken).createOrReplaceTempView("ecg_lake")
+    _deliver(spark.sql(args.statement), args.result)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     options = {name: json.loads(value) if value.startswith("[") else value for name, value in args.set}
-    result = all_queries()[args.name](spark, args.data, **options)
-    if args.result:
-        store(result, args.result)
-    else:
-        result.show()
+    _deliver(all_queries()[args.name](spark, args.data, **options), args.result)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -148,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
 
-    streams, windows, publishes = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    streams, windows, publishes, answers = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    answers.add_argument("--result", help="new folder for the result; without it, the first rows are shown")
     streams.add_argument("--output", required=True, help="folder for results and checkpoints; reuse it to resume")
     streams.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every, say, '2 seconds'")
     streams.add_argument("--kafka-option", help="an option for Spark's Kafka source and sink", **assignments)
@@ -193,10 +203,13 @@ def _parser() -> argparse.ArgumentParser:
     verify.add_argument("--bucket", required=True)
     verify.add_argument("--report", required=True, help="new folder for the report")
 
-    query = command(_query)
+    sql = command(_sql, answers)
+    sql.add_argument("statement")
+    sql.add_argument("--bucket", required=True)
+    sql.add_argument("--skip-broken", action="store_true", help="pass over files that can't be read")
+    query = command(_query, answers)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of input tables")
-    query.add_argument("--result", help="new folder for the result; without it, the first rows are shown")
     query.add_argument("--set", help="an argument of the query, such as output=DIR; lists as JSON", **assignments)
     return parser
 

@@ -36,11 +36,11 @@ ARCHIVE_COLUMNS = ("monitor_id", "patient_id", "room", "timestamp", "ecg_signal"
 LAKE_COLUMNS = ("monitor_id", "patient_id", "room", "timestamp_text", "ecg_signal", "lead", "sampling_rate")
 
 
-def reading_schema(time_column: str, signal_type: str = "float") -> str:
+def reading_schema(time_column: str, signal_type: str = "float", rate_type: str = "int") -> str:
     """The seven fields of a reading as DDL."""
     return (
         f"monitor_id string, patient_id string, room string, {time_column} string, "
-        f"ecg_signal {signal_type}, lead string, sampling_rate int"
+        f"ecg_signal {signal_type}, lead string, sampling_rate {rate_type}"
     )
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbeat import storage
+from wardbeat.functions.object_names import DATA_SUFFIX
 from wardbeat.operators.arrow_groups import ship_with_tasks
-from wardbeat.schemas import OBJECT_SCHEMA
+from wardbeat.schemas import OBJECT_SCHEMA, reading_schema
 from wardbeat.sources.tables import read_table, spread
 
 ship_with_tasks(__name__)
@@ -41,6 +42,17 @@ def stream_bucket(spark: SparkSession, root: str) -> DataFrame:
     return _as_objects(files, root)
 
 
+def bucket_readings(spark: SparkSession, root: str, skip_broken: bool = False) -> DataFrame:
+    """The readings in the Parquet files below `root`, read in place, with column pruning and pushed-down filters.
+
+    The numbers are read in their wide types, which fit the files of all writers. A broken file fails the query, unless
+    `skip_broken` passes over every file that can't be read.
+    """
+    schema = reading_schema("timestamp", signal_type="double", rate_type="bigint")
+    reader = spark.read.schema(schema).option("ignoreCorruptFiles", skip_broken)
+    return reader.parquet(root, recursiveFileLookup=True, pathGlobFilter=f"*{DATA_SUFFIX}")
+
+
 def write_bucket(objects: DataFrame, root: str) -> int:
     """Let the executors store each object as a file below `root`, and return how many were new.
 

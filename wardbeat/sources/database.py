@@ -4,6 +4,8 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 from typing import Protocol
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -17,11 +19,15 @@ from wardbeat import storage
 from wardbeat.operators.alert_messages import ALERT_ROW_SCHEMA
 from wardbeat.schemas import ALERT_TOPIC, POSITION
 from wardbeat.session import is_local
+from wardbeat.sources.batch_tables import day_slot
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.wardbeat.jdbc.url"
 
+Span = tuple[int, int]
+
+_MAX_SPANS = 64
 _INSERT_ATTEMPTS = 3
 
 # Time comes first so that the index also serves range scans, and suits a table that is partitioned by time.
@@ -41,10 +47,13 @@ class AlertTable(Protocol):
         """The whole table."""
 
 
-def _span_of(alerts: DataFrame) -> tuple[int, int]:
-    """The first and last start_ms. Only rows within these can be copies of the alerts."""
-    first_ms, last_ms = alerts.agg(F.min("start_ms"), F.max("start_ms")).first()
-    return first_ms or 0, last_ms or 0
+def _spans_of(alerts: DataFrame) -> list[Span]:
+    """Ranges of start_ms outside of which the alerts can have no copies.
+
+    There is one for each slot of days, so that an alert from a clock reset to 1970 doesn't ask for the whole table.
+    """
+    spans = alerts.groupBy(day_slot("start_ms") % _MAX_SPANS).agg(F.min("start_ms"), F.max("start_ms"))
+    return [(first_ms, last_ms) for _, first_ms, last_ms in spans.collect()]
 
 
 @dataclass(frozen=True)
@@ -65,8 +74,7 @@ class AlertDatabase:
             catalog = connection.getMetaData()
             stored_name = self.table.upper() if catalog.storesUpperCaseIdentifiers() else self.table
             if not catalog.getIndexInfo(None, None, stored_name, True, True).next():
-                quote = catalog.getIdentifierQuoteString()
-                columns = ", ".join(f"{quote}{column}{quote}" for column in _UNIQUE_COLUMNS)
+                columns = ", ".join(_quoted(connection, column) for column in _UNIQUE_COLUMNS)
                 statement = f"CREATE UNIQUE INDEX {self.table}_message ON {self.table} ({columns})"
                 connection.createStatement().executeUpdate(statement)
 
@@ -76,9 +84,11 @@ class AlertDatabase:
         An executor may be lost after its rows were committed. The index then refuses the retried task, and the
         next attempt here looks again at what is missing.
         """
-        first_ms, last_ms = _span_of(alerts)
+        spans = _spans_of(alerts)
+        if not spans:
+            return
         for attempt in range(1, _INSERT_ATTEMPTS + 1):
-            missing = alerts.join(self._read_between(first_ms, last_ms), list(POSITION), "left_anti")
+            missing = alerts.join(self._read_between(spans), list(POSITION), "left_anti")
             writer = missing.write.format("jdbc").options(**self._options, numPartitions=self.connections)
             try:
                 writer.mode("append").save()
@@ -90,16 +100,39 @@ class AlertDatabase:
 
     def read(self) -> DataFrame:
         """The whole table, read over several connections."""
-        return self._read_between(*_span_of(self.spark.read.format("jdbc").options(**self._options).load()))
+        first_ms, last_ms = self._stored_span()
+        reader = self.spark.read.format("jdbc").options(**self._options, numPartitions=self.connections)
+        rows = reader.options(partitionColumn="start_ms", lowerBound=first_ms, upperBound=last_ms).load()
+        return rows.withMetadata("topic", {})
 
     @property
     def _options(self) -> dict[str, str]:
-        return {"url": self.url, "dbtable": self.table, **self.properties}
+        return {"url": self.url, "dbtable": self.table, **self._transfer}
 
-    def _read_between(self, first_ms: int, last_ms: int) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**self._options, numPartitions=self.connections)
-        rows = reader.options(partitionColumn="start_ms", lowerBound=first_ms, upperBound=last_ms).load()
-        return rows.where(F.col("start_ms").between(first_ms, last_ms)).withMetadata("topic", {})
+    @property
+    def _transfer(self) -> dict[str, str]:
+        # Without a fetch size, PostgreSQL's client holds a whole result in memory.
+        return {"fetchsize": "10000", **self.properties}
+
+    def _stored_span(self) -> Span:
+        """The first and last start_ms, which the database finds in its index; zeros for an empty table."""
+        with closing(_connect(self.spark, self.url, self.properties)) as connection:
+            start = _quoted(connection, "start_ms")
+            result = connection.createStatement().executeQuery(f"SELECT MIN({start}), MAX({start}) FROM {self.table}")
+            with closing(result):
+                result.next()
+                return result.getLong(1), result.getLong(2)
+
+    def _read_between(self, spans: list[Span]) -> DataFrame:
+        """The rows in the spans, once for each span that holds them."""
+        oldest_ms, newest_ms = self._stored_span()
+        with closing(_connect(self.spark, self.url, self.properties)) as connection:
+            start = _quoted(connection, "start_ms")
+        ranges = [f"{start} BETWEEN {low} AND {high}" for low, high in spans if low <= newest_ms and high >= oldest_ms]
+        if not ranges:
+            return storage.empty_table(self.spark, ALERT_ROW_SCHEMA)
+        rows = self.spark.read.jdbc(self.url, self.table, predicates=ranges, properties=self._transfer)
+        return rows.coalesce(self.connections)
 
 
 class CatalogAlertTable:
@@ -121,7 +154,8 @@ class CatalogAlertTable:
 
     def insert_new(self, alerts: DataFrame) -> None:
         """Insert the alerts whose message isn't in the table yet."""
-        present = self._fresh(alerts.sparkSession).where(F.col("start_ms").between(*_span_of(alerts)))
+        in_spans = reduce(or_, [F.col("start_ms").between(*span) for span in _spans_of(alerts)], F.lit(False))
+        present = self._fresh(alerts.sparkSession).where(in_spans)
         alerts.join(present, list(POSITION), "left_anti").select(*present.columns).write.insertInto(self.name)
 
     def read(self) -> DataFrame:
@@ -134,6 +168,11 @@ class CatalogAlertTable:
         return spark.table(self.name)
 
 
+def _quoted(connection: JavaObject, column: str) -> str:
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return f"{quote}{column}{quote}"
+
+
 def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:
     java = spark._jvm.java
     settings = java.util.Properties()
