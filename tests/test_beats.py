@@ -1,13 +1,14 @@
 """Waveform processing on made-up ECG traces whose waves are known."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tests.support.comparing import rows_of
+from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.records import T0, frame
 from wardbeat.models.beat_families import shape_families
 from wardbeat.operators.beat_shapes import SHAPE_OFFSETS_MS, interval_trends, measure_beats
-from wardbeat.operators.waveforms import remove_baseline
+from wardbeat.operators.waveforms import heartbeats, remove_baseline
 from wardbeat.plans.learning.queries import beat_shape_families
 from wardbeat.plans.signals.queries import heartbeat_detection, wave_interval_trends, wave_intervals
 
@@ -42,6 +43,25 @@ def test_intervals_are_recovered_at_every_rate(spark, step_ms, pr_ms, qrs_ms, qt
     assert all(day.qtc_ms == pytest.approx(qt_ms, abs=10) for day in interval_trends(beats).collect())
 
 
+def test_beats_are_found_alike_with_and_without_their_shapes(spark):
+    """A ragged trace with many equal peaks, a wandering level and uneven steps, across a boundary between slices."""
+    dice = np.random.default_rng(4)
+    times = T0 - 20_000 + dice.choice([1, 4, 8, 12, 200], 6_000, p=[0.2, 0.4, 0.2, 0.19, 0.01]).cumsum()
+    signal = dice.choice([0, 0.25, 0.75, 1], len(times), p=[0.6, 0.36, 0.02, 0.02]) + np.rint(np.sin(times / 900)) / 2
+
+    def is_beat(at, value):
+        near = np.abs(times - at) <= 200
+        tops = (signal[near & (times < at)] < value).all() and (signal[near] <= value).all()
+        return tops and near.sum() >= 40 and value - signal[near].mean() >= 0.5
+
+    samples = list(zip(times.tolist(), signal.tolist()))
+    expected = [(at,) for at, value in samples if is_beat(at, value)]
+    readings = frame(spark, [("P1", "m1", "II", *sample) for sample in samples], SCHEMA)
+    assert len(expected) > 20
+    for find in (heartbeats, measure_beats):
+        assert sorted(rows_of(find(readings).select("beat_ms"))) == expected
+
+
 def test_an_absent_or_unrecorded_wave_is_not_measured(spark):
     rows = [row for row in trace([beat(), beat(p_mv=0), beat()]) if row[3] < T0 - 1_000 + 230]
     beats = measure_beats(frame(spark, rows, SCHEMA)).orderBy("beat_ms").collect()
@@ -74,6 +94,14 @@ def test_recorded_beats_have_plausible_intervals_and_few_families(spark, dataset
     assert families.query("family_no == 1")["beats"].sum() > 0.75 * len(beats)
 
 
+def test_trends_are_the_daily_medians_of_the_beats(spark, datasets):
+    beats = wave_intervals(spark, datasets["recorded"]).toArrow().to_pandas()
+    days = beats.groupby(["patient_id", "lead", pd.to_datetime(beats["beat_ms"], unit="ms").dt.date])
+    medians = days[["rr_ms", "pr_ms", "qrs_ms", "qt_ms", "qtc_ms"]].median().replace({np.nan: None})
+    expected = pd.concat([days.size(), medians], axis=1).reset_index()
+    assert_same_rows(wave_interval_trends(spark, datasets["recorded"]), expected.itertuples(index=False))
+
+
 @pytest.mark.parametrize("query", [wave_intervals, wave_interval_trends, beat_shape_families])
 def test_only_waveforms_have_beats(spark, datasets, query):
     assert query(spark, datasets["empty"]).collect() == []

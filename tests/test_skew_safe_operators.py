@@ -9,12 +9,13 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparing import assert_same_rows, rows_of
+from tests.support.comparing import assert_as_defined, assert_same_rows, rows_of
 from tests.support.records import frame
 from wardbeat.operators import assignments, joins, sequences
 from wardbeat.operators.components import component_roots
 from wardbeat.operators.medians import exact_median
 from wardbeat.operators.paging import page_alerts
+from wardbeat.plans.catalogue import all_queries
 from wardbeat.session import default_settings
 from wardbeat.streaming.runner import drain_to_table
 
@@ -133,6 +134,13 @@ def test_a_stream_meets_large_facts_with_salt(spark, crowded_join, output):
     assert_same_rows(drain_to_table(joins.lookup(stream, facts, ["key"]), output, "joined"), rows.join(facts, "key"))
 
 
+@pytest.mark.parametrize("name", ["lake_backfill_merge", "lake_retention", "alert_context_strips"])
+def test_queries_give_the_same_when_their_facts_are_too_large_to_broadcast(spark, datasets, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    assert_as_defined(all_queries()[name](spark, datasets["odd"]), datasets["odd"], name)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(6).sample(range(1_000, 1_400), 400)
     links = [*zip(chain, chain[1:]), *((99, spoke) for spoke in range(10, 60)), (2, 1)]

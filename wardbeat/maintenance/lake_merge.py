@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardbeat.functions.columns import sum_or_zero
 from wardbeat.functions.signals import is_finite
 from wardbeat.functions.times import utc_day
-from wardbeat.operators.joins import attach, size_in_bytes
+from wardbeat.operators.joins import attach, fits_broadcast, size_in_bytes
 from wardbeat.operators.readings import unusable_reason, with_event_time
 from wardbeat.schemas import LAKE_COLUMNS, LAKE_SCHEMA, TABLE_SCHEMAS
 from wardbeat.sources.batch_tables import BatchTable, VersionedTable
@@ -52,7 +52,9 @@ def merge_gateway_readings(gateway_readings: DataFrame, output: str) -> DataFram
     stored = table.current(table.partitions_of(winners))
     keys = winners.select(*_KEY)
     keys_bytes = size_in_bytes(keys)
-    table.write(attach(stored, keys, _KEY, "left_anti", keys_bytes).unionByName(winners), table.next_batch_id())
+    merged = attach(stored, keys, _KEY, "left_anti", keys_bytes).unionByName(winners.hint("rebalance", "day"))
+    write = table.write_unshuffled if fits_broadcast(keys_bytes) else table.write
+    write(merged, table.next_batch_id())
 
     replaced = attach(stored, keys, _KEY, "left_semi", keys_bytes).groupBy(*_KEY).count()
     counts = (F.count_if(F.col("count").isNull()), F.count("count"), sum_or_zero("count"))

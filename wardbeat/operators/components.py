@@ -7,6 +7,7 @@ passes that is logarithmic even for long chains, never adds edges, and never lis
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbeat.operators.joins import lookup
 from wardbeat.storage import materialize
 
 
@@ -15,9 +16,9 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge from its parent to that parent's own lowest parent."""
+    """Move each edge from its parent to that parent's own lowest parent. Most edges may share one parent."""
     above = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    return lookup(edges, above, ["parent"], "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

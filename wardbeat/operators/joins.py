@@ -27,6 +27,11 @@ def size_in_bytes(facts: DataFrame) -> int:
     return facts.agg(F.sum(sum(texts, F.lit(_BYTES_PER_VALUE * len(facts.columns))))).first()[0] or 0
 
 
+def fits_broadcast(facts_bytes: int) -> bool:
+    """Whether facts of this size are attached without moving the rows."""
+    return facts_bytes <= BROADCAST_BYTES
+
+
 def _with_salt_counts(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     """Both sides with `_salts`, the number of tasks that share each key."""
     if rows.isStreaming:
@@ -45,7 +50,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, fac
     Small facts are broadcast. Otherwise those of a crowded key are copied once per salt, and each partition of `rows`
     picks one copy, which spreads even rows that are all alike. `how` is inner, left, left_semi or left_anti.
     """
-    if facts_bytes <= BROADCAST_BYTES:
+    if fits_broadcast(facts_bytes):
         return rows.join(F.broadcast(facts), list(keys), how)
     rows, facts = _with_salt_counts(rows, facts, keys)
     salted_rows = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")

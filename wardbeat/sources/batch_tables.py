@@ -140,6 +140,10 @@ class VersionedTable(BatchTable):
         in_lanes = rows.withColumn("_lane", F.spark_partition_id() % self.lanes)
         return super().write(in_lanes.hint("rebalance", self.partition_by, "_lane"), batch_id, partitions)
 
+    def write_unshuffled(self, rows: DataFrame, batch_id: int) -> bool:
+        """`write` for rows that already lie together by partition, as those of `current` do."""
+        return super().write(rows, batch_id)
+
     def partitions_of(self, rows: DataFrame) -> list[object]:
         """The partitions into which the rows fall."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]

@@ -75,10 +75,10 @@ class TopicFolder:
 
     def stream_new(self, topics: Sequence[str] | None, bookmark: str) -> DataFrame:
         """Follow the folder from the offsets at which it ended when `bookmark` was first used."""
-        if not storage.exists(self.spark, bookmark):
-            self.read(topics).groupBy(*PARTITION).agg(F.max("msg_offset").alias("seen")).write.parquet(bookmark)
-        ends = self.spark.read.parquet(bookmark)
-        messages = lookup(self.stream(topics), ends, PARTITION, how="left")
+        ends = BatchTable(self.spark, bookmark, "topic string, partition_id bigint, seen bigint", keeps_empty=True)
+        if not ends.has(0):
+            ends.write(self.read(topics).groupBy(*PARTITION).agg(F.max("msg_offset").alias("seen")), 0)
+        messages = lookup(self.stream(topics), ends.read_batch(0), PARTITION, how="left")
         return messages.where(F.col("seen").isNull() | (F.col("msg_offset") > F.col("seen"))).drop("seen")
 
     def publish(self, messages: DataFrame, publisher: str, batch_id: int) -> None:

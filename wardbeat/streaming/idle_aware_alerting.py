@@ -91,6 +91,8 @@ def start_idle_aware_alerting(
             F.col("ecg_signal").alias("peak"),
             message_order().alias("first"),
         )
+        if late := arrived.where(end <= closed_ms).count():
+            log.warning("batch %d dropped %d readings whose windows had already closed", batch_id, late)
         pending = windows.read_batch(batch_id - 1).unionByName(arrived).where(end > closed_ms)
         merged = pending.groupBy(end, "monitor_id").agg(F.max("peak").alias("peak"), F.min("first").alias("first"))
         windows.write(merged.where((end > watermark_ms) | is_spike("peak", settings.threshold)), batch_id)
