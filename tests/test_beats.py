@@ -6,9 +6,9 @@ import pytest
 
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.records import T0, frame
-from wardbeat.models.beat_families import shape_families
+from wardbeat.models.beat_families import UNCLASSIFIED, shape_families
 from wardbeat.operators.beat_shapes import SHAPE_OFFSETS_MS, interval_trends, measure_beats
-from wardbeat.operators.waveforms import heartbeats, remove_baseline
+from wardbeat.operators.waveforms import heartbeats, rate_episodes, remove_baseline
 from wardbeat.plans.learning.queries import beat_shape_families
 from wardbeat.plans.signals.queries import heartbeat_detection, wave_interval_trends, wave_intervals
 
@@ -24,17 +24,19 @@ def beat(pr_ms=160, qrs_ms=88, qt_ms=380, p_mv=0.15, t_mv=0.3):
     return [*p_wave, (onset, 0), (0, 1.2), (-onset, 0), *t_wave]
 
 
-def trace(beats, step_ms=2, patient_id="P1"):
+def trace(beats, step_ms=2, patient_id="P1", rr_ms=RR_MS):
     """The beats in a row across a boundary between slices, with noise and hum."""
-    corners = np.array([(number * RR_MS + at, mv) for number, shape in enumerate(beats) for at, mv in shape])
-    times = np.arange(-800, len(beats) * RR_MS, step_ms)
+    corners = np.array([(number * rr_ms + at, mv) for number, shape in enumerate(beats) for at, mv in shape])
+    times = np.arange(-800, len(beats) * rr_ms, step_ms)
     disturbance = np.random.default_rng(3).normal(0, 0.005, len(times)) + 0.04 * np.sin(times * np.pi / 10)
     signal = 0.7 + np.interp(times, *corners.T) + disturbance
     return [(patient_id, "m1", "II", T0 - 3_000 + at, mv) for at, mv in zip(times.tolist(), signal.tolist())]
 
 
 @pytest.mark.parametrize("step_ms", [2, 4, 8])
-@pytest.mark.parametrize(("pr_ms", "qrs_ms", "qt_ms", "t_mv"), [(160, 88, 380, 0.3), (220, 140, 460, -0.25)])
+@pytest.mark.parametrize(
+    ("pr_ms", "qrs_ms", "qt_ms", "t_mv"), [(160, 88, 380, 0.3), (220, 140, 460, -0.25), (320, 88, 620, 0.3)]
+)
 def test_intervals_are_recovered_at_every_rate(spark, step_ms, pr_ms, qrs_ms, qt_ms, t_mv):
     beats = measure_beats(frame(spark, trace([beat(pr_ms, qrs_ms, qt_ms, t_mv=t_mv)] * 8, step_ms), SCHEMA))
     measured = rows_of(beats.orderBy("beat_ms").select("rr_ms", "pr_ms", "qrs_ms", "qt_ms"))
@@ -72,6 +74,18 @@ def test_an_absent_or_unrecorded_wave_is_not_measured(spark):
     ]
 
 
+def test_no_heart_is_too_slow_while_the_recording_is_unbroken(spark):
+    def recording(monitor_id, rr_ms, beats=7):
+        return [("P1", monitor_id, *row[2:]) for row in trace([beat()] * beats, step_ms=4, rr_ms=rr_ms)]
+
+    limits = [row for rr_ms in (596, 600, 1_000, 1_004, 2_400, 6_000) for row in recording(str(rr_ms), rr_ms)]
+    broken = [row for row in recording("broken", 2_400) if not 0 < row[3] - (T0 + 5_000) < 204]
+    episodes = rate_episodes(frame(spark, [*limits, *broken, *recording("short", 2_400, beats=5)], SCHEMA))
+    rhythms = {596: "tachycardia", 1_004: "bradycardia", 2_400: "bradycardia", 6_000: "bradycardia"}
+    expected = [(str(rr_ms), rhythm, 6, 60_000 / rr_ms) for rr_ms, rhythm in rhythms.items()]
+    assert_same_rows(episodes.select("monitor_id", "rhythm", "beats", "heart_rate_bpm"), expected)
+
+
 def test_families_part_unlike_beats_and_patients(spark):
     wide = beat(qrs_ms=150, p_mv=0, t_mv=-0.4)
     rows = trace([beat(), beat(), beat(), wide] * 3) + trace([beat()] * 4, step_ms=8, patient_id="P2")
@@ -91,6 +105,8 @@ def test_recorded_beats_have_plausible_intervals_and_few_families(spark, dataset
     for name, (low, high) in {"pr_ms": (100, 240), "qrs_ms": (50, 160), "qt_ms": (250, 480)}.items():
         assert beats[name].between(low, high).mean() > 0.7
     families = beat_shape_families(spark, datasets["recorded"]).toArrow().to_pandas()
+    assert families["beats"].sum() == len(beats)
+    assert families["template"].isna().tolist() == (families["family_no"] == UNCLASSIFIED).tolist()
     assert families.query("family_no == 1")["beats"].sum() > 0.75 * len(beats)
 
 
@@ -98,7 +114,8 @@ def test_trends_are_the_daily_medians_of_the_beats(spark, datasets):
     beats = wave_intervals(spark, datasets["recorded"]).toArrow().to_pandas()
     days = beats.groupby(["patient_id", "lead", pd.to_datetime(beats["beat_ms"], unit="ms").dt.date])
     medians = days[["rr_ms", "pr_ms", "qrs_ms", "qt_ms", "qtc_ms"]].median().replace({np.nan: None})
-    expected = pd.concat([days.size(), medians], axis=1).reset_index()
+    measured = days[["rr_ms", "pr_ms", "qrs_ms", "qt_ms"]].count()
+    expected = pd.concat([days.size(), medians, measured], axis=1).reset_index()
     assert_same_rows(wave_interval_trends(spark, datasets["recorded"]), expected.itertuples(index=False))
 
 

@@ -9,11 +9,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbeat.functions.columns import sum_or_zero
 from wardbeat.operators.arrow_groups import ship_with_tasks
 from wardbeat.operators.beat_shapes import SHAPE_OFFSETS_MS
 
 ship_with_tasks(__name__)
 
+UNCLASSIFIED = 0
+
 # A cell is the height, in quarters of the R peak's, on the R wave's flanks, in the ST segment and in the T wave.
 # Each takes one of 7 values, which makes at most 2,401 cells.
 _LANDMARKS_MS = (-24, 32, 72, 216)
@@ -39,34 +42,37 @@ def _merge_cells(cells: pd.DataFrame, min_correlation: float) -> pd.DataFrame:
     sums = np.stack(cells["shape_sum"].to_list())
     centred = sums - sums.mean(axis=1, keepdims=True)
     directions = centred / np.linalg.norm(centred, axis=1, keepdims=True).clip(min=1e-12)
-    is_free, families = np.ones(len(cells), dtype=bool), []
+
+    def family(joins: np.ndarray) -> dict[str, object]:
+        totals = cells[joins].agg({"beats": "sum", "first_ms": "min", "last_ms": "max"}).to_dict()
+        return totals | {"template": (sums[joins].sum(axis=0) / totals["beats"]).astype(np.float32)}
+
+    is_shapeless = cells["cell"].isna().to_numpy()
+    is_free, families = ~is_shapeless, []
     while is_free.any():
         founder = is_free.argmax()
         joins = is_free & (directions @ directions[founder] >= min_correlation)
         joins[founder] = True
         is_free &= ~joins
-        members = cells[joins]
-        beats = members["beats"].sum()
-        template = (sums[joins].sum(axis=0) / beats).astype(np.float32)
-        families.append((beats, members["first_ms"].min(), members["last_ms"].max(), template))
-    ranked = pd.DataFrame(families, columns=["beats", "first_ms", "last_ms", "template"])
-    return ranked.sort_values(["beats", "first_ms"], ascending=[False, True]).assign(
-        patient_id=cells["patient_id"][0],
-        lead=cells["lead"][0],
-        family_no=range(1, len(families) + 1),
-        share=lambda family: family["beats"] / cells["beats"].sum(),
+        families.append(family(joins))
+    families.sort(key=lambda found: (-found["beats"], found["first_ms"]))
+    ranked = [found | {"family_no": number} for number, found in enumerate(families, start=1)]
+    if is_shapeless.any():
+        ranked.append(family(is_shapeless) | {"family_no": UNCLASSIFIED, "template": None})
+    return pd.DataFrame(ranked).assign(
+        patient_id=cells["patient_id"][0], lead=cells["lead"][0], share=lambda rows: rows["beats"] / rows["beats"].sum()
     )
 
 
 def shape_families(beats: DataFrame, min_correlation: float = 0.9) -> DataFrame:
     """One row per family of a patient's beats in one lead, the largest first, with its mean shape as `template`.
 
-    `beats` come from `measure_beats`; those without a whole shape can't be compared and belong to no family.
+    `beats` come from `measure_beats`; those that weren't recorded whole can't be compared, and make up the family
+    `UNCLASSIFIED`, which has no template.
     """
-    shape_sum = F.array(*[F.sum(F.col("shape")[index]) for index in range(len(SHAPE_OFFSETS_MS))])
+    shape_sum = F.array(*[sum_or_zero(F.col("shape")[index]) for index in range(len(SHAPE_OFFSETS_MS))])
     cells = (
-        beats.dropna(subset="shape")
-        .groupBy("patient_id", "lead", _cell().alias("cell"))
+        beats.groupBy("patient_id", "lead", F.when(F.col("shape").isNotNull(), _cell()).alias("cell"))
         .agg(
             F.count("*").alias("beats"),
             F.min("beat_ms").alias("first_ms"),

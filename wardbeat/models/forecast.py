@@ -1,5 +1,7 @@
 """Forecasting hourly alert counts from their daily rhythm."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,40 +10,47 @@ from wardbeat.functions.times import HOUR_MS, window_number
 from wardbeat.storage import materialize
 
 _HOURS_PER_DAY = 24
+_HARMONICS = _HOURS_PER_DAY // 2 + 1
 
 
-def daily_profile(days: np.ndarray) -> np.ndarray:
-    """The expected count for each hour of the day, from one row of hourly counts per past day.
+def _daily_profile(past: DataFrame, half_life_days: float) -> np.ndarray:
+    """The expected count for each hour of the day, from the `count` of every past `hour` that has one.
 
     Alerts come in bouts, so plain hourly means are noisy. Each harmonic of the day is therefore shrunk by the share
-    of its power that its scatter from day to day explains.
+    of its power that its scatter from day to day explains. Spark sums up the days, and only the moments of the
+    harmonics are collected.
     """
-    harmonics = np.fft.rfft(days, axis=1)
-    mean = harmonics.mean(axis=0)
+    day = window_number("hour", _HOURS_PER_DAY).alias("day")
+    first_day, last_day = past.agg(F.min(day), F.max(day)).first()
+    if last_day is None:
+        return np.zeros(_HOURS_PER_DAY)
+    decay, n_days = 0.5 ** (1 / half_life_days), last_day - first_day + 1
+    total_weight, total_squares = ((1 - rate**n_days) / (1 - rate) for rate in (decay, decay**2))
+
+    angle = -2 * math.pi * F.col("harmonic") * F.pmod("hour", F.lit(_HOURS_PER_DAY)) / _HOURS_PER_DAY
+    days = past.withColumn("harmonic", F.explode(F.lit(list(range(_HARMONICS))))).groupBy("harmonic", day)
+    days = days.agg(*[F.sum(F.col("count") * wave(angle)).alias(name) for name, wave in (("x", F.cos), ("y", F.sin))])
+    x, y, weight = F.col("x"), F.col("y"), F.pow(F.lit(decay), last_day - F.col("day")) / total_weight
+    moments = days.groupBy("harmonic").agg(*[F.sum(weight * value) for value in (x, y, x * x + y * y)])
+    _, real, imaginary, mean_square = np.array(sorted(moments.collect())).T
+
+    mean = real + 1j * imaginary
     power = np.abs(mean) ** 2
-    noise = harmonics.var(axis=0, ddof=1) / len(days) if len(days) > 1 else power
+    noise = (mean_square - power) / (total_weight**2 / total_squares - 1) if n_days > 1 else power
     # Twice the noise is taken off because, of twelve harmonics, some stand out by chance.
     trust = np.clip(1 - 2 * noise / np.maximum(power, 1e-12), 0, 1)
     trust[0] = 1
     return np.fft.irfft(mean * trust, n=_HOURS_PER_DAY).clip(min=0)
 
 
-def forecast_load(alerts: DataFrame, cut_ms: int, hours_ahead: int = 168, history_days: int = 56) -> DataFrame:
+def forecast_load(alerts: DataFrame, cut_ms: int, hours_ahead: int = 168, half_life_days: float = 56) -> DataFrame:
     """For each hour from the cut on, the forecast made before the cut and the actual number of alerts.
 
-    Spark counts the alerts. The fit sees only the hourly totals of the last `history_days`, from the first day
-    that has any.
+    Every day from the first alert to the last before the cut counts, with a weight that halves every `half_life_days`.
     """
     hour = F.col("hour")
-    counts = alerts.groupBy((window_number("start_ms", HOUR_MS) - cut_ms // HOUR_MS).alias("hour")).count()
-    counts = materialize(counts.where(hour.between(-history_days * _HOURS_PER_DAY, hours_ahead - 1)))
-
-    past = np.zeros(history_days * _HOURS_PER_DAY)
-    for hours_from_cut, count in counts.where(hour < 0).collect():
-        past[hours_from_cut] = count
-    days = past.reshape(-1, _HOURS_PER_DAY)
-    profile = daily_profile(days[days.any(axis=1).argmax() :])
-
+    counts = materialize(alerts.groupBy((window_number("start_ms", HOUR_MS) - cut_ms // HOUR_MS).alias("hour")).count())
+    profile = _daily_profile(counts.where(hour < 0), half_life_days)
     return (
         alerts.sparkSession.range(hours_ahead)
         .toDF("hour")

@@ -23,9 +23,10 @@ ship_with_tasks(__name__)
 
 TRACE_KEYS = ("patient_id", "monitor_id", "lead")
 
-# Traces are resampled at these distances from the R peak. The part that is kept for comparison is coarser and shorter.
+# Traces are resampled at these distances from the R peak, a whole cycle of the slowest rate to either side. The part
+# that is kept for comparison is coarser and shorter.
 _STEP_MS = 4
-_GRID_MS = np.arange(-360, 561, _STEP_MS)
+_GRID_MS = np.arange(-MAX_RR_MS, MAX_RR_MS + 1, _STEP_MS)
 SHAPE_OFFSETS_MS = tuple(range(-120, 321, 8))
 
 # Averaging over 20 and then 16 ms cancels 50 and 60 Hz hum.
@@ -41,7 +42,10 @@ _BLUR_MS = _STEP_MS * int((_SMOOTHING[: len(_SMOOTHING) // 2].cumsum() >= _QUIET
 _BASELINE_LEAD_MS = 8
 _MAX_SAMPLE_GAP_MS = 40
 _MIN_WAVE_MV = 0.04
-_ASSUMED_RR_MS = 800
+
+# A beat's P wave is left this much room before its R peak, and its T wave always gets this much after it.
+_ROOM_FOR_P_MS = 220
+_ROOM_FOR_T_MS = 280
 
 _INTERVALS = ("rr_ms", "pr_ms", "qrs_ms", "qt_ms")
 
@@ -89,9 +93,15 @@ def _qrs_bounds(slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _wave_foot(heights: np.ndarray, from_ms: np.ndarray, to_ms: np.ndarray, reach_ms: int) -> np.ndarray:
     """Where the tangent at the steepest point of a wave's flank meets the baseline; NaN if there is no such wave.
 
-    The wave peaks strictly between the bounds. Its flank lies within `reach_ms` after the peak, or before if negative.
+    The wave is the one between the bounds whose peak rises most above the trace on both sides, which a drifting
+    baseline doesn't. Its flank lies within `reach_ms` after the peak, or before if that is negative.
     """
-    peak = _time_of_max(np.abs(heights), from_ms, to_ms)
+    width = abs(reach_ms) // _STEP_MS
+    padded = np.pad(heights, [(0, 0), (width, width)], constant_values=np.nan)
+    side = np.sign(heights)
+    rise = np.minimum(side * (heights - padded[:, : -2 * width]), side * (heights - padded[:, 2 * width :]))
+    prominence = np.where(rise >= _MIN_WAVE_MV / 4, np.minimum(np.abs(heights), 4 * rise), np.nan)
+    peak = _time_of_max(prominence, from_ms, to_ms)
     height = _value_at(heights, peak)
     slopes = np.gradient(heights, _STEP_MS, axis=1)
     descent = -np.sign(reach_ms * height)[:, None] * slopes
@@ -102,19 +112,28 @@ def _wave_foot(heights: np.ndarray, from_ms: np.ndarray, to_ms: np.ndarray, reac
     return np.where(is_wave & is_recorded, foot, np.nan)
 
 
-def _measure(traces: np.ndarray, rr_ms: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The `_INTERVALS` of each trace, and its shape in mV above the level just before the complex."""
+def _measure(traces: np.ndarray, since_ms: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The `_INTERVALS` of consecutive beats' traces, and their shapes in mV above the level just before the complex.
+
+    `since_ms` is the time since the beat in the row before, and infinite if that belongs to another trace.
+    """
     edge = len(_SMOOTHING) // 2
     smooth = sliding_window_view(np.pad(traces, [(0, 0), (edge, edge)], "edge"), len(_SMOOTHING), axis=1) @ _SMOOTHING
     onset, end = _qrs_bounds(np.gradient(smooth, axis=1))
-    heights = smooth - _value_at(smooth, onset - _BASELINE_LEAD_MS)[:, None]
-
-    # The searches shrink with the cycle, lest they find a wave of the beat before or after.
-    cycle = np.nan_to_num(rr_ms, nan=_ASSUMED_RR_MS)
-    p_onset = _wave_foot(heights, -np.minimum(0.4 * cycle, 280), onset - 16, reach_ms=-60)
-    t_end = _wave_foot(heights, end + 40, np.clip(0.6 * cycle, 280, 440), reach_ms=100)
-    onset, end = onset + _BLUR_MS, end - _BLUR_MS
-    return [rr_ms, onset - p_onset, end - onset, t_end - onset], heights[:, np.isin(_GRID_MS, SHAPE_OFFSETS_MS)]
+    in_shape = np.isin(_GRID_MS, SHAPE_OFFSETS_MS)
+    # A complex without a clear onset has no level before it, so the median of its shape stands in.
+    level = _value_at(smooth, onset - _BASELINE_LEAD_MS)
+    heights = smooth - np.where(np.isnan(level), np.median(smooth[:, in_shape], axis=1), level)[:, None]
+
+    # A T wave may reach up to the next beat's P wave, and a P wave back to the T wave of the beat before.
+    t_limit = np.maximum(np.append(since_ms[1:], np.inf) - _ROOM_FOR_P_MS, _ROOM_FOR_T_MS)
+    t_end = _wave_foot(heights, end + 40, t_limit, reach_ms=100)
+    cycle = np.minimum(since_ms, MAX_RR_MS)
+    earlier_t_end = np.where(since_ms <= MAX_RR_MS, np.roll(t_end, 1), np.nan)
+    p_limit = np.minimum(np.where(np.isnan(earlier_t_end), 0.6 * cycle, earlier_t_end) - cycle, -0.3 * cycle)
+    p_onset = _wave_foot(heights, p_limit, onset - 16, reach_ms=-60)
+    onset, end, rr_ms = onset + _BLUR_MS, end - _BLUR_MS, np.where(since_ms <= MAX_RR_MS, since_ms, np.nan)
+    return [rr_ms, onset - p_onset, end - onset, t_end - onset], heights[:, in_shape]
 
 
 def _describe_beats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +145,10 @@ def _describe_beats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for rows in slices:
             beats = rows.start + _beats_among(np.flatnonzero(stands_out[rows]), times[rows], signal[rows])
             around_beats = _resample(times[rows], signal[rows], times[beats])
-            found.append((beats, np.diff(times[beats], prepend=np.nan), around_beats))
-        beats, rr_ms, traces = (np.concatenate(part) for part in zip(*found))
+            found.append((beats, np.diff(times[beats], prepend=-np.inf), around_beats))
+        beats, since_ms, traces = (np.concatenate(part) for part in zip(*found))
         if len(beats):
-            intervals, shapes = _measure(traces, np.where(rr_ms <= MAX_RR_MS, rr_ms, np.nan))
+            intervals, shapes = _measure(traces, since_ms)
             described = batch.select([*TRACE_KEYS, "event_ms"]).take(beats)
             for name, values in zip(_INTERVALS, intervals):
                 described = described.append_column(name, pa.array(values.round(), from_pandas=True).cast(pa.int32()))
@@ -142,6 +161,7 @@ def measure_beats(readings: DataFrame) -> DataFrame:
 
     It has the RR, PR, QRS and QT intervals, QT corrected by Fridericia's formula, and the `shape` at
     `SHAPE_OFFSETS_MS`. Whatever can't be measured, because a wave is absent or the recording has a hole, is null.
+    Samples without a patient or a lead belong to no trace.
     """
     marked = mark_candidates(readings.dropna(subset=list(TRACE_KEYS)), TRACE_KEYS, MAX_RR_MS, int(_GRID_MS[-1]))
     order = (SLICE, *TRACE_KEYS, "event_ms")
@@ -154,7 +174,11 @@ def measure_beats(readings: DataFrame) -> DataFrame:
 
 
 def interval_trends(beats: DataFrame) -> DataFrame:
-    """Per patient, lead and day, the median of each interval. These are whole milliseconds, so few values differ."""
+    """Per patient, lead and day, the median of each interval, and in how many of the beats each could be measured.
+
+    Intervals are whole milliseconds, so few values differ.
+    """
     medians = [F.median(name).alias(name) for name in (*_INTERVALS, "qtc_ms")]
+    measured = [F.count(name).alias(name.replace("_ms", "_beats")) for name in _INTERVALS]
     days = beats.groupBy("patient_id", "lead", utc_day("beat_ms").alias("day"))
-    return days.agg(F.count("*").alias("beats"), *medians)
+    return days.agg(F.count("*").alias("beats"), *medians, *measured)

@@ -11,8 +11,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardbeat.functions.times import MINUTE_MS, SECOND_MS, window_start
-from wardbeat.operators.sequences import IS_OWN, find_runs, in_slice, with_margins
+from wardbeat.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, window_start
+from wardbeat.operators.sequences import IS_OWN, find_runs, in_slice, with_earlier_max, with_margins
+from wardbeat.storage import materialize
 
 MONITOR = ("monitor_id",)
 SLICE_MS = 2 * MINUTE_MS
@@ -124,12 +125,30 @@ def rate_variability(beats: DataFrame, window_ms: int = 5 * MINUTE_MS) -> DataFr
     )
 
 
-def rate_episodes(beats: DataFrame, slow_bpm: int = 60, fast_bpm: int = 100, min_beats: int = 5) -> DataFrame:
-    """Runs of at least `min_beats` beats that each came too soon (tachycardia) or too late (bradycardia)."""
+def _true_intervals(readings: DataFrame) -> DataFrame:
+    """Each monitor's beats, with rr_ms however long it is; null only if the recording broke off since the last beat."""
+    marked, time = mark_candidates(readings, MONITOR, before_ms=0), F.col("event_ms")
+    order = in_slice(MONITOR, "event_ms")
+    # Only the end of a dense stretch is marked, so sparse readings add no events.
+    steps = time - F.lag(time).over(order), F.lead(time).over(order) - time
+    follows, is_followed = ((step <= BEAT_RADIUS_MS).eqNullSafe(True) for step in steps)
+    breaks = marked.withColumn("ends", follows & ~is_followed).where(F.col("ends") & F.col(IS_OWN))
+    beats = _highest_candidates(marked).where(IS_OWN).select(*MONITOR, time, F.lit(True).alias("is_beat"))
+    events = materialize(beats.union(breaks.select(*MONITOR, time + 1, F.lit(False))))
+    linked = with_earlier_max(events, MONITOR, "event_ms", HOUR_MS, F.struct(time, "is_beat"), "previous")
+    interval = F.when(F.col("previous.is_beat"), time - F.col("previous.event_ms"))
+    return linked.where("is_beat").select(*MONITOR, time, interval.alias("rr_ms"))
+
+
+def rate_episodes(readings: DataFrame, slow_bpm: int = 60, fast_bpm: int = 100, min_beats: int = 5) -> DataFrame:
+    """Runs of at least `min_beats` beats that each came too soon (tachycardia) or too late (bradycardia).
+
+    No rate is too slow, as long as the recording goes on without a hole of more than 200 ms.
+    """
     bpm = MINUTE_MS / F.col("rr_ms")
     rhythm = F.when(bpm > fast_bpm, "tachycardia").when(bpm < slow_bpm, "bradycardia").otherwise("normal")
-    rated = beats.select(*MONITOR, F.col("beat_ms").alias("event_ms"), rhythm.alias("rhythm"))
-    runs = find_runs(rated, "monitor_id", "rhythm", MAX_RR_MS).withColumnRenamed("instants", "beats")
+    rated = _true_intervals(readings).select(*MONITOR, "event_ms", rhythm.alias("rhythm"))
+    runs = find_runs(rated, "monitor_id", "rhythm").withColumnRenamed("instants", "beats")
     rate = F.try_divide(MINUTE_MS * (F.col("beats") - 1), F.col("last_ms") - F.col("first_ms"))
     return runs.where((F.col("rhythm") != "normal") & (F.col("beats") >= min_beats)).withColumn("heart_rate_bpm", rate)
 

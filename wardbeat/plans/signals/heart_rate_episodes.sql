@@ -1,7 +1,14 @@
--- uses: heartbeat_detection
-WITH rated AS (
+-- uses: heartbeat_detection, waveform_samples
+WITH stretches AS (
+    SELECT monitor_id, event_ms AS beat_ms,
+           count(*) FILTER (step > 200) OVER (PARTITION BY monitor_id ORDER BY event_ms) AS stretch
+    FROM (SELECT *, event_ms - lag(event_ms) OVER (PARTITION BY monitor_id ORDER BY event_ms) AS step FROM waveform_samples)
+), timed AS (
+    SELECT monitor_id, beat_ms, beat_ms - lag(beat_ms) OVER (PARTITION BY monitor_id, stretch ORDER BY beat_ms) AS rr_ms
+    FROM heartbeat_detection JOIN stretches USING (monitor_id, beat_ms)
+), rated AS (
     SELECT *, CASE WHEN rr_ms < 600 THEN 'tachycardia' WHEN rr_ms > 1000 THEN 'bradycardia' END AS rhythm
-    FROM heartbeat_detection
+    FROM timed
 ), numbered AS (
     SELECT *, row_number() OVER (PARTITION BY monitor_id ORDER BY beat_ms)
               - row_number() OVER (PARTITION BY monitor_id, rhythm ORDER BY beat_ms) AS run
