@@ -65,3 +65,13 @@ def test_resuming_after_a_crash_stores_each_finding_once(spark, output, monkeypa
         run(3)
     assert [run(5), run(5), run(5)] == [[(1, 2, 3)], [(3, 2, 5)], [(5, 0, 5)]]
     assert_same_rows(spark.read.parquet(f"{output}/violations").select("msg_offset"), [(1,), (2,), (3,), (4,)])
+
+
+def test_very_long_numbers_are_judged_by_their_spelling(spark):
+    integers, fractions = ["9" * 39, "-" + "9" * 20, str(2**63 - 1)], ["100000000000000000000.0", "1" * 40 + "e0"]
+    not_json = ["0" + "1" * 20, "1" * 20 + ".", "{" + "1" * 20 + ": 1}"]
+    template = envelope({"count": "?", "note": "1" * 30}, [{"field": "count", "type": "int"}, {"field": "note"}])
+    texts = [template.replace('"?"', number) for number in [*integers, *fractions, *not_json]]
+    expected = [(3, "wrong_type", fractions[0]), (4, "wrong_type", fractions[1])]
+    expected += [(offset, "not_json", None) for offset in (5, 6, 7)]
+    assert_same_rows(validate(messages(spark, texts)).select("msg_offset", "rule", "value"), expected)

@@ -4,6 +4,7 @@ Spark's parsers stop after the first value and ignore the rest of the text. So t
 next to a fence that no sender can know. The fence is found in its place only if the text was exactly one value.
 """
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -15,15 +16,44 @@ DOCUMENT = "_document"
 
 _FENCE = uuid4().int >> 70
 
+# Parsing forgets how a value was spelt. What must be kept is hidden in a string, behind a seal that no sender can know.
+_SEAL = f"sealed{_FENCE}:"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
-def with_document(rows: DataFrame, value: ColumnOrName = "msg_value") -> DataFrame:
-    """Parse bytes or text into the column `DOCUMENT`, which is null unless they are strict JSON.
+
+def _seal_numbers(text: Column, digits: int) -> Column:
+    """Seal the number values that begin with at least so many digits. Invalid JSON stays invalid."""
+    wanted = rf"(?=-?\d{{{digits}}}){_NUMBER}(?=\s*+[,\]}}])"
+    others = rf'(?:{_STRING}|(?!{wanted})[\w.+-]++|[^"\w.+-]++)*+'
+    return F.regexp_replace(text, rf"\G({others})({wanted})", f'$1"{_SEAL}$2"')
+
+
+def seal_long_numbers(text: Column) -> Column:
+    """Seal the numbers beyond 64 bits, so that `json_kind` can still tell an integer from a fraction."""
+    return F.when(text.rlike(r"\d{19}"), _seal_numbers(text, 19)).otherwise(text)
+
+
+def seal_all(text: Column) -> Column:
+    """Seal all that parsing and rendering might change: every number, and the escapes of surrogates."""
+    return F.regexp_replace(_seal_numbers(text, 1), r"(?<!\\)((?:\\\\)*+)\\(?=u[dD][89a-fA-F])", f"$1{_SEAL}")
+
+
+def unseal(text: Column) -> Column:
+    """Restore what was sealed in a JSON text."""
+    return F.replace(F.regexp_replace(text, rf'"{_SEAL}({_NUMBER})"', "$1"), F.lit(_SEAL), F.lit("\\"))
+
+
+def with_document(
+    rows: DataFrame, value: ColumnOrName = "msg_value", seal: Callable[[Column], Column] = as_column
+) -> DataFrame:
+    """Parse bytes or text, after any `seal`, into the column `DOCUMENT`, which is null unless they are strict JSON.
 
     The last value of a repeated key counts. Spark would by default refuse such a text, so the session is told not to.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = as_column(value).cast("string")
-    fenced = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_FENCE}]"))))
+    fenced = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), seal(text), F.lit(f",{_FENCE}]"))))
     is_whole = F.try_variant_get(DOCUMENT, "$[1]", "bigint") == _FENCE
     return evaluate_once(rows, DOCUMENT, fenced).withColumn(DOCUMENT, F.when(is_whole, F.col(DOCUMENT)))
 
@@ -55,16 +85,20 @@ def unreadable_reason(value: ColumnOrName = "msg_value") -> Column:
 
 
 def json_kind(variant: Column) -> Column:
-    """One of string, integer, fraction, boolean, null, array and object. An integer is written without a point."""
+    """One of string, integer, fraction, boolean, null, array and object.
+
+    An integer is written without a point or exponent. Beyond 64 bits, that shows only after `seal_long_numbers`.
+    """
     sql_type = F.schema_of_variant(variant)
+    text = variant.try_cast("string")
+    of_text = F.when(~text.startswith(_SEAL), "string").when(text.rlike(r":-?\d+\z"), "integer").otherwise("fraction")
     return (
-        F.when(sql_type == "STRING", "string")
+        F.when(sql_type == "STRING", of_text)
         .when(sql_type == "BIGINT", "integer")
         .when(sql_type == "BOOLEAN", "boolean")
         .when(sql_type == "VOID", "null")
         .when(sql_type.startswith("ARRAY"), "array")
         .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.endswith(",0)") & variant.try_cast("bigint").isNull(), "integer")
         .when(sql_type.isNotNull(), "fraction")
     )
 
@@ -76,7 +110,8 @@ def is_number(variant: Column) -> Column:
 
 def string_value(variant: Column) -> Column:
     """The text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.try_cast("string"))
+    text = variant.try_cast("string")
+    return F.when((F.schema_of_variant(variant) == "STRING") & ~text.startswith(_SEAL), text)
 
 
 def boolean_value(variant: Column) -> Column:

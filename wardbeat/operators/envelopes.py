@@ -71,9 +71,12 @@ def _with_field_keys() -> Column:
 
 
 def repair_envelopes(messages: DataFrame, field_list_json: str) -> DataFrame:
-    """Mend what breaks a schema-reading sink: `name` for `field` is 'renamed', a bare reading is 'wrapped'."""
+    """Mend what breaks a schema-reading sink: `name` for `field` is 'renamed', a bare reading is 'wrapped'.
+
+    Every number keeps its exact spelling, since consumers tell 500 from 500.0.
+    """
     definitions, has_payload = F.col("definitions"), json.has_member(".payload")
-    opened = json.with_document(messages.where(~routine.is_envelope())).withColumn(
+    opened = json.with_document(messages.where(~routine.is_envelope()), seal=json.seal_all).withColumn(
         "definitions", json.member(".schema.fields", "array<struct<field: variant, name: variant>>")
     )
     misnamed = F.size(F.filter(definitions, uses_name_key))
@@ -86,9 +89,8 @@ def repair_envelopes(messages: DataFrame, field_list_json: str) -> DataFrame:
 
     is_renamed = F.col("renamed_fields") > 0
     bare_text = F.when(has_payload, json.member(".payload", "string")).otherwise(F.col("msg_value").cast("string"))
-    repaired = faulty.withColumn(
-        "repaired_value", F.when(is_renamed, _with_field_keys()).otherwise(wrap(bare_text, field_list_json))
-    )
+    rendered = F.when(is_renamed, _with_field_keys()).otherwise(wrap(bare_text, field_list_json))
+    repaired = faulty.withColumn("repaired_value", json.unseal(rendered))
     declared = F.try_variant_get(F.parse_json("repaired_value"), "$.schema.fields", "array<struct<field: string>>")
     return repaired.select(
         *POSITION,

@@ -58,7 +58,7 @@ def _with_field_list(messages: DataFrame) -> DataFrame:
     """
     is_routine = F.col("is_routine")
     marked = evaluate_once(messages, "is_routine", routine.is_envelope())
-    parsed = json.with_document(marked, F.when(~is_routine, F.col("msg_value")))
+    parsed = json.with_document(marked, F.when(~is_routine, F.col("msg_value")), json.seal_long_numbers)
     field_list = F.when(is_routine, routine.field_list()).otherwise(F.to_json(json.member(".schema.fields", "variant")))
     return parsed.withColumn("field_list", field_list)
 

@@ -72,7 +72,7 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
     """
     needs_checks = ~F.col("is_routine")
     marked = evaluate_once(messages, "is_routine", routine.is_envelope())
-    parsed = json.with_document(marked, F.when(needs_checks, F.col("msg_value")))
+    parsed = json.with_document(marked, F.when(needs_checks, F.col("msg_value")), json.seal_long_numbers)
     opened = evaluate_once(parsed, "definitions", json.member(".schema.fields", DEFINITIONS_TYPE))
     fields_usable = all_objects(F.col("definitions")) | ~json.has_member(".schema.fields")
     is_sound = json.is_object(".schema") & json.is_object(".payload") & fields_usable
@@ -111,7 +111,7 @@ def _check_field(field: Column, value: Column) -> Column:
     missing = F.when(field["optional"], "missing_optional").otherwise("missing_required")
     kind = json.json_kind(value)
     mistyped = _finding(
-        "wrong_type", field["name"], declared_type=field["type"], actual_type=kind, value=F.to_json(value)
+        "wrong_type", field["name"], declared_type=field["type"], actual_type=kind, value=json.unseal(F.to_json(value))
     )
     return F.when(value.isNull(), _finding(missing, field["name"])).when(breaks_type(field["type"], kind), mistyped)
 
