@@ -38,8 +38,9 @@ def _erase_objects(objects: DataFrame, patient_id: str, output: str) -> list[Dat
     # Stored on their own, these few files have a known size, which usually spares the bucket a shuffle.
     rewritten = materialize(rewritten.select(F.col("object_name").alias("data_name"), new_bytes))
     renewal = F.when(names.is_sidecar(), names.sidecar_bytes(F.md5(new_bytes), "data_name")).otherwise(new_bytes)
-    remaining = objects.where(~in_own_folder).withColumn("data_name", data_name()).join(rewritten, "data_name", "left")
-    remaining = remaining.select(
+    # Leftovers belong to no data object. They join by their own name, since a null would send them all to one task.
+    remaining = objects.where(~in_own_folder).withColumn("data_name", F.coalesce(data_name(), "object_name"))
+    remaining = remaining.join(rewritten, "data_name", "left").select(
         "object_name",
         F.when(new_bytes.isNull(), F.col("modified_ts")).otherwise(F.current_timestamp()).alias("modified_ts"),
         F.coalesce(renewal, "object_bytes").alias("object_bytes"),

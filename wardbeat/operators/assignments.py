@@ -13,6 +13,7 @@ from wardbeat.settings import ALERT_WINDOW_MS
 from wardbeat.storage import materialize
 
 _WINDOWS_PER_SLICE = 1 << 12
+_MONITORS_PER_SALT = 64
 
 
 def _identified(lake: DataFrame) -> DataFrame:
@@ -89,13 +90,18 @@ def monitor_conflicts(lake: DataFrame, window_ms: int = ALERT_WINDOW_MS) -> Data
     """The pairs of monitors that reported one patient in the same window, with how often and when.
 
     Pairs are the result, but they aren't formed window by window. Two runs of reports overlap exactly if one begins
-    within the other, so they meet once, in that window, however long the mix-up lasts.
+    within the other, so they meet once, in that window, however long the mix-up lasts. A placeholder patient on many
+    monitors has those dealt into groups by a salt, and each beginning is sent to every group.
     """
     runs = materialize(_reporting_runs(lake, window_ms))
-    run = F.struct("first", "monitor_id", "last")
-    ongoing = runs.select("patient_id", F.explode(F.sequence("first", "last")).alias("window_no"), run.alias("older"))
-    beginning = runs.select("patient_id", F.col("first").alias("window_no"), run.alias("newer"))
-    overlaps = ongoing.join(beginning, ["window_no", "patient_id"]).where(F.col("older") < F.col("newer"))
+    needs = runs.groupBy("patient_id").agg(F.ceil(F.count_distinct("monitor_id") / _MONITORS_PER_SALT).alias("salts"))
+    runs = lookup(runs, needs.where(F.col("salts") > 1), ["patient_id"], "left").fillna({"salts": 1})
+    run, meeting = F.struct("first", "monitor_id", "last"), ["window_no", "patient_id", "salt"]
+    own_salt = F.pmod(F.xxhash64("monitor_id"), F.col("salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    ongoing = runs.select(F.explode(F.sequence("first", "last")), "patient_id", own_salt, run).toDF(*meeting, "older")
+    beginning = runs.select("first", "patient_id", every_salt, run).toDF(*meeting, "newer")
+    overlaps = ongoing.join(beginning, meeting).where(F.col("older") < F.col("newer"))
 
     monitors = ("older.monitor_id", "newer.monitor_id")
     pair = F.least(*monitors).alias("monitor_a"), F.greatest(*monitors).alias("monitor_b")
