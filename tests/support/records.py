@@ -87,6 +87,13 @@ def sidecar_for(name: str, content: bytes) -> bytes:
     return f"{hashlib.md5(content).hexdigest()}  {name.rpartition('/')[2]}\n".encode()
 
 
+def minute_file(minute: int, readings: int = 1) -> list[tuple]:
+    """The bucket's rows for a file of P1 that ends so many minutes after `T0`, and for its sidecar."""
+    end_ms = T0 + 60_000 * minute
+    name, content = f"P1/P1_{stamp(end_ms)}.parquet", parquet_bytes([payload(60_000 * minute - 1).values()] * readings)
+    return [(name, moment(end_ms), content, None), (f"{name}.md5", moment(end_ms), sidecar_for(name, content), None)]
+
+
 class Feed:
     """A topic folder to which a test adds messages between runs."""
 

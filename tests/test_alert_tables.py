@@ -1,10 +1,15 @@
 """The tables that are kept from the alert topic. The database is an embedded one, inside the test's own process."""
 
+from dataclasses import replace
+from unittest.mock import Mock
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_as_defined, assert_same_rows, rows_of
 from tests.support.records import T0, Feed, alert, forget_last_commit, frame
 from wardbeat.functions.times import HOUR_MS
+from wardbeat.maintenance.alert_offload import alert_lake, offload_alerts
 from wardbeat.operators.alert_messages import ALERT_ROW_SCHEMA
 from wardbeat.plans.jobs.queries import alert_table_sink_job
 from wardbeat.sources.database import AlertDatabase, CatalogAlertTable, embedded_database
@@ -48,6 +53,42 @@ def test_a_cluster_without_a_database_gets_a_catalog_table(spark, datasets, monk
     assert_as_defined(alert_table_sink_job(spark, datasets["odd"]), datasets["odd"], "alert_table_sink_job")
 
 
+def test_a_second_run_of_the_sink_returns_the_same_rows(spark, datasets, output):
+    for _ in range(2):
+        assert_as_defined(alert_table_sink_job(spark, datasets["odd"], output), datasets["odd"], "alert_table_sink_job")
+
+
+def test_a_lost_table_is_filled_again_despite_saved_progress(spark, feed, database, output):
+    feed.send(alert(T0), "not an alert")
+    assert run_sink(feed, database, output) == [0]
+    with embedded_database(spark) as replacement:
+        assert run_sink(feed, replacement, output) == [0]
+    assert alert_tables.rejected_alerts(spark, output).read().count() == 1
+
+
+def test_the_database_demands_its_password(database):
+    with pytest.raises(Exception, match="authentication"):
+        replace(database, properties={**database.properties, "password": "a made-up wrong one"}).exists()
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_an_offload_that_stopped_before_deleting_loses_and_doubles_nothing(
+    spark, database, output, monkeypatch, in_catalog
+):
+    table, lake = CatalogAlertTable(spark, output) if in_catalog else database, alert_lake(spark, output)
+    starts = [10_000, T0 - 1, T0 - 1, T0, T0 - 2]
+    rows = [("t", 0, offset, "m1", "VOLTAGE_SPIKE", "P1", 2.5, at, at + 10_000) for offset, at in enumerate(starts)]
+    table.create_if_missing()
+    table.insert_new(frame(spark, rows[:-1], ALERT_ROW_SCHEMA))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(type(table), "delete", Mock(side_effect=InterruptedError))
+        offload_alerts(table, lake, T0)
+    table.insert_new(frame(spark, rows[-1:], ALERT_ROW_SCHEMA))
+    offload_alerts(table, lake, T0)
+    assert rows_of(table.read()) == [rows.pop(3)]
+    assert_same_rows(lake.read().drop("slot", "batch_id"), rows)
+
+
 def test_a_start_at_the_latest_offset_skips_only_what_preceded_the_first_run(feed, database, output):
     feed.send(alert(T0))
     assert run_sink(feed, database, output, from_latest=True) == []
@@ -91,6 +132,7 @@ def test_an_alert_from_a_reset_clock_does_not_widen_the_search_for_copies(spark,
     database.insert_new(frame(spark, rows[::2], ALERT_ROW_SCHEMA))
     assert_same_rows(searched, rows[::2])
     assert_same_rows(database.read(), rows)
+    assert len(set(rows_of(database.read().select(F.spark_partition_id())))) == 3
 
 
 def test_revisions_and_late_alerts_correct_the_stored_tables_once(spark, feed, output):

@@ -1,12 +1,19 @@
 """The alert stages, from one run or batch to the next."""
 
 import json
+import math
+from bisect import bisect
+from collections import defaultdict
 
 import pytest
 
 from tests.support.comparing import assert_same_rows, defined, rows_of
 from tests.support.records import T0, Feed, forget_last_commit, reading
+from wardbeat.operators.decode import decode_readings
+from wardbeat.operators.partitions import idle_moments
+from wardbeat.plans.inputs import room_topics
 from wardbeat.plans.jobs.queries import alerts_end_to_end, live_alerts_with_idle_timeout
+from wardbeat.schemas import ICU_TOPIC, MESSAGE_SCHEMA
 from wardbeat.settings import WardSettings
 from wardbeat.streaming.alerting import alert_log, alert_topic_folder, start_alerting
 from wardbeat.streaming.idle_aware_alerting import start_idle_aware_alerting
@@ -74,6 +81,18 @@ def test_a_restart_keeps_open_windows_and_reports_late_data(spark, feed, output,
     assert "dropped late data" in caplog.text
 
 
+def test_late_data_is_counted_over_more_batches_than_spark_remembers(spark, feed, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    for at_ms in (60_000, 60_000, 0, 0, 0, 0):
+        feed.send(reading(at_ms))
+    messages = session.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed.source.path)
+    with StreamingJob(session, output) as job:
+        start_alerting(job, decode_readings(messages))
+    assert list(job.late_groups().values()) == [4]
+
+
 def test_window_length_threshold_and_lateness_are_settings(spark, feed, output):
     settings, start = {"alert_window_ms": 11_000, "threshold": 1.0, "lateness_ms": 5_000}, -(T0 % 11_000)
     feed.send(reading(start + 15_999))
@@ -114,14 +133,28 @@ def test_idle_aware_alerting_waits_for_a_slow_partition_but_not_an_idle_one(spar
     assert run() == [("m1", 0, 3.0), ("m1", 10_000, 4.0)]
 
 
-def test_replayed_idle_aware_alerts_are_those_of_the_backlog_but_for_late_readings(spark, datasets):
-    alerts = live_alerts_with_idle_timeout(spark, datasets["recorded"]).collect()
-    windows = {(alert.monitor_id, alert.start_ms) for alert in alerts}
-    of_backlog = {row[:2] for row in rows_of(defined(datasets["recorded"], "voltage_spike_alert_job"))}
-    assert len(windows) == len(alerts)
-    assert len(windows ^ of_backlog) <= 0.05 * len(of_backlog)
-    assert all(alert.end_ms <= alert.watermark_ms for alert in alerts)
-    assert {alert.batch_id for alert in alerts} == {0, 1, 2}
+def test_replayed_idle_aware_alerts_are_those_of_a_walk_through_the_batches(spark, datasets):
+    recorded = datasets["recorded"]
+    cuts_ms = idle_moments(room_topics(spark, recorded).read([ICU_TOPIC]), 5)
+    assert len(cuts_ms) == 5 and set(cuts_ms) <= set(defined(recorded, "idle_partitions")["resumed_ms"].to_pylist())
+    batches = defaultdict(list)
+    for row in defined(recorded, "icu_readings").to_pylist():
+        batches[bisect(cuts_ms, row["arrival_ms"])].append(row)
+
+    expected, peaks, clocks, watermark_ms = [], {}, {}, -math.inf
+    for batch_id, (_, rows) in enumerate(sorted(batches.items())):
+        for row in rows:
+            times, window = (row["event_ms"], row["arrival_ms"]), (row["monitor_id"], row["event_ms"] // 10_000 + 1)
+            clocks[row["partition_id"]] = tuple(map(max, times, clocks.get(row["partition_id"], times)))
+            if window[1] * 10_000 > watermark_ms:
+                peaks[window] = max(peaks.get(window, -math.inf), row["ecg_signal"])
+        now_ms = max(arrived_ms for _, arrived_ms in clocks.values())
+        watermark_ms = max(watermark_ms, min(at for at, arrived_ms in clocks.values() if now_ms - arrived_ms <= 30_000))
+        for monitor_id, end in [window for window in peaks if window[1] * 10_000 <= watermark_ms]:
+            if abs(peak := peaks.pop((monitor_id, end))) > 2:
+                expected.append((monitor_id, end * 10_000, peak, batch_id, watermark_ms))
+    alerts = live_alerts_with_idle_timeout(spark, recorded)
+    assert_same_rows(alerts.select("monitor_id", "end_ms", "max_ecg_signal", "batch_id", "watermark_ms"), expected)
 
 
 @pytest.mark.parametrize("data_dir", ["recorded", "odd"], indirect=True)

@@ -1,24 +1,26 @@
 """The archive stage and the archive that it writes."""
 
 import hashlib
+from collections import Counter
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.comparing import assert_as_defined, assert_same_rows, rows_of
-from tests.support.records import T0, Feed, reading, sidecar_for
+from tests.support.comparing import assert_as_defined, assert_same_rows, defined, rows_of
+from tests.support.records import T0, Feed, forget_last_commit, message, reading, sidecar_for, write_table
 from wardbeat import storage
 from wardbeat.maintenance.export import export_archive
 from wardbeat.operators.bucket_checks import verify_checksums
-from wardbeat.plans.jobs.queries import patient_archive_job
+from wardbeat.plans.jobs.queries import archive_bucket_export, patient_archive_job
 from wardbeat.schemas import ARCHIVE_COLUMNS
 from wardbeat.sources import archive as archive_module
 from wardbeat.sources.archive import BY_MONITOR
 from wardbeat.sources.bucket import read_bucket
 from wardbeat.streaming import archiving
-from wardbeat.streaming.archiving import start_archiving, window_archive
+from wardbeat.streaming.archiving import emit_names, start_archiving, uploaded_objects, window_archive
 from wardbeat.streaming.ingest import start_ingest
 from wardbeat.streaming.runner import JobFailed, StreamingJob
 
@@ -59,33 +61,52 @@ def test_an_object_is_fetched_by_patient_and_minute(spark, feed, output):
         archive.fetch("a/b ß", "2024-03-08_00-02-00")
 
 
-def test_the_names_of_written_objects_are_emitted(spark, feed, output):
-    listings = []
-    feed.send(reading(0), reading(60_000))
-    run_archiving(spark, feed, output, layout=BY_MONITOR, on_archived=listings.append)
-    assert [rows_of(objects.select("object_name")) for objects in listings] == [[(f"m1_{FIRST_MINUTE}.parquet",)]]
-
-
-def test_an_object_larger_than_a_chunk_and_a_file_stays_whole(spark, feed, output, monkeypatch):
-    monkeypatch.setattr(archiving, "OFFSETS_PER_CHUNK", 4)
-    monkeypatch.setattr(archive_module, "MAX_ROWS_PER_FILE", 10)
-    feed.send(*[reading(0)] * 25, reading(60_000))
-    run_archiving(spark, feed, output)
-    archive = window_archive(spark, output)
-    assert rows_of(archive.objects().select("row_count")) == [(25,)]
-    assert archive.fetch("P1", FIRST_MINUTE).count() == 25
+def test_the_names_of_all_written_objects_are_emitted(spark, feed, output):
+    names, monitors = [], [f"m{number:02}" for number in range(30)]
+    feed.send(*[reading(0, monitor_id=monitor) for monitor in monitors], reading(60_000))
+    run_archiving(spark, feed, output, layout=BY_MONITOR, on_archived=partial(emit_names, emit=names.append))
+    assert sorted(names) == [f"{monitor}_{FIRST_MINUTE}.parquet" for monitor in monitors]
 
 
-def test_only_an_overfull_window_is_shared_among_tasks(spark, feed, output, monkeypatch):
+def test_an_object_larger_than_a_chunk_and_a_file_gets_one_file_of_its_own(spark, feed, output, monkeypatch):
     monkeypatch.setattr(archiving, "OFFSETS_PER_CHUNK", 4)
     monkeypatch.setattr(archive_module, "_LARGE_FILE_ROWS", 50)
-    feed.send(*[reading(0)] * 400, *[reading(0, patient_id="P2")] * 50, reading(60_000))
+    feed.send(*[reading(0, 0.0), reading(0, -0.0)] * 200, *[reading(0, 0.5, patient_id="P2")] * 50, reading(60_000))
     run_archiving(spark, feed, output)
-    parts = {"P1": [], "P2": []}
-    for key, row_count in rows_of(window_archive(spark, output).manifest.read().select("object_key", "row_count")):
-        parts[key].append(row_count)
-    assert parts["P2"] == [50]
-    assert sum(parts["P1"]) == 400 and max(parts["P1"]) <= 200
+    archive, signals = window_archive(spark, output), {}
+    for entry in archive.objects().collect():
+        file = Path(archive.data.path, entry.file)
+        assert entry.md5 == hashlib.md5(file.read_bytes()).hexdigest()
+        signals[entry.object_key, entry.row_count] = Counter(map(str, pq.ParquetFile(file).read()["ecg_signal"]))
+    assert signals == {("P1", 400): {"0.0": 200, "-0.0": 200}, ("P2", 50): {"0.5": 50}}
+
+
+def test_the_running_job_fills_a_bucket_and_a_rerun_rewrites_nothing(spark, output, tmp_path):
+    plain, hostile = ["P1", "_under", "tmp", "x" * 100], ["../outside", "", "x" * 101, "a b"]
+    values = [*(reading(at, at, patient_id=key) for key in plain + hostile for at in (1, 1, 2)), reading(60_000), None]
+    write_table(tmp_path, "ecg_messages", [message(offset, value) for offset, value in enumerate(values)])
+    rows, bucket = archive_bucket_export(spark, str(tmp_path), output).collect(), Path(output, "bucket")
+    assert sorted(row.patient_id for row in rows) == sorted(plain + hostile)
+    for row in rows:
+        content = (bucket / row.file_path).read_bytes()
+        assert row.object_name == f"{row.patient_id}/{row.patient_id}_{FIRST_MINUTE}.parquet"
+        assert (row.file_path == row.object_name) == (row.patient_id in plain)
+        assert (row.row_count, row.min_signal, row.max_signal, row.status) == (3, 1, 2, "OK")
+        assert row.sidecar_text.encode() == sidecar_for(row.file_path, content) and row.md5 == row.sidecar_text[:32]
+    tags = uploaded_objects(spark, output).read().where("tags.patient_id = 'P1'").select("tags.*")
+    assert_same_rows(tags, [("P1", FIRST_MINUTE, "ecg_signal"), ("P1", FIRST_MINUTE, "ecg_checksum")])
+
+    written = {file: file.stat().st_mtime_ns for file in bucket.glob("*/*")}
+    forget_last_commit(output, "archive_by_patient_id")
+    assert_same_rows(archive_bucket_export(spark, str(tmp_path), output), rows)
+    assert {file: file.stat().st_mtime_ns for file in bucket.glob("*/*")} == written and len(written) == 16
+
+
+@pytest.mark.parametrize("data_dir", ["recorded", "empty"], indirect=True)
+def test_the_bucket_holds_the_archive_s_objects(spark, data_dir):
+    found, columns = archive_bucket_export(spark, data_dir).toArrow(), ["object_name", "row_count", "max_signal"]
+    assert_same_rows(found.select(columns), defined(data_dir, "patient_archive_objects").select(columns))
+    assert set(found["status"].to_pylist()) <= {"OK"}
 
 
 def test_an_export_writes_each_object_once_under_its_own_name(spark, feed, output, tmp_path):
@@ -100,21 +121,22 @@ def test_an_export_writes_each_object_once_under_its_own_name(spark, feed, outpu
     name = f"P1/P1_{FIRST_MINUTE}.parquet"
     assert_same_rows(pq.read_table(bucket / name), archive.fetch("P1", FIRST_MINUTE))
     assert (bucket / f"{name}.md5").read_bytes() == sidecar_for(name, (bucket / name).read_bytes())
-    assert rows_of(verify_checksums(read_bucket(spark, str(bucket))).select("status")) == [("OK",)] * 4
+    report = verify_checksums(read_bucket(spark, str(bucket)), misplaced=False)
+    assert rows_of(report.select("status")) == [("OK",)] * 4
 
 
 @pytest.mark.parametrize("failing_table", ["data", "manifest"])
 def test_a_failed_write_is_never_listed_and_is_made_good(spark, feed, output, monkeypatch, failing_table):
-    move_folder = storage.move_folder
+    publish_text = storage.publish_text
 
-    def fail(session, source, target):
-        if f"/{failing_table}/" in target:
+    def fail(session, path, text):
+        if f"/{failing_table}/" in path:
             raise OSError("made-up outage")
-        move_folder(session, source, target)
+        return publish_text(session, path, text)
 
     feed.send(reading(0), reading(60_000))
     with monkeypatch.context() as patch, pytest.raises(JobFailed):
-        patch.setattr(storage, "move_folder", fail)
+        patch.setattr(storage, "publish_text", fail)
         run_archiving(spark, feed, output)
     archive = window_archive(spark, output)
     assert archive.objects().isEmpty()
@@ -127,7 +149,7 @@ def test_verification_finds_changed_lost_and_unlisted_files(spark, feed, output)
     feed.send(*(reading(day * 86_400_000) for day in range(4)))
     run_archiving(spark, feed, output)
     archive = window_archive(spark, output)
-    changed, moved, _ = sorted(Path(archive.data.path).glob("batch_id=*/*/*.parquet"))
+    changed, moved, _ = sorted(Path(archive.data.path).glob("batch=*/*/*.parquet"))
     changed.write_bytes(changed.read_bytes() + b"!")
     changed.with_name(f".{changed.name}.crc").unlink()
     moved.rename(moved.with_name("stray.parquet"))

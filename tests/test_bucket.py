@@ -13,16 +13,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.comparing import assert_same_rows, defined, rows_of, run_sql
-from tests.support.records import frame, moment, parquet_bytes, sidecar_for, stamp
+from tests.support.records import T0, frame, minute_file, moment, parquet_bytes, payload, sidecar_for, stamp
 from wardbeat.functions.times import utc_ms
+from wardbeat.maintenance import compaction
 from wardbeat.maintenance.erasure import erase_patient
 from wardbeat.maintenance.migration import migrate_flat_files
-from wardbeat.operators import bucket_checks
+from wardbeat.operators import bucket_checks, parquet_objects
 from wardbeat.operators.parquet_objects import unpack_objects
 from wardbeat.plans.archive import queries
 from wardbeat.plans.lake.queries import patient_erasure
-from wardbeat.schemas import ARCHIVE_COLUMNS
-from wardbeat.sources.bucket import recorded_bucket
+from wardbeat.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, OBJECT_SCHEMA
+from wardbeat.sources.batch_tables import BatchTable
+from wardbeat.sources.bucket import read_bucket, recorded_bucket
 
 
 @pytest.fixture
@@ -80,7 +82,8 @@ def test_the_catalog_table_answers_sql_and_broken_files_are_listed(spark, data_d
     stored = spark.table("ecg_lake").select(*ARCHIVE_COLUMNS)
     assert_same_rows(stored, [row for rows in files.values() for row in rows or []])
     spark.sql("DROP TABLE ecg_lake")
-    assert_same_rows(spark.read.parquet(f"{output}/broken_files"), [(name,) for name in files if files[name] is None])
+    broken = spark.read.parquet(f"{output}/run=1/broken_files")
+    assert_same_rows(broken, [(name,) for name in files if files[name] is None])
 
 
 def test_the_audit_counts_what_a_name_does_not_claim(spark, data_dir, files):
@@ -120,7 +123,7 @@ def test_migration_merges_both_layouts_and_can_be_repeated(spark, data_dir, file
         expected.append((name, sent.total(), present.total(), (sent | present).total()))
     assert_same_rows(queries.archive_layout_migration(spark, data_dir, output), expected)
 
-    written = spark.read.parquet(f"{output}/objects")
+    written = spark.read.parquet(f"{output}/run=1/objects")
     assert_same_rows(bucket_checks.verify_checksums(written).select("status"), [("OK",)] * len(expected))
     migrated = recorded_bucket(spark, data_dir).join(written, "object_name", "left_anti").unionByName(written)
     again = migrate_flat_files(migrated, f"{output}-again")
@@ -139,7 +142,7 @@ def test_a_file_is_loaded_once_if_any_sidecar_confirms_it(spark, data_dir, bucke
 
 def test_a_bucket_completed_with_its_new_sidecars_lacks_none(spark, data_dir, output):
     made = queries.sidecar_backfill(spark, data_dir, output)
-    stored = spark.read.parquet(f"{output}/objects")
+    stored = spark.read.parquet(f"{output}/run=1/objects")
     expected = [(*row, "ecg_checksum") for row in rows_of(made.select("sidecar_name", "sidecar_bytes"))]
     assert_same_rows(stored.select("object_name", "object_bytes", "tags.data_type"), expected)
     assert bucket_checks.missing_sidecars(recorded_bucket(spark, data_dir).unionByName(stored)).isEmpty()
@@ -160,7 +163,7 @@ def test_erasure_removes_the_patient_everywhere_and_nothing_else(spark, data_dir
     expected = [(store, len(found), sum(found), len(found) - sum(found)) for store, found in matches.items()]
     assert_same_rows(patient_erasure(spark, data_dir, output), expected)
 
-    lake, alerts, objects = (spark.read.parquet(f"{output}/{store}") for store in ("lake", "alerts", "objects"))
+    lake, alerts, objects = (spark.read.parquet(f"{output}/run=1/{name}") for name in ("lake", "alerts", "objects"))
     copy = dict(rows_of(objects.select("object_name", "object_bytes")))
     rewritten = {name for name in files.keys() - gone if any(is_erased(row[1]) for row in files[name] or [])}
     assert copy.keys() == bucket.keys() - gone
@@ -172,7 +175,7 @@ def test_erasure_removes_the_patient_everywhere_and_nothing_else(spark, data_dir
         else:
             assert content == bucket[name]
     unsearchable = [(name,) for name in files.keys() - gone if files[name] is None]
-    assert_same_rows(spark.read.parquet(f"{output}/unsearchable"), unsearchable)
+    assert_same_rows(spark.read.parquet(f"{output}/run=1/unsearchable"), unsearchable)
     assert erase_patient("P0000077", lake, alerts, objects, f"{output}-again").where("rows_removed > 0").isEmpty()
 
 
@@ -190,3 +193,68 @@ def test_files_of_other_writers_and_large_files_are_unpacked(spark):
             ("c.parquet", "m1", 0.5, 500, 70_000),
         ],
     )
+
+
+def test_a_short_compaction_is_never_published_and_a_rerun_opens_only_what_is_new(spark, output, monkeypatch):
+    archive, stage, opened_names = compaction.CompactedArchive(spark, output), BatchTable.stage, []
+    first = minute_file(1, readings=3)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="don't hold the rows"):
+        patch.setattr(BatchTable, "stage", lambda table, rows, batch_id: stage(table, rows.limit(2), batch_id))
+        archive.compact(frame(spark, first, OBJECT_SCHEMA))
+    assert archive.readings().isEmpty()
+
+    def watched(files, *carry, **options):
+        opened_names.append(rows_of(files.select("object_name")))
+        return unpack_objects(files, *carry, **options)
+
+    monkeypatch.setattr(compaction, "unpack_objects", watched)
+    archive.compact(frame(spark, first, OBJECT_SCHEMA))
+    archive.compact(frame(spark, first + minute_file(2), OBJECT_SCHEMA))
+    assert archive.readings().count() == 4
+    assert opened_names == [[minute_file(minute)[0][:1]] for minute in (1, 2)]
+
+
+def test_a_report_job_writes_a_version_per_run(spark, datasets, output):
+    first, second = (queries.checksum_verify_job(spark, datasets["odd"], output) for _ in range(2))
+    assert_same_rows(first, second)
+    assert sorted(folder.name for folder in Path(output).iterdir()) == ["run=1", "run=2"]
+
+
+def test_the_lake_gets_one_file_per_day_and_only_a_named_table_stays(spark, datasets, output):
+    tables = [table.name for table in spark.catalog.listTables()]
+    queries.lake_sql_job(spark, datasets["recorded"], output)
+    assert {len(list(day.glob("*.parquet"))) for day in Path(output).rglob("day=*")} == {1}
+    assert_same_rows(*(queries.lake_sql_job(spark, datasets["odd"], output, table="kept_lake") for _ in range(2)))
+    assert sorted(table.name for table in spark.catalog.listTables()) == sorted([*tables, "kept_lake"])
+
+
+def test_copies_are_spelt_out_row_group_by_row_group(spark):
+    rows = frame(spark, [(*payload(0).values(), 600_000), (*payload(1).values(), 2)], f"{ARCHIVE_SCHEMA}, copies long")
+    [(_, content)] = rows_of(parquet_objects.pack_objects(rows, "patient_id"))
+    file = pq.ParquetFile(io.BytesIO(content))
+    assert file.num_row_groups == 3
+    assert Counter(file.read()["timestamp"].to_pylist()) == {str(T0): 600_000, str(T0 + 1): 2}
+
+
+def test_every_hole_and_every_lost_file_is_reported(spark):
+    stored = [entry for minute in (1, 2, 13, 15, 5000) for entry in minute_file(minute)]
+    lost = [*range(3, 13), 6000]
+    objects = frame(spark, stored + [minute_file(minute)[1] for minute in lost], OBJECT_SCHEMA)
+
+    def finding(kind, first, last, sidecars, name=None):
+        return kind, "patient", "P1", T0 + first * 60_000, T0 + last * 60_000, last - first + 1, sidecars, name
+
+    expected = [finding("hole", 3, 12, 10), finding("hole", 14, 14, 0), finding("hole", 16, 4999, 0)]
+    expected += [finding("lost_file", minute, minute, 1, minute_file(minute)[0][0]) for minute in lost]
+    assert_same_rows(bucket_checks.missing_windows(objects), expected)
+
+
+def test_empty_and_hidden_files_are_verified_like_any_other(spark, tmp_path):
+    files = {"_P1/_a.parquet": (b"a", b"a"), ".b.parquet": (b"b", b"b"), "P2/cut.parquet": (b"", b"c")}
+    for name, (content, original) in files.items():
+        Path(tmp_path, name).parent.mkdir(exist_ok=True)
+        Path(tmp_path, name).write_bytes(content)
+        Path(tmp_path, f"{name}.md5").write_bytes(sidecar_for(name, original))
+    Path(tmp_path, "empty.parquet").touch()
+    report = bucket_checks.verify_checksums(read_bucket(spark, str(tmp_path))).select("object_name", "status")
+    assert_same_rows(report, zip([*files, "empty.parquet"], ["OK", "OK", "CHANGED", "NEW"]))

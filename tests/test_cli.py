@@ -8,10 +8,13 @@ import pytest
 from tests.support.comparing import assert_same_rows, rows_of
 from tests.support.records import FIELD_LIST, parquet_bytes, payload, sidecar_for, write_table
 from wardbeat.cli import main
+from wardbeat.operators.partitions import group_lag
 from wardbeat.schemas import reading_schema
 from wardbeat.session import default_settings
-from wardbeat.sources.database import URL_SETTING, embedded_database
+from wardbeat.sources.database import LOGIN_SETTINGS, URL_SETTING, embedded_database
+from wardbeat.sources.topics import TopicFolder
 from wardbeat.streaming.bucket_loading import BucketLoader
+from wardbeat.streaming.group_commits import commit_table
 from wardbeat.streaming.validating import violations
 
 
@@ -27,10 +30,16 @@ def test_readings_travel_from_the_gateway_to_database_and_archive(spark, tmp_pat
 
     sources = ("--readings", tmp_path / "gateway_readings.parquet", "--schemas", tmp_path / "schemas")
     assert run("publish", *sources, "--publish-to", rooms, *output) == 0
-    assert run("alerts", "--input", rooms, "--publish-to", alerts, "--threshold", 1, *output) == 0
-    with embedded_database(spark) as database, default_settings(spark, {URL_SETTING: database.url}):
-        assert run("sink", "--input", alerts, *output) == 0
-        assert rows_of(database.read().select("patient_id", "max_ecg_signal")) == [("P1", 1.5)]
+    assert run("alerts", "--input", rooms, "--publish-to", alerts, "--threshold", 1, "--group", "ward", *output) == 0
+    lag = group_lag(TopicFolder(spark, str(rooms)).read(), commit_table(spark, str(output[1])).read())
+    assert set(rows_of(lag.select("consumer_group", "unread_messages"))) == {("ward", 0)}
+    with embedded_database(spark) as database:
+        login = {LOGIN_SETTINGS[key]: value for key, value in database.properties.items()}
+        with default_settings(spark, {URL_SETTING: database.url, **login}):
+            assert run("sink", "--input", alerts, *output) == 0
+            assert rows_of(database.read().select("patient_id", "max_ecg_signal")) == [("P1", 1.5)]
+            assert run("offload", "--before", "2024-03-09", *output) == 0
+            assert database.read().isEmpty()
 
     assert run("validate", "--input", rooms, *output) == 0
     assert violations(spark, str(output[1])).isEmpty()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.comparing import assert_as_defined, defined, rows_of
-from tests.support.records import FIELD_LIST, frame
+from tests.support.records import FIELD_LIST, frame, messages
 from wardbeat.operators.envelopes import repair_envelopes
 from wardbeat.plans.alerts.queries import alert_wire_messages
 from wardbeat.plans.jobs.queries import envelope_publish_job
@@ -68,7 +68,7 @@ def test_repairs_change_only_the_fault_and_need_no_second_repair(spark, data_dir
     repairs = rows_of(envelope_repair(spark, data_dir, output))
     assert {row[:3]: (*row[3:6], json.loads(row[6])) for row in repairs} == expected
 
-    replayed = TopicFolder(spark, f"{output}/replay_topics").read()
+    replayed = TopicFolder(spark, f"{output}/run=1/replay_topics").read()
     assert replayed.count() == len(expected) > 0
     assert repair_envelopes(replayed, json.dumps(FIELD_LIST)).isEmpty()
     assert {topic for (topic,) in rows_of(replayed.select("topic"))} == {position[0] for position in expected}
@@ -87,3 +87,12 @@ def test_alerts_have_the_exact_wire_form(spark, data_dir):
         wrapped = {"schema": {"type": "struct", "fields": fields}, "payload": dict(zip(keys, values))}
         assert json.loads(row.envelope_value) == wrapped
     assert not alerts
+
+
+def test_a_repair_keeps_the_spelling_of_every_value(spark):
+    spelt = ["1e999", "500.0", "1" * 41, "-0.0", "[1.10,-2E+3]", '"7, 8"', r'"\ud800\\udc00"', "true"]
+    content = "{" + ",".join(f'"{key}":{value}' for key, value in zip([*READING_FIELDS, "more"], spelt)) + "}"
+    faulty = [f'{{"schema":{{"fields":[{{"name":"lead"}}]}},"payload":{content}}}', f'{{"payload":{content}}}', content]
+    repaired = rows_of(repair_envelopes(messages(spark, faulty), json.dumps(FIELD_LIST)).select("repaired_value"))
+    as_spelt = {"parse_float": lambda text: ("number", text), "parse_int": lambda text: ("number", text)}
+    assert [json.loads(text, **as_spelt)["payload"] for (text,) in repaired] == [json.loads(content, **as_spelt)] * 3

@@ -51,7 +51,8 @@ def test_cleaning_keeps_rows_without_a_key_and_is_done_after_one_pass(spark):
 
 def test_retention_loses_no_row(spark, datasets, output):
     lake_retention(spark, datasets["odd"], output)
-    raw, summaries, quarantine = (spark.read.parquet(f"{output}/{name}") for name in ("raw", "summaries", "quarantine"))
+    tables = "raw", "summaries", "quarantine"
+    raw, summaries, quarantine = (spark.read.parquet(f"{output}/run=1/{name}") for name in tables)
     summarised = sum(summary.readings for summary in summaries.collect())
     assert raw.count() + summarised + quarantine.count() == read_table(spark, datasets["odd"], "lake_readings").count()
 

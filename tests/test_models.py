@@ -43,7 +43,8 @@ def test_clusters_are_stable_and_explain_most_of_the_spread(spark, recorded, out
     result = queries.window_clusters(spark, recorded, output).toArrow().to_pandas().set_index(KEY).sort_index()
     pd.testing.assert_frame_equal(result[POINT], true_points(recorded))
     points, own = result[POINT].to_numpy(), result["cluster_id"].to_numpy()
-    assert set(own) == set(range(6)) == {row.cluster_id for row in spark.read.parquet(f"{output}/centres").collect()}
+    centres = spark.read.parquet(f"{output}/run=1/centres").collect()
+    assert set(own) == set(range(6)) == {row.cluster_id for row in centres}
     distances = ((points[:, None] - result.groupby("cluster_id")[POINT].mean().to_numpy()) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == own) >= 0.98
     assert distances[np.arange(len(own)), own].sum() <= 0.2 * ((points - points.mean(axis=0)) ** 2).sum()
@@ -76,7 +77,7 @@ def test_verdicts_are_recalled_on_later_days(spark, recorded, output):
     recalls = (result["label"] == result["predicted"]).groupby(result["label"]).mean()
     assert set(result["predicted"]) == set(features.VERDICTS)
     assert recalls.mean() >= 0.8
-    assert_same_rows(spark.read.parquet(f"{output}/recall").select("label", "recall"), recalls.items())
+    assert_same_rows(spark.read.parquet(f"{output}/run=1/recall").select("label", "recall"), recalls.items())
 
 
 def test_false_alarms_outscore_true_ones_on_later_days(spark, recorded, output):
@@ -85,7 +86,7 @@ def test_false_alarms_outscore_true_ones_on_later_days(spark, recorded, output):
     false, true = (np.array([score for is_false, score in scores if is_false is wanted]) for wanted in (True, False))
     auc = (np.sign(false[:, None] - true).mean() + 1) / 2
     assert auc >= 0.85
-    assert spark.read.parquet(f"{output}/ranking").first().auc == pytest.approx(auc, abs=1e-3)
+    assert spark.read.parquet(f"{output}/run=1/ranking").first().auc == pytest.approx(auc, abs=1e-3)
 
 
 @pytest.mark.parametrize("data_dir", ["odd", "empty"], indirect=True)
@@ -139,3 +140,12 @@ def test_only_earlier_alerts_shape_the_forecast(spark, datasets):
     assert forecast(F.lit(True)) == forecast(is_earlier)
     assert min(forecast(is_earlier).values()) >= 0
     assert list(forecast(~is_earlier).values()) == [0] * 168
+
+
+def test_no_history_is_too_old_and_a_reset_clock_does_not_dilute_it(spark):
+    def forecast(*hours_from_cut):
+        alerts = frame(spark, [(FORECAST_CUT_MS + hour * HOUR_MS,) for hour in hours_from_cut], "start_ms bigint")
+        return [row[-1] for row in sorted(rows_of(forecast_load(alerts, FORECAST_CUT_MS, hours_ahead=24)))]
+
+    assert forecast(*[24 * day + 6 for day in range(-90, -60)] * 3) == pytest.approx([0] * 6 + [3] + [0] * 17, abs=1e-6)
+    assert forecast(-FORECAST_CUT_MS // HOUR_MS, *range(-24 * 400, 0)) == pytest.approx([1] * 24, abs=0.01)

@@ -1,6 +1,7 @@
 """Tables, topics, replays and scratch space."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -27,17 +28,32 @@ def test_a_batch_is_published_once_and_a_different_repeat_is_refused(spark, outp
     with pytest.raises(RuntimeError, match="holds 2 rows"):
         table.write(spark.range(3), 1)
     assert_same_rows(table.read(), [(0, 1), (1, 1)])
-    assert_same_rows(spark.read.parquet(output), [(0, 1), (1, 1)])
+    assert_same_rows(spark.read.parquet(output).select("id"), [(0,), (1,)])
     assert table.next_batch_id() == 2
 
 
+def test_a_crashed_batch_stays_unseen_and_its_retry_moves_nothing(spark, output):
+    table = BatchTable(spark, output, "id bigint, part bigint", ["part"])
+    rows = spark.range(4).withColumn("part", F.col("id") % 2)
+    table.write(rows, 0)
+    table.stage(rows, 1)
+    assert table.read().count() == 4 and not table.has(1)
+    retry = table.stage(rows, 1)
+    stored = {path: path.stat().st_ino for path in Path(output).rglob("*")}
+    retry.commit()
+    assert_same_rows(table.read().groupBy("batch_id").count(), [(0, 4), (1, 4)])
+    assert stored.items() <= {path: path.stat().st_ino for path in Path(output).rglob("*")}.items()
+    with pytest.raises(FileExistsError):
+        table.stage(rows, 1).commit()
+
+
 def test_a_versioned_table_shows_each_partition_as_last_written(spark, output):
-    table = VersionedTable(spark, output, "note string, part int", "part")
+    table = VersionedTable(spark, output, "note string, part int", ["part"])
     for batch_id, rows in enumerate([[("old", 1), ("kept", 2)], [("newer", 1)], [("newest", 1)]]):
         table.write(frame(spark, rows, table.schema), batch_id)
     assert_same_rows(table.current(), [("newest", 1), ("kept", 2)])
     assert rows_of(table.current([1], before=2)) == [("newer", 1)]
-    assert [folder.split("/")[-2:] for folder in table.superseded_folders()] == [["batch_id=0", "part=1"]]
+    assert table.superseded_folders() == [f"{table.batch_path(0)}/part=1"]
 
 
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, output):

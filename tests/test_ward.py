@@ -1,16 +1,19 @@
 """The job that runs all stages for all rooms."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from queue import Queue
 
 import pytest
 
 from tests.support.comparing import assert_same_rows, rows_of
-from tests.support.records import Feed, reading
+from tests.support.records import Feed, message, reading, write_table
 from wardbeat.schemas import POSITION
 from wardbeat.settings import WardSettings
 from wardbeat.sources.topics import TopicFolder
 from wardbeat.streaming.runner import JobFailed
-from wardbeat.streaming.ward import run_ward
+from wardbeat.streaming.ward import WardWindows, run_ward
 
 
 @pytest.fixture
@@ -31,6 +34,37 @@ def test_each_topic_has_its_own_clock_and_a_rerun_adds_nothing(spark, feed, outp
     assert len(set(rows_of(shared_topic.read().select(*POSITION)))) == 2
 
 
+def test_many_topics_share_two_streams_and_added_ones_are_read_from_their_start(spark, tmp_path, output):
+    values, topics = (reading(0, 3.0), reading(60_000)), [f"R{number}_room" for number in range(201)]
+    write_table(tmp_path, "ecg_messages", [message(*sent, topic) for topic in topics for sent in enumerate(values)])
+    source = TopicFolder.of_table(spark, str(tmp_path), "ecg_messages")
+    expected = [(topic, 2, 2, 0, 0, 1, 1, 1, 1) for topic in topics]
+    assert_same_rows(run_ward(spark, source, output, topics[:1]), expected[:1])
+    assert_same_rows(run_ward(spark, source, output), expected)
+    assert len(list(Path(output, "added/1/checkpoints").iterdir())) == 2
+    with pytest.raises(ValueError, match="not dropped"):
+        run_ward(spark, source, output, topics[:1])
+
+
+def test_a_live_job_serves_a_room_that_appears_later_and_drops_late_readings(spark, tmp_path, output):
+    feed, started = Feed(spark, tmp_path), Queue()
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(run_ward, spark, feed.source, output, trigger_interval="0 seconds", commits_of=started.put)
+        job = started.get(timeout=120)
+        try:
+            for values in ([reading(0), reading(61_000, 2.5)], [reading(1, 9), reading(62_000, 3), reading(70_000)]):
+                feed.send(*values, topic="new_room")
+                while len(job.stages) < 2 and not result.done():
+                    time.sleep(0.1)
+                # The first wait can end on a listing that began before the messages were there.
+                for stage in [*job.stages.values()] * 2:
+                    stage.processAllAvailable()
+        finally:
+            job.stop()
+        assert rows_of(result.result()) == [("new_room", 5, 5, 0, 0, 1, 1, 1, 3)]
+    assert rows_of(WardWindows(spark, output).alerts.read().select("max_ecg_signal")) == [(3.0,)]
+
+
 def test_a_failed_stage_stops_the_others_and_reaches_the_caller(spark, feed, output):
     class Unreachable:
         def publish(self, *_):

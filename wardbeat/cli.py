@@ -8,10 +8,13 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbeat.functions.times import utc_ms
+from wardbeat.maintenance.alert_offload import alert_lake, offload_alerts
 from wardbeat.maintenance.export import export_archive
 from wardbeat.operators.bucket_checks import verify_checksums
 from wardbeat.plans.catalogue import all_queries
@@ -26,12 +29,14 @@ from wardbeat.sources.topics import KafkaCluster, TopicFolder, Topics
 from wardbeat.storage import store
 from wardbeat.streaming.alert_tables import start_alert_sink
 from wardbeat.streaming.alerting import start_alerting
-from wardbeat.streaming.archiving import start_archiving, window_archive
+from wardbeat.streaming.archiving import emit_names, start_archiving, window_archive
 from wardbeat.streaming.bucket_loading import BucketLoader
+from wardbeat.streaming.group_commits import COMMIT_INTERVAL_MS, GroupCommits
 from wardbeat.streaming.idle_aware_alerting import start_idle_aware_alerting
 from wardbeat.streaming.ingest import start_ingest
 from wardbeat.streaming.publishing import start_publishing
 from wardbeat.streaming.runner import StreamingJob
+from wardbeat.streaming.schema_driven_loading import SchemaDrivenTable
 from wardbeat.streaming.validating import start_validation
 from wardbeat.streaming.ward import run_ward
 
@@ -52,10 +57,16 @@ def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _topics_at(spark, args.input, args).stream(args.topics)
 
 
+def _commits(job: StreamingJob, args: argparse.Namespace) -> GroupCommits | None:
+    return GroupCommits.of_job(job, args.group, args.commit_interval_ms) if args.group else None
+
+
 def _ward(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate, alert on and archive every room's topic, and account for each message."""
     source, destination = _topics_at(spark, args.input, args), _topics_at(spark, args.publish_to, args)
-    run_ward(spark, source, args.output, args.topics, args.settings, destination, args.every).show(truncate=False)
+    options = args.topics, args.settings, destination, args.every, lambda job: _commits(job, args)
+    for account in run_ward(spark, source, args.output, *options).toLocalIterator():
+        print(json.dumps(account.asDict()))
 
 
 def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,26 +74,29 @@ def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     messages, destination = _messages(spark, args), _topics_at(spark, args.publish_to, args)
     with StreamingJob(spark, args.output, args.every) as job:
         if args.wait_for_slowest:
-            start_idle_aware_alerting(job, messages, args.settings, destination)
+            start_idle_aware_alerting(job, messages, args.settings, destination, commits=_commits(job, args))
         else:
-            start_alerting(job, start_ingest(job, messages), args.settings, destination)
-
-
-def _print_names(objects: DataFrame) -> None:
-    objects.select("object_name").show(truncate=False)
+            start_alerting(job, start_ingest(job, messages, _commits(job, args)), args.settings, destination)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store each closed window of readings as Parquet."""
     with StreamingJob(spark, args.output, args.every) as job:
-        readings = start_ingest(job, _messages(spark, args))
-        start_archiving(job, readings, args.settings, _LAYOUTS[args.by], _print_names if args.print_names else None)
+        readings = start_ingest(job, _messages(spark, args), _commits(job, args))
+        print_names = partial(emit_names, emit=print) if args.print_names else None
+        start_archiving(job, readings, args.settings, _LAYOUTS[args.by], print_names, args.bucket)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check each message against the schema that it carries."""
     with StreamingJob(spark, args.output, args.every) as job:
-        start_validation(job, _messages(spark, args))
+        start_validation(job, _messages(spark, args), _commits(job, args))
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load messages by the schemas that they carry into a table that adds its own columns."""
+    with StreamingJob(spark, args.output, args.every) as job:
+        SchemaDrivenTable(spark, args.output).start(job, _messages(spark, args))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,6 +114,11 @@ def _sink(spark: SparkSession, args: argparse.Namespace) -> None:
         start_alert_sink(job, _topics_at(spark, args.input, args), table, args.topics, args.from_latest)
 
 
+def _offload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move old alerts from the sink's table into a Parquet table."""
+    offload_alerts(lasting_alert_table(spark, args.output, args.table), alert_lake(spark, args.output), args.before)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an archive's objects to a bucket as files of their own, each patient's with its MD5 sidecar."""
     written = export_archive(window_archive(spark, args.archive, _LAYOUTS[args.by]), args.bucket, args.day)
@@ -114,7 +133,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compare a bucket's files with their sidecars; exit with 1 if any is changed or missing."""
-    report = store(verify_checksums(read_bucket(spark, args.bucket)), args.report)
+    report = store(verify_checksums(read_bucket(spark, args.bucket), not args.in_place), args.report)
     report.groupBy("status").count().show()
     return 0 if report.where(F.col("status").isin("CHANGED", "MISSING")).isEmpty() else 1
 
@@ -157,7 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
 
-    streams, windows, publishes, answers = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    streams, windows, publishes, commits, answers = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    commits.add_argument("--group", help="publish the job's positions, as this group's, in <output>/consumer_commits")
+    commits.add_argument("--commit-interval-ms", type=int, default=COMMIT_INTERVAL_MS, help="default: %(default)s")
     answers.add_argument("--result", help="new folder for the result; without it, the first rows are shown")
     streams.add_argument("--output", required=True, help="folder for results and checkpoints; reuse it to resume")
     streams.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every, say, '2 seconds'")
@@ -179,13 +200,15 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--topics", nargs="+", default=[topic] if topic else None, help=f"default: {topic or 'all'}")
         return sub
 
-    consumer(_ward, None, windows, publishes)
-    consumer(_validate, ICU_TOPIC)
-    alerts = consumer(_alerts, ICU_TOPIC, windows, publishes)
+    consumer(_ward, None, windows, publishes, commits)
+    consumer(_validate, ICU_TOPIC, commits)
+    consumer(_ingest, None)
+    alerts = consumer(_alerts, ICU_TOPIC, windows, publishes, commits)
     alerts.add_argument("--wait-for-slowest", action="store_true", help="close windows by the slowest active partition")
-    archive = consumer(_archive, ICU_TOPIC, windows)
+    archive = consumer(_archive, ICU_TOPIC, windows, commits)
     archive.add_argument("--by", choices=_LAYOUTS, default="patient")
-    archive.add_argument("--print-names", action="store_true", help="show each batch's first objects on the console")
+    archive.add_argument("--print-names", action="store_true", help="print the name of every stored object")
+    archive.add_argument("--bucket", help="also put each object there, as a file of its own")
     sink = consumer(_sink, ALERT_TOPIC)
     sink.add_argument("--table", default=ALERT_TOPIC)
     sink.add_argument("--from-latest", action="store_true", help="without saved progress, skip what is already there")
@@ -193,6 +216,10 @@ def _parser() -> argparse.ArgumentParser:
     publish = command(_publish, streams, publishes)
     publish.add_argument("--readings", required=True, help="Parquet folder of gateway readings")
     publish.add_argument("--schemas", required=True, help="folder of schema files")
+    offload = command(_offload)
+    offload.add_argument("--output", required=True, help="the --output of the sink")
+    offload.add_argument("--table", default=ALERT_TOPIC)
+    offload.add_argument("--before", required=True, type=utc_ms, help="the cut-off, a UTC date or time")
     command(_load, streams).add_argument("--bucket", required=True)
     export = command(_export)
     export.add_argument("--archive", required=True, help="the --output of an archive job")
@@ -202,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     verify = command(_verify)
     verify.add_argument("--bucket", required=True)
     verify.add_argument("--report", required=True, help="new folder for the report")
+    verify.add_argument("--in-place", action="store_true", help="take no sidecar in a folder tmp for a misplaced one")
 
     sql = command(_sql, answers)
     sql.add_argument("statement")

@@ -31,3 +31,10 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 def sum_or_zero(value: ColumnOrName) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def repeat_rows(rows: DataFrame, count: str, step: int = 1 << 12) -> DataFrame:
+    """Each row as often as its positive `count` says, without that column. Two steps keep the arrays small."""
+    left = F.col(count)
+    steps = rows.withColumn(count, F.explode(F.sequence(left, F.lit(1), F.lit(-step))))
+    return steps.withColumn(count, F.explode(F.sequence(F.lit(1), F.least(left, F.lit(step))))).drop(count)

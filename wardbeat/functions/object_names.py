@@ -15,14 +15,13 @@ CHECKSUM_TAG = "ecg_checksum"
 
 _REGULAR_FILE_NAME = rf"(?s)\A(.+)_({STAMP_PATTERN})\.parquet(?:\.md5)?\z"
 
-# A folder `tmp` would be taken for one of misplaced sidecars.
-_PATH_SAFE_KEY = r"\A(?!tmp\z)[A-Za-z0-9][\w-]{0,62}\z"
+_PATH_SAFE_KEY = r"\A[A-Za-z0-9_-]{1,100}\z"
 
 
 def path_safe(key: ColumnOrName) -> Column:
-    """The key itself if it can name a file and a folder on any store, else its SHA-256 digest."""
+    """The key itself if it can name a file and a folder on any store, else a digest that no such key can equal."""
     key = as_column(key)
-    return F.when(key.rlike(_PATH_SAFE_KEY), key).otherwise(F.sha2(key, 256))
+    return F.when(key.rlike(_PATH_SAFE_KEY), key).otherwise(F.concat(F.lit("sha256."), F.sha2(key, 256)))
 
 
 def flat_name(key: ColumnOrName, stamp: ColumnOrName) -> Column:
@@ -78,10 +77,14 @@ def misplaced_sidecar_name(name: ColumnOrName = "object_name") -> Column:
     return F.concat(folders, F.lit("tmp/"), sidecar_name(file_name(name)))
 
 
+def beside_sidecar(name: ColumnOrName = "object_name") -> Column:
+    """The name of the data object next to a sidecar."""
+    return F.left(name, F.length(name) - len(SIDECAR_SUFFIX))
+
+
 def sidecar_owner(name: ColumnOrName = "object_name") -> Column:
     """The name of the data object that a sidecar, in its place or misplaced, vouches for."""
-    in_place = F.regexp_replace(name, r"(\A|/)tmp/([^/]*)\z", "$1$2")
-    return F.left(in_place, F.length(in_place) - len(SIDECAR_SUFFIX))
+    return beside_sidecar(F.regexp_replace(name, r"(\A|/)tmp/([^/]*)\z", "$1$2"))
 
 
 def checksum_line(digest: ColumnOrName, name: ColumnOrName) -> Column:

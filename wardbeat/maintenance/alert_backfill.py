@@ -12,7 +12,7 @@ from wardbeat.storage import materialize
 def backfill_alerts(readings: DataFrame, output: str, settings: WardSettings = DEFAULT_SETTINGS) -> VersionedTable:
     """Replace the stored alerts of each day that has readings, even if it has no alert any more. Other days stay."""
     schema = f"{ALERT_SCHEMA}, readings bigint, day date"
-    table = VersionedTable(readings.sparkSession, f"{output}/alerts_by_day", schema, "day")
+    table = VersionedTable(readings.sparkSession, f"{output}/alerts_by_day", schema, ["day"])
     found = materialize(alerts_by_day(readings, settings))
     alerts = found.where(F.col("alert").isNotNull()).select("day", "alert.*")
     table.write(alerts, table.next_batch_id(), table.partitions_of(found))

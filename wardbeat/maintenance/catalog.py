@@ -8,6 +8,8 @@ from wardbeat.functions.times import utc_day
 from wardbeat.operators.parquet_objects import READING, is_broken, unpack_objects
 from wardbeat.operators.readings import with_event_time
 
+_DESCRIPTION = "The readings of an archive bucket, unpacked by wardbeat"
+
 _PATIENT_DAYS = """
     SELECT layout, patient_id, day,
            count(*) AS readings,
@@ -25,24 +27,31 @@ def register_lake(objects: DataFrame, output: str, table: str) -> DataFrame:
     """Unpack the bucket into a Parquet folder by day, register that as `table`, and list the broken files.
 
     The table has the seven archive columns, and object_name, layout, event_ms and day. It is external: dropping it
-    leaves the folder.
+    leaves the folder. A table of that name is replaced only if this function made it.
     """
     spark = objects.sparkSession
     rows = with_event_time(unpack_objects(objects), "timestamp")
     rows = rows.withColumns({"layout": layout_of(), "day": utc_day("event_ms")})
-    unpacked = storage.store(rows, f"{output}/lake", "content", "day")
+    unpacked = storage.store(rows.hint("rebalance", "content", "day"), f"{output}/lake", "content", "day")
 
     location = storage.absolute(spark, f"{output}/lake/content={READING}")
     storage.make_folder(spark, location)
     columns = rows.drop("content").schema.toNullable().toDDL()
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).description == _DESCRIPTION:
+        unregister_lake(spark, table)
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet PARTITIONED BY (day) LOCATION :location",
-        {"name": table, "location": location},
+        f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet PARTITIONED BY (day) LOCATION :at COMMENT :about",
+        {"name": table, "at": location, "about": _DESCRIPTION},
     )
     spark.catalog.recoverPartitions(table)
     return storage.store(unpacked.where(is_broken()).select("object_name"), f"{output}/broken_files")
 
 
+def unregister_lake(spark: SparkSession, table: str) -> None:
+    """Take a table of `register_lake` out of the catalog. Its files stay."""
+    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
+
+
 def patient_days(spark: SparkSession, table: str) -> DataFrame:
     """A summary of each patient's days per layout, from a table made by `register_lake`."""
     return spark.sql(_PATIENT_DAYS, {"lake": table})

@@ -1,70 +1,99 @@
 """Rewriting many small verified minute files into a few files per day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbeat.functions import object_names as names
+from wardbeat.functions.columns import evaluate_once
 from wardbeat.functions.times import utc_day
-from wardbeat.operators.bucket_checks import verify_checksums, with_claim
-from wardbeat.operators.parquet_objects import is_broken, is_reading, unpack_objects
-from wardbeat.schemas import ARCHIVE_SCHEMA
+from wardbeat.operators.bucket_checks import data_name, latest_sidecar
+from wardbeat.operators.joins import attach, size_in_bytes
+from wardbeat.operators.parquet_objects import EMPTY_FILE, READING, is_reading, unpack_objects
+from wardbeat.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
 from wardbeat.settings import ARCHIVE_WINDOW_MS
 from wardbeat.sources.batch_tables import BatchTable
 from wardbeat.sources.checksums import CHECKSUM_SCHEMA, MAX_ROWS_PER_FILE, file_checksums
 from wardbeat.storage import materialize
 
-_DAILY_SCHEMA = f"archive_day date, object_name string, {ARCHIVE_SCHEMA}"
+_DAILY_SCHEMA = f"content string, archive_day date, object_name string, file_rows bigint, {ARCHIVE_SCHEMA}"
+_LAYOUT = ["content", "archive_day"]
 
-# A daily file's path below its table has three parts: run, day and name.
-_FILE_DEPTH = 3
+# A daily file's path below its table has four parts: run, content, day and name.
+_FILE_DEPTH = 4
 
 
-def compact(objects: DataFrame, output: str) -> DataFrame:
-    """Compact the patients' verified files that aren't compacted yet, and return all compacted readings.
+class CompactedArchive:
+    """The tables of a compaction's output folder.
 
-    Writes `daily` (by archive_day), its `checksums`, and `held_back`: the other data objects with the reason.
-    Raises if any object's readings in the daily files aren't as many as in its source. Files that a crash left
-    without checksums get them in the next run.
+    `daily` has the readings under `content=reading`, by archive_day. An object that gave none has a single row under
+    another `content`, which says why, so one commit settles a whole run. The other tables follow from that: the files'
+    `checksums`, the objects that each run `held_back`, and a `ledger` of those that need never be opened again.
     """
-    spark = objects.sparkSession
-    daily = BatchTable(spark, f"{output}/daily", _DAILY_SCHEMA, "archive_day", MAX_ROWS_PER_FILE, keeps_empty=True)
-    checksums = BatchTable(spark, f"{output}/checksums", CHECKSUM_SCHEMA, keeps_empty=True)
-    held_back = BatchTable(spark, f"{output}/held_back", "object_name string, reason string", keeps_empty=True)
-    run = daily.next_batch_id()
-
-    compacted = daily.read().select("object_name").distinct()
-    verdicts = materialize(_verdicts(objects).join(compacted, "object_name", "left_anti"))
-    approved = objects.join(verdicts.where(F.col("reason").isNull()), "object_name")
-    opened = materialize(unpack_objects(approved, "archive_day"))
-
-    broken = opened.where(is_broken()).select("object_name", F.col("content").alias("reason"))
-    held_back.write(verdicts.dropna(subset="reason").drop("archive_day").union(broken), held_back.next_batch_id())
-
-    readings = opened.where(is_reading())
-    by_day = readings.hint("rebalance", "archive_day").sortWithinPartitions("archive_day", "object_name", "timestamp")
-    daily.write(by_day, run)
-    _confirm_row_counts(readings, daily.read_batch(run))
-    for unprotected in range(checksums.next_batch_id(), run + 1):
-        checksums.write(file_checksums(spark, daily.batch_path(unprotected), _FILE_DEPTH), unprotected)
-    return daily.read().drop("batch_id")
-
-
-def _verdicts(objects: DataFrame) -> DataFrame:
-    """Each data object's archive_day, and the `reason` to hold it back that its name or checksum gives, if any."""
-    status = F.col("status")
-    objection = (
-        F.when(~names.is_nested(), "flat_layout")
-        .when(F.col("claim").isNull(), "irregular_name")
-        .when(status == "NEW", "no_checksum")
-        .when(status == "CHANGED", "checksum_mismatch")
-    )
-    day = utc_day(F.col("claim.end_ms") - ARCHIVE_WINDOW_MS)
-    present = with_claim(verify_checksums(objects).where(status != "MISSING"))
-    return present.select("object_name", objection.alias("reason"), day.alias("archive_day"))
 
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.daily = BatchTable(spark, f"{output}/daily", _DAILY_SCHEMA, _LAYOUT, MAX_ROWS_PER_FILE)
+        self.checksums = BatchTable(spark, f"{output}/checksums", CHECKSUM_SCHEMA, keeps_empty=True)
+        self.held_back = BatchTable(spark, f"{output}/held_back", "object_name string, reason string", keeps_empty=True)
+        self.ledger = BatchTable(spark, f"{output}/ledger", "object_name string", keeps_empty=True)
+
+    def readings(self) -> DataFrame:
+        """All compacted readings."""
+        return self.daily.read().where(is_reading()).select("archive_day", "object_name", *ARCHIVE_COLUMNS)
+
+    def compact(self, objects: DataFrame) -> None:
+        """Compact the patients' verified files that aren't compacted yet. Only those files are hashed and opened.
+
+        If any object has another number of rows in the new files than in its source, this raises and publishes nothing.
+        """
+        self._describe_new_runs()
+        pending = materialize(self._pending(objects))
+        files = attach(objects, pending, ["object_name"], "inner", size_in_bytes(pending))
+        reason = F.col("reason")
+        files = evaluate_once(files, "reason", _objection()).withColumns(
+            {
+                "object_bytes": F.when(reason.isNull(), F.col("object_bytes")).otherwise(F.lit(b"")),
+                "archive_day": F.when(reason.isNull(), F.col("archive_day")),
+            }
+        )
+        rows = unpack_objects(files, "archive_day", "reason", counted=True)
+        rows = rows.withColumn("content", F.coalesce(reason, "content")).hint("rebalance", *_LAYOUT)
+        rows = rows.sortWithinPartitions(*_LAYOUT, "object_name", "timestamp")
+        attempt = self.daily.stage(rows, self.daily.next_batch_id())
+
+        written = attempt.rows().groupBy("object_name", "file_rows").count().where(F.col("count") == F.col("file_rows"))
+        if short := pending.join(written, "object_name", "left_anti").first():
+            attempt.discard()
+            raise RuntimeError(f"the new daily files don't hold the rows of {short.object_name}")
+        attempt.commit()
+        self._describe_new_runs()
 
-def _confirm_row_counts(sources: DataFrame, daily: DataFrame) -> None:
-    entries = sources.select("object_name", F.lit(1).alias("rows")).union(daily.select("object_name", F.lit(-1)))
-    unbalanced = entries.groupBy("object_name").agg(F.sum("rows").alias("lost")).where(F.col("lost") != 0).first()
-    if unbalanced:
-        raise RuntimeError(f"the daily files are off by {unbalanced.lost} readings of {unbalanced.object_name}")
+    def _pending(self, objects: DataFrame) -> DataFrame:
+        """The data objects that the ledger lacks, with their day and what their latest sidecar says."""
+        pairs = objects.groupBy(data_name().alias("name")).agg(
+            latest_sidecar().alias("sidecar"), F.bool_or(names.is_data_object()).alias("exists")
+        )
+        present = pairs.where(F.col("exists")).withColumnRenamed("name", "object_name")
+        return present.join(self.ledger.read(), "object_name", "left_anti").select(
+            "object_name",
+            F.col("sidecar").isNotNull().alias("has_sidecar"),
+            "sidecar.digest",
+            utc_day(names.claimed_window()["end_ms"] - ARCHIVE_WINDOW_MS).alias("archive_day"),
+        )
+
+    def _describe_new_runs(self) -> None:
+        """Bring the other tables level with `daily`, also after a crash. The ledger comes last."""
+        for run in range(self.ledger.next_batch_id(), self.daily.next_batch_id()):
+            self.checksums.write(file_checksums(self.daily.spark, [self.daily.batch_path(run)], _FILE_DEPTH), run)
+            rows, is_done = self.daily.read_batch(run), F.col("content").isin(READING, EMPTY_FILE)
+            self.held_back.write(rows.where(~is_done).withColumnRenamed("content", "reason"), run)
+            self.ledger.write(rows.where(is_done).select("object_name").distinct(), run)
+
+
+def _objection() -> Column:
+    """The reason to hold a data object back that its name or checksum gives, if any."""
+    return (
+        F.when(~names.is_nested(), "flat_layout")
+        .when(F.col("archive_day").isNull(), "irregular_name")
+        .when(~F.col("has_sidecar"), "no_checksum")
+        .when(~F.md5("object_bytes").eqNullSafe(F.col("digest")), "checksum_mismatch")
+    )

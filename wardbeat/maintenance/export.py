@@ -6,14 +6,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbeat.functions.object_names import path_safe
+from wardbeat.functions.columns import ColumnOrName
+from wardbeat.functions.object_names import path_safe, sidecar_name
 from wardbeat.operators.bucket_checks import as_patient_objects
+from wardbeat.operators.joins import lookup
 from wardbeat.operators.parquet_objects import pack_objects
 from wardbeat.operators.readings import usable_readings
-from wardbeat.sources.archive import WindowArchive
-from wardbeat.sources.bucket import no_tags, write_bucket
+from wardbeat.sources.archive import ArchiveLayout, WindowArchive
+from wardbeat.sources.bucket import list_bucket, no_tags, upload
 from wardbeat.sources.checksums import MAX_ROWS_PER_FILE, file_checksums
-from wardbeat.storage import materialize, store
+from wardbeat.storage import make_folder, materialize, store
 
 _SAMPLE_COLUMNS = ("event_ms", "monitor_id", "lead", "ecg_signal", "sampling_rate")
 
@@ -45,22 +47,36 @@ def export_trace(lake: DataFrame, patient_id: str, from_ms: int, until_ms: int,
     # A range sort reads its input twice, so the patient's rows are first copied out of the lake.
     numbered = number_rows(materialize(samples), [F.asc_nulls_last(name) for name in _SAMPLE_COLUMNS], "sample_no")
     exported = store(numbered.orderBy("sample_no"), f"{output}/samples", rows_per_file=MAX_ROWS_PER_FILE)
-    store(file_checksums(lake.sparkSession, f"{output}/samples"), f"{output}/checksums")
+    store(file_checksums(lake.sparkSession, [f"{output}/samples"]), f"{output}/checksums")
     return exported
 
 
+def file_path(layout: ArchiveLayout, key: ColumnOrName) -> Column:
+    """Where an object lies in a bucket: under its name, unless its key can't be part of a path and is replaced."""
+    return layout.object_name(path_safe(key), "window_end")
+
+
+def upload_readings(readings: DataFrame, layout: ArchiveLayout, bucket: str) -> DataFrame:
+    """A plan that makes each object of archived readings one file, and `upload`s it before its sidecar."""
+    readings = readings.withColumn("object_key", path_safe(layout.key))
+    if layout.protected:
+        return upload(as_patient_objects(readings), bucket)
+    name = layout.object_name("object_key", "window_end").alias("object_name")
+    return upload(pack_objects(readings, "window_end", "object_key").select(name, "object_bytes", no_tags()), bucket)
+
+
 def export_archive(archive: WindowArchive, bucket: str, day: date | None = None) -> int:
-    """Write each of an archive's objects, or of one day's, as a file of its own; return how many files were new.
+    """Write those of an archive's objects, or of one day's, that a bucket lacks; return how many files were new.
 
     This is for readers that fetch `<patient>/<patient>_<end>.parquet` and its `.md5` by name. A key that can't be
     part of a path is replaced by its digest in names and tags, but not in the readings.
     """
-    layout = archive.layout
-    readings = archive.readings().withColumn("object_key", path_safe(layout.key))
-    if day:
-        readings = readings.where(F.col("archive_day") == day)
-    if layout.protected:
-        return write_bucket(as_patient_objects(readings), bucket)
-    name = layout.object_name("object_key", "window_end").alias("object_name")
-    files = pack_objects(readings, "window_end", "object_key")
-    return write_bucket(files.select(name, "object_bytes", no_tags()), bucket)
+    layout, spark = archive.layout, archive.spark
+    make_folder(spark, bucket)
+    path = file_path(layout, "object_key")
+    lacking = archive.objects().withColumn("object_name", sidecar_name(path) if layout.protected else path)
+    lacking = lacking.join(list_bucket(spark, bucket), "object_name", "left_anti")
+    wanted = lacking.select(F.col("object_key").alias(layout.key), "window_end")
+    readings = archive.readings().where(F.col("archive_day") == day) if day else archive.readings()
+    uploaded = upload_readings(lookup(readings, wanted, wanted.columns, "left_semi"), layout, bucket)
+    return uploaded.where("is_new").count()

@@ -20,7 +20,7 @@ _MERGE_COUNTS = ("inserted", "updated", "replaced_rows")
 def daily_lake(spark: SparkSession, output: str) -> VersionedTable:
     """The lake table under `output`. Rows without a time have no day."""
     schema = f"{LAKE_SCHEMA}, event_ms bigint, day date"
-    return VersionedTable(spark, f"{output}/lake", schema, "day", lanes=_LANES_PER_DAY)
+    return VersionedTable(spark, f"{output}/lake", schema, ["day"], lanes=_LANES_PER_DAY)
 
 
 def import_lake(lake: DataFrame, output: str) -> None:

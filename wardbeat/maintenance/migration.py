@@ -46,7 +46,7 @@ def migrate_flat_files(objects: DataFrame, output: str) -> DataFrame:
             F.count_if("is_source").alias("source_rows"), F.count_if(~F.col("is_source")).alias("existing_rows")
         )
     )
-    merged = tallies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("source_rows", "existing_rows"))))
+    merged = tallies.withColumn("copies", F.greatest("source_rows", "existing_rows"))
     written = store(as_patient_objects(merged), f"{output}/objects")
 
     read_back = unpack_objects(written).groupBy("object_name").agg(F.count_if(is_reading()).alias("row_count"))

@@ -22,7 +22,8 @@ def ship_with_tasks(module_name: str) -> None:
 ship_with_tasks(__name__)
 
 
-def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
+def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
+    """The rows at which a batch that is sorted by non-null `keys` begins a new group."""
     differs = np.zeros(batch.num_rows - 1, dtype=bool)
     for key in keys:
         differs |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
@@ -36,13 +37,13 @@ def whole_groups(
 
     def assemble(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, list[slice]]:
         batch = pa.concat_batches(parts)
-        return batch, [slice(*bounds) for bounds in pairwise([*_group_starts(batch, keys), batch.num_rows])]
+        return batch, [slice(*bounds) for bounds in pairwise([*group_starts(batch, keys), batch.num_rows])]
 
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        last_start = _group_starts(batch, keys)[-1]
+        last_start = group_starts(batch, keys)[-1]
         if last_start:
             yield assemble([*unfinished, batch[:last_start]])
             unfinished = []

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from wardbeat.functions import object_names as names
 from wardbeat.functions.columns import evaluate_once
-from wardbeat.functions.times import DAY_MS, SECOND_MS, format_stamp, window_start
+from wardbeat.functions.times import DAY_MS, SECOND_MS, window_start
 from wardbeat.operators.parquet_objects import is_broken, is_reading, pack_objects, unpack_objects
 from wardbeat.operators.readings import with_event_time
-from wardbeat.operators.sequences import IS_OWN, in_slice, with_margins
+from wardbeat.operators.sequences import with_earlier_max
 from wardbeat.settings import ARCHIVE_WINDOW_MS
+from wardbeat.storage import materialize
 
 
 def with_claim(rows: DataFrame) -> DataFrame:
@@ -34,29 +35,52 @@ def manifest(objects: DataFrame) -> DataFrame:
     )
 
 
-def data_name() -> Column:
-    """A data object's own name, or that of the object which a sidecar vouches for; null for other objects."""
-    return F.when(names.is_data_object(), F.col("object_name")).when(names.is_sidecar(), names.sidecar_owner())
+def data_name(misplaced: bool = True) -> Column:
+    """A data object's own name, or that of the object which a sidecar vouches for; null for other objects.
 
+    Unless sidecars may be `misplaced`, a folder named `tmp` is a folder like any other.
+    """
+    owner = names.sidecar_owner() if misplaced else names.beside_sidecar()
+    return F.when(names.is_data_object(), F.col("object_name")).when(names.is_sidecar(), owner)
 
-def verify_checksums(objects: DataFrame) -> DataFrame:
-    """Compare each data object with its latest sidecar. The bucket is read once, and only digests are shuffled."""
+
+def latest_sidecar() -> Column:
+    """An aggregate over objects: the newest sidecar among them with its `digest`, or null if there is none."""
     vouching = F.struct(-F.unix_micros("modified_ts"), "object_name", names.sidecar_digest().alias("digest"))
-    digests = objects.select(
-        data_name().alias("object_name"),
-        F.when(names.is_data_object(), F.md5("object_bytes")).alias("actual_md5"),
-        F.when(names.is_sidecar(), vouching).alias("sidecar"),
-    )
+    return F.min(F.when(names.is_sidecar(), vouching))
+
+
+def verify_checksums(objects: DataFrame, misplaced: bool = True) -> DataFrame:
+    """Compare each data object with its latest sidecar. The bucket is read once, and only digests are shuffled."""
     pairs = (
-        digests.dropna(subset="object_name")
-        .groupBy("object_name")
-        .agg(F.min("sidecar").alias("sidecar"), F.max("actual_md5").alias("actual_md5"))
+        objects.withColumn("data_name", data_name(misplaced))
+        .dropna(subset="data_name")
+        .withColumn("md5", F.when(names.is_data_object(), F.md5("object_bytes")))
+        .groupBy("data_name")
+        .agg(latest_sidecar().alias("sidecar"), F.max("md5").alias("actual_md5"))
+        .withColumnRenamed("data_name", "object_name")
     )
     expected = F.col("sidecar.digest")
     status = names.checksum_status(expected, F.col("actual_md5"), F.col("sidecar").isNotNull())
     return pairs.select("object_name", status.alias("status"), expected.alias("expected_md5"), "actual_md5")
 
 
+def inspect_files(objects: DataFrame) -> DataFrame:
+    """Per data object: its readings' count and extremes, its md5, the sidecar right beside it, and its status."""
+    contents = unpack_objects(objects).groupBy("object_name")
+    contents = contents.agg(
+        F.count_if(is_reading()).alias("row_count"),
+        F.min("ecg_signal").alias("min_signal"),
+        F.max("ecg_signal").alias("max_signal"),
+    )
+    sidecars = objects.where(names.is_sidecar()).select(
+        names.beside_sidecar().alias("object_name"), F.col("object_bytes").cast("string").alias("sidecar_text")
+    )
+    report = verify_checksums(objects, misplaced=False).withColumnRenamed("actual_md5", "md5")
+    report = report.join(contents, "object_name", "left").join(sidecars, "object_name", "left")
+    return report.select(*contents.columns, "md5", "sidecar_text", "status")
+
+
 def missing_sidecars(objects: DataFrame) -> DataFrame:
     """A sidecar for each data object that has none beside it.
 
@@ -134,28 +158,36 @@ def audit_contents(objects: DataFrame) -> DataFrame:
     )
 
 
-def missing_windows(objects: DataFrame, max_missing: int = 3) -> DataFrame:
-    """The data objects that are absent between two of the same key, as after a failed upload. Only names are read.
+def missing_windows(objects: DataFrame) -> DataFrame:
+    """The traces of failed uploads, from first_end_ms to last_end_ms. Only names are read. A `finding` is one of:
 
-    A hole of more than `max_missing` windows is taken for a pause in monitoring. `has_sidecar` proves that the
-    object once existed.
+    - 'hole': all the `windows` that are absent between two files of one key, however many. It may be a pause in
+      monitoring, unless `orphaned_sidecars` prove that files once lay there.
+    - 'lost_file': the `object_name` of a file that has a sidecar but doesn't exist, in a hole or anywhere else.
     """
-    series, end = ["layout", "object_key"], F.col("end_ms")
-    present = (
-        with_claim(objects.where(names.is_data_object()))
-        .dropna(subset="claim")
-        .select(names.layout_of().alias("layout"), F.col("claim.key").alias("object_key"), "claim.end_ms")
-    )
-    reach = (max_missing + 1) * ARCHIVE_WINDOW_MS
+    series, end, window = ["layout", "object_key"], F.col("end_ms"), ARCHIVE_WINDOW_MS
+    known = objects.groupBy(data_name().alias("name")).agg(F.bool_or(names.is_data_object()).alias("exists"))
+    known = with_claim(known.dropna().withColumnRenamed("name", "object_name"))
+    place = names.layout_of().alias("layout"), F.col("claim.key").alias("object_key"), "claim.end_ms"
+    known = materialize(known.select("object_name", "exists", *place))
+
+    windows = known.dropna().groupBy(*series, end).agg(F.bool_or("exists").alias("exists"))
+    stored_end = F.when(F.col("exists"), end)
+    size = F.call_function("div", F.max(stored_end) - F.col("after_ms"), F.lit(window)) - 1
     holes = (
-        with_margins(present.distinct(), "end_ms", DAY_MS, after=reach)
-        .withColumn("step", F.lead(end).over(in_slice(series, "end_ms")) - end)
-        .where(F.col(IS_OWN) & F.col("step").between(2 * ARCHIVE_WINDOW_MS, reach))
+        with_earlier_max(windows, series, "end_ms", DAY_MS, stored_end, "after_ms")
+        .groupBy(*series, "after_ms")
+        .agg(size.alias("windows"), F.count_if(~F.col("exists")).alias("orphaned_sidecars"))
+        .where(F.col("windows") > 0)
+        .select(
+            F.lit("hole").alias("finding"),
+            *series,
+            (F.col("after_ms") + window).alias("first_end_ms"),
+            (F.col("after_ms") + window * F.col("windows")).alias("last_end_ms"),
+            "windows",
+            "orphaned_sidecars",
+            F.lit(None).alias("object_name"),
+        )
     )
-    between = F.sequence(end + ARCHIVE_WINDOW_MS, end + F.col("step") - ARCHIVE_WINDOW_MS, F.lit(ARCHIVE_WINDOW_MS))
-    window = "object_key", format_stamp("window_end_ms")
-    name = F.when(F.col("layout") == "patient", names.nested_name(*window)).otherwise(names.flat_name(*window))
-    absent = holes.select(*series, F.explode(between).alias("window_end_ms")).withColumn("object_name", name)
-
-    vouched = objects.where(names.is_sidecar()).select(names.sidecar_owner().alias("object_name")).distinct()
-    return absent.join(vouched.withColumn("has_sidecar", F.lit(True)), "object_name", "left").fillna(False)
+    lost = known.where(~F.col("exists"))
+    return holes.union(lost.select(F.lit("lost_file"), *series, end, end, F.lit(1), F.lit(1), "object_name"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbeat.operators.joins import lookup
-from wardbeat.storage import materialize
+from wardbeat.storage import LoopState
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     Roots themselves get no row.
     """
-    edges = materialize(edges.distinct())
+    state = LoopState()
+    edges = state.advance(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = state.advance(_small_star(_large_star(edges)).distinct())
     return edges.withColumnRenamed("parent", "root")

@@ -9,10 +9,21 @@ from wardbeat.functions.columns import evaluate_once, struct_of
 from wardbeat.functions.signals import is_finite
 from wardbeat.operators.joins import lookup
 from wardbeat.operators.readings import with_event_time
-from wardbeat.schemas import MESSAGE_COLUMNS, PARTITION, POSITION, READING_FIELDS, READING_TYPES
+from wardbeat.schemas import (
+    MESSAGE_COLUMNS,
+    MESSAGE_SCHEMA,
+    PARTITION,
+    POSITION,
+    POSITION_SCHEMA,
+    READING_FIELDS,
+    READING_TYPES,
+    reading_schema,
+)
 
 READING_COLUMNS = (*POSITION, "broker_ts", *READING_FIELDS, "event_ms")
 QUARANTINE_COLUMNS = (*POSITION, "broker_ts", "reason", "field_name", "msg_key", "msg_value")
+READING_SCHEMA = f"{POSITION_SCHEMA}, broker_ts timestamp, {reading_schema('created')}, event_ms bigint"
+QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, field_name string"
 
 # A value read as a string becomes its JSON text. The two numbers keep their JSON type, on which coercion depends.
 _PAYLOAD = (

@@ -3,6 +3,8 @@
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbeat.functions.object_names import is_data_object
-from wardbeat.operators.arrow_groups import ship_with_tasks, whole_groups
+from wardbeat.operators.arrow_groups import group_starts, ship_with_tasks
 from wardbeat.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
 
 ship_with_tasks(__name__)
@@ -24,6 +26,8 @@ _ARCHIVE_FIELDS = pa.schema(
     zip(ARCHIVE_COLUMNS, [pa.string(), pa.string(), pa.string(), pa.string(), pa.float32(), pa.string(), pa.int32()])
 )
 _BATCH_ROWS = 65_536
+_BATCH_BYTES = 16 << 20
+_ROW_GROUP_ROWS = 4 * _BATCH_ROWS
 
 
 def is_reading() -> Column:
@@ -64,8 +68,9 @@ def _conform(table: pa.Table) -> pa.Table:
 
 def _flatten(labels: pa.RecordBatch, contents: list[str], tables: list[pa.Table]) -> list[pa.RecordBatch]:
     """The rows of several files, each with its file's labels."""
-    file_of_row = np.repeat(np.arange(len(tables)), [table.num_rows for table in tables])
-    labels = labels.append_column("content", pa.array(contents)).take(file_of_row)
+    sizes = [table.num_rows for table in tables]
+    labels = labels.append_column("content", pa.array(contents)).append_column("file_rows", pa.array(sizes))
+    labels = labels.take(np.repeat(np.arange(len(tables)), sizes))
     rows = pa.concat_tables(tables).combine_chunks()
     return pa.table([*labels.columns, *rows.columns], [*labels.schema.names, *ARCHIVE_COLUMNS]).to_batches(_BATCH_ROWS)
 
@@ -85,28 +90,64 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 contents, tables, row_count = [], [], 0
 
 
-def unpack_objects(objects: DataFrame, *carry: str) -> DataFrame:
+def unpack_objects(objects: DataFrame, *carry: str, counted: bool = False) -> DataFrame:
     """The readings inside the data objects, each with the object_name and the `carry` columns of its object.
 
-    A file without readings gives one row of nulls; `content` tells a reading from an empty or a broken file.
+    A file without readings gives one row of nulls; `content` tells a reading from an empty or a broken file. If
+    `counted`, each row has the number of rows that its file gave, as file_rows.
     """
     labels = objects.select("object_name", *carry).schema.toNullable().toDDL()
     files = objects.where(is_data_object()).select("object_name", *carry, "object_bytes")
-    return files.mapInArrow(_unpack, f"{labels}, content string, {ARCHIVE_SCHEMA}")
+    rows = files.mapInArrow(_unpack, f"{labels}, content string, file_rows bigint, {ARCHIVE_SCHEMA}")
+    return rows if counted else rows.drop("file_rows")
 
 
-def _pack(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch, groups in whole_groups(batches, keys):
+def _object_parts(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """The readings in bounded parts, each with the keys of its object. Copies are spelt out only here."""
+    for batch in filter(len, batches):
         readings = pa.Table.from_batches([batch]).select(ARCHIVE_COLUMNS).cast(_ARCHIVE_FIELDS)
-        files = pa.array([_serialize(readings[rows]) for rows in groups], pa.binary())
-        yield batch.select(keys).take([rows.start for rows in groups]).append_column("object_bytes", files)
+        ends, starts = batch["copies"].to_numpy().cumsum(), group_starts(batch, keys)
+        bounds = np.append(0, ends)[[*starts, batch.num_rows]].tolist()
+        for key, first, last in zip(batch.select(keys).take(starts).to_pylist(), bounds, bounds[1:]):
+            for start in range(first, last, _BATCH_ROWS):
+                rows = ends.searchsorted(np.arange(start, min(start + _BATCH_ROWS, last)), "right")
+                yield tuple(key.values()), readings.take(rows)
+
+
+def _write_row_groups(parts: Iterable[pa.Table]) -> bytes:
+    """A file whose row groups don't depend on how the parts were cut. Only one of them is held uncompressed."""
+    sink, waiting = pa.BufferOutputStream(), _ARCHIVE_FIELDS.empty_table()
+    with pq.ParquetWriter(sink, _ARCHIVE_FIELDS, compression="snappy", store_schema=False) as writer:
+        for part in parts:
+            waiting = pa.concat_tables([waiting, part])
+            if waiting.num_rows > _ROW_GROUP_ROWS:
+                writer.write_table(waiting[:_ROW_GROUP_ROWS].combine_chunks())
+                waiting = waiting[_ROW_GROUP_ROWS:]
+        writer.write_table(waiting.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _pack(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    fields = pa.struct([*((key, pa.string()) for key in keys), ("object_bytes", pa.binary())])
+    files, size = [], 0
+    for key, parts in groupby(_object_parts(batches, keys), key=itemgetter(0)):
+        files.append((*key, _write_row_groups(map(itemgetter(1), parts))))
+        size += len(files[-1][-1])
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_struct_array(pa.array(files, fields))
+            files, size = [], 0
+    yield pa.RecordBatch.from_struct_array(pa.array(files, fields))
 
 
 def pack_objects(readings: DataFrame, *keys: str) -> DataFrame:
-    """One row per distinct `keys`, which are strings, with its readings as a Snappy Parquet file in object_bytes."""
+    """One row per distinct `keys`, which are strings, with its readings as a Snappy Parquet file in object_bytes.
+
+    If there is a column `copies`, a row stands for that many equal readings.
+    """
     order = list(dict.fromkeys([*keys, "timestamp", *ARCHIVE_COLUMNS]))
+    copies = F.col("copies") if "copies" in readings.columns else F.lit(1).alias("copies")
     schema = ", ".join([*(f"{key} string" for key in keys), "object_bytes binary"])
-    grouped = readings.select(*order).repartition(*keys).sortWithinPartitions(*order)
+    grouped = readings.select(*order, copies).repartition(*keys).sortWithinPartitions(*order)
     return grouped.mapInArrow(partial(_pack, keys=list(keys)), schema)
 
 

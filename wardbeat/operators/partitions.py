@@ -73,6 +73,13 @@ def _pauses(arrivals: DataFrame, idle_after_ms: int) -> DataFrame:
     return pauses.select(*PARTITION, "last_ms", (F.col("last_ms") + idle_after_ms).alias("idle_from_ms"), "resumed_ms")
 
 
+def idle_moments(messages: DataFrame, count: int, idle_after_ms: int = IDLE_AFTER_MS) -> list[int]:
+    """Up to `count` times, spread evenly over all idle periods, at which a partition is just about to resume."""
+    pauses = _pauses(messages.select(*PARTITION, arrival_ms().alias("at_ms")), idle_after_ms)
+    fractions = [number / (count + 1) for number in range(1, count + 1)]
+    return sorted(set(pauses.agg(F.percentile_approx("resumed_ms", fractions)).first()[0] or ()))
+
+
 def idle_periods(messages: DataFrame, idle_after_ms: int = IDLE_AFTER_MS) -> DataFrame:
     """Each time a partition was idle, and how many messages the rest of its topic received meanwhile.
 

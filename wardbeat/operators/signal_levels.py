@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardbeat.functions.times import utc_day
 from wardbeat.operators.joins import attach, lookup, size_in_bytes
 from wardbeat.operators.medians import exact_median
-from wardbeat.storage import materialize
+from wardbeat.storage import LoopState, materialize
 
 # A percentile's rank is off by at most the reciprocal of this.
 _PERCENTILE_ACCURACY = 1_000
@@ -58,7 +58,8 @@ def noise_floor(readings: DataFrame, deviations: float = 3.0, max_passes: int =
 
     counts = _value_counts(readings)
     state = counts.groupBy("monitor_id").agg(F.sum("count").alias("readings"), *_kept_statistics(origin=F.lit(0.0)))
-    state = materialize(state.withColumn("rounds", F.lit(0)))
+    stored = LoopState()
+    state = stored.advance(state.withColumn("rounds", F.lit(0)))
     state_bytes = size_in_bytes(state)
     discards = is_outlier("low") | is_outlier("high")
     nearest_zero = F.greatest("low", F.least("high", F.lit(0.0)))
@@ -69,5 +70,5 @@ def noise_floor(readings: DataFrame, deviations: float = 3.0, max_passes: int =
         kept = attach(counts, unsettled, ["monitor_id"], "inner", state_bytes)
         kept = kept.where(F.col("value").between(F.col("low"), F.col("high")) & ~is_outlier("value"))
         clipped = kept.groupBy("monitor_id", "readings", "rounds").agg(*_kept_statistics(origin=nearest_zero))
-        state = materialize(state.where(~discards).unionByName(clipped).hint("rebalance"))
+        state = stored.advance(state.where(~discards).unionByName(clipped).hint("rebalance"))
     return state.select("monitor_id", "readings", "kept", "rounds", "level", "noise")

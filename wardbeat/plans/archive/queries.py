@@ -5,40 +5,46 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbeat.maintenance import catalog
-from wardbeat.maintenance.compaction import compact
+from wardbeat.maintenance.compaction import CompactedArchive
 from wardbeat.maintenance.migration import migrate_flat_files
 from wardbeat.operators import bucket_checks
 from wardbeat.sources.bucket import recorded_bucket
 from wardbeat.sources.replay import replay
 from wardbeat.sources.tables import read_table
-from wardbeat.storage import materialize, output_folder, store
+from wardbeat.storage import materialize, output_folder, run_folder, store
 from wardbeat.streaming.bucket_loading import BucketLoader
 from wardbeat.streaming.runner import StreamingJob
 
 
 def lake_sql_job(spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None) -> DataFrame:
-    """Register the bucket's readings as a catalog table, and summarise each patient's days by SQL against it."""
-    table = table or f"ecg_lake_{uuid4().hex}"
-    catalog.register_lake(recorded_bucket(spark, data_dir), output_folder(spark, output, "sql-lake"), table)
-    return catalog.patient_days(spark, table)
+    """Register the bucket's readings as a catalog table, and summarise each patient's days by SQL against it.
+
+    The table stays in the catalog only if it is given a name.
+    """
+    name = table or f"ecg_lake_{uuid4().hex}"
+    catalog.register_lake(recorded_bucket(spark, data_dir), run_folder(spark, output, "sql-lake"), name)
+    summary = materialize(catalog.patient_days(spark, name))
+    if not table:
+        catalog.unregister_lake(spark, name)
+    return summary
 
 
 def checksum_verify_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hash every archived file, compare it with its sidecar, and report it as OK, CHANGED, MISSING or NEW."""
     report = bucket_checks.verify_checksums(read_table(spark, data_dir, "archive_objects"))
-    return store(report, f"{output_folder(spark, output, 'verification')}/report")
+    return store(report, f"{run_folder(spark, output, 'verification')}/report")
 
 
 def archive_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a manifest of the bucket: each object's kind, key, minute, size, checksum line and tag correctness."""
     manifest = bucket_checks.manifest(read_table(spark, data_dir, "archive_objects"))
-    return store(manifest, f"{output_folder(spark, output, 'bucket')}/manifest")
+    return store(manifest, f"{run_folder(spark, output, 'bucket')}/manifest")
 
 
 def sidecar_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Make the sidecars that are missing beside archived files, restoring misplaced ones as they are."""
     sidecars = materialize(bucket_checks.missing_sidecars(read_table(spark, data_dir, "archive_objects")))
-    store(bucket_checks.as_sidecar_objects(sidecars), f"{output_folder(spark, output, 'sidecars')}/objects")
+    store(bucket_checks.as_sidecar_objects(sidecars), f"{run_folder(spark, output, 'sidecars')}/objects")
     return sidecars
 
 
@@ -48,18 +54,20 @@ def archive_content_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minute files that are absent from otherwise unbroken recordings, the trace of a failed upload."""
+    """Every hole between two files of a recording, and every lost file that left its sidecar behind."""
     return bucket_checks.missing_windows(read_table(spark, data_dir, "archive_objects"))
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the verified minute files into few daily files, and read their readings back."""
-    return compact(recorded_bucket(spark, data_dir), output_folder(spark, output, "compaction"))
+    archive = CompactedArchive(spark, output_folder(spark, output, "compaction"))
+    archive.compact(recorded_bucket(spark, data_dir))
+    return archive.readings()
 
 
 def archive_layout_migration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move the flat per-monitor files into the per-patient layout, merging with the minutes that are there."""
-    return migrate_flat_files(recorded_bucket(spark, data_dir), output_folder(spark, output, "migration"))
+    return migrate_flat_files(recorded_bucket(spark, data_dir), run_folder(spark, output, "migration"))
 
 
 def archive_incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,12 +5,13 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbeat.functions.times import utc_ms
+from wardbeat.functions.times import parse_time_ms, utc_ms
+from wardbeat.maintenance.lake_loading import GatewayLake
 from wardbeat.plans.inputs import room_messages, room_topics
 from wardbeat.schemas import ICU_TOPIC
 from wardbeat.sources.replay import replay_at
 from wardbeat.sources.tables import read_table
-from wardbeat.storage import output_folder
+from wardbeat.storage import materialize, output_folder, run_folder
 from wardbeat.streaming.alerting import alert_log, start_alerting
 from wardbeat.streaming.archiving import start_archiving, window_archive
 from wardbeat.streaming.ingest import start_ingest
@@ -74,6 +75,32 @@ def archive_job_restart(
     return objects.select("object_name", "patient_id", "window_end", F.col("count").alias("row_count"), run_no)
 
 
+def object_store_lake_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, second_load_from: str = "2024-03-04 12:00:00"
+) -> DataFrame:
+    """Load the gateway's readings in two loads, crash the second, and show what a new reader sees at each stage."""
+    path = f"{run_folder(spark, output, 'lake-load')}/lake"
+    readings = read_table(spark, data_dir, "gateway_readings")
+    is_early = (parse_time_ms("created") < utc_ms(second_load_from)).eqNullSafe(True)
+    first, second = readings.where(is_early), readings.where(~is_early)
+
+    def seen(stage: str) -> DataFrame:
+        return materialize(GatewayLake(spark, path).days().select(F.lit(stage).alias("stage"), "*"))
+
+    writer = GatewayLake(spark, path)
+    writer.load(first, 1)
+    stages = seen("first")
+    writer.stage(second, 2)
+    stages = stages.union(seen("crashed"))
+
+    restarted = GatewayLake(spark, path)
+    restarted.load(second, 2)
+    stages = stages.union(seen("recovered"))
+    restarted.load(first, 1)
+    restarted.load(second, 2)
+    return stages.union(seen("repeated"))
+
+
 def validation_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Resume the validator from its group's committed offsets, and report what it read in each partition."""
     commits = read_table(spark, data_dir, "consumer_commits")

@@ -1,27 +1,37 @@
 """The production jobs, each run over the recorded tables as one backlog."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbeat.functions.times import utc_ms
+from wardbeat.maintenance import alert_offload
+from wardbeat.maintenance.export import file_path
+from wardbeat.operators.bucket_checks import inspect_files
 from wardbeat.operators.envelopes import published_readings
+from wardbeat.operators.partitions import idle_moments
 from wardbeat.operators.spikes import ALERT_COLUMNS
-from wardbeat.plans.inputs import room_topics
+from wardbeat.plans.inputs import replayed_messages, room_topics
 from wardbeat.schemas import ARCHIVE_COLUMNS, ICU_TOPIC, POSITION
 from wardbeat.settings import DEFAULT_SETTINGS, WardSettings
 from wardbeat.sources.archive import BY_MONITOR, BY_PATIENT, ArchiveLayout, WindowArchive
-from wardbeat.sources.database import trial_alert_table
-from wardbeat.sources.replay import replay
+from wardbeat.sources.bucket import read_bucket
+from wardbeat.sources.database import AlertTable, trial_alert_table
+from wardbeat.sources.replay import replay, replay_at
 from wardbeat.sources.tables import read_table, stream_table
 from wardbeat.sources.topics import TopicFolder, Topics
 from wardbeat.storage import materialize, output_folder
 from wardbeat.streaming.alert_tables import start_alert_sink
 from wardbeat.streaming.alerting import alert_log, alert_topic_folder, start_alerting
-from wardbeat.streaming.archiving import start_archiving, window_archive
-from wardbeat.streaming.idle_aware_alerting import start_idle_aware_alerting, watermark_log
+from wardbeat.streaming.archiving import emit_names, start_archiving, window_archive
+from wardbeat.streaming.group_commits import COMMIT_INTERVAL_MS, GroupCommits, commit_table
+from wardbeat.streaming.idle_aware_alerting import start_idle_aware_alerting, timed_alert_log
 from wardbeat.streaming.ingest import start_ingest
 from wardbeat.streaming.publishing import room_topic_folder, start_publishing
 from wardbeat.streaming.runner import StreamingJob
+from wardbeat.streaming.schema_driven_loading import SchemaDrivenTable
 from wardbeat.streaming.validating import start_validation, violations
 from wardbeat.streaming.ward import run_ward
 
@@ -45,11 +55,12 @@ def _archive(spark: SparkSession, data_dir: str, output: str, layout: ArchiveLay
     return window_archive(spark, output, layout)
 
 
-def _sink(spark: SparkSession, source: Topics, output: str) -> DataFrame:
-    with trial_alert_table(spark, output) as table:
+@contextmanager
+def _filled_alert_table(spark: SparkSession, source: Topics, output: str, keep: bool) -> Iterator[AlertTable]:
+    with trial_alert_table(spark, output, keep) as table:
         with StreamingJob(spark, output) as job:
             start_alert_sink(job, source, table)
-        return materialize(table.read())
+        yield table
 
 
 def voltage_spike_alert_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -75,6 +86,23 @@ def patient_archive_job(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def archive_bucket_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, bucket: str | None = None
+) -> DataFrame:
+    """Let the archive job put each patient's closed minutes into a bucket as files with sidecars, and verify them."""
+    output = output_folder(spark, output, "bucket-export")
+    bucket = bucket or f"{output}/bucket"
+    with StreamingJob(spark, output) as job:
+        readings = start_ingest(job, room_topics(spark, data_dir).stream([ICU_TOPIC]))
+        start_archiving(job, readings, on_archived=emit_names, bucket=bucket)
+    listed = window_archive(spark, output).objects().withColumnRenamed("object_key", "patient_id")
+    path = file_path(BY_PATIENT, "patient_id").alias("file_path")
+    listed = listed.select("object_name", "patient_id", "window_end", path)
+    found = inspect_files(materialize(read_bucket(spark, bucket))).withColumnRenamed("object_name", "file_path")
+    report = listed.join(found, "file_path", "full").fillna({"status": "MISSING"})
+    return report.select(*listed.columns, *found.columns[1:])
+
+
 def monitor_archive_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive each intensive-care monitor's closed minutes in the flat layout, and read the readings back."""
     archive = _archive(spark, data_dir, output_folder(spark, output, "monitor-archive"), BY_MONITOR)
@@ -89,6 +117,34 @@ def envelope_validation_job(spark: SparkSession, data_dir: str, output: str | No
     return violations(spark, output).select(*POSITION, "rule", "field_name", "severity")
 
 
+def group_offset_commits(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    group: str = "my_consumer_group",
+    topic: str = ICU_TOPIC,
+    interval_ms: int = COMMIT_INTERVAL_MS,
+) -> DataFrame:
+    """Validate a topic as it arrived, and publish the group's positions at every interval as consumer commits."""
+    output = output_folder(spark, output, "group-commits")
+    commits = GroupCommits(spark, output, group, int(interval_ms))
+    for messages in replay(room_topics(spark, data_dir).read([topic]), "broker_ts", f"{output}/replay"):
+        with StreamingJob(spark, output) as job:
+            start_validation(job, messages, commits)
+    commits.close()
+    return commit_table(spark, output).read().drop("batch_id")
+
+
+def schema_driven_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load all messages by their own schemas into a table that adds its columns as needed, and profile each column."""
+    output = output_folder(spark, output, "schema-driven")
+    table = SchemaDrivenTable(spark, output)
+    for messages in replayed_messages(spark, data_dir, "ecg_messages", output):
+        with StreamingJob(spark, output) as job:
+            table.start(job, messages)
+    return table.profile()
+
+
 def envelope_publish_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the gateway's readings in envelopes to their rooms' topics, and read them back from there."""
     return published_readings(_publish(spark, data_dir, output_folder(spark, output, "publisher")).read())
@@ -97,16 +153,35 @@ def envelope_publish_job(spark: SparkSession, data_dir: str, output: str | None
 def alert_table_sink_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the alert topic into the relational alert table, and read the table back."""
     source = TopicFolder.of_table(spark, data_dir, "alert_messages")
-    return _sink(spark, source, output_folder(spark, output, "alert-sink"))
+    with _filled_alert_table(spark, source, output_folder(spark, output, "alert-sink"), keep=bool(output)) as table:
+        return materialize(table.read())
+
+
+def alert_table_offload(
+    spark: SparkSession, data_dir: str, output: str | None = None, cut_off: str = "2024-02-21"
+) -> DataFrame:
+    """Move the alerts before `cut_off` from the relational table to the lake, and summarise both stores by SQL.
+
+    The database's address, user and password are the settings spark.wardbeat.jdbc.url, .user and .password.
+    """
+    folder, view = output_folder(spark, output, "alert-offload"), f"alert_history_{uuid4().hex}"
+    source, lake = TopicFolder.of_table(spark, data_dir, "alert_messages"), alert_offload.alert_lake(spark, folder)
+    with _filled_alert_table(spark, source, folder, keep=bool(output)) as table:
+        alert_offload.offload_alerts(table, lake, utc_ms(cut_off))
+        alert_offload.register_history(table, lake, view)
+        summary = materialize(alert_offload.monitors_by_store(spark, view))
+    spark.catalog.dropTempView(view)
+    return summary
 
 
 def alerts_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take the gateway's readings through publisher, alert job and sink, each reading what the one before wrote."""
-    output = output_folder(spark, output, "alert-path")
-    rooms = _publish(spark, data_dir, f"{output}/publisher")
-    alert_topic = _alert(spark, rooms, f"{output}/alerting")
-    table = _sink(spark, alert_topic, f"{output}/sink")
-    return table.select("monitor_id", "start_ms", "end_ms", "alert_type", "max_ecg_signal", "patient_id")
+    folder = output_folder(spark, output, "alert-path")
+    rooms = _publish(spark, data_dir, f"{folder}/publisher")
+    alert_topic = _alert(spark, rooms, f"{folder}/alerting")
+    with _filled_alert_table(spark, alert_topic, f"{folder}/sink", keep=bool(output)) as table:
+        alerts = materialize(table.read())
+    return alerts.select("monitor_id", "start_ms", "end_ms", "alert_type", "max_ecg_signal", "patient_id")
 
 
 def all_jobs_entry_point(
@@ -120,14 +195,18 @@ def all_jobs_entry_point(
     return run_ward(spark, room_topics(spark, data_dir), output_folder(spark, output, "ward"), topics, settings)
 
 
-def live_alerts_with_idle_timeout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def live_alerts_with_idle_timeout(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 6
+) -> DataFrame:
     """Replay the intensive-care topic through the alert job that waits for its slowest active partition.
 
-    Each alert comes with the batch in which it was raised and the watermark that closed its window.
+    The batches end while some partition is idle, or are of equal size if none ever is. Each alert comes with the batch
+    in which it was raised and the watermark that closed its window.
     """
     output = output_folder(spark, output, "idle-aware-alerts")
-    for messages in replay(room_topics(spark, data_dir).read([ICU_TOPIC]), "broker_ts", f"{output}/replay"):
+    recorded = room_topics(spark, data_dir).read([ICU_TOPIC])
+    source, cuts_ms = (recorded, "broker_ts", f"{output}/replay"), idle_moments(recorded, int(batches) - 1)
+    for messages in replay_at(*source, cuts_ms) if cuts_ms else replay(*source, int(batches)):
         with StreamingJob(spark, output) as job:
             start_idle_aware_alerting(job, messages)
-    alerts = alert_log(spark, output).read().join(watermark_log(spark, output).read(), "batch_id")
-    return alerts.select(*ALERT_COLUMNS, "batch_id", "watermark_ms")
+    return timed_alert_log(spark, output).read().select(*ALERT_COLUMNS, "batch_id", "watermark_ms")

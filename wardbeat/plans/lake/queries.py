@@ -12,7 +12,7 @@ from wardbeat.operators import assignments, coverage, lake_quality
 from wardbeat.plans.inputs import lake_readings, lake_rows, sent_alerts, topic_readings
 from wardbeat.sources.bucket import recorded_bucket
 from wardbeat.sources.tables import read_table
-from wardbeat.storage import output_folder, store
+from wardbeat.storage import output_folder, run_folder, store
 
 
 def lake_backfill_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -25,14 +25,14 @@ def lake_backfill_merge(spark: SparkSession, data_dir: str, output: str | None =
 
 def lake_deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the lake without repeated readings, and count the instants at which readings still conflict."""
-    return deduplicate_lake(lake_rows(spark, data_dir), output_folder(spark, output, "deduplication"))
+    return deduplicate_lake(lake_rows(spark, data_dir), run_folder(spark, output, "deduplication"))
 
 
 def lake_retention(
     spark: SparkSession, data_dir: str, output: str | None = None, cut_off: str = "2024-03-05"
 ) -> DataFrame:
     """Write the lake with the quiet minutes before `cut_off` replaced by summaries."""
-    return apply_retention(lake_rows(spark, data_dir), utc_ms(cut_off), output_folder(spark, output, "retention"))
+    return apply_retention(lake_rows(spark, data_dir), utc_ms(cut_off), run_folder(spark, output, "retention"))
 
 
 def patient_erasure(
@@ -40,7 +40,7 @@ def patient_erasure(
 ) -> DataFrame:
     """Write the lake, the alert table and the bucket without one patient, and account for what was removed."""
     alerts = sent_alerts(spark, data_dir).drop("broker_ts")
-    output = output_folder(spark, output, "erasure")
+    output = run_folder(spark, output, "erasure")
     return erase_patient(patient_id, lake_rows(spark, data_dir), alerts, recorded_bucket(spark, data_dir), output)
 
 
@@ -53,7 +53,7 @@ def patient_range_export(
     until: str = "2024-03-06",
 ) -> DataFrame:
     """Export one patient's trace for a period as numbered samples in checksummed files."""
-    output = output_folder(spark, output, "export")
+    output = run_folder(spark, output, "export")
     return export_trace(lake_rows(spark, data_dir), patient_id, utc_ms(since), utc_ms(until), output)
 
 
@@ -95,4 +95,4 @@ def shared_monitor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitored_coverage_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate each room's distinct patients and patient-minutes over a trailing week from stored daily sketches."""
     sketches = coverage.daily_sketches(lake_rows(spark, data_dir))
-    return coverage.weekly_coverage(store(sketches, f"{output_folder(spark, output, 'coverage')}/sketches"))
+    return coverage.weekly_coverage(store(sketches, f"{run_folder(spark, output, 'coverage')}/sketches"))

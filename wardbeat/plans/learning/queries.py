@@ -11,7 +11,7 @@ from wardbeat.models.outliers import score_windows
 from wardbeat.operators.beat_shapes import measure_beats
 from wardbeat.plans.inputs import lake_readings, latest_alerts
 from wardbeat.sources.tables import read_table
-from wardbeat.storage import output_folder
+from wardbeat.storage import run_folder
 
 TRAIN_BEFORE = "2024-03-06"
 
@@ -24,13 +24,13 @@ def _windows_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def window_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put the lake's 10-second windows into six clusters, to discover the kinds of trace that it holds."""
     points = features.window_points(lake_readings(spark, data_dir))
-    return cluster_windows(points, output_folder(spark, output, "clusters"))
+    return cluster_windows(points, run_folder(spark, output, "clusters"))
 
 
 def unusual_window_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score how unusual each window is among all windows, to order the review queue."""
     points = features.window_points(lake_readings(spark, data_dir))
-    return score_windows(points, output_folder(spark, output, "outliers"))
+    return score_windows(points, run_folder(spark, output, "outliers"))
 
 
 def window_verdict_classifier(
@@ -38,7 +38,7 @@ def window_verdict_classifier(
 ) -> DataFrame:
     """Learn from staff reviews to label windows as normal, artifact, lead off or cardiac, and label the later days."""
     windows, labels = _windows_and_labels(spark, data_dir)
-    return verdicts.classify_windows(windows, labels, utc_ms(train_before), output_folder(spark, output, "verdicts"))
+    return verdicts.classify_windows(windows, labels, utc_ms(train_before), run_folder(spark, output, "verdicts"))
 
 
 def false_alarm_scores(
@@ -46,7 +46,7 @@ def false_alarm_scores(
 ) -> DataFrame:
     """Learn from staff reviews how likely an alert is a false alarm, and score the later days' alerts."""
     windows, labels = _windows_and_labels(spark, data_dir)
-    return verdicts.score_false_alarms(windows, labels, utc_ms(train_before), output_folder(spark, output, "alarms"))
+    return verdicts.score_false_alarms(windows, labels, utc_ms(train_before), run_folder(spark, output, "alarms"))
 
 
 def alert_load_forecast(spark: SparkSession, data_dir: str, train_before: str = "2024-02-21") -> DataFrame:

@@ -11,7 +11,7 @@ from wardbeat.plans.inputs import room_messages, room_topics, topic_readings
 from wardbeat.schemas import POSITION
 from wardbeat.sources.tables import read_table
 from wardbeat.sources.topics import TopicFolder
-from wardbeat.storage import output_folder, store
+from wardbeat.storage import output_folder, run_folder, store
 from wardbeat.streaming.dashboards import start_quality_summary, stored_quality_summary
 from wardbeat.streaming.runner import StreamingJob
 
@@ -24,7 +24,7 @@ def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the messages that don't decode, with their bytes, and list them with the reason."""
     failures = decode.quarantine_of(decode.decode_messages(room_messages(spark, data_dir)))
-    stored = store(failures, f"{output_folder(spark, output, 'decoding')}/quarantine")
+    stored = store(failures, f"{run_folder(spark, output, 'decoding')}/quarantine")
     value_bytes = F.octet_length("msg_value").cast("bigint")
     return stored.select(*POSITION, "reason", "field_name", value_bytes.alias("value_bytes"))
 
@@ -64,7 +64,7 @@ def schema_versions_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mend the envelopes that break a schema-reading sink, and publish them to a replay folder per topic."""
-    output = output_folder(spark, output, "repair")
+    output = run_folder(spark, output, "repair")
     field_list = schema_usage.load_field_list(read_table(spark, data_dir, "schema_files"))
     repairs = store(repair_envelopes(room_messages(spark, data_dir), field_list), f"{output}/repairs")
     messages = repairs.select("topic", "msg_key", F.col("repaired_value").cast("binary").alias("msg_value"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbeat.operators import beat_shapes, signal_levels, signal_series, user_windows, waveforms
 from wardbeat.plans.inputs import lake_readings
 from wardbeat.settings import ALERT_WINDOW_MS
-from wardbeat.storage import output_folder, store
+from wardbeat.storage import run_folder, store
 
 
 def patient_minute_waveforms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_rollups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each monitor's signal statistics per 10 seconds, minute, hour and day, for charts at any zoom."""
     rollups = signal_series.rollups(lake_readings(spark, data_dir))
-    return store(rollups, f"{output_folder(spark, output, 'signal')}/rollups", "window_s")
+    return store(rollups, f"{run_folder(spark, output, 'signal')}/rollups", "window_s")
 
 
 def signal_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def heart_rate_variability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heart_rate_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of five or more beats above 100 or below 60 a minute, which no voltage threshold sees."""
-    return waveforms.rate_episodes(waveforms.heartbeats(lake_readings(spark, data_dir)))
+    return waveforms.rate_episodes(lake_readings(spark, data_dir))
 
 
 def mains_interference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from wardbeat import storage
 from wardbeat.functions import object_names as names
+from wardbeat.functions.columns import ColumnOrName, repeat_rows
 from wardbeat.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
 from wardbeat.sources.batch_tables import BatchTable
-from wardbeat.sources.checksums import MAX_ROWS_PER_FILE, file_checksums, relative_file
+from wardbeat.sources.checksums import MAX_ROWS_PER_FILE, file_checksums, relative_file, streamed_checksums
 
 _DATA_SCHEMA = f"{ARCHIVE_SCHEMA}, window_end string, archive_day date"
 _LISTING_SCHEMA = (
     "object_name string, object_key string, window_end string, file string, "
     "row_count bigint, min_signal float, max_signal float"
 )
-_TAGS_TYPE = "struct<patient_id: string, timestamp: string, data_type: string>"
-_PROTECTION_SCHEMA = f"md5 string, md5_line string, sidecar_name string, tags {_TAGS_TYPE}, sidecar_tags {_TAGS_TYPE}"
+TAGS_TYPE = "struct<patient_id: string, timestamp: string, data_type: string>"
+_PROTECTION_SCHEMA = f"md5 string, md5_line string, sidecar_name string, tags {TAGS_TYPE}, sidecar_tags {TAGS_TYPE}"
 
 # A data file's path below the archive has three parts: batch, day and name.
 _FILE_DEPTH = 3
@@ -36,55 +37,67 @@ _LARGE_FILE_ROWS = MAX_ROWS_PER_FILE // 4
 
 @dataclass(frozen=True)
 class ArchiveLayout:
-    """By which column objects are filed, how they are named, and whether they get checksums and tags."""
+    """By which column objects are filed, how they are named, and whether they get checksums and tags.
+
+    Objects of the same name are kept apart if they differ in one of the text columns of `scope`.
+    """
 
     key: str
-    object_name: Callable[[str, str], Column]
+    object_name: Callable[[ColumnOrName, ColumnOrName], Column]
     protected: bool
+    scope: tuple[str, ...] = ()
 
 
 BY_PATIENT = ArchiveLayout("patient_id", names.nested_name, protected=True)
 BY_MONITOR = ArchiveLayout("monitor_id", names.flat_name, protected=False)
 
 
+def _in_own_tasks(readings: DataFrame, window: list[str], n_windows: int) -> DataFrame:
+    """Deal huge windows out sparsely, so that they seldom share a task. Their equal readings travel as one row."""
+    # Grouping would turn -0.0 into 0.0, so the signal is grouped as text.
+    counted = readings.withColumn("ecg_signal", F.col("ecg_signal").cast("string")).groupBy(*readings.columns).count()
+    dealt = counted.withColumn("ecg_signal", F.col("ecg_signal").cast("float")).repartition(8 * n_windows, *window)
+    return repeat_rows(dealt, "count")
+
+
 class WindowArchive:
     """An archive folder, created if it is absent."""
 
     def __init__(self, spark: SparkSession, path: str, layout: ArchiveLayout = BY_PATIENT) -> None:
         self.spark = spark
         self.layout = layout
+        scope = "".join(f", {name} string" for name in layout.scope)
         manifest_schema = f"{_LISTING_SCHEMA}, {_PROTECTION_SCHEMA}" if layout.protected else _LISTING_SCHEMA
-        self.manifest = BatchTable(spark, f"{path}/manifest", manifest_schema, keeps_empty=True)
-        self.data = BatchTable(spark, f"{path}/data", _DATA_SCHEMA, "archive_day", MAX_ROWS_PER_FILE)
+        self.manifest = BatchTable(spark, f"{path}/manifest", manifest_schema + scope, keeps_empty=True)
+        self.data = BatchTable(spark, f"{path}/data", _DATA_SCHEMA + scope, ["archive_day"])
         storage.make_folder(spark, self.data.path)
 
-    def write(self, chunks: DataFrame, batch_id: int) -> int:
+    def write(self, readings: DataFrame, batch_id: int) -> int:
         """Store closed windows, then list their objects, and return the number of readings. Safe to repeat.
 
-        A row of `chunks` has a key, window_end, archive_day, a `chunk` number, and some of that window's `readings`.
+        `readings` have the archive columns, window_end and archive_day. An object is never split between files.
         """
-        window = ["archive_day", self.layout.key, "window_end"]
-        sizes = chunks.groupBy(*window).agg(F.sum(F.size("readings")).alias("row_count"))
-        row_count, largest = sizes.agg(F.sum("row_count"), F.max("row_count")).first()
+        window = ["archive_day", *self.layout.scope, self.layout.key, "window_end"]
+        readings = readings.select(*dict.fromkeys([*window, *ARCHIVE_COLUMNS]))
+        sizes = readings.groupBy(*window).count()
+        is_overfull = F.col("count") > _LARGE_FILE_ROWS
+        row_count, n_overfull = sizes.agg(F.sum("count"), F.count_if(is_overfull)).first()
         if not row_count:
             return 0
-        part = F.lit(0)
-        if largest > _LARGE_FILE_ROWS:
+        tasks = self._tasks_for(row_count)
+        dealt = readings.repartition(tasks, *window)
+        if n_overfull:
             # A stuck clock has overfilled a window. There are fewer such windows than files, so they can be broadcast.
-            chunks = chunks.join(F.broadcast(sizes.where(F.col("row_count") > _LARGE_FILE_ROWS)), window, "left")
-            part = F.pmod(F.hash("chunk"), F.ceil(F.col("row_count") / _LARGE_FILE_ROWS))
-        readings = chunks.repartition(self._tasks_for(row_count), *window, part).select(*window, F.inline("readings"))
-        self.data.write(readings.sortWithinPartitions(*window), batch_id)
-        self.manifest.write(self._describe(batch_id), batch_id)
+            overfull = F.broadcast(sizes.where(is_overfull))
+            dealt = readings.join(overfull, window, "left_anti").repartition(tasks, *window)
+            dealt = dealt.union(_in_own_tasks(readings.join(overfull, window, "left_semi"), window, n_overfull))
+        self.data.write(dealt.sortWithinPartitions(*window), batch_id)
+        self.manifest.write(self._describe(batch_id, streamed_checksums if n_overfull else file_checksums), batch_id)
         return row_count
 
     def objects(self) -> DataFrame:
-        """One manifest row per object. An object too large for one file is shown with the first of its files."""
-        entries = self.manifest.read()
-        totals = {"row_count": F.sum, "min_signal": F.min, "max_signal": F.max}
-        details = F.min_by(F.struct(*entries.drop("object_name", *totals).columns), "file").alias("details")
-        merged = [total(name).alias(name) for name, total in totals.items()]
-        return entries.groupBy("object_name").agg(details, *merged).select("object_name", "details.*", *totals)
+        """One manifest row per object."""
+        return self.manifest.read()
 
     def readings(self) -> DataFrame:
         """Every archived reading, with its object_name and window_end."""
@@ -104,7 +117,8 @@ class WindowArchive:
     def verify(self) -> DataFrame:
         """Hash the files again and compare with the manifest: file, status, objects, expected_md5, actual_md5."""
         listed = self.manifest.read().groupBy("file", F.col("md5").alias("expected_md5")).count()
-        found = file_checksums(self.spark, self.data.path, _FILE_DEPTH).withColumnRenamed("md5", "actual_md5")
+        found = streamed_checksums(self.spark, self.data.folders(), _FILE_DEPTH)
+        found = found.withColumnRenamed("md5", "actual_md5")
         status = names.checksum_status(F.col("expected_md5"), F.col("actual_md5"), F.col("count").isNotNull())
         return listed.join(found, "file", "full").select(
             "file", status.alias("status"), F.coalesce("count", F.lit(0)).alias("objects"), "expected_md5", "actual_md5"
@@ -114,11 +128,13 @@ class WindowArchive:
         busy_cores = min(self.spark.sparkContext.defaultParallelism, row_count // _SMALL_FILE_ROWS)
         return max(1, busy_cores, math.ceil(row_count / _LARGE_FILE_ROWS))
 
-    def _describe(self, batch_id: int) -> DataFrame:
+    def _describe(self, batch_id: int, checksums: Callable[..., DataFrame]) -> DataFrame:
         folder = self.data.batch_path(batch_id)
-        stored = self.spark.read.schema(_DATA_SCHEMA).parquet(folder).withColumn("file", relative_file(_FILE_DEPTH))
         objects = (
-            stored.groupBy(F.col(self.layout.key).alias("object_key"), "window_end", "file")
+            self.spark.read.schema(self.data.schema)
+            .parquet(folder)
+            .withColumn("file", relative_file(_FILE_DEPTH))
+            .groupBy(F.col(self.layout.key).alias("object_key"), "window_end", "file", *self.layout.scope)
             .agg(
                 F.count("*").alias("row_count"),
                 F.min("ecg_signal").alias("min_signal"),
@@ -128,10 +144,10 @@ class WindowArchive:
         )
         if not self.layout.protected:
             return objects
-        return objects.join(file_checksums(self.spark, folder, _FILE_DEPTH), "file").withColumns(
+        return objects.join(checksums(self.spark, [folder], _FILE_DEPTH), "file").withColumns(
             {
                 "sidecar_name": names.sidecar_name(),
-                "tags": names.object_tags("object_key", "window_end", names.SIGNAL_TAG).cast(_TAGS_TYPE),
-                "sidecar_tags": names.object_tags("object_key", "window_end", names.CHECKSUM_TAG).cast(_TAGS_TYPE),
+                "tags": names.object_tags("object_key", "window_end", names.SIGNAL_TAG).cast(TAGS_TYPE),
+                "sidecar_tags": names.object_tags("object_key", "window_end", names.CHECKSUM_TAG).cast(TAGS_TYPE),
             }
         )

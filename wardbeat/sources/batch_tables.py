@@ -1,11 +1,15 @@
-"""Parquet tables that are written batch by batch, safely under retries.
+"""Parquet tables that are written batch by batch, safely under retries and on object stores.
 
-A batch is written to a hidden folder and then renamed to `batch_id=<n>`. Readers therefore see all of it or none,
-a batch that Spark repeats after a crash is recognised by its folder, and nothing published is ever overwritten.
+Each attempt at a batch writes in place, into a new folder `batch=<n>-<random>`. It takes effect when the small marker
+`_commits/<n>` names that folder. No folder is ever renamed, readers see all of a batch or none, a batch that Spark
+repeats after a crash is recognised by its marker, and nothing published is ever overwritten.
 """
 
-from collections.abc import Callable, Collection
+import json
+from collections import Counter, deque
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +21,24 @@ from wardbeat.functions.times import DAY_MS, window_number
 
 DAY_SLOTS = 1024
 
+_FOLDER_PREFIX = "batch="
+
+# Hadoop's second algorithm lets each task move its own files into place, where the first renames whole folders.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "compression": "snappy",
+}
+
 
 def day_slot(ms: ColumnOrName) -> Column:
     """The day of an instant on a ring of slots, so that even senseless times make a bounded number of folders."""
     return F.pmod(window_number(ms, DAY_MS), F.lit(DAY_SLOTS)).cast("int")
 
 
-def _folder_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table. It is an ordinary partitioned Parquet folder that any engine can read.
+    """An append-only table with one writer.
 
     A batch without rows leaves no trace, unless the table `keeps_empty` ones as proof that a run has ended.
     """
@@ -37,81 +46,137 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: str
-    partition_by: str | None = None
+    partition_by: Sequence[str] = ()
     rows_per_file: int = 0
     keeps_empty: bool = False
 
-    def batch_path(self, batch_id: int) -> str:
-        """The folder of one batch."""
-        return f"{self.path}/batch_id={batch_id}"
-
     def has(self, batch_id: int) -> bool:
         """Whether the batch is published."""
-        return storage.exists(self.spark, self.batch_path(batch_id))
+        return storage.exists(self.spark, self.marker_path(batch_id))
 
-    def next_batch_id(self) -> int:
-        """One more than the last published batch; 0 for a new table."""
-        folders = storage.glob(self.spark, f"{self.path}/batch_id=*")
-        return max((int(_folder_value(folder)) for folder in folders), default=-1) + 1
+    def marker_path(self, batch_id: int) -> str:
+        """The file that publishes a batch."""
+        return f"{self.path}/_commits/{batch_id}"
 
-    def write(self, rows: DataFrame, batch_id: int, partitions: Collection[object] = ()) -> bool:
-        """Publish a batch unless that was done before, and tell whether it exists now.
+    def batch_path(self, batch_id: int) -> str:
+        """The folder of a published batch."""
+        return f"{self.path}/{self._marker(batch_id)['folder']}"
 
-        `partitions` get a folder even if no row falls into them.
-        """
-        if self.has(batch_id):
-            self._confirm_repeat(rows, batch_id)
+    def note(self, batch_id: int) -> Any:
+        """What the writer noted in a batch's marker; None if there is no such batch."""
+        return self._marker(batch_id)["note"] if self.has(batch_id) else None
+
+    def batch_ids(self) -> list[int]:
+        """The published batches, in order."""
+        return sorted(int(name) for name in storage.list_names(self.spark, f"{self.path}/_commits") if name.isdigit())
+
+    def next_batch_id(self) -> int:
+        """One more than the last published batch; 0 for a new table."""
+        return max(self.batch_ids(), default=-1) + 1
+
+    def folders(self) -> list[str]:
+        """The folders of all published batches. A marker is opened only if a crash has left several attempts."""
+        published = set(self.batch_ids())
+        names = [name for name in storage.list_names(self.spark, self.path) if name.startswith(_FOLDER_PREFIX)]
+        batch_of = {name: int(name.removeprefix(_FOLDER_PREFIX).partition("-")[0]) for name in names}
+        attempts = Counter(batch_of.values())
+        return [
+            f"{self.path}/{name}"
+            for name, batch_id in batch_of.items()
+            if batch_id in published and (attempts[batch_id] == 1 or self._marker(batch_id)["folder"] == name)
+        ]
+
+    def stage(self, rows: DataFrame, batch_id: int) -> "Attempt":
+        """Store a batch's rows without publishing them."""
+        attempt = Attempt(self, batch_id)
+        writer = rows.select(*self._columns).write.options(**_WRITE_OPTIONS, maxRecordsPerFile=self.rows_per_file)
+        try:
+            writer.parquet(attempt.path, partitionBy=list(self.partition_by))
+        except Exception:
+            attempt.discard()
+            raise
+        return attempt
+
+    def write(self, rows: DataFrame, batch_id: int) -> bool:
+        """Publish a batch unless that was done before, and tell whether it exists now."""
+        if self._is_repeat(rows, batch_id):
             return True
-        staging = storage.WorkFolder(self.spark, f"{self.path}/_staging", "batch")
-        layout = [self.partition_by] if self.partition_by else []
-        staged = storage.store(rows.select(*self._columns), staging.path, *layout, rows_per_file=self.rows_per_file)
-        for value in partitions:
-            storage.make_folder(self.spark, f"{staging.path}/{self.partition_by}={value}")
-        if not self.keeps_empty and self._is_empty(staged, staging.path):
-            staging.discard()
+        attempt = self.stage(rows, batch_id)
+        if not self.keeps_empty and attempt.is_empty():
+            attempt.discard()
             return False
-        storage.move_folder(self.spark, staging.path, self.batch_path(batch_id))
+        attempt.commit()
         return True
 
     def read(self) -> DataFrame:
         """All rows, with the `batch_id` that brought each."""
-        return self._read_folders([self.path] if storage.exists(self.spark, self.path) else [])
+        return self.read_folders(self.folders())
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
-        return self._read_folders([self.batch_path(batch_id)] if self.has(batch_id) else []).drop("batch_id")
+        return self.read_folders([self.batch_path(batch_id)] if self.has(batch_id) else []).drop("batch_id")
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The table as a batch found it, which stays the same when that batch is repeated."""
-        return self.read().where(F.col("batch_id") < batch_id).drop("batch_id")
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """As `read`, for some of the table's folders."""
+        if not folders:
+            return storage.empty_table(self.spark, f"{self.schema}, batch_id bigint")
+        rows = self.spark.read.schema(f"{self.schema}, batch string").option("basePath", self.path).parquet(*folders)
+        return rows.selectExpr(*self._columns, "bigint(substring_index(batch, '-', 1)) AS batch_id")
 
     @property
     def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    def _is_empty(self, staged: DataFrame, folder: str) -> bool:
-        if self.partition_by:
-            return not storage.glob(self.spark, f"{folder}/{self.partition_by}=*")
-        return staged.isEmpty()
+        return [f"`{name}`" for name in StructType.fromDDL(self.schema).names]
 
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        schema = f"{self.schema}, batch_id bigint"
-        if not folders:
-            return storage.empty_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.select(*self._columns, "batch_id")
+    def _marker(self, batch_id: int) -> dict[str, Any]:
+        return json.loads(storage.read_text(self.spark, self.marker_path(batch_id)))
 
-    def _confirm_repeat(self, rows: DataFrame, batch_id: int) -> None:
-        """Run a repeated batch, which a stateful stream needs, and catch a folder that was only partly moved."""
+    def _is_repeat(self, rows: DataFrame, batch_id: int) -> bool:
+        """Run a repeated batch, which a stateful stream needs, and refuse one that differs from what is stored."""
+        if not self.has(batch_id):
+            return False
         offered, stored = rows.count(), self.read_batch(batch_id).count()
         if offered != stored:
             raise RuntimeError(f"{self.batch_path(batch_id)} holds {stored} rows, but its repeat has {offered}")
+        return True
+
+
+class Attempt:
+    """One try at writing a batch, which no reader sees until it is committed."""
+
+    def __init__(self, table: BatchTable, batch_id: int) -> None:
+        self._table, self._batch_id = table, batch_id
+        self._made = [storage.work_folder(table.spark, table.path, f"{_FOLDER_PREFIX}{batch_id}")]
+        self.path = self._made[0].path
+        self.name = self.path.rpartition("/")[2]
+
+    def rows(self) -> DataFrame:
+        """What was written."""
+        return self._table.read_folders([self.path]).drop("batch_id")
+
+    def parts(self) -> list[str]:
+        """The names of the files or partition folders that were written."""
+        return [name for name in storage.list_names(self._table.spark, self.path) if not name.startswith(("_", "."))]
+
+    def is_empty(self) -> bool:
+        """Whether no row was written. Of the tasks that have none, only the first leaves a file."""
+        return all(name.startswith("part-00000-") for name in self.parts()) and self.rows().isEmpty()
+
+    def commit(self, note: Any = None) -> None:
+        """Publish the batch, together with a small `note` that JSON can express."""
+        marker = json.dumps({"folder": self.name, "note": note})
+        self._made.append(storage.publish_text(self._table.spark, self._table.marker_path(self._batch_id), marker))
+
+    def discard(self) -> None:
+        """Remove all that this attempt has made, its marker first."""
+        for made in reversed(self._made):
+            made.discard()
 
 
 @dataclass(frozen=True)
 class VersionedTable(BatchTable):
-    """A partitioned table in which a batch supersedes the partitions it writes and leaves the others alone.
+    """A table with one partition column, in which a batch supersedes the partitions it writes and leaves the others.
 
+    Each marker lists the current version of every partition, so finding them costs the same however old the table is.
     A partition is written in up to `lanes` parts side by side, and Spark splits any that is still large.
     """
 
@@ -119,9 +184,9 @@ class VersionedTable(BatchTable):
 
     def current(self, partitions: Collection[object] | None = None, before: int | None = None) -> DataFrame:
         """The newest version of the given partitions, or of all; with `before`, as that batch found them."""
-        newest = self._newest_folders(before)
-        wanted = newest.keys() if partitions is None else newest.keys() & {str(value) for value in partitions}
-        return self._read_folders([newest[value] for value in sorted(wanted)]).drop("batch_id")
+        versions = self._versions(self.next_batch_id() if before is None else before)
+        wanted = versions.keys() if partitions is None else versions.keys() & self._folder_names(partitions)
+        return self.read_folders([f"{self.path}/{versions[name]}/{name}" for name in sorted(wanted)]).drop("batch_id")
 
     def upsert(self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> list[object]:
         """Rewrite the partitions that `changes` touch, and return those.
@@ -130,33 +195,63 @@ class VersionedTable(BatchTable):
         """
         with storage.cached(changes):
             touched = self.partitions_of(changes)
-            if touched:
-                stored = self.current(touched, before=batch_id)
-                self.write(merge(stored.unionByName(changes, allowMissingColumns=True)), batch_id, touched)
+            stored = self.current(touched, before=batch_id)
+            self.write(merge(stored.unionByName(changes, allowMissingColumns=True)), batch_id, touched)
         return touched
 
     def write(self, rows: DataFrame, batch_id: int, partitions: Collection[object] = ()) -> bool:
-        """Publish new versions, in few files per partition."""
+        """Publish new versions, in few files per partition. `partitions` are superseded even if they get no row."""
         in_lanes = rows.withColumn("_lane", F.spark_partition_id() % self.lanes)
-        return super().write(in_lanes.hint("rebalance", self.partition_by, "_lane"), batch_id, partitions)
+        return self.write_unshuffled(in_lanes.hint("rebalance", *self.partition_by, "_lane"), batch_id, partitions)
 
-    def write_unshuffled(self, rows: DataFrame, batch_id: int) -> bool:
+    def write_unshuffled(self, rows: DataFrame, batch_id: int, partitions: Collection[object] = ()) -> bool:
         """`write` for rows that already lie together by partition, as those of `current` do."""
-        return super().write(rows, batch_id)
+        if not self._is_repeat(rows, batch_id):
+            attempt, superseded = self.stage(rows, batch_id), self._folder_names(partitions)
+            kept = {name: folder for name, folder in self._versions(batch_id).items() if name not in superseded}
+            attempt.commit(kept | dict.fromkeys(attempt.parts(), attempt.name))
+        return True
 
     def partitions_of(self, rows: DataFrame) -> list[object]:
         """The partitions into which the rows fall."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+        return [row[0] for row in rows.select(*self.partition_by).distinct().collect()]
 
     def superseded_folders(self) -> list[str]:
         """Old versions that neither readers nor a repeat of the last batch need, for housekeeping to remove."""
-        needed = {*self._newest_folders(None).values(), *self._newest_folders(self.next_batch_id() - 1).values()}
-        return [folder for _, folder in self._versions() if folder not in needed]
+        end = self.next_batch_id()
+        versions = [*self._versions(end - 1).items(), *self._versions(end).items()]
+        needed = {f"{self.path}/{folder}/{name}" for name, folder in versions}
+        stored = [f"{folder}/{name}" for folder in self.folders() for name in storage.list_names(self.spark, folder)]
+        return sorted(set(stored) - needed)
+
+    def _folder_names(self, partitions: Collection[object]) -> set[str]:
+        return {f"{self.partition_by[0]}={value}" for value in partitions}
 
-    def _versions(self) -> list[tuple[int, str]]:
-        folders = storage.glob(self.spark, f"{self.path}/batch_id=*/{self.partition_by}=*")
-        return sorted((int(_folder_value(folder.rpartition("/")[0])), folder) for folder in folders)
+    def _versions(self, before: int) -> dict[str, str]:
+        if self.has(before - 1):
+            return self.note(before - 1)
+        return self.note(max((batch_id for batch_id in self.batch_ids() if batch_id < before), default=-1)) or {}
+
+
+class Snapshots:
+    """What each batch of a stream hands on to the next: some rows and a note.
+
+    A batch that is repeated needs the snapshot before it, so of those that this object saves, the last two are kept.
+    """
 
-    def _newest_folders(self, before: int | None) -> dict[str, str]:
-        versions = self._versions()
-        return {_folder_value(folder): folder for batch_id, folder in versions if before is None or batch_id < before}
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.table = BatchTable(spark, path, schema)
+        self._saved: deque[Attempt] = deque()
+
+    def save(self, rows: DataFrame, batch_id: int, note: Any = None) -> DataFrame:
+        """Save a batch's snapshot unless that was done before, and return its rows."""
+        if not self.table.has(batch_id):
+            self._saved.append(self.table.stage(rows, batch_id))
+            self._saved[-1].commit(note)
+            if len(self._saved) > 2:
+                self._saved.popleft().discard()
+        return self.table.read_batch(batch_id)
+
+    def before(self, batch_id: int | None = None) -> DataFrame:
+        """The rows that a batch, by default the next one, starts from."""
+        return self.table.read_batch((self.table.next_batch_id() if batch_id is None else batch_id) - 1)

@@ -6,7 +6,8 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType, SubTreeFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +21,8 @@ from wardbeat.sources.tables import read_table, spread
 ship_with_tasks(__name__)
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY_SCHEMA = "object_name string, modified_ts timestamp, is_folder boolean"
+_BATCH_BYTES = 16 << 20
 
 
 def recorded_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,19 +30,41 @@ def recorded_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "archive_objects"), "object_name")
 
 
-def read_bucket(spark: SparkSession, root: str) -> DataFrame:
-    """The files below `root`, such as `s3a://bucket`, in `OBJECT_SCHEMA`.
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """An absolute path as Hadoop spells it, for Arrow, which takes its credentials from the executor's environment."""
+    return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+
+
+def list_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """The object_name and modified_ts of every file below `root`, such as `s3a://bucket`.
 
-    Hadoop's file systems show no tags, so those are null. Spark passes over empty files and names that begin with
-    '_' or '.'.
+    The executors do the listing, each for some of the top folders. Spark's own would gather it in one process, and
+    pass over empty files and names that begin with '_' or '.'.
     """
-    return _as_objects(spark.read.format("binaryFile").load(root, recursiveFileLookup=True), root)
+    root, tasks = storage.absolute(spark, root), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    start = storage.one_row(spark).selectExpr("'' object_name", "timestamp(NULL) modified_ts", "true is_folder")
+    top = start.mapInArrow(partial(_open_folders, root=root, recursive=False), _ENTRY_SCHEMA)
+    below = top.repartition(tasks, "object_name").mapInArrow(partial(_open_folders, root=root), _ENTRY_SCHEMA)
+    return below.where(~F.col("is_folder")).drop("is_folder").repartition(tasks, "object_name")
+
+
+def read_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """All files of `list_bucket` in `OBJECT_SCHEMA`. File systems show no tags, so those are null."""
+    fetch = partial(_fetch, root=storage.absolute(spark, root))
+    files = list_bucket(spark, root).mapInArrow(fetch, "object_name string, modified_ts timestamp, object_bytes binary")
+    return files.select("*", no_tags())
 
 
 def stream_bucket(spark: SparkSession, root: str) -> DataFrame:
-    """`read_bucket` as a stream of the files as they appear."""
+    """The files below `root` as they appear, but for the empty and hidden ones that Spark's file source passes over."""
     files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).load(root, recursiveFileLookup=True)
-    return _as_objects(files, root)
+    prefix = storage.absolute(spark, root).rstrip("/") + "/"
+    return files.select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("object_name"),
+        F.col("modificationTime").alias("modified_ts"),
+        F.col("content").alias("object_bytes"),
+        no_tags(),
+    )
 
 
 def bucket_readings(spark: SparkSession, root: str, skip_broken: bool = False) -> DataFrame:
@@ -53,15 +78,14 @@ def bucket_readings(spark: SparkSession, root: str, skip_broken: bool = False) -
     return reader.parquet(root, recursiveFileLookup=True, pathGlobFilter=f"*{DATA_SUFFIX}")
 
 
-def write_bucket(objects: DataFrame, root: str) -> int:
-    """Let the executors store each object as a file below `root`, and return how many were new.
+def upload(objects: DataFrame, root: str) -> DataFrame:
+    """A plan that stores each object as a file below `root`, in each task's order, and then lists it with `is_new`.
 
     An object that exists is left alone, so a repeated task or run changes nothing. Tags are passed on as object
-    metadata, which only some stores keep. Arrow does the writing, with the credentials in the executors' environment.
+    metadata, which only some stores keep.
     """
-    uri = quote(storage.absolute(objects.sparkSession, root), safe=":/@").replace("s3a://", "s3://", 1)
-    files = objects.select("object_name", "object_bytes", "tags")
-    return files.mapInArrow(partial(_put_all, uri=uri), "is_new boolean").where("is_new").count()
+    put_all = partial(_put_all, root=storage.absolute(objects.sparkSession, root))
+    return objects.mapInArrow(put_all, f"{objects.drop('object_bytes').schema.toDDL()}, is_new boolean")
 
 
 def no_tags() -> Column:
@@ -88,17 +112,34 @@ def _put(system: FileSystem, base: str, object_name: str, object_bytes: bytes, t
     return True
 
 
-def _put_all(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    system, base = FileSystem.from_uri(uri)
+def _put_all(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    system, base = arrow_location(root)
     for batch in batches:
-        yield pa.record_batch({"is_new": pa.array([_put(system, base, **row) for row in batch.to_pylist()], "bool")})
+        files = batch.select(["object_name", "object_bytes", "tags"]).to_pylist()
+        is_new = [_put(system, base, **file) for file in files]
+        yield batch.drop_columns("object_bytes").append_column("is_new", pa.array(is_new, pa.bool_()))
 
 
-def _as_objects(files: DataFrame, root: str) -> DataFrame:
-    prefix = storage.absolute(files.sparkSession, root).rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("object_name"),
-        F.col("modificationTime").alias("modified_ts"),
-        F.col("content").alias("object_bytes"),
-        no_tags(),
-    )
+def _open_folders(batches: Iterable[pa.RecordBatch], root: str, recursive: bool = True) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what it holds."""
+    system, base = arrow_location(root)
+    bucket = SubTreeFileSystem(base, system)
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        for folder in batch.filter(batch["is_folder"])["object_name"].to_pylist():
+            found = bucket.get_file_info(FileSelector(folder, recursive=recursive))
+            entries = [(entry.path, entry.mtime, entry.type == FileType.Directory) for entry in found]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(batch.schema)))
+
+
+def _fetch(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    system, base = arrow_location(root)
+    for batch in batches:
+        contents, size = [], 0
+        for fetched, name in enumerate(batch["object_name"].to_pylist(), start=1):
+            with system.open_input_stream(f"{base}/{name}", compression=None) as stream:
+                contents.append(stream.read())
+            size += len(contents[-1])
+            if size >= _BATCH_BYTES or fetched == batch.num_rows:
+                yield batch[fetched - len(contents) : fetched].append_column("object_bytes", pa.array(contents))
+                contents, size = [], 0

@@ -1,9 +1,16 @@
 """MD5 checksums of the Parquet files that a job has written, computed by the executors."""
 
+import hashlib
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbeat.functions.columns import evaluate_once
 from wardbeat.functions.object_names import checksum_line
+from wardbeat.sources.bucket import arrow_location
+from wardbeat.storage import empty_table
 
 CHECKSUM_SCHEMA = "file string, md5 string, md5_line string"
 
@@ -16,8 +23,29 @@ def relative_file(depth: int) -> Column:
     return F.substring_index("_metadata.file_path", "/", -depth)
 
 
-def file_checksums(spark: SparkSession, folder: str, depth: int = 1) -> DataFrame:
-    """One row in `CHECKSUM_SCHEMA` per Parquet file below `folder`; `file` is as in `relative_file`."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.parquet", recursiveFileLookup=True)
-    digests = files.select(relative_file(depth).alias("file"), F.md5("content").alias("md5"))
-    return digests.withColumn("md5_line", checksum_line("md5", "file"))
+def _checksums(spark: SparkSession, folders: Sequence[str], depth: int, md5: Column) -> DataFrame:
+    if not folders:
+        return empty_table(spark, CHECKSUM_SCHEMA)
+    files = spark.read.format("binaryFile").load(list(folders), pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    digests = evaluate_once(files.withColumn("file", relative_file(depth)), "md5", md5)
+    return digests.select("file", "md5", checksum_line("md5", "file").alias("md5_line"))
+
+
+def file_checksums(spark: SparkSession, folders: Sequence[str], depth: int = 1) -> DataFrame:
+    """One row in `CHECKSUM_SCHEMA` per Parquet file below `folders`; `file` is as in `relative_file`."""
+    return _checksums(spark, folders, depth, F.md5("content"))
+
+
+def streamed_checksums(spark: SparkSession, folders: Sequence[str], depth: int = 1) -> DataFrame:
+    """`file_checksums` for files of any size, which Arrow reads piece by piece."""
+
+    def digest(path: str) -> str:
+        system, name = arrow_location(path)
+        with system.open_input_stream(name, compression=None) as stream:
+            return hashlib.file_digest(stream, "md5").hexdigest()
+
+    @F.arrow_udf("string")
+    def digests(paths: pa.Array) -> pa.Array:
+        return pa.array(map(digest, paths.to_pylist()), pa.string())
+
+    return _checksums(spark, folders, depth, digests("path"))

@@ -1,10 +1,13 @@
 """The relational alert table: in a database that is reached over JDBC, or in Spark's own catalog."""
 
 import logging
+import secrets
+from bisect import bisect
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
+from itertools import accumulate, pairwise
 from operator import or_
 from typing import Protocol
 from uuid import NAMESPACE_URL, uuid4, uuid5
@@ -16,14 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbeat import storage
+from wardbeat.functions.times import DAY_MS
 from wardbeat.operators.alert_messages import ALERT_ROW_SCHEMA
 from wardbeat.schemas import ALERT_TOPIC, POSITION
 from wardbeat.session import is_local
-from wardbeat.sources.batch_tables import day_slot
+from wardbeat.sources.batch_tables import BatchTable, day_slot
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.wardbeat.jdbc.url"
+LOGIN_SETTINGS = {"user": "spark.wardbeat.jdbc.user", "password": "spark.wardbeat.jdbc.password"}
 
 Span = tuple[int, int]
 
@@ -33,13 +38,22 @@ _INSERT_ATTEMPTS = 3
 # Time comes first so that the index also serves range scans, and suits a table that is partitioned by time.
 _UNIQUE_COLUMNS = ("start_ms", *POSITION)
 
+# An embedded database lives no longer than this process, so a password of the process's own serves it.
+_EMBEDDED_LOGIN = {"user": "wardbeat", "password": secrets.token_hex()}
+
 
 class AlertTable(Protocol):
     """A table with one row per alert message, in `ALERT_ROW_SCHEMA`."""
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+
     def create_if_missing(self) -> None:
         """Create the table unless it exists."""
 
+    def delete(self, alerts: DataFrame) -> None:
+        """Delete exactly these alerts, all at once."""
+
     def insert_new(self, alerts: DataFrame) -> None:
         """Insert the alerts whose message isn't in the table yet."""
 
@@ -66,17 +80,37 @@ class AlertDatabase:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        with self._connection() as connection:
+            return connection.getMetaData().getTables(None, None, self._stored_name(connection), None).next()
+
     def create_if_missing(self) -> None:
         """Create the table, in the database's own types, and the unique index that refuses a message twice."""
-        writer = storage.empty_table(self.spark, ALERT_ROW_SCHEMA).write.format("jdbc").options(**self._options)
-        writer.option("createTableColumnTypes", "topic VARCHAR(249)").mode("ignore").save()
-        with closing(_connect(self.spark, self.url, self.properties)) as connection:
-            catalog = connection.getMetaData()
-            stored_name = self.table.upper() if catalog.storesUpperCaseIdentifiers() else self.table
-            if not catalog.getIndexInfo(None, None, stored_name, True, True).next():
-                columns = ", ".join(_quoted(connection, column) for column in _UNIQUE_COLUMNS)
-                statement = f"CREATE UNIQUE INDEX {self.table}_message ON {self.table} ({columns})"
-                connection.createStatement().executeUpdate(statement)
+        self._create(storage.empty_table(self.spark, ALERT_ROW_SCHEMA))
+        with self._connection() as connection:
+            if not connection.getMetaData().getIndexInfo(None, None, self._stored_name(connection), True, True).next():
+                self._create_index(connection, "UNIQUE INDEX")
+
+    def delete(self, alerts: DataFrame) -> None:
+        """Delete exactly these alerts in one statement. The executors first put their keys into a scratch table."""
+        spans = _spans_of(alerts)
+        if not spans:
+            return
+        keys = replace(self, table=f"wardbeat_{uuid4().hex}")
+        with self._connection() as connection:
+            columns = [_quoted(connection, column) for column in _UNIQUE_COLUMNS]
+            in_span = f"{columns[0]} BETWEEN {min(low for low, _ in spans)} AND {max(high for _, high in spans)}"
+            is_same = " AND ".join(f"{keys.table}.{column} = {self.table}.{column}" for column in columns)
+            try:
+                keys._create(alerts.select(*_UNIQUE_COLUMNS))
+                keys._create_index(connection, "INDEX")
+                connection.createStatement().executeUpdate(
+                    f"DELETE FROM {self.table} WHERE {in_span} AND EXISTS (SELECT 1 FROM {keys.table} WHERE {is_same})"
+                )
+            finally:
+                if keys.exists():
+                    connection.createStatement().executeUpdate(f"DROP TABLE {keys.table}")
 
     def insert_new(self, alerts: DataFrame) -> None:
         """Insert the alerts whose message isn't in the table yet.
@@ -99,12 +133,33 @@ class AlertDatabase:
                 log.warning("attempt %d to insert into %s failed; inserting what is still missing", attempt, self.table)
 
     def read(self) -> DataFrame:
-        """The whole table, read over several connections."""
-        first_ms, last_ms = self._stored_span()
-        reader = self.spark.read.format("jdbc").options(**self._options, numPartitions=self.connections)
-        rows = reader.options(partitionColumn="start_ms", lowerBound=first_ms, upperBound=last_ms).load()
+        """The whole table, read over several connections that get about equally many rows, in whole days."""
+        with self._connection() as connection:
+            start = _quoted(connection, "start_ms")
+            by_day = f"(SELECT {start} AS start_at, FLOOR({start} / {DAY_MS}) AS day_no FROM {self.table}) by_day"
+            days = _numbers(connection, f"SELECT MIN(start_at), COUNT(*) FROM {by_day} GROUP BY day_no ORDER BY 1")
+        totals = list(accumulate(count for _, count in days))
+        shares = [totals[-1] * share // self.connections for share in range(1, self.connections) if days]
+        cuts = sorted({days[bisect(totals, share)][0] for share in shares}) or [0]
+        inner = [f"{start} >= {low} AND {start} < {high}" for low, high in pairwise(cuts)]
+        ranges = [f"{start} < {cuts[0]} OR {start} IS NULL", *inner, f"{start} >= {cuts[-1]}"]
+        rows = self.spark.read.jdbc(self.url, self.table, predicates=ranges, properties=self._transfer)
         return rows.withMetadata("topic", {})
 
+    def _connection(self) -> AbstractContextManager[JavaObject]:
+        return closing(_connect(self.spark, self.url, self.properties))
+
+    def _stored_name(self, connection: JavaObject) -> str:
+        return self.table.upper() if connection.getMetaData().storesUpperCaseIdentifiers() else self.table
+
+    def _create(self, rows: DataFrame) -> None:
+        writer = rows.write.format("jdbc").options(**self._options, numPartitions=self.connections)
+        writer.option("createTableColumnTypes", "topic VARCHAR(249)").mode("ignore").save()
+
+    def _create_index(self, connection: JavaObject, kind: str) -> None:
+        columns = ", ".join(_quoted(connection, column) for column in _UNIQUE_COLUMNS)
+        connection.createStatement().executeUpdate(f"CREATE {kind} {self.table}_message ON {self.table} ({columns})")
+
     @property
     def _options(self) -> dict[str, str]:
         return {"url": self.url, "dbtable": self.table, **self._transfer}
@@ -114,20 +169,11 @@ class AlertDatabase:
         # Without a fetch size, PostgreSQL's client holds a whole result in memory.
         return {"fetchsize": "10000", **self.properties}
 
-    def _stored_span(self) -> Span:
-        """The first and last start_ms, which the database finds in its index; zeros for an empty table."""
-        with closing(_connect(self.spark, self.url, self.properties)) as connection:
-            start = _quoted(connection, "start_ms")
-            result = connection.createStatement().executeQuery(f"SELECT MIN({start}), MAX({start}) FROM {self.table}")
-            with closing(result):
-                result.next()
-                return result.getLong(1), result.getLong(2)
-
     def _read_between(self, spans: list[Span]) -> DataFrame:
         """The rows in the spans, once for each span that holds them."""
-        oldest_ms, newest_ms = self._stored_span()
-        with closing(_connect(self.spark, self.url, self.properties)) as connection:
+        with self._connection() as connection:
             start = _quoted(connection, "start_ms")
+            [(oldest_ms, newest_ms)] = _numbers(connection, f"SELECT MIN({start}), MAX({start}) FROM {self.table}")
         ranges = [f"{start} BETWEEN {low} AND {high}" for low, high in spans if low <= newest_ms and high >= oldest_ms]
         if not ranges:
             return storage.empty_table(self.spark, ALERT_ROW_SCHEMA)
@@ -141,16 +187,21 @@ class CatalogAlertTable:
     def __init__(self, spark: SparkSession, folder: str, table: str = ALERT_TOPIC) -> None:
         self.spark = spark
         self._folder = storage.absolute(spark, folder)
-        self._location = f"{self._folder}/{table}"
+        self._first_location = f"{self._folder}/{table}"
+        self._rewrites = BatchTable(spark, f"{self._folder}/{table}_rewrites", ALERT_ROW_SCHEMA, keeps_empty=True)
         self._namespace = f"wardbeat_{uuid5(NAMESPACE_URL, self._folder).hex}"
         self.name = f"{self._namespace}.{table}"
 
+    def exists(self) -> bool:
+        """Whether the table's folder has been created."""
+        return storage.exists(self.spark, self._location())
+
     def create_if_missing(self) -> None:
         """Register the table, in a namespace of its folder's own. Rows of earlier runs are found again."""
-        storage.make_folder(self.spark, self._location)
+        storage.make_folder(self.spark, self._location())
         self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self._namespace, self._folder])
         statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({ALERT_ROW_SCHEMA}) USING parquet LOCATION ?"
-        self.spark.sql(statement, [self.name, self._location])
+        self.spark.sql(statement, [self.name, self._location()])
 
     def insert_new(self, alerts: DataFrame) -> None:
         """Insert the alerts whose message isn't in the table yet."""
@@ -162,6 +213,15 @@ class CatalogAlertTable:
         """The whole table."""
         return self._fresh(self.spark)
 
+    def delete(self, alerts: DataFrame) -> None:
+        """Write the other rows to a new folder and point the table there. The sink must not run meanwhile."""
+        self._rewrites.write(self.read().join(alerts, list(POSITION), "left_anti"), self._rewrites.next_batch_id())
+        self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [self.name, self._location()])
+
+    def _location(self) -> str:
+        rewrites = self._rewrites.next_batch_id()
+        return self._rewrites.batch_path(rewrites - 1) if rewrites else self._first_location
+
     def _fresh(self, spark: SparkSession) -> DataFrame:
         """A stream inserts through a session of its own, and each session remembers which files it saw."""
         spark.catalog.refreshTable(self.name)
@@ -181,30 +241,60 @@ def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]) -> Ja
     return java.sql.DriverManager.getConnection(url, settings)
 
 
+def _numbers(connection: JavaObject, query: str) -> list[tuple[int, int]]:
+    """The few rows of a query for two integers; null reads as 0."""
+    with closing(connection.createStatement().executeQuery(query)) as result:
+        return [(result.getLong(1), result.getLong(2)) for _ in iter(result.next, False)]
+
+
+def _login(spark: SparkSession) -> dict[str, str]:
+    return {key: value for key, setting in LOGIN_SETTINGS.items() if (value := spark.conf.get(setting, None))}
+
+
 def lasting_alert_table(spark: SparkSession, output: str, table: str = ALERT_TOPIC) -> AlertTable:
-    """The table in the database that `spark.wardbeat.jdbc.url` names, or else a catalog table under `output`."""
-    url = spark.conf.get(URL_SETTING, None)
-    return AlertDatabase(spark, url, table) if url else CatalogAlertTable(spark, f"{output}/tables", table)
+    """The table in the database of the settings `spark.wardbeat.jdbc.*`, or else a catalog table under `output`."""
+    if url := spark.conf.get(URL_SETTING, None):
+        return AlertDatabase(spark, url, table, _login(spark))
+    return CatalogAlertTable(spark, f"{output}/tables", table)
 
 
-def trial_alert_table(spark: SparkSession, output: str) -> AbstractContextManager[AlertTable]:
-    """As `lasting_alert_table`, but a local session without a database tries the JDBC path on an embedded one."""
+def trial_alert_table(spark: SparkSession, output: str, keep: bool) -> AbstractContextManager[AlertTable]:
+    """As `lasting_alert_table`, but a local session without a database tries the JDBC path on an embedded one.
+
+    With `keep`, that database stays for later runs on the same `output`, until the process ends.
+    """
     if is_local(spark) and not spark.conf.get(URL_SETTING, None):
-        return embedded_database(spark)
+        return embedded_database(spark, storage.absolute(spark, output) if keep else None)
     return nullcontext(lasting_alert_table(spark, output))
 
 
+def _end_embedded(database: AlertDatabase, how: str) -> None:
+    """Derby reports a successful 'shutdown' or 'drop' by raising."""
+    with suppress(Py4JJavaError, PySparkException):
+        _connect(database.spark, database.url, {**database.properties, how: "true"})
+
+
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[AlertDatabase]:
-    """A new in-memory Derby database for the length of a `with` block. Executors in other processes can't see it."""
+def embedded_database(spark: SparkSession, name: str | None = None) -> Iterator[AlertDatabase]:
+    """An in-memory Derby database that demands a login. Executors in other processes can't see it.
+
+    One with a `name` is found again under it; one without is dropped at the end of the `with` block.
+    """
     if not is_local(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:alerts_{uuid4().hex}"
-    _connect(spark, url, {"create": "true"}).close()
+    url, login = f"jdbc:derby:memory:{uuid5(NAMESPACE_URL, name) if name else uuid4()}", _EMBEDDED_LOGIN | _login(spark)
+    database = AlertDatabase(spark, url, properties=login)
+    with closing(_connect(spark, url, {**login, "create": "true"})) as connection:
+        if connection.getWarnings() is None:
+            # The database is new. With its first user, it checks logins from its next start on.
+            call = connection.prepareCall("CALL SYSCS_UTIL.SYSCS_CREATE_USER(?, ?)")
+            call.setString(1, login["user"])
+            call.setString(2, login["password"])
+            call.execute()
+            _end_embedded(database, "shutdown")
     try:
-        yield AlertDatabase(spark, url)
+        yield database
     finally:
-        # Derby reports a successful drop by raising.
-        with suppress(Py4JJavaError, PySparkException):
-            _connect(spark, url, {"drop": "true"})
+        if not name:
+            _end_embedded(database, "drop")

@@ -91,7 +91,13 @@ class TopicFolder:
                 "broker_ts": F.current_timestamp(),
             }
         )
-        BatchTable(self.spark, f"{self.path}/publisher={publisher_no}", MESSAGE_SCHEMA, "topic").write(placed, batch_id)
+        # Consumers take any file that they can see, so a batch's files are committed out of sight first.
+        folder = f"{self.path}/publisher={publisher_no}/batch_id={batch_id}"
+        outbox = BatchTable(self.spark, f"{self.path}/_outbox/{publisher_no}", MESSAGE_SCHEMA, ["topic"])
+        if outbox.has(batch_id) or outbox.write(placed, batch_id):
+            committed = outbox.batch_path(batch_id)
+            for topic in storage.list_names(self.spark, committed):
+                storage.move_files(self.spark, f"{committed}/{topic}", f"{folder}/{topic}")
 
 
 def _of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:

@@ -1,11 +1,12 @@
 """The shared file system: folders for a job's output, and tables that cut a long lineage."""
 
+import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,8 +14,12 @@ from pyspark.sql.types import StructType
 from wardbeat.session import is_local
 
 
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,10 +41,15 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
-    system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in `folder`; none if it doesn't exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    # The paths cross from the JVM as one text, since a call for each would take far longer than the listing.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("/\n")
+    return [path.rpartition("/")[2] for path in listing.split("/\n") if path]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -48,11 +58,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished folder its final name, which must be free."""
-    system, location = _locate(spark, source)
-    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that are still in one folder to another, one by one, so that a repeat completes the move."""
+    system, _ = _locate(spark, target)
+    make_folder(spark, target)
+    for name in list_names(spark, source):
+        if not system.rename(*(_locate(spark, f"{folder}/{name}")[1] for folder in (source, target))):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -71,6 +90,13 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     return output or f"{_shared_root(spark)}/{label}-{uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, output: str | None, label: str) -> str:
+    """For a job whose every run is complete in itself: the next free `run=<n>`, from 1, in its `output_folder`."""
+    output = output_folder(spark, output, label)
+    runs = [int(name.removeprefix("run=")) for name in list_names(spark, output) if re.fullmatch(r"run=\d+", name)]
+    return f"{output}/run={max(runs, default=0) + 1}"
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A single row without columns, to select constants from."""
     return spark.range(1, numPartitions=1).select()
@@ -82,22 +108,40 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return one_row(spark).select(*columns).limit(0)
 
 
-class WorkFolder:
-    """A uniquely named new folder. These are the only paths that the library ever removes."""
+class OwnPath:
+    """A file or folder that this run has made. These are the only paths that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent}/{label}-{uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._system, self._location = _locate(spark, path)
 
     def discard(self) -> None:
-        """Remove the folder now."""
+        """Remove it now."""
         self._system.delete(self._location, True)
 
     def discard_at_exit(self) -> None:
-        """Remove the folder when the application ends."""
+        """Remove it when the application ends."""
         self._system.deleteOnExit(self._location)
 
 
+def work_folder(spark: SparkSession, parent: str, label: str) -> OwnPath:
+    """A name that no folder has yet."""
+    return OwnPath(spark, f"{parent}/{label}-{uuid4().hex}")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> OwnPath:
+    """Create a small file that appears whole or not at all. An existing one is refused."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid4().hex}")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+    return OwnPath(spark, path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch on the executors while it is written to several places. Lost parts are computed again."""
@@ -107,17 +151,36 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _computed(rows: DataFrame) -> tuple[DataFrame, OwnPath]:
+    spark = rows.sparkSession
+    folder = work_folder(spark, _shared_root(spark), "step")
+    rows.write.parquet(folder.path)
+    folder.discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path), folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table under `spark.checkpoint.dir`, and read from there.
 
     Unlike a cache, the table survives the loss of executors, and its readers get column pruning and a true size
     for planning joins.
     """
-    spark = rows.sparkSession
-    folder = WorkFolder(spark, _shared_root(spark), "step")
-    rows.write.parquet(folder.path)
-    folder.discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _computed(rows)[0]
+
+
+class LoopState:
+    """`materialize` for the state of a loop: each new table replaces the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: OwnPath | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Compute the next state. The one before can't be read afterwards."""
+        stored, folder = _computed(rows)
+        if self._folder:
+            self._folder.discard()
+        self._folder = folder
+        return stored
 
 
 def store(rows: DataFrame, path: str, *partition_by: str, rows_per_file: int = 0) -> DataFrame:

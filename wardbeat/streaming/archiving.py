@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbeat.functions.times import format_stamp, utc_day, window_number
+from wardbeat.maintenance.export import upload_readings
 from wardbeat.schemas import ARCHIVE_COLUMNS, PARTITION
 from wardbeat.settings import DEFAULT_SETTINGS, WardSettings
-from wardbeat.sources.archive import BY_PATIENT, ArchiveLayout, WindowArchive
-from wardbeat.storage import cached
+from wardbeat.sources.archive import BY_PATIENT, TAGS_TYPE, ArchiveLayout, WindowArchive
+from wardbeat.sources.batch_tables import BatchTable
+from wardbeat.storage import cached, make_folder
 from wardbeat.streaming.event_time import event_window, with_watermark, with_window_bounds
 from wardbeat.streaming.runner import StreamingJob
 
@@ -26,6 +28,17 @@ def window_archive(spark: SparkSession, output: str, layout: ArchiveLayout = BY_
     return WindowArchive(spark, f"{output}/{_stage_name(layout)}", layout)
 
 
+def uploaded_objects(spark: SparkSession, output: str, layout: ArchiveLayout = BY_PATIENT) -> BatchTable:
+    """The files that the job at `output` has put into its bucket, with their tags, which not every store keeps."""
+    return BatchTable(spark, f"{output}/{_stage_name(layout)}/uploads", f"object_name string, tags {TAGS_TYPE}")
+
+
+def with_object_columns(readings: DataFrame) -> DataFrame:
+    """Give readings that have their window's start_ms and end_ms the columns by which the archive files them."""
+    filing = {"window_end": format_stamp("end_ms"), "archive_day": utc_day("start_ms")}
+    return readings.withColumns(filing).withColumnRenamed("created", "timestamp")
+
+
 def closed_windows(readings: DataFrame, key: str, settings: WardSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Chunks of `readings` per key and window, all of a window's chunks in the batch in which it closes."""
     reading = F.struct(*[name for name in ARCHIVE_COLUMNS if name != key])
@@ -35,9 +48,7 @@ def closed_windows(readings: DataFrame, key: str, settings: WardSettings = DEFAU
         .groupBy(event_window(settings.archive_window_ms), key, chunk)
         .agg(F.collect_list(reading).alias("readings"))
     )
-    return with_window_bounds(chunks).select(
-        key, format_stamp("end_ms").alias("window_end"), utc_day("start_ms").alias("archive_day"), "chunk", "readings"
-    )
+    return with_object_columns(with_window_bounds(chunks)).select(key, "window_end", "archive_day", "readings")
 
 
 def start_archiving(
@@ -46,24 +57,37 @@ def start_archiving(
     settings: WardSettings = DEFAULT_SETTINGS,
     layout: ArchiveLayout = BY_PATIENT,
     on_archived: Callable[[DataFrame], None] | None = None,
+    bucket: str | None = None,
 ) -> None:
     """Start archiving a stream of readings.
 
-    `on_archived` receives the manifest rows of each batch's objects, before the batch is recorded as done; pass
-    `DataFrame.show` to print their names.
+    With a `bucket`, which is created if it is absent, each batch also puts its objects there as files of their own.
+    `on_archived` then receives their manifest rows, before the batch is recorded as done.
     """
-    archive = window_archive(job.spark, job.output, layout)
+    archive, uploads = window_archive(job.spark, job.output, layout), uploaded_objects(job.spark, job.output, layout)
+    if bucket:
+        make_folder(job.spark, bucket)
 
     def store(chunks: DataFrame, batch_id: int) -> None:
         with cached(chunks):
-            row_count = archive.write(chunks, batch_id)
-        if row_count:
-            log.info("archived %d readings, listed in %s", row_count, archive.manifest.batch_path(batch_id))
-            if on_archived:
-                on_archived(archive.manifest.read_batch(batch_id))
+            row_count = archive.write(chunks.select("*", F.inline("readings")), batch_id)
+        if not row_count:
+            return
+        if bucket and not uploads.has(batch_id):
+            uploaded = upload_readings(archive.data.read_batch(batch_id), layout, bucket)
+            uploads.write(uploaded.withColumn("tags", F.col("tags").cast(TAGS_TYPE)), batch_id)
+        log.info("archived %d readings, listed in %s", row_count, archive.manifest.batch_path(batch_id))
+        if on_archived:
+            on_archived(archive.manifest.read_batch(batch_id))
 
     job.start(_stage_name(layout), closed_windows(readings, layout.key, settings).writeStream.foreachBatch(store))
 
 
+def emit_names(objects: DataFrame, emit: Callable[[str], None] = log.info) -> None:
+    """An `on_archived` that hands on every object's name, holding only one partition of them at a time."""
+    for (name,) in objects.select("object_name").toLocalIterator():
+        emit(name)
+
+
 def _stage_name(layout: ArchiveLayout) -> str:
     return f"archive_by_{layout.key}"

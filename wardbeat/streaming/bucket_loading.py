@@ -1,31 +1,60 @@
 """Following a bucket, and loading each file into the lake once a sidecar confirms its checksum."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbeat.functions import object_names as names
 from wardbeat.functions.columns import sum_or_zero
 from wardbeat.functions.signals import is_finite
+from wardbeat.functions.times import HOUR_MS, window_number
 from wardbeat.operators.bucket_checks import data_name
 from wardbeat.operators.parquet_objects import is_broken, is_reading, unpack_objects
 from wardbeat.schemas import ARCHIVE_SCHEMA
-from wardbeat.sources.batch_tables import BatchTable
+from wardbeat.sources.batch_tables import BatchTable, VersionedTable
 from wardbeat.storage import cached
 from wardbeat.streaming.runner import StreamingJob
 
-_WAITING_SCHEMA = "object_name string, md5 string, object_bytes binary, is_file boolean"
+# What is known of one name and digest: the batch that brought such a file, whether a sidecar vouches for it, and the
+# batch that opened it.
+_INDEX_SCHEMA = "object_name string, md5 string, arrived_in bigint, vouched boolean, opened_in bigint, slot int"
+_INDEX_SLOT_MS = 6 * HOUR_MS
+_INDEX_SLOTS = 4096
+_SLOTS_FOR_ODD_NAMES = 16
+
+
+def _index_slot() -> Column:
+    """Names are indexed by the time that they claim, so a batch finds its own among those of a few hours."""
+    by_time = F.pmod(window_number(names.claimed_window()["end_ms"], _INDEX_SLOT_MS), _INDEX_SLOTS)
+    return F.coalesce(by_time, _INDEX_SLOTS + F.pmod(F.hash("object_name"), _SLOTS_FOR_ODD_NAMES)).cast("int")
+
+
+def _settle(entries: DataFrame, batch_id: int) -> DataFrame:
+    """Merge index entries, and let this batch open the first confirmed file of each name that has none opened."""
+    merged = entries.repartition("object_name").groupBy("object_name", "md5", "slot")
+    merged = merged.agg(
+        F.min("arrived_in").alias("arrived_in"),
+        F.max("vouched").alias("vouched"),
+        F.min("opened_in").alias("opened_in"),
+    )
+    opened_in = F.coalesce("opened_in", F.when(F.col("vouched") & F.col("arrived_in").isNotNull(), batch_id))
+    claim = F.when(opened_in.isNotNull(), F.struct(opened_in, "arrived_in", "md5"))
+    winner = F.min(claim).over(Window.partitionBy("object_name"))
+    settled = merged.withColumns({"winner": winner, "opened_in": opened_in})
+    return settled.where(F.col("winner").isNull() | (F.col("winner.md5") == F.col("md5")))
 
 
 class BucketLoader:
-    """The lake table, a ledger of the files that were opened, and the files and sidecars that still wait.
+    """The lake table, a ledger of the files that were opened, an index of names, and the files that had to wait.
 
-    Waiting files are kept in a table, not in join state, since some never get a sidecar and all are large.
+    Waiting files are parked in a table, not in join state, since some never get a sidecar and all are large. A parked
+    batch is read again only when one of its files is confirmed.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.lake = BatchTable(spark, f"{output}/lake", f"object_name string, {ARCHIVE_SCHEMA}")
         self.ledger = BatchTable(spark, f"{output}/ledger", "object_name string, loaded boolean")
-        self.waiting = BatchTable(spark, f"{output}/waiting", _WAITING_SCHEMA, "is_file")
+        self.index = VersionedTable(spark, f"{output}/index", _INDEX_SCHEMA, ["slot"])
+        self.parked = BatchTable(spark, f"{output}/parked", "object_name string, md5 string, object_bytes binary")
 
     def start(self, job: StreamingJob, objects: DataFrame) -> None:
         """Start loading from a stream of objects. A file and its sidecar may come in any order and batch."""
@@ -46,17 +75,26 @@ class BucketLoader:
         )
         return self.ledger.read().where("loaded").select("object_name").join(stored, "object_name", "left").fillna(0)
 
-    def _confirmed_files(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        """The files, new or waiting, that a sidecar confirms and that no earlier batch has opened."""
-        known, is_file = self.waiting.read_before(batch_id).unionByName(arrivals), F.col("is_file")
-        vouched = known.where(~is_file).join(self.ledger.read_before(batch_id), "object_name", "left_anti")
-        confirmed = known.where(is_file).join(vouched, ["object_name", "md5"], "left_semi")
+    def _confirmed_files(self, files: DataFrame, due: DataFrame) -> DataFrame:
+        """Those of the new `files` and of the parked ones that are `due` to be opened."""
+        sources = [batch_id for (batch_id,) in due.select("arrived_in").distinct().collect()]
+        parked = self.parked.read_folders(list(map(self.parked.batch_path, filter(self.parked.has, sources))))
+        confirmed = files.union(parked.drop("batch_id")).join(due, ["object_name", "md5"], "left_semi")
         # The count of partitions is given because opening small files costs more than their size suggests.
-        tasks = int(arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return confirmed.repartition(tasks, "object_name").dropDuplicates(["object_name"])
 
     def _load(self, arrivals: DataFrame, batch_id: int) -> None:
-        with cached(arrivals), cached(unpack_objects(self._confirmed_files(arrivals, batch_id))) as opened:
-            self.lake.write(opened.where(is_reading()), batch_id)
-            self.ledger.write(opened.select("object_name", (~is_broken()).alias("loaded")).distinct(), batch_id)
-            self.waiting.write(arrivals.join(self.ledger.read(), "object_name", "left_anti"), batch_id)
+        is_file = F.col("is_file")
+        with cached(arrivals):
+            news = {"arrived_in": F.when(is_file, batch_id), "vouched": ~is_file, "slot": _index_slot()}
+            entries = arrivals.withColumns(news).select("object_name", "md5", *news)
+            self.index.upsert(entries, batch_id, lambda known: _settle(known, batch_id))
+            index, files = self.index.read_batch(batch_id), arrivals.where(is_file).drop("is_file")
+
+            due = index.where(F.col("opened_in") == batch_id)
+            with cached(unpack_objects(self._confirmed_files(files, due))) as opened:
+                self.lake.write(opened.where(is_reading()), batch_id)
+                self.ledger.write(opened.select("object_name", (~is_broken()).alias("loaded")).distinct(), batch_id)
+            waiting = index.where((F.col("arrived_in") == batch_id) & F.col("opened_in").isNull())
+            self.parked.write(files.join(waiting, ["object_name", "md5"], "left_semi"), batch_id)

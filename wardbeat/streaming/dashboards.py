@@ -33,7 +33,7 @@ _SCHEMAS = {
 
 
 def _table(spark: SparkSession, output: str, name: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output}/{name}", f"{_SCHEMAS[name]}, slot int", "slot")
+    return VersionedTable(spark, f"{output}/{name}", f"{_SCHEMAS[name]}, slot int", ["slot"])
 
 
 def _board_slot() -> Column:

@@ -3,68 +3,49 @@
 Spark's watermark follows the fastest partition, so a partition that lags, or one monitor whose clock runs ahead,
 makes other readings late. Here event time is the least of the active partitions' greatest event times, and a
 partition is idle once the newest arrival anywhere is more than 30 seconds after its own. As that can't be said
-with `withWatermark`, each batch saves three small tables for the next: partition clocks, watermark and windows.
+with `withWatermark`, each batch hands one snapshot to the next: its open windows, and a note of the clocks.
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbeat.functions.signals import is_spike
 from wardbeat.functions.times import arrival_ms, window_end
-from wardbeat.operators.decode import decode_messages, quarantine_of, readings_of
-from wardbeat.operators.spikes import message_order, raise_alerts
-from wardbeat.schemas import MESSAGE_SCHEMA, PARTITION
+from wardbeat.operators.decode import QUARANTINE_SCHEMA, decode_messages, quarantine_of, readings_of
+from wardbeat.operators.spikes import ALERT_SCHEMA, message_order, raise_alerts
+from wardbeat.schemas import PARTITION
 from wardbeat.settings import DEFAULT_SETTINGS, IDLE_AFTER_MS, WardSettings
-from wardbeat.sources.batch_tables import BatchTable
+from wardbeat.sources.batch_tables import BatchTable, Snapshots
 from wardbeat.sources.topics import Topics
-from wardbeat.storage import cached, one_row
+from wardbeat.storage import cached
 from wardbeat.streaming.alerting import alert_log, alert_topic_folder, announce
+from wardbeat.streaming.group_commits import GroupCommits
 from wardbeat.streaming.runner import StreamingJob
 
 log = logging.getLogger(__name__)
 
-_CLOCKS_SCHEMA = "topic string, partition_id bigint, event_ms bigint, arrival_ms bigint"
 _WINDOWS_SCHEMA = (
     "monitor_id string, end_ms bigint, peak float, "
     "first struct<event_ms: bigint, partition_id: bigint, msg_offset: bigint, patient_id: string, room: string>"
 )
 _BEFORE_ALL_TIME = -(1 << 62)
 
+# Each partition's newest event and arrival. Like a stream's own offsets, they have one entry per partition.
+Clocks = dict[str, tuple[int, int]]
 
-def watermark_log(spark: SparkSession, output: str) -> BatchTable:
-    """The watermark after each batch of the job at `output`."""
-    return BatchTable(spark, f"{output}/watermarks", "watermark_ms bigint", keeps_empty=True)
 
+def timed_alert_log(spark: SparkSession, output: str) -> BatchTable:
+    """The `alert_log` of the job at `output`, with the watermark_ms that closed each alert's window."""
+    return replace(alert_log(spark, output), schema=f"{ALERT_SCHEMA}, watermark_ms bigint")
 
-class _SlowestPartitionClock:
-    """Every partition's newest event and arrival, and the watermark that follows from them."""
 
-    def __init__(self, spark: SparkSession, output: str, idle_after_ms: int, lateness_ms: int) -> None:
-        self._clocks = BatchTable(spark, f"{output}/partition_clocks", _CLOCKS_SCHEMA, keeps_empty=True)
-        self._watermarks = watermark_log(spark, output)
-        self._idle_after_ms = idle_after_ms
-        self._lateness_ms = lateness_ms
-
-    def advance(self, readings: DataFrame, batch_id: int) -> tuple[int, int]:
-        """Take in a batch, and return the watermark before and after it. It never goes back."""
-        ticks = readings.select(*PARTITION, "event_ms", arrival_ms().alias("arrival_ms"))
-        partitions = self._clocks.read_batch(batch_id - 1).unionByName(ticks).groupBy(*PARTITION)
-        self._clocks.write(partitions.agg(*[F.max(name).alias(name) for name in ("event_ms", "arrival_ms")]), batch_id)
-
-        (before_ms,) = self._watermarks.read_batch(batch_id - 1).first() or [_BEFORE_ALL_TIME]
-        after_ms = max(before_ms, self._slowest_active_ms(self._clocks.read_batch(batch_id)) - self._lateness_ms)
-        entry = one_row(readings.sparkSession).select(F.lit(after_ms).cast("bigint").alias("watermark_ms"))
-        self._watermarks.write(entry, batch_id)
-        return before_ms, after_ms
-
-    def _slowest_active_ms(self, clocks: DataFrame) -> int:
-        newest = clocks.orderBy(F.desc("arrival_ms")).first()
-        if newest is None:
-            return _BEFORE_ALL_TIME
-        active = clocks.where(F.col("arrival_ms") >= newest.arrival_ms - self._idle_after_ms)
-        return active.orderBy("event_ms").first().event_ms
+def _slowest_active_ms(clocks: Clocks, idle_after_ms: int) -> int:
+    newest_ms = max((arrived_ms for _, arrived_ms in clocks.values()), default=0)
+    active = [event_ms for event_ms, arrived_ms in clocks.values() if arrived_ms >= newest_ms - idle_after_ms]
+    return min(active, default=_BEFORE_ALL_TIME)
 
 
 def start_idle_aware_alerting(
@@ -73,37 +54,42 @@ def start_idle_aware_alerting(
     settings: WardSettings = DEFAULT_SETTINGS,
     destination: Topics | None = None,
     idle_after_ms: int = IDLE_AFTER_MS,
+    commits: GroupCommits | None = None,
 ) -> None:
     """Start decoding a stream of messages and raising alerts from it, in a single stage for the sake of latency."""
     spark, output = job.spark, job.output
-    clock = _SlowestPartitionClock(spark, output, idle_after_ms, settings.lateness_ms)
-    windows = BatchTable(spark, f"{output}/windows", _WINDOWS_SCHEMA, keeps_empty=True)
-    quarantine = BatchTable(spark, f"{output}/quarantine", f"{MESSAGE_SCHEMA}, reason string, field_name string")
+    state = Snapshots(spark, f"{output}/open_windows", _WINDOWS_SCHEMA)
+    quarantine = BatchTable(spark, f"{output}/undecodable", QUARANTINE_SCHEMA)
     destination = destination or alert_topic_folder(spark, output)
     end = F.col("end_ms")
 
     def close_windows(readings: DataFrame, batch_id: int) -> None:
-        closed_ms, watermark_ms = clock.advance(readings, batch_id)
+        closed_ms, clocks = state.table.note(batch_id - 1) or (_BEFORE_ALL_TIME, {})
+        readings = readings.withColumn("end_ms", window_end("event_ms", settings.alert_window_ms))
+        ticks = readings.groupBy(*PARTITION).agg(F.count_if(end <= closed_ms), F.max("event_ms"), F.max(arrival_ms()))
+        for topic, number, late, *newest in ticks.collect():
+            partition = f"{topic}-{number}"
+            clocks[partition] = tuple(map(max, newest, clocks.get(partition, newest)))
+            if late:
+                log.warning("batch %d dropped %d readings of %s whose windows had closed", batch_id, late, partition)
+        watermark_ms = max(closed_ms, _slowest_active_ms(clocks, idle_after_ms) - settings.lateness_ms)
         log.info("batch %d closes the windows that end by %d", batch_id, watermark_ms)
-        arrived = readings.select(
-            "monitor_id",
-            window_end("event_ms", settings.alert_window_ms).alias("end_ms"),
-            F.col("ecg_signal").alias("peak"),
-            message_order().alias("first"),
-        )
-        if late := arrived.where(end <= closed_ms).count():
-            log.warning("batch %d dropped %d readings whose windows had already closed", batch_id, late)
-        pending = windows.read_batch(batch_id - 1).unionByName(arrived).where(end > closed_ms)
-        merged = pending.groupBy(end, "monitor_id").agg(F.max("peak").alias("peak"), F.min("first").alias("first"))
-        windows.write(merged.where((end > watermark_ms) | is_spike("peak", settings.threshold)), batch_id)
 
-        closing = windows.read_batch(batch_id).where(end <= watermark_ms)
-        alerts = raise_alerts(closing.withColumn("start_ms", end - settings.alert_window_ms), settings.threshold)
-        announce(alerts, batch_id, alert_log(spark, output), destination)
+        arrived = readings.select("monitor_id", end, F.col("ecg_signal").alias("peak"), message_order().alias("first"))
+        pending = state.before(batch_id).unionByName(arrived).where(end > closed_ms)
+        merged = pending.groupBy(end, "monitor_id").agg(F.max("peak").alias("peak"), F.min("first").alias("first"))
+        needed = merged.where((end > watermark_ms) | is_spike("peak", settings.threshold))
+        closing = state.save(needed, batch_id, (watermark_ms, clocks)).where(end <= watermark_ms)
+        if watermark_ms > closed_ms:
+            bounds = {"start_ms": end - settings.alert_window_ms, "watermark_ms": F.lit(watermark_ms).cast("bigint")}
+            alerts = raise_alerts(closing.withColumns(bounds), settings.threshold, "watermark_ms")
+            announce(alerts, batch_id, timed_alert_log(spark, output), destination)
 
     def handle(decoded: DataFrame, batch_id: int) -> None:
         with cached(decoded):
             close_windows(readings_of(decoded), batch_id)
             quarantine.write(quarantine_of(decoded), batch_id)
+            if commits:
+                commits.record(decoded, batch_id)
 
     job.start("idle_aware_alerts", decode_messages(messages).writeStream.foreachBatch(handle))

@@ -1,41 +1,37 @@
 """The first stage of the alert and archive jobs: decode each message once, into a reading or into quarantine.
 
 Parsing JSON is by far their largest cost. Its result is a compact table, `<output>/decoded`, which any number of
-later stages follow as a stream.
+later stages follow as a stream. It only hands rows on: what must last is copied to `<output>/quarantine`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbeat.operators.decode import QUARANTINE_COLUMNS, READING_COLUMNS, decode_messages
-from wardbeat.schemas import MESSAGE_SCHEMA, reading_schema
+from wardbeat.operators.decode import QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, READING_COLUMNS, decode_messages
+from wardbeat.schemas import reading_schema
+from wardbeat.streaming.group_commits import GroupCommits
 from wardbeat.streaming.runner import StreamingJob
 
-_TABLE = "decoded"
-_SCHEMA = (
-    f"{MESSAGE_SCHEMA}, {reading_schema('created')}, event_ms bigint, reason string, field_name string, outcome string"
-)
+_TABLE, _QUARANTINE_TABLE = "decoded", "quarantine"
+_SCHEMA = f"{QUARANTINE_SCHEMA}, {reading_schema('created')}, event_ms bigint, outcome string"
 _READING, _QUARANTINED = "reading", "quarantined"
 
 
-def start_ingest(job: StreamingJob, messages: DataFrame) -> DataFrame:
-    """Start decoding a stream of messages, and return the stream of their readings."""
+def start_ingest(job: StreamingJob, messages: DataFrame, commits: GroupCommits | None = None) -> DataFrame:
+    """Start decoding a stream of messages, and return the stream of their readings.
+
+    `commits` receive a message's position once its reading or its fault is stored.
+    """
     outcome = F.when(F.col("reason").isNull(), _READING).otherwise(_QUARANTINED)
     job.append(_TABLE, decode_messages(messages).withColumn("outcome", outcome), "outcome")
     job.finish_backlog()
-    return _readings(job.spark.readStream.schema(_SCHEMA).parquet(f"{job.output}/{_TABLE}"))
-
-
-def ingested_readings(spark: SparkSession, output: str) -> DataFrame:
-    """All readings that the job at `output` has decoded."""
-    return _readings(spark.read.schema(_SCHEMA).parquet(f"{output}/{_TABLE}"))
+    decoded = job.spark.readStream.schema(_SCHEMA).parquet(f"{job.output}/{_TABLE}")
+    job.append(_QUARANTINE_TABLE, decoded.where(F.col("outcome") == _QUARANTINED).select(*QUARANTINE_COLUMNS))
+    if commits:
+        job.start("commits", decoded.writeStream.foreachBatch(commits.record))
+    return decoded.where(F.col("outcome") == _READING).select(*READING_COLUMNS)
 
 
 def quarantined_messages(spark: SparkSession, output: str) -> DataFrame:
     """All messages that the job at `output` has set aside, with the reason and their original bytes."""
-    decoded = spark.read.schema(_SCHEMA).parquet(f"{output}/{_TABLE}")
-    return decoded.where(F.col("outcome") == _QUARANTINED).select(*QUARANTINE_COLUMNS)
-
-
-def _readings(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("outcome") == _READING).select(*READING_COLUMNS)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{output}/{_QUARANTINE_TABLE}").select(*QUARANTINE_COLUMNS)

@@ -1,22 +1,25 @@
 """Starting, watching and stopping the streaming queries that make up one job."""
 
-import itertools
+import json
 import logging
+import threading
+from collections.abc import Callable
 from contextlib import suppress
-from dataclasses import dataclass, field, replace
+from copy import copy
 from types import TracebackType
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from wardbeat import storage
 from wardbeat.session import default_settings, is_local
 
 log = logging.getLogger(__name__)
 
-_REPORT_EVERY_S = 60
+_LAST_EVENT_TIMEOUT_S = 30
 
 # State lives on disk and is saved as a log of changes, so its size is limited by neither heap nor upload time.
 _STATE_DEFAULTS = {
@@ -44,25 +47,70 @@ class JobFailed(RuntimeError):
     """A stage of a streaming job has failed; the cause is the stage's own error."""
 
 
-def _dropped_as_late(query: StreamingQuery) -> int:
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+class _LateDataLog(StreamingQueryListener):
+    """Logs and stores, for every batch of the watched stages, for how many windows it dropped late data."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._starting = spark, threading.Lock()
+        self._folders: dict[str, str] = {}
+        self._ended: dict[str, threading.Event] = {}
+
+    def start(self, writer: DataStreamWriter, folder: str) -> StreamingQuery:
+        """Start a stage and watch it from its first batch on."""
+        with self._starting:
+            query = writer.start()
+            self._folders[query.runId], self._ended[query.runId] = folder, threading.Event()
+        return query
+
+    def await_last_events(self) -> None:
+        """Wait until all that the stopped stages have reported is stored."""
+        for ended in self._ended.values():
+            ended.wait(_LAST_EVENT_TIMEOUT_S)
+
+    def total(self, query: StreamingQuery) -> int:
+        """The sum of the stored counts, over all runs of a stage."""
+        folder = self._folders[query.runId]
+        if not storage.exists(self._spark, folder):
+            return 0
+        return self._spark.read.schema("windows bigint").json(folder).groupBy().sum().first()[0] or 0
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """Nothing is late yet."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        """Store the count under the batch's number, so that a repeated batch counts once."""
+        batch = event.progress
+        with self._starting:
+            folder = self._folders.get(str(batch.runId))
+        if folder and (windows := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)):
+            entry = f"{folder}/{batch.batchId}.json"
+            log.warning("dropped late data for %d windows that had already closed, see %s", windows, entry)
+            with suppress(FileExistsError):
+                storage.publish_text(self._spark, entry, json.dumps({"batch_id": batch.batchId, "windows": windows}))
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        """This is a stage's last event."""
+        with self._starting:
+            if ended := self._ended.get(str(event.runId)):
+                ended.set()
 
 
-@dataclass(frozen=True)
 class StreamingJob:
     """The stages that share one output folder, in which each keeps its checkpoint.
 
     Use it in a `with` block, which ends when all stages have. Without `trigger_interval` they work off what is
     waiting as one backlog and stop; with one, such as '2 seconds', they run until stopped. If any stage fails,
-    the others are stopped and `JobFailed` is raised.
+    the others are stopped and `JobFailed` is raised. Otherwise the functions in `on_closing` are called at the end.
     """
 
-    spark: SparkSession
-    output: str
-    trigger_interval: str | None = None
-    stages: dict[str, StreamingQuery] = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, output: str, trigger_interval: str | None = None) -> None:
+        self.spark, self.output, self.trigger_interval = spark, output, trigger_interval
+        self.stages: dict[str, StreamingQuery] = {}
+        self.on_closing: list[Callable[[], None]] = []
+        self._late_data = _LateDataLog(spark)
 
     def __enter__(self) -> Self:
+        self.spark.streams.addListener(self._late_data)
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
@@ -71,15 +119,21 @@ class StreamingJob:
                 self._await_stages()
         finally:
             self.stop()
-        self._report_late_data()
-
-    def section(self, folder: str) -> Self:
-        """A view of this job that writes to a subfolder, for running the same stages more than once."""
-        return replace(self, output=f"{self.output}/{folder}")
+            self._late_data.await_last_events()
+            self.spark.streams.removeListener(self._late_data)
+        if error is None:
+            for close in self.on_closing:
+                close()
+
+    def section(self, output: str) -> Self:
+        """A view of this job that writes to another folder, for running the same stages more than once."""
+        view = copy(self)
+        view.output = output
+        return view
 
     def has_progress(self, stage: str) -> bool:
         """Whether an earlier run of the stage has read anything."""
-        return bool(storage.glob(self.spark, f"{self._checkpoint(stage)}/offsets/[0-9]*"))
+        return any(map(str.isdigit, storage.list_names(self.spark, f"{self._checkpoint(stage)}/offsets")))
 
     def start(self, stage: str, writer: DataStreamWriter) -> None:
         """Start a stage, resuming from its checkpoint if it has one."""
@@ -90,7 +144,7 @@ class StreamingJob:
         trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self._checkpoint(stage)).trigger(**trigger)
         with default_settings(self.spark, defaults):
-            self.stages[f"{self.output}/{stage}"] = writer.start()
+            self.stages[f"{self.output}/{stage}"] = self._late_data.start(writer, f"{self.output}/late_data/{stage}")
 
     def append(self, stage: str, rows: DataFrame, *partition_by: str) -> None:
         """Start a stage that appends a stream, exactly once, to the Parquet table `<output>/<stage>`."""
@@ -109,27 +163,24 @@ class StreamingJob:
                 query.stop()
 
     def late_groups(self) -> dict[str, int]:
-        """For each stage that dropped late data in its recent batches, how many of its groups were affected."""
-        counts = {name: _dropped_as_late(query) for name, query in self.stages.items()}
+        """For each stage that has ever dropped late data, how many of its groups were affected.
+
+        The count of each such batch is stored as JSON in `<output>/late_data/<stage>`.
+        """
+        counts = {name: self._late_data.total(query) for name, query in self.stages.items()}
         return {name: count for name, count in counts.items() if count}
 
     def _checkpoint(self, stage: str) -> str:
         return f"{self.output}/checkpoints/{stage}"
 
-    def _report_late_data(self) -> None:
-        for name, groups in self.late_groups().items():
-            log.warning("%s recently dropped late data for %d windows that had already closed", name, groups)
-
     def _await_stages(self) -> None:
-        for seconds in itertools.count(1):
+        while True:
             active = [query for query in self.stages.values() if query.isActive]
             for name, query in self.stages.items():
                 if error := query.exception():
                     raise JobFailed(f"stage {name} failed") from error
             if not active:
                 return
-            if seconds % _REPORT_EVERY_S == 0:
-                self._report_late_data()
             with suppress(StreamingQueryException):
                 active[0].awaitTermination(1)
 

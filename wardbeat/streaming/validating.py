@@ -8,6 +8,7 @@ from wardbeat.operators.partitions import committed_offsets
 from wardbeat.operators.validation import FINDING_SCHEMA, validate
 from wardbeat.schemas import PARTITION, POSITION
 from wardbeat.sources.batch_tables import BatchTable
+from wardbeat.streaming.group_commits import GroupCommits
 from wardbeat.streaming.runner import StreamingJob
 
 VALIDATION_GROUP = "validation"
@@ -17,14 +18,25 @@ _POSITIONS_SCHEMA = "topic string, partition_id bigint, next_offset bigint"
 _RANGES_SCHEMA = f"{_POSITIONS_SCHEMA}, resumed_from bigint, messages bigint"
 
 
-def start_validation(job: StreamingJob, messages: DataFrame) -> None:
-    """Start writing the findings about a stream of messages to the violations table."""
-    job.append(_TABLE, validate(messages))
+def _findings_table(spark: SparkSession, output: str) -> BatchTable:
+    return BatchTable(spark, f"{output}/{_TABLE}", FINDING_SCHEMA)
+
+
+def start_validation(job: StreamingJob, messages: DataFrame, commits: GroupCommits | None = None) -> None:
+    """Start writing the findings about a stream of messages to the violations table, and only then any `commits`."""
+    findings = _findings_table(job.spark, job.output)
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        findings.write(validate(batch), batch_id)
+        if commits:
+            commits.record(batch, batch_id)
+
+    job.start(_TABLE, messages.writeStream.foreachBatch(check))
 
 
 def violations(spark: SparkSession, output: str) -> DataFrame:
     """The findings of the job at `output`."""
-    return spark.read.schema(FINDING_SCHEMA).parquet(f"{output}/{_TABLE}")
+    return _findings_table(spark, output).read().drop("batch_id")
 
 
 def _unread_ranges(messages: DataFrame, starts: DataFrame) -> DataFrame:
@@ -46,7 +58,7 @@ def resume_validation(messages: DataFrame, commits: DataFrame, output: str, grou
     """
     spark = messages.sparkSession
     ranges = BatchTable(spark, f"{output}/ranges", _RANGES_SCHEMA)
-    findings = BatchTable(spark, f"{output}/{_TABLE}", FINDING_SCHEMA)
+    findings = _findings_table(spark, output)
     positions = BatchTable(spark, f"{output}/positions", _POSITIONS_SCHEMA)
     run = positions.next_batch_id()
 

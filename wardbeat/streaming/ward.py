@@ -1,43 +1,130 @@
-"""The whole ward in one job: validation, alerting and archiving for every room's topic."""
+"""The whole ward in one job: validation, alerting and archiving for every room's topic.
 
-import hashlib
-import re
-from collections.abc import Sequence
+One room's clocks must never close another's windows, but a Spark stream has a single watermark. So a single stage
+serves any number of topics: it carries the readings of open windows from batch to batch, and closes them by a join
+with each topic's greatest event time.
+"""
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbeat import storage
 from wardbeat.functions.columns import sum_or_zero
 from wardbeat.functions.times import window_end
+from wardbeat.operators.decode import QUARANTINE_SCHEMA, READING_SCHEMA, decode_messages, quarantine_of, readings_of
+from wardbeat.operators.joins import attach, size_in_bytes
+from wardbeat.operators.spikes import ALERT_SCHEMA, message_order, raise_alerts
 from wardbeat.settings import DEFAULT_SETTINGS, WardSettings
+from wardbeat.sources.archive import BY_PATIENT
+from wardbeat.sources.batch_tables import BatchTable, Snapshots
 from wardbeat.sources.topics import Topics
-from wardbeat.streaming.alerting import alert_log, start_alerting
-from wardbeat.streaming.archiving import start_archiving, window_archive
-from wardbeat.streaming.ingest import ingested_readings, quarantined_messages, start_ingest
+from wardbeat.streaming.alerting import alert_log, alert_topic_folder, announce
+from wardbeat.streaming.archiving import window_archive, with_object_columns
+from wardbeat.streaming.group_commits import GroupCommits
 from wardbeat.streaming.runner import StreamingJob
 from wardbeat.streaming.validating import start_validation, violations
 
-# Each topic runs two stateful queries of its own. Larger sites give each job a share of the topics.
-MAX_TOPICS = 200
-
 _COUNTS = ("decoded", "quarantined", "findings", "alerts", "archive_objects", "archived_readings", "pending_readings")
 
-
-def topic_section(topic: str) -> str:
-    """The subfolder for a topic's alerts and archive. A name unfit for a path is replaced by its digest."""
-    fits = re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]{0,248}", topic)
-    return f"topics/{topic if fits else hashlib.sha256(topic.encode()).hexdigest()}"
-
-
-def _chosen_topics(source: Topics, topics: Sequence[str] | None) -> list[str]:
-    if topics is None:
-        topics = [row.topic for row in source.read().select("topic").distinct().take(MAX_TOPICS + 1)]
-    elif isinstance(topics, str) or not topics or not all(topics):
+# A topic's windows that end by `closed_ms` were closed before a batch, those that end by `watermark_ms` are after it.
+_PROGRESS_SCHEMA = "topic string, decoded bigint, closed_ms bigint, watermark_ms bigint"
+_BEFORE_ALL_TIME = -(1 << 62)
+
+
+class WardWindows:
+    """The stage that decodes, alerts and archives, and the tables that it keeps under `output`."""
+
+    def __init__(self, spark: SparkSession, output: str, settings: WardSettings = DEFAULT_SETTINGS) -> None:
+        self._spark, self._output, self._settings = spark, output, settings
+        self.quarantine = BatchTable(spark, f"{output}/undecodable", QUARANTINE_SCHEMA)
+        self.progress = BatchTable(spark, f"{output}/topic_progress", _PROGRESS_SCHEMA, keeps_empty=True)
+        self.alerts = replace(alert_log(spark, output), schema=f"{ALERT_SCHEMA}, topic string")
+        self.archive = window_archive(spark, output, replace(BY_PATIENT, scope=("topic",)))
+        self._open = Snapshots(spark, f"{output}/open_readings", f"{READING_SCHEMA}, is_pending boolean")
+
+    def start(self, job: StreamingJob, messages: DataFrame, destination: Topics, commits: GroupCommits | None) -> None:
+        """Start the stage on a stream of messages."""
+
+        def handle(decoded: DataFrame, batch_id: int) -> None:
+            with storage.cached(decoded):
+                self.quarantine.write(quarantine_of(decoded), batch_id)
+                self._close_windows(self._with_clocks(readings_of(decoded), batch_id), batch_id, destination)
+                if commits:
+                    commits.record(decoded, batch_id)
+
+        job.start("alerts_and_archive", decode_messages(messages).writeStream.foreachBatch(handle))
+
+    def _with_clocks(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The open and the new readings with their topic's progress. Its newest reading is always still open."""
+        carried = self._open.before(batch_id).select(*arrived.columns, F.lit(False).alias("is_new"))
+        readings = carried.union(arrived.withColumn("is_new", F.lit(True)))
+        clock = F.col("event_ms") - self._settings.lateness_ms
+        progress = readings.groupBy("topic").agg(
+            F.count_if("is_new").alias("decoded"),
+            F.max(F.when(F.col("is_new"), _BEFORE_ALL_TIME).otherwise(clock)).alias("closed_ms"),
+            F.max(clock).alias("watermark_ms"),
+        )
+        self.progress.write(progress, batch_id)
+        progress = self.progress.read_batch(batch_id)
+        return attach(readings, progress, ["topic"], "inner", size_in_bytes(progress))
+
+    def _close_windows(self, readings: DataFrame, batch_id: int, destination: Topics) -> None:
+        alert_ms, archive_ms = self._settings.alert_window_ms, self._settings.archive_window_ms
+
+        def is_open(length_ms: int) -> Column:
+            return window_end("event_ms", length_ms) > F.col("watermark_ms")
+
+        def closing(length_ms: int) -> DataFrame:
+            end = window_end("event_ms", length_ms)
+            due = readings.where((end > F.col("closed_ms")) & ~is_open(length_ms))
+            return due.withColumns({"start_ms": end - length_ms, "end_ms": end})
+
+        windows = closing(alert_ms).groupBy("start_ms", "end_ms", "monitor_id", "topic")
+        windows = windows.agg(F.max("ecg_signal").alias("peak"), F.min(message_order()).alias("first"))
+        announce(raise_alerts(windows, self._settings.threshold, "topic"), batch_id, self.alerts, destination)
+        self.archive.write(with_object_columns(closing(archive_ms)), batch_id)
+        still_open = readings.where(is_open(archive_ms) | is_open(alert_ms))
+        self._open.save(still_open.withColumn("is_pending", is_open(archive_ms)).hint("rebalance"), batch_id)
+
+    def tallies(self) -> list[DataFrame]:
+        """Rows that count, by topic, what is in each table."""
+        one = F.lit(1)
+        objects = self.archive.objects().withColumnRenamed("row_count", "archived_readings")
+        return [
+            self.progress.read().select("topic", "decoded"),
+            self.quarantine.read().select("topic", one.alias("quarantined")),
+            violations(self._spark, self._output).select("topic", one.alias("findings")),
+            self.alerts.read().select("topic", one.alias("alerts")),
+            objects.select("topic", one.alias("archive_objects"), "archived_readings"),
+            self._open.before().where("is_pending").select("topic", one.alias("pending_readings")),
+        ]
+
+
+def _shares(spark: SparkSession, output: str) -> dict[str, list[str] | None]:
+    """The folders of a job, each with the list of topics, or None for all, that the job had when it was added."""
+    lists = f"{output}/checkpoints/topic_lists"
+    return {
+        f"{output}/added/{number}" if number else output: json.loads(storage.read_text(spark, f"{lists}/{number}"))
+        for number in range(sum(map(str.isdigit, storage.list_names(spark, lists))))
+    }
+
+
+def _extend_shares(spark: SparkSession, output: str, topics: Sequence[str] | None) -> None:
+    """Saved progress marks other topics' messages as read too, so topics that are added need progress of their own."""
+    if topics is not None and (isinstance(topics, str) or not topics or not all(topics)):
         raise ValueError(f"topics must be a list of topic names, not {topics!r}")
-    if len(topics) > MAX_TOPICS:
-        raise ValueError(f"one job serves at most {MAX_TOPICS} topics; name a share of them")
-    return sorted(set(topics))
+    topics, earlier = topics and sorted(set(topics)), list(_shares(spark, output).values())
+    served = earlier[-1] if earlier else []
+    if topics == served:
+        return
+    if served is None or (topics and not set(served) <= set(topics)):
+        raise ValueError(f"the job at {output} serves {served or 'all topics'}; topics can be added, but not dropped")
+    storage.publish_text(spark, f"{output}/checkpoints/topic_lists/{len(earlier)}", json.dumps(topics))
 
 
 def run_ward(
@@ -48,51 +135,31 @@ def run_ward(
     settings: WardSettings = DEFAULT_SETTINGS,
     alert_destination: Topics | None = None,
     trigger_interval: str | None = None,
+    commits_of: Callable[[StreamingJob], GroupCommits | None] = lambda job: None,
 ) -> DataFrame:
-    """Run all stages for the given topics, or for all that the source has, and return `account_for_messages`.
+    """Run all stages for the given topics, or for all that the source has or gains, and `account_for_messages`.
 
-    Messages are validated and decoded for all topics together. Windows run per topic, so that one room's clocks
-    never close another's. Invalid settings raise ValueError before anything is written, a failed stage raises
-    `JobFailed`, and a second run on the same `output` continues where the first ended.
+    Invalid settings raise ValueError before anything is written, and a failed stage raises `JobFailed`. A second run
+    on the same `output` continues where the first ended; topics that it adds are read from their start, into
+    `<output>/added/<n>`. `commits_of` gives the `GroupCommits`, if any, for each of these folders.
     """
-    topics = _chosen_topics(source, topics)
+    _extend_shares(spark, output, topics)
+    destination, served = alert_destination or alert_topic_folder(spark, output), []
     with StreamingJob(spark, output, trigger_interval) as job:
-        start_validation(job, source.stream(topics))
-        readings = start_ingest(job, source.stream(topics))
-        for topic in topics:
-            section, of_topic = job.section(topic_section(topic)), readings.where(F.col("topic") == topic)
-            start_alerting(section, of_topic, settings, alert_destination)
-            start_archiving(section, of_topic, settings)
-    return account_for_messages(spark, output, topics, settings)
+        for folder, listed in _shares(spark, output).items():
+            share, messages = job.section(folder), source.stream(listed).where(~F.col("topic").isin(served))
+            start_validation(share, messages)
+            WardWindows(spark, folder, settings).start(share, messages, destination, commits_of(share))
+            served = listed
+    return account_for_messages(spark, output)
 
 
-def account_for_messages(
-    spark: SparkSession, output: str, topics: Sequence[str], settings: WardSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def account_for_messages(spark: SparkSession, output: str) -> DataFrame:
     """Per topic, what became of its messages, counted from what the job at `output` has written.
 
     Decoded readings that are neither archived nor pending came after their window had closed.
     """
-    windows = (
-        ingested_readings(spark, output)
-        .groupBy("topic", window_end("event_ms", settings.archive_window_ms).alias("end_ms"))
-        .agg(F.count("*").alias("decoded"), F.max("event_ms").alias("newest_ms"))
-    )
-    watermarks = windows.groupBy("topic").agg((F.max("newest_ms") - settings.lateness_ms).alias("watermark_ms"))
-    pending = F.when(F.col("end_ms") > F.col("watermark_ms"), F.col("decoded"))
-    one = F.lit(1)
-    entries = [
-        windows.join(watermarks, "topic").select("topic", "decoded", pending.alias("pending_readings")),
-        quarantined_messages(spark, output).select("topic", one.alias("quarantined")),
-        violations(spark, output).select("topic", one.alias("findings")),
-    ]
-    for topic in topics:
-        folder, name = f"{output}/{topic_section(topic)}", F.lit(topic).alias("topic")
-        objects = window_archive(spark, folder).objects().withColumnRenamed("row_count", "archived_readings")
-        entries.append(objects.select(name, one.alias("archive_objects"), "archived_readings"))
-        entries.append(alert_log(spark, folder).read().select(name, one.alias("alerts")))
-
-    ledger = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), entries)
-    totals = [sum_or_zero(name if name in ledger.columns else F.lit(0)).alias(name) for name in _COUNTS]
-    messages = F.col("decoded") + F.col("quarantined")
-    return ledger.groupBy("topic").agg(*totals).select("topic", messages.alias("messages"), *_COUNTS)
+    tallies = [tally for folder in _shares(spark, output) for tally in WardWindows(spark, folder).tallies()]
+    ledger = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tallies)
+    totals = ledger.groupBy("topic").agg(*[sum_or_zero(name).alias(name) for name in _COUNTS])
+    return totals.select("topic", (F.col("decoded") + F.col("quarantined")).alias("messages"), *_COUNTS)
