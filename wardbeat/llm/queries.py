@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from wardbeat.llm.language import fit_language_model, identify_language
 from wardbeat.llm.packing import pack_documents
 from wardbeat.llm.quality import apply_cutoffs, calibrate_cutoffs, measure_quality
-from wardbeat.llm.sentence_pieces import decode_pieces, encode_pieces
+from wardbeat.llm.sentence_pieces import encode_checked
 from wardbeat.llm.simhash import near_duplicate_groups
 from wardbeat.llm.tables import read_corpus
-from wardbeat.llm.tasks import whole_text
 from wardbeat.llm.token_counts import count_tokens
 from wardbeat.llm.token_files import read_token_store, write_token_store
 from wardbeat.llm.tokenizer import tokenizer_file
@@ -68,10 +67,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = tokenizer_file(PIECE_TOKENIZER)
-    decoded = decode_pieces(encode_pieces(read_corpus(spark, data_dir), model), model)
-    round_trip = (F.col("decoded") == whole_text()).alias("round_trip")
-    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", round_trip)
+    encoded = encode_checked(read_corpus(spark, data_dir), tokenizer_file(PIECE_TOKENIZER))
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "round_trip")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

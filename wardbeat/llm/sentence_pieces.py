@@ -20,9 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wardbeat.llm.arrays import binary_array, blocks, bounds_of, bytes_of, code_points, owners, ranges, reduce_rows
+from wardbeat.llm.arrays import (
+    binary_array,
+    blocks,
+    bounds_of,
+    bytes_of,
+    code_points,
+    owners,
+    ranges,
+    reduce_rows,
+    struct_array,
+)
 from wardbeat.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNIGRAM, UNKNOWN, PieceModel, read_piece_model
-from wardbeat.llm.tasks import PerWorker, map_texts
+from wardbeat.llm.tasks import PerWorker, map_texts, with_fields
 from wardbeat.llm.tokenizer import ID_TYPE, WordCache
 
 # Merging all segments in step takes a pass per merge, so a longer segment goes through a heap instead.
@@ -273,3 +283,16 @@ def decode_pieces(rows: DataFrame, model_path: str, into: str = "decoded") -> Da
                 yield decoder.get().decode(lists[block])
 
     return rows.withColumn(into, decode("ids"))
+
+
+def encode_checked(docs: DataFrame, model_path: str) -> DataFrame:
+    """As `encode_pieces`, and add `round_trip`: whether the ids decode to the text. Both happen in one pass."""
+    content = _model_content(model_path)
+    codecs = PerWorker(docs.sparkSession, lambda model: (PieceEncoder(model), PieceDecoder(model)), content)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        encoder, decoder = codecs.get()
+        ids = encoder.encode(texts)
+        return struct_array(ids=ids, round_trip=pc.equal(decoder.decode(ids), texts))
+
+    return with_fields(docs, map_texts(encode, "ids array<int>, round_trip boolean"))
