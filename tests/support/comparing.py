@@ -16,6 +16,7 @@ from wardbeat.sources.tables import table_path
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables."""
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             path = Path(table_path(data_dir, name))
             if path.exists():

@@ -6,5 +6,5 @@ WITH arrivals AS (
 )
 SELECT 'my_consumer_group' AS consumer_group, topic, partition_id,
        1 + max(last_offset) OVER (PARTITION BY topic, partition_id ORDER BY due_us) AS next_offset,
-       make_timestamp(due_us) AS committed_ts
+       make_timestamptz(due_us) AS committed_ts
 FROM periods

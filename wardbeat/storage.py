@@ -63,7 +63,8 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
     system, _ = _locate(spark, target)
     make_folder(spark, target)
     for name in list_names(spark, source):
-        if not system.rename(*(_locate(spark, f"{folder}/{name}")[1] for folder in (source, target))):
+        old, new = (_locate(spark, f"{folder}/{name}")[1] for folder in (source, target))
+        if not (system.exists(new) or system.rename(old, new)):
             raise OSError(f"could not move {name} from {source} to {target}")
 
 
