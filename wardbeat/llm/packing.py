@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wardbeat.llm.arrays import bounds_of, struct_array
 from wardbeat.llm.packing_plan import Pattern, plan_packing
-from wardbeat.llm.tasks import shuffle_partitions, with_fields
-from wardbeat.llm.tokenizer import ID_TYPE, document_ids, load_tokenizer
+from wardbeat.llm.tasks import map_texts, shuffle_partitions, with_fields
+from wardbeat.llm.tokenizer import ID_TYPE, encode_documents, load_tokenizer
 from wardbeat.operators.joins import lookup
 from wardbeat.storage import materialize
 
@@ -75,7 +75,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one id")
-    ids = document_ids(load_tokenizer(docs.sparkSession, tokenizer_path), end_id)
+    ids = map_texts(partial(encode_documents, load_tokenizer(docs.sparkSession, tokenizer_path), end_id), "binary")
     pieces = materialize(_cut(docs.select("doc_id", ids.alias("ids")), capacity))
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():

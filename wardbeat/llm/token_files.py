@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from wardbeat import storage
 from wardbeat.llm.arrays import binary_array, blocks, bounds_of
-from wardbeat.llm.tasks import shuffle_partitions
-from wardbeat.llm.tokenizer import ID_TYPE, document_ids, ids_of, load_tokenizer
+from wardbeat.llm.tasks import PerWorker, shuffle_partitions, text_blocks, whole_text
+from wardbeat.llm.tokenizer import ID_TYPE, encode_documents, ids_of, load_tokenizer
 from wardbeat.operators.joins import lookup
 
 _MAGIC = b"TOKPLANE"
@@ -135,6 +135,13 @@ class ShardReader:
         return np.concatenate([np.empty(0, ID_TYPE), *parts])
 
 
+def _encode(tokenizer: PerWorker, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in text_blocks(batch["text"]):
+            yield batch[: len(texts)].append_column("ids", encode_documents(tokenizer, end_id, texts))
+            batch = batch[len(texts) :]
+
+
 def _write_shards(folder: str, layout: ShardLayout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     writer, number = None, 0
     for batch in batches:
@@ -180,9 +187,9 @@ def write_token_store(
     order = [F.col("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     ordered = texts.repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
-    encoded = ordered.select("doc_id", document_ids(load_tokenizer(spark, tokenizer_path), end_id).alias("ids"))
-    written = encoded.mapInArrow(
-        partial(_write_shards, shards, layout),
+    tokenizer = load_tokenizer(spark, tokenizer_path)
+    written = ordered.withColumn("text", whole_text()).mapInArrow(
+        lambda batches: _write_shards(shards, layout, _encode(tokenizer, end_id, batches)),
         "doc_id bigint, n_tokens bigint, shard string, shard_start bigint, number bigint",
     )
     places = storage.materialize(written.withColumn("task", F.spark_partition_id()))

@@ -10,13 +10,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from wardbeat.llm.arrays import binary_array, blocks, bounds_of, bytes_of
 from wardbeat.llm.piece_model import BPE, SPACE, read_piece_model
-from wardbeat.llm.tasks import PerWorker, map_texts
+from wardbeat.llm.tasks import PerWorker
 
 ID_TYPE = np.dtype("<u4")
 
@@ -163,11 +163,7 @@ def load_tokenizer(spark: SparkSession, path: str) -> PerWorker:
     return PerWorker(spark, PieceTokenizer if path.endswith(".model") else JsonTokenizer, Path(path).read_bytes())
 
 
-def document_ids(tokenizer: PerWorker, end_id: int) -> Column:
-    """The ids of `text` and then `end_id`, as little-endian unsigned 32-bit integers in a binary column."""
-
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, bounds = tokenizer.get().encode(texts)
-        return binary_array(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
-
-    return map_texts(encode, "binary")
+def encode_documents(tokenizer: PerWorker, end_id: int, texts: pa.Array) -> pa.Array:
+    """The ids of each text and then `end_id`, as the bytes of little-endian unsigned 32-bit integers."""
+    ids, bounds = tokenizer.get().encode(texts)
+    return binary_array(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
