@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wardbeat.llm.arrays import binary_array, blocks, bounds_of, bytes_of
 from wardbeat.llm.piece_model import BPE, SPACE, read_piece_model
@@ -22,6 +23,7 @@ ID_TYPE = np.dtype("<u4")
 
 _CACHE_BYTES = 64 << 20
 _BYTES_PER_CALL = 256 << 10
+_WORDS_PER_RUN = 128
 
 # Ways of splitting text into words that look at no more than `_SPLIT_CONTEXT` characters on either side of a cut.
 _LOCAL_SPLITTERS = ("ByteLevel", "Whitespace", "WhitespaceSplit", "BertPreTokenizer")
@@ -105,13 +107,25 @@ class JsonTokenizer:
         )
         # The byte-level pattern always ends a word at `_word_ends`, and never looks back.
         by_words = splitter.get("use_regex") and not splitter["add_prefix_space"] and not config["normalizer"]
-        self._cache = WordCache(self._encode_whole) if by_words and added_are_plain else None
+        by_words = by_words and None not in map(self._library.token_to_id, ByteLevel.alphabet())
+        self._cache = WordCache(self._encode_words) if by_words and added_are_plain else None
+        # A byte-level vocabulary spells each byte as one character.
+        sizes = {number: len(token) for token, number in self._library.get_vocab().items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
         self.context = _SPLIT_CONTEXT + max((len(token["content"]) for token in added), default=0)
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         encodings = self._library.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return _packed([encoding.ids for encoding in encodings])
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call for each word would cost more than its merges, so words go in runs wherever they can't join."""
+        data, bounds = bytes_of(words)
+        is_cut = ~np.isin(bounds, _word_ends(data)) | (np.arange(len(bounds)) % _WORDS_PER_RUN == 0)
+        ids, _ = ids_of(self._encode_whole(binary_array(data, bounds[is_cut]).cast(pa.large_string())))
+        return binary_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts, and their bounds."""
         if self._cache is None:
