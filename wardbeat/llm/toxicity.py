@@ -112,7 +112,8 @@ def _fit_link(counts: _Counts, context: np.ndarray, labels: np.ndarray) -> Link:
     """Elastic-net logistic regression by accelerated proximal gradient, on the texts whose label isn't NaN.
 
     Both classes weigh the same. Features are scaled by their log ratio, which penalises lopsided ones less (Wang and
-    Manning, "Baselines and Bigrams", 2012). No feature can lower a score, so padding a text hides nothing.
+    Manning, "Baselines and Bigrams", 2012). No word and no earlier category can lower a score, so a text can't
+    escape by also looking like spam.
     """
     features, scales = _candidates(counts, labels)
     rows, places, values = counts.restricted(features)
@@ -127,12 +128,13 @@ def _fit_link(counts: _Counts, context: np.ndarray, labels: np.ndarray) -> Link:
         return np.concatenate([np.bincount(places, values * errors[rows], len(features)), errors @ context])
 
     weights = ahead = np.zeros(len(features) + context.shape[1])
+    is_constant = np.arange(len(weights)) == len(features)
     # The row sums of a non-negative matrix bound the curvature, which gives each weight a safe step of its own.
     steps = 1 / (transposed_times(importance * times(weights + 1)) / 4 + _SHRINKAGE)
     for step in range(_STEPS):
         gradient = transposed_times(importance * (_sigmoid(times(ahead)) - classes[1])) + _SHRINKAGE * ahead
         moved = ahead - steps * gradient
-        moved[: len(features)] = np.maximum(moved - steps * _SPARSITY, 0)[: len(features)]
+        moved = np.where(is_constant, moved, np.maximum(moved - steps * _SPARSITY, 0))
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     used = np.flatnonzero(weights[: len(features)])
     return Link(features[used], weights[used] * scales[used], weights[len(features) :])
