@@ -18,6 +18,8 @@ from wardbeat.llm.tokenizer import ID_TYPE, encode_documents, load_tokenizer
 from wardbeat.operators.joins import lookup
 from wardbeat.storage import materialize
 
+_GROUPS_PER_TASK = 8
+
 
 def _cut(encoded: DataFrame, capacity: int) -> DataFrame:
     """Pieces of `capacity` ids, the first being as much shorter as that takes."""
@@ -32,9 +34,11 @@ def _cut(encoded: DataFrame, capacity: int) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def _numbered_by_length(pieces: DataFrame) -> DataFrame:
-    """Number each length's pieces from 0. One length may be most of the corpus, so it is split by a salt."""
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), shuffle_partitions(pieces)))
+def _numbered_by_length(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Number each length's pieces from 0. One length may be most of the corpus, so each gets salts by its share."""
+    salts = 1 + histogram * _GROUPS_PER_TASK * shuffle_partitions(pieces) // max(histogram.sum(), 1)
+    own_salts = F.expr(f"array({', '.join(map(str, salts))})")[F.col("length")]
+    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), own_salts))
     sizes = salted.groupBy("length", "salt").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "start", "ids_crc32"))
@@ -86,7 +90,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     def slot(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
         return find_slots(lengths.to_numpy(), numbers.to_numpy())
 
-    placed = with_fields(_numbered_by_length(pieces), slot("length", "number"))
+    placed = with_fields(_numbered_by_length(pieces, histogram), slot("length", "number"))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
