@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import odd_tables
 from tests.support.records import write_table
+from wardbeat import storage
 from wardbeat.schemas import TABLE_SCHEMAS
 from wardbeat.session import build_session
 
@@ -42,3 +43,25 @@ def data_dir(request, datasets):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def no_folder_renames(monkeypatch):
+    """Makes the library's file system refuse to rename a folder, as an object store would have to."""
+    locate = storage._locate
+
+    class ObjectStore:
+        def __init__(self, system):
+            self._system = system
+
+        def __getattr__(self, name):
+            return getattr(self._system, name)
+
+        def rename(self, source, target):
+            return self._system.isFile(source) and self._system.rename(source, target)
+
+    def locate_in_store(spark, path):
+        system, location = locate(spark, path)
+        return ObjectStore(system), location
+
+    monkeypatch.setattr(storage, "_locate", locate_in_store)

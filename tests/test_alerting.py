@@ -54,6 +54,7 @@ def test_the_signed_maximum_of_a_closed_window_decides(spark, feed, output):
     assert rows_of(quarantined_messages(spark, output).select("reason", "msg_value")) == [("not_json", b"not json")]
 
 
+@pytest.mark.usefixtures("no_folder_renames")
 def test_a_repeated_batch_publishes_its_alert_once_in_wire_form(spark, feed, output):
     feed.send(reading(5, 2.1, patient_id="second"), reading(1, patient_id="first"), reading(10_000))
     run_alerting(spark, feed, output)

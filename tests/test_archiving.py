@@ -125,6 +125,7 @@ def test_an_export_writes_each_object_once_under_its_own_name(spark, feed, outpu
     assert rows_of(report.select("status")) == [("OK",)] * 4
 
 
+@pytest.mark.usefixtures("no_folder_renames")
 @pytest.mark.parametrize("failing_table", ["data", "manifest"])
 def test_a_failed_write_is_never_listed_and_is_made_good(spark, feed, output, monkeypatch, failing_table):
     publish_text = storage.publish_text

@@ -32,6 +32,7 @@ def test_a_batch_is_published_once_and_a_different_repeat_is_refused(spark, outp
     assert table.next_batch_id() == 2
 
 
+@pytest.mark.usefixtures("no_folder_renames")
 def test_a_crashed_batch_stays_unseen_and_its_retry_moves_nothing(spark, output):
     table = BatchTable(spark, output, "id bigint, part bigint", ["part"])
     rows = spark.range(4).withColumn("part", F.col("id") % 2)
