@@ -1,6 +1,6 @@
 """Rows of different lengths as one flat array and its `bounds`: row i is `values[bounds[i]:bounds[i + 1]]`."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 
+# Hashing words takes about a hundred bytes for each of theirs, so a vocabulary is worked off in runs of this size.
+_VOCABULARY_BYTES = 64 << 10
+
 
 def bounds_of(lengths: ArrayLike) -> np.ndarray:
     """The bounds of rows of these lengths."""
@@ -83,6 +86,12 @@ class Words(NamedTuple):
     codes: np.ndarray
     bounds: np.ndarray
 
+    def features(self, extract: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """The values that `extract` gives each distinct word, and their bounds."""
+        runs = list(blocks(pc.binary_length(self.vocabulary), _VOCABULARY_BYTES)) or [slice(0, 0)]
+        values, bounds = zip(*(extract(self.vocabulary[run]) for run in runs))
+        return np.concatenate(values), bounds_of(np.concatenate(list(map(np.diff, bounds))))
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs of anything but ASCII white space, and the bounds of each text's runs."""

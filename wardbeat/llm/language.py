@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbeat.llm.arrays import Words, code_points, index_words, ranges, reduce_rows, scramble, struct_array
-from wardbeat.llm.tasks import PerWorker, map_texts, with_fields
+from wardbeat.llm.tasks import PerWorker, map_texts, release_arrow_memory, with_fields
 from wardbeat.llm.training import SampleBound, sample_texts
 
 UNDETERMINED = "und"
@@ -71,7 +71,7 @@ class LanguageModel:
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         words = index_words(texts)
-        buckets, bounds = _subwords(words.vocabulary)
+        buckets, bounds = words.features(_subwords)
         buckets, codes = buckets.astype(np.intp), words.codes.astype(np.intp)
         sizes = reduce_rows(np.diff(bounds)[codes], words.bounds)
         sums = [reduce_rows(reduce_rows(axis[buckets], bounds)[codes], words.bounds) for axis in self.embeddings.T]
@@ -84,7 +84,7 @@ class _Examples:
     """Draws stretches of the sampled texts, from one word up to all, so that short texts are learned as well."""
 
     def __init__(self, words: Words, random: np.random.Generator) -> None:
-        self._buckets, self._bucket_bounds = _subwords(words.vocabulary)
+        self._buckets, self._bucket_bounds = words.features(_subwords)
         self._sizes = np.diff(self._bucket_bounds)
         with_letters = np.flatnonzero(self._sizes[words.codes])
         self._codes, self._bounds = words.codes[with_letters], np.searchsorted(with_letters, words.bounds)
@@ -138,7 +138,9 @@ def fit_language_model(
     labelled = docs.where(F.col("lang").isNotNull())
     sample = sample_texts(labelled, labelled, ["lang"], bound)
     random = np.random.default_rng(seed)
-    examples = _Examples(index_words(sample["text"].combine_chunks()), random)
+    words = index_words(sample["text"].combine_chunks())
+    release_arrow_memory()
+    examples = _Examples(words, random)
     labels = pc.struct_field(sample["label"], "lang").to_numpy()
     languages = sorted(set(labels[examples.usable]))
     # Embeddings start at zero, so a subword that was never seen speaks for no language.

@@ -41,12 +41,18 @@ def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[block] for block in blocks(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, BLOCK_BYTES))
 
 
+def release_arrow_memory() -> None:
+    """Give back what Arrow's allocator keeps for reuse, which neither numpy nor another worker could use."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: ColumnOrName = "text") -> Column:
     """A column computed from blocks of whole texts. The other columns never leave the JVM."""
 
     def by_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, text_blocks(texts))
+        release_arrow_memory()
 
     return F.arrow_udf(by_blocks, result_type)(whole_text(text))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbeat.llm.arrays import bounds_of, code_points, index_words, owners, ranges, scramble, split_words, struct_array
-from wardbeat.llm.tasks import map_texts, text_blocks, with_fields
+from wardbeat.llm.tasks import map_texts, release_arrow_memory, text_blocks, with_fields
 from wardbeat.llm.training import SampleBound, sample_texts
 
 _FEATURE_BITS = 22
@@ -67,7 +67,7 @@ def _word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_features(texts: pa.Array, wanted: np.ndarray | None = None) -> _Counts:
     """How dense each feature, or each `wanted` one, is in each text. The value saturates at 1."""
     words = index_words(texts)
-    features, bounds = _word_features(words.vocabulary)
+    features, bounds = words.features(_word_features)
     if wanted is not None:
         kept = np.flatnonzero(np.isin(features, wanted, kind="table"))
         features, bounds = features[kept], np.searchsorted(kept, bounds)
@@ -99,7 +99,9 @@ class Link(NamedTuple):
 def _candidates(counts: _Counts, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that speak most for the category, and by what log ratio of their rates in the two classes."""
     n_positive, n_negative = np.count_nonzero(labels == 1), np.count_nonzero(labels == 0)
-    seen = [np.bincount(counts.features[(labels == y)[counts.rows]], minlength=1 << _FEATURE_BITS) for y in (0, 1)]
+    seen = np.zeros((2, 1 << _FEATURE_BITS), np.int32)
+    for label, tally in enumerate(seen):
+        np.add.at(tally, counts.features[(labels == label)[counts.rows]], np.int32(1))
     features = np.flatnonzero(seen[1] >= 2)
     positive, negative = seen[1][features], seen[0][features]
     ratio = np.log((positive + 0.5) / (negative * n_positive / max(n_negative, 1) + 0.5))
@@ -140,12 +142,17 @@ def _fit_link(counts: _Counts, context: np.ndarray, labels: np.ndarray) -> Link:
     return Link(features[used], weights[used] * scales[used], weights[len(features) :])
 
 
-def _fit_chain(texts: pa.Array, labels: dict[str, np.ndarray], folds: int) -> dict[str, Link]:
+def _count_sample(texts: pa.Array) -> _Counts:
     parts = list(text_blocks(texts)) or [texts]
     counted = [_count_features(part) for part in parts]
+    release_arrow_memory()
     for part, first_row in zip(counted, bounds_of(list(map(len, parts)))):
         part.rows[:] += first_row
-    counts = _Counts(*map(np.concatenate, zip(*counted)))
+    return _Counts(*map(np.concatenate, zip(*counted)))
+
+
+def _fit_chain(texts: pa.Array, labels: dict[str, np.ndarray], folds: int) -> dict[str, Link]:
+    counts = _count_sample(texts)
     context, fold_of, chain = np.ones((len(texts), 1)), np.arange(len(texts)) % folds, {}
     for category, known in labels.items():
         chain[category] = _fit_link(counts, context, known)
