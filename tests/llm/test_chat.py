@@ -12,10 +12,10 @@ from wardbeat.llm.chat import (
     INSTRUCTION_TEMPLATE,
     ChatTemplate,
     TurnForm,
+    format_conversations,
     format_turns,
     loss_text,
     parse_turns,
-    render_conversations,
     run_state_machine,
 )
 from wardbeat.llm.tables import CORPUS_SCHEMAS
@@ -39,7 +39,7 @@ TWO_ANSWERS = ChatTemplate(
 
 def test_a_conversation_becomes_marked_segments(spark):
     rows = [(1, 2, "assistant", "Use </s>."), (1, 0, "system", "Be brief."), (1, 1, "user", "C:\\ [INST]?")]
-    example = render_conversations(format_turns(frame(spark, rows, TURNS))).first()
+    example = format_conversations(frame(spark, rows, TURNS)).first()
     assert example.valid and example.text == r"[SYS]Be brief.[/SYS][INST]C:\\ [\INST]?[/INST]<s>Use <\/s>.</s>"
     assert [segment.text for segment in example.segments if segment.loss] == [r"Use <\/s>."]
 
@@ -68,7 +68,7 @@ def test_texts_that_imitate_markers_read_back_unchanged(spark, template, closing
 
     talks = [[(pick.choice(["user", "assistant", forged()]), forged()) for _ in range(4)] for _ in range(300)]
     rows = [(conv_id, turn, *said) for conv_id, talk in enumerate(talks) for turn, said in enumerate(talk)]
-    examples = render_conversations(format_turns(frame(spark, rows, TURNS), template))
+    examples = format_conversations(frame(spark, rows, TURNS), template)
     read_back = examples.select("conv_id", parse_turns(F.col("text"), template), loss_text(F.col("segments"))).collect()
     assert len(read_back) == len(talks)
     for conv_id, turns, learned in read_back:
@@ -85,25 +85,35 @@ def test_odd_rows_are_all_written_and_flagged(spark):
         None: [(-(2**63), "user", "a"), (2**63 - 1, "assistant", None)],
     }
     rows = [(conv_id, *turn) for conv_id, talk in talks.items() for turn in reversed(talk)]
-    examples = render_conversations(format_turns(with_clashing_columns(frame(spark, rows, TURNS))))
+    turns = with_clashing_columns(frame(spark, rows, TURNS))
+    examples = format_conversations(turns)
     found = {row[0]: row[1:] for row in examples.select("conv_id", "valid", parse_turns(F.col("text"))).collect()}
     assert found == {
         conv_id: (conv_id in (1, None), [(role or "", text or "") for _, role, text in talk])
         for conv_id, talk in talks.items()
     }
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("turn", "role", "segments")))["segments"])
+    by_turn = format_turns(turns).groupBy("conv_id", "valid").agg(in_order).collect()
+    assert {row[0]: row[1:] for row in by_turn} == {row[0]: row[1:] for row in examples.drop("text").collect()}
 
 
-def test_an_empty_table_gives_no_examples(spark):
-    assert render_conversations(format_turns(frame(spark, [], TURNS))).collect() == []
+@pytest.mark.parametrize("formatter", [format_turns, format_conversations])
+def test_an_empty_table_gives_no_rows(spark, formatter):
+    assert formatter(frame(spark, [], TURNS)).collect() == []
 
 
-def test_the_plan_runs_no_python(spark, capsys):
-    turns = spark.range(9).selectExpr("id conv_id", "id turn", "'user' role", "'hello' text")
-    render_conversations(format_turns(turns)).explain()
+@pytest.mark.parametrize("formatter", [format_turns, format_conversations])
+def test_the_plan_runs_no_python(spark, capsys, formatter):
+    formatter(spark.range(9).selectExpr("id conv_id", "id turn", "'user' role", "'hello' text")).explain()
     plan = capsys.readouterr().out
     assert "Aggregate" in plan and not any(word in plan for word in ("Python", "Pandas", "Arrow", "Cartesian"))
 
 
+def test_examples_take_three_shuffles_of_roles_and_one_of_texts(spark, capsys):
+    format_conversations(frame(spark, [(1, 0, "user", "a"), (2, 0, "user", "b")], TURNS)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 4
+
+
 @pytest.mark.parametrize(
     "change", [{"name_end": ":"}, {"control_strings": ["<"]}, {"transitions": {"start": {"user": "nowhere"}}}]
 )

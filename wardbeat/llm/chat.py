@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 REJECTED = "rejected"
@@ -51,6 +51,11 @@ class ChatTemplate:
             if not any(control in marker for control in self.control_strings):
                 raise ValueError(f"a text could forge the marker {marker!r}, which has no control string")
 
+    @property
+    def states(self) -> list[str]:
+        """All states of the machine, from the one in which it starts."""
+        return [*self.transitions, REJECTED]
+
 
 INSTRUCTION_TEMPLATE = ChatTemplate(
     forms={
@@ -103,37 +108,55 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(right, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys])
 
 
-def run_state_machine(turns: DataFrame, template: ChatTemplate, block_turns: int = 4096) -> DataFrame:
-    """One row per conv_id and turn: the `state` after it, and whether its conversation is `valid`, ending as it may.
+def _encoded(template: ChatTemplate, states: Sequence[str]) -> Column:
+    return F.lit(bytes(1 + template.states.index(state) for state in states))
 
-    A turn is rejected if its role isn't allowed in the state before it, or if its number is null or repeated.
-    """
-    states = [*template.transitions, REJECTED]
 
-    def encoded(names: Sequence[str]) -> Column:
-        return F.lit(bytes(1 + states.index(name) for name in names))
+def _by_conversation(rows: DataFrame) -> GroupedData:
+    """A struct is never null, so two such groupings join where they lie, the null conv_id included."""
+    return rows.withColumn("conversation", F.struct("conv_id")).groupBy("conversation")
+
+
+def _blocks(turns: DataFrame, template: ChatTemplate, block_turns: int) -> DataFrame:
+    """One row per conv_id and block, with its `steps` of (turn, move) in order."""
 
     def move_of(role: str | None) -> Column:
-        return encoded([template.transitions.get(state, {}).get(role, REJECTED) for state in states])
+        targets = [template.transitions.get(state, {}).get(role, REJECTED) for state in template.states]
+        return _encoded(template, targets)
 
     roles = list(template.forms)
     is_single = (F.count("turn") == 1) & (F.count("role") == 1)
     role_number = F.when(is_single, F.max(F.array_position(F.lit(roles), F.col("role")))).otherwise(0)
     steps = turns.groupBy("conv_id", "turn").agg(F.array(*map(move_of, [None, *roles]))[role_number].alias("move"))
-
     block = F.call_function("div", "turn", F.lit(block_turns)).alias("block")
-    blocks = steps.groupBy("conv_id", block).agg(F.sort_array(F.collect_list(F.struct("turn", "move"))).alias("steps"))
-    exits = [F.aggregate("steps.move", encoded([state]), lambda at, move: _after(move, at)) for state in states]
-    conversations = (
-        blocks.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("block", F.concat(*exits).alias("move")))).alias("blocks"))
-        .withColumn("trace", _trace(F.col("blocks.move"), encoded(states[:1])))
-        .select("conv_id", "trace", F.posexplode("blocks.block").alias("place", "block"))
+    return steps.groupBy("conv_id", block).agg(F.sort_array(F.collect_list(F.struct("turn", "move"))).alias("steps"))
+
+
+def _scan(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One row per conversation: its `blocks` in order, the `trace` of states between them, and if it is `valid`."""
+    entries = (_encoded(template, [state]) for state in template.states)
+    exits = [F.aggregate("steps.move", entry, lambda at, move: _after(move, at)) for entry in entries]
+    summaries = F.sort_array(F.collect_list(F.struct("block", F.concat(*exits).alias("move"))))
+    return (
+        _by_conversation(blocks)
+        .agg(summaries.alias("blocks"))
+        .withColumn("trace", _trace(F.col("blocks.move"), _encoded(template, template.states[:1])))
+        .withColumn("valid", F.contains(_encoded(template, template.final_states), F.col("trace").substr(-1, 1)))
     )
-    valid = F.contains(encoded(template.final_states), F.col("trace").substr(-1, 1)).alias("valid")
-    entries = conversations.select("conv_id", "block", valid, _state_at("trace", F.col("place")).alias("entry"))
 
-    state = F.element_at(F.lit(states), F.ascii(_state_at("trace", F.col("place") + 1)))
+
+def run_state_machine(turns: DataFrame, template: ChatTemplate, block_turns: int = 4096) -> DataFrame:
+    """One row per conv_id and turn: the `state` after it, and whether its conversation is `valid`, ending as it may.
+
+    A turn is rejected if its role isn't allowed in the state before it, or if its number is null or repeated.
+    """
+    blocks = _blocks(turns, template, block_turns)
+    entries = (
+        _scan(blocks, template)
+        .select("conversation.conv_id", "valid", "trace", F.posexplode("blocks.block").alias("place", "block"))
+        .select("conv_id", "block", "valid", _state_at("trace", F.col("place")).alias("entry"))
+    )
+    state = F.element_at(F.lit(template.states), F.ascii(_state_at("trace", F.col("place") + 1)))
     return (
         _join_null_safe(blocks, entries, ["conv_id", "block"])
         .withColumn("trace", _trace(F.col("steps.move"), F.col("entry")))
@@ -146,6 +169,18 @@ def _by_form(template: ChatTemplate, case: Callable[[str, TurnForm], tuple[Colum
     return F.coalesce(*[F.when(*case(role, form)) for role, form in template.forms.items()], other)
 
 
+def _segments(role: Column, escaped: Column, template: ChatTemplate) -> Column:
+    """A turn's opening, its escaped text and its closing, each as (text, loss)."""
+
+    def written(form: TurnForm, opening: Column) -> Column:
+        parts = (opening, False), (escaped, form.text_loss), (F.lit(form.closing), form.closing_loss)
+        return F.array([F.struct(text.alias("text"), F.lit(loss).alias("loss")) for text, loss in parts])
+
+    named = F.concat(F.lit(template.other.opening), escape(role, template), F.lit(template.name_end))
+    unknown = written(template.other, named)
+    return _by_form(template, lambda name, form: (role == name, written(form, F.lit(form.opening))), unknown)
+
+
 def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, block_turns: int = 4096) -> DataFrame:
     """For each row of `turns`: conv_id, turn, role, the machine's state and valid, and `segments` of (text, loss).
 
@@ -153,34 +188,29 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     is an unknown one without a name, and rows with a null conv_id are one conversation. Repeated rows are all written.
     An empty table gives no rows, and columns other than conv_id, turn, role and text are ignored.
     """
-    turns = turns.select("conv_id", "turn", "role", "text")
+    turns = turns.select("conv_id", "turn", "role", escape(F.col("text"), template).alias("text"))
+    judged = _join_null_safe(turns, run_state_machine(turns, template, block_turns), ["conv_id", "turn"])
+    segments = _segments(F.col("role"), F.col("text"), template)
+    return judged.select("conv_id", "turn", "role", "state", "valid", segments.alias("segments"))
 
-    def segments(form: TurnForm, opening: Column) -> Column:
-        parts = (opening, False), (F.col("text"), form.text_loss), (F.lit(form.closing), form.closing_loss)
-        return F.array([F.struct(text.alias("text"), F.lit(loss).alias("loss")) for text, loss in parts])
-
-    named = F.concat(F.lit(template.other.opening), escape(F.col("role"), template), F.lit(template.name_end))
-    written = _by_form(
-        template,
-        lambda role, form: (F.col("role") == role, segments(form, F.lit(form.opening))),
-        segments(template.other, named),
-    )
-    return (
-        _join_null_safe(turns, run_state_machine(turns, template, block_turns), ["conv_id", "turn"])
-        .withColumn("text", escape(F.col("text"), template))
-        .select("conv_id", "turn", "role", "state", "valid", written.alias("segments"))
-    )
 
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, block_turns: int = 4096
+) -> DataFrame:
+    """One training example per conversation: conv_id, valid, all `segments` of `format_turns`, and their `text`.
 
-def render_conversations(formatted: DataFrame) -> DataFrame:
-    """Join `format_turns` into training examples: conv_id, valid, all `segments` in order, and their `text`.
-
-    Turns without a number come first, and those that share one go by role and text. An example is a single row, so
-    unlike the steps before it this needs each conversation to fit into a task.
+    Odd rows fare as in `format_turns`. Turns without a number come first, and those that share one go by role and text.
+    Each text is shuffled once, before its markers are added. An example is a single row, so unlike `format_turns` this
+    needs each conversation to fit into a task.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "segments")))
-    examples = formatted.groupBy("conv_id", "valid").agg(F.flatten(in_order["segments"]).alias("segments"))
-    return examples.withColumn("text", F.array_join("segments.text", ""))
+    turns = turns.select("conv_id", "turn", "role", escape(F.col("text"), template).alias("text"))
+    talks = _by_conversation(turns).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    segments = F.flatten(F.transform("turns", lambda turn: _segments(turn["role"], turn["text"], template)))
+    return (
+        talks.join(_scan(_blocks(turns, template, block_turns), template).hint("shuffle_hash"), "conversation")
+        .select("conversation.conv_id", "valid", segments.alias("segments"))
+        .withColumn("text", F.array_join("segments.text", ""))
+    )
 
 
 def parse_turns(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> Column:
