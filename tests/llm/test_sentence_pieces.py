@@ -2,6 +2,7 @@ import random
 import struct
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -11,7 +12,14 @@ from tests.support.comparing import assert_same_rows, rows_of
 from wardbeat.llm import queries
 from wardbeat.llm.arrays import code_points
 from wardbeat.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, read_piece_model
-from wardbeat.llm.sentence_pieces import PieceDecoder, PieceEncoder, PieceMatcher, decode_pieces, encode_pieces
+from wardbeat.llm.sentence_pieces import (
+    PieceDecoder,
+    PieceEncoder,
+    PieceMatcher,
+    decode_pieces,
+    encode_pieces,
+    suffix_array,
+)
 from wardbeat.llm.tables import read_corpus
 from wardbeat.llm.tokenizer import tokenizer_file
 
@@ -45,6 +53,14 @@ def jumbles(fragments, count, length):
     return ["".join(pick.choices(fragments, k=pick.randint(0, length))) for _ in range(count)]
 
 
+@pytest.mark.parametrize("alphabet", [1, 2, 300])
+@pytest.mark.parametrize("size, depth", [(1, 16), (700, 3), (700, 16), (700, 700)])
+def test_suffixes_are_ordered_as_deep_as_asked(alphabet, size, depth):
+    numbers = np.resize(np.random.default_rng(0).integers(alphabet, size=250), size)
+    prefixes = [numbers[start : start + depth].tolist() for start in range(size)]
+    assert [prefixes[start] for start in suffix_array(numbers, depth)] == sorted(prefixes)
+
+
 def test_the_lattice_has_every_occurrence_of_every_piece_in_order():
     model, words = read_piece_model(tiny_model(BPE)), ["▁abcab", "aaaaa?b", "a"]
     expected, offset = [], 0
@@ -55,6 +71,8 @@ def test_the_lattice_has_every_occurrence_of_every_piece_in_order():
         offset += len(word)
     lattice = PieceMatcher(model).lattice(*code_points(pa.array(words)))
     assert list(zip(lattice.starts, lattice.ends, lattice.pieces)) == expected
+    stretches, piece_of = np.triu_indices(offset + 1, 1), {(start, end): piece for start, end, piece in expected}
+    assert lattice.piece_at(*stretches).tolist() == [piece_of.get(stretch, -1) for stretch in zip(*stretches)]
 
 
 def test_merging_matches_the_library_on_jumbled_text(model_path, library):

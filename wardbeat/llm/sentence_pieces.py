@@ -46,66 +46,98 @@ _UNKNOWN_TEXT = " ⁇ "
 
 
 class Lattice(NamedTuple):
-    """Edges sorted by start and end. No edge crosses `segments`, the bounds of the parts that are solved apart."""
+    """Edges sorted by start and end. No edge crosses `segments`, the bounds of the parts that are solved apart.
+
+    `table` has a row for each start, within `table_bounds`: the piece of each length up to its longest edge, or -1.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
     pieces: np.ndarray
     segments: np.ndarray
-    spans: np.ndarray
+    table: np.ndarray
+    table_bounds: np.ndarray
 
     def piece_at(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The pieces that span these stretches exactly, or -1."""
-        wanted = starts << 32 | ends
-        edges = np.minimum(np.searchsorted(self.spans, wanted), len(self.spans) - 1)
-        return np.where(self.spans[edges] == wanted, self.pieces[edges], -1)
+        places = self.table_bounds[starts] + ends - starts - 1
+        return np.where(places < self.table_bounds[1:][starts], self.table.take(places, mode="clip"), -1)
+
+
+def _lattice_of(starts: np.ndarray, lengths: np.ndarray, pieces: np.ndarray) -> Lattice:
+    """From sorted edges, of which at least one starts at each position."""
+    ends, longest = starts + lengths, np.cumsum(np.bincount(starts)) - 1
+    table_bounds = bounds_of(lengths[longest])
+    table = np.full(table_bounds[-1], -1, np.int32)
+    table[table_bounds[starts] + lengths - 1] = pieces
+    reach = np.maximum.accumulate(ends[longest])
+    segments = np.append(0, reach[reach == 1 + np.arange(len(reach))])
+    return Lattice(starts, ends, pieces, segments, table, table_bounds)
+
+
+def suffix_array(numbers: np.ndarray, depth: int) -> np.ndarray:
+    """The starts of all suffixes, ordered by at least their first `depth` numbers.
+
+    This is prefix doubling, except that each pass packs as many ranks into a sort key as an integer holds.
+    """
+    ranks, covered = np.cumsum(np.bincount(numbers) > 0)[numbers], 1
+    while True:
+        bits, keys = int(ranks.max()).bit_length(), np.zeros(len(ranks), np.int64)
+        for step in range(63 // bits):
+            following = ranks[step * covered :]
+            keys <<= bits
+            keys[: len(following)] |= following
+        order, covered = np.argsort(keys), covered * (63 // bits)
+        if covered >= depth:
+            return order
+        ranks[order] = np.cumsum(np.diff(keys[order], prepend=0) != 0)
 
 
 class PieceMatcher:
     """Finds all occurrences of all pieces. Characters are numbered from 1; 0 is one that no piece has."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._ids, self._unknown = np.flatnonzero(np.equal(model.kinds, NORMAL)), model.kinds.index(UNKNOWN)
-        characters, bounds = code_points(pa.array(model.pieces).take(self._ids))
-        alphabet = np.unique(characters)
+        ids = sorted(np.flatnonzero(np.equal(model.kinds, NORMAL)), key=model.pieces.__getitem__)
+        characters, bounds = code_points(pa.array(model.pieces).take(ids))
+        alphabet, lengths = np.unique(characters), np.diff(bounds)
         self._numbers = np.zeros(0x110000, np.dtype(np.min_scalar_type(len(alphabet) + 1)).newbyteorder(">"))
         self._numbers[alphabet] = 1 + np.arange(len(alphabet))
-        self._lengths = np.diff(bounds)
-        self._width = self._lengths.max()
+        self._width = lengths.max()
+        # Entry 0 is an unknown character. The pieces follow by spelling, so those that match at one place go by length.
+        self._ids, self._lengths = np.array([[model.kinds.index(UNKNOWN), *ids], [1, *lengths]], np.int32)
         # A piece's occurrences are the suffixes from the piece padded with the least number to it with the greatest.
         self._limits = []
         for padding in (0, len(alphabet) + 1):
-            padded = np.full((len(self._ids), self._width), padding)
-            padded[owners(bounds), ranges(0, self._lengths)] = self._numbers[characters]
+            padded = np.full((len(ids), self._width), padding)
+            padded[owners(bounds), ranges(0, lengths)] = self._numbers[characters]
             self._limits.append(self._sort_keys(padded))
 
     def _sort_keys(self, rows: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(rows, self._numbers.dtype).view(f"S{self._width * self._numbers.itemsize}").ravel()
 
+    def _occurrences(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the entry of each. Suffixes need to be ordered only as far as the longest piece reaches."""
+        numbers = self._numbers[characters]
+        order = suffix_array(numbers, self._width)
+        suffixes = self._sort_keys(sliding_window_view(np.pad(numbers, (0, self._width)), self._width)[order])
+        first, last = np.searchsorted(suffixes, self._limits[0]), np.searchsorted(suffixes, self._limits[1], "right")
+        return order[ranges(first, last - first)], np.arange(1, len(self._ids)).repeat(last - first)
+
     def lattice(self, characters: np.ndarray, bounds: np.ndarray) -> Lattice:
         """The lattice of concatenated words. Every character has an edge of its own, if only that of an unknown one."""
-        # Suffixes need to be ordered only as far as the longest piece reaches.
-        numbers = np.pad(self._numbers[characters], (0, self._width))
-        suffixes = self._sort_keys(sliding_window_view(numbers, self._width))
-        suffix_array = np.argsort(suffixes[:-1])
-        ordered = suffixes[suffix_array]
-        first, last = np.searchsorted(ordered, self._limits[0]), np.searchsorted(ordered, self._limits[1], "right")
-        starts = suffix_array[ranges(first, last - first)]
-        ends, pieces = starts + self._lengths.repeat(last - first), self._ids.repeat(last - first)
-
-        unknown = np.delete(np.arange(len(characters)), starts[ends == starts + 1])
-        in_word = ends <= bounds[1:].repeat(np.diff(bounds))[starts]
-        spans = np.concatenate([(starts << 32 | ends)[in_word], unknown << 32 | unknown + 1])
-        order = np.argsort(spans)
-        spans, pieces = spans[order], np.pad(pieces[in_word], (0, len(unknown)), constant_values=self._unknown)[order]
-        starts, ends = spans >> 32, spans & 0xFFFFFFFF
-        unspanned = starts[1:][starts[1:] == np.maximum.accumulate(ends[:-1])]
-        return Lattice(starts, ends, pieces, np.concatenate([[0], unspanned, [len(characters)]]), spans)
+        starts, entries = self._occurrences(characters)
+        lengths, positions = self._lengths[entries], np.arange(len(characters))
+        room = (bounds[1:].repeat(np.diff(bounds)) - positions).astype(np.int32)
+        unknown = np.delete(positions, starts[lengths == 1])
+        edges = np.concatenate([(starts << 32 | entries)[lengths <= room[starts]], unknown << 32])
+        edges.sort()
+        entries = edges & 0xFFFFFFFF
+        return _lattice_of(edges >> 32, self._lengths[entries], self._ids[entries])
 
 
 def _best_path(lattice: Lattice, scores: np.ndarray) -> np.ndarray:
     """Viterbi in all segments at once. Edges that start and end equally far into their segments never collide."""
-    starts, ends, pieces, segments, _ = lattice
+    starts, ends, pieces, segments, *_ = lattice
     origins = segments[:-1].repeat(np.diff(segments))[starts]
     steps = (starts - origins) << 32 | ends - origins
     order = np.argsort(steps)
@@ -123,7 +155,8 @@ def _best_path(lattice: Lattice, scores: np.ndarray) -> np.ndarray:
 
 def _merge_by_heap(lattice: Lattice, scores: np.ndarray, start: int, end: int, is_boundary: np.ndarray) -> None:
     edges = slice(*np.searchsorted(lattice.starts, [start, end]))
-    cost = dict(zip(lattice.spans[edges].tolist(), (-scores[lattice.pieces[edges]]).tolist()))
+    spans = lattice.starts[edges] << 32 | lattice.ends[edges]
+    cost = dict(zip(spans.tolist(), (-scores[lattice.pieces[edges]]).tolist()))
     before = {at: max(at - 1, start) for at in range(start, end + 1)}
     after = {at: min(at + 1, end) for at in range(start, end + 1)}
     heap = []
