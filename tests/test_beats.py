@@ -99,6 +99,19 @@ def test_families_part_unlike_beats_and_patients(spark):
     assert families[0].template[t_wave] > 0.2 > -0.2 > families[1].template[t_wave]
 
 
+def test_a_trace_without_a_patient_or_a_lead_keeps_its_beats(spark):
+    qt_ms = {("P1", "II"): 340, ("P1", None): 400, (None, "II"): 460, (None, None): 520}
+    rows = [
+        (patient_id, "m1", lead, *row[3:])
+        for (patient_id, lead), length in qt_ms.items()
+        for row in trace([beat(qt_ms=length)] * 5, step_ms=4)
+    ]
+    beats = measure_beats(frame(spark, rows, SCHEMA))
+    measured = {(day.patient_id, day.lead): day.qt_ms for day in interval_trends(beats).collect()}
+    assert measured == pytest.approx(qt_ms, abs=15)
+    assert_same_rows(shape_families(beats).select("patient_id", "lead", "beats"), [(*key, 5) for key in qt_ms])
+
+
 def test_recorded_beats_have_plausible_intervals_and_few_families(spark, datasets):
     beats = wave_intervals(spark, datasets["recorded"]).toArrow().to_pandas()
     assert len(beats) == pytest.approx(heartbeat_detection(spark, datasets["recorded"]).count(), rel=0.05)

@@ -23,17 +23,19 @@ ship_with_tasks(__name__)
 
 
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> list[int]:
-    """The rows at which a batch that is sorted by non-null `keys` begins a new group."""
+    """The rows at which a batch that is sorted by `keys` begins a new group. Null is a value like any other."""
     differs = np.zeros(batch.num_rows - 1, dtype=bool)
     for key in keys:
-        differs |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
+        this, before = batch[key][1:], batch[key][:-1]
+        changes = pc.coalesce(pc.not_equal(this, before), pc.xor(this.is_null(), before.is_null()))
+        differs |= changes.to_numpy(zero_copy_only=False)
     return [0, *(np.flatnonzero(differs) + 1).tolist()]
 
 
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
-    """Recut batches that are sorted by non-null `keys` so that no group is split; yield each with its groups."""
+    """Recut batches that are sorted by `keys` so that no group is split; yield each with its groups."""
 
     def assemble(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, list[slice]]:
         batch = pa.concat_batches(parts)

@@ -161,9 +161,9 @@ def measure_beats(readings: DataFrame) -> DataFrame:
 
     It has the RR, PR, QRS and QT intervals, QT corrected by Fridericia's formula, and the `shape` at
     `SHAPE_OFFSETS_MS`. Whatever can't be measured, because a wave is absent or the recording has a hole, is null.
-    Samples without a patient or a lead belong to no trace.
+    A monitor's samples without a patient or a lead form traces of their own, with null in that column.
     """
-    marked = mark_candidates(readings.dropna(subset=list(TRACE_KEYS)), TRACE_KEYS, MAX_RR_MS, int(_GRID_MS[-1]))
+    marked = mark_candidates(readings, TRACE_KEYS, MAX_RR_MS, int(_GRID_MS[-1]))
     order = (SLICE, *TRACE_KEYS, "event_ms")
     may_have_beats = F.bool_or("stands_out").over(Window.partitionBy(SLICE, *TRACE_KEYS))
     dense = marked.withColumn("wanted", may_have_beats).where("wanted").select(*order, "signal", "stands_out", IS_OWN)
