@@ -7,39 +7,39 @@ passes that is logarithmic even for long chains, never adds edges, and never lis
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbeat.operators.joins import lookup
+from wardbeat.operators.joins import attach, size_in_bytes
 from wardbeat.storage import LoopState
 
 
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """The nodes that have two parents, or have a parent and are one, with their `lowest` parent. Stars have none."""
+    ends = edges.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
+    nodes = ends.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("degree"))
+    return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).drop("degree")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, unsettled: DataFrame, unsettled_bytes: int) -> DataFrame:
     """Move each edge from its parent to that parent's own lowest parent. Most edges may share one parent."""
-    above = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return lookup(edges, above, ["parent"], "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    above = attach(edges, unsettled.withColumnRenamed("node", "parent"), ["parent"], "left", unsettled_bytes)
+    return above.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only its lowest parent, and hang its other parents from that one too."""
+    lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(_lowest_parents(edges), "node").select(child.alias("node"), F.col("lowest").alias("parent"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node has two parents, or has a parent and is one."""
-    roles = edges.select("node").union(edges.select("parent").distinct())
-    return roles.groupBy("node").count().where(F.col("count") > 1).isEmpty()
+    return edges.join(lowest, "node").select(child.alias("node"), F.col("lowest").alias("parent"))
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """From edges (node, parent) with node > parent, each node's `root`: the least of its component.
 
-    Roots themselves get no row.
+    Roots themselves get no row. One aggregation a pass tells both whether to go on and which parents to replace.
     """
-    state = LoopState()
-    edges = state.advance(edges.distinct())
-    while not _are_stars(edges):
-        edges = state.advance(_small_star(_large_star(edges)).distinct())
-    return edges.withColumnRenamed("parent", "root")
+    edge_state, node_state = LoopState(), LoopState()
+    while True:
+        edges = edge_state.advance(edges.distinct())
+        unsettled = node_state.advance(_unsettled(edges))
+        if not (unsettled_bytes := size_in_bytes(unsettled)):
+            return edges.withColumnRenamed("parent", "root")
+        edges = _small_star(_large_star(edges, unsettled, unsettled_bytes))
