@@ -3,10 +3,13 @@
 import json
 import math
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 from tests.support.comparing import assert_same_rows, defined, rows_of
-from tests.support.records import Feed, envelope, forget_last_commit
+from tests.support.records import Feed, envelope, forget_last_commit, reading
 from wardbeat.plans.jobs.queries import schema_driven_ingest
+from wardbeat.sources.batch_tables import BatchTable
 from wardbeat.streaming.runner import StreamingJob
 from wardbeat.streaming.schema_driven_loading import SchemaDrivenTable
 
@@ -87,3 +90,21 @@ def test_columns_are_added_as_they_are_declared_and_nothing_is_coerced(spark, tm
     assert filled == [{0: -5}, {0: 2**40}, {1: 7.0}, {}, {4: ""}, {2: False}]
     reasons = [(reason, text.encode()) for reason, texts in refused.items() for text in texts]
     assert_same_rows(table.quarantine.read().select("reason", "msg_value"), reasons)
+
+
+def test_a_batch_is_loaded_from_compact_files_that_are_gone_afterwards(spark, tmp_path, output, monkeypatch):
+    feed, table, stage, sizes = Feed(spark, tmp_path), SchemaDrivenTable(spark, output), BatchTable.stage, {}
+
+    def watched(target, rows, batch_id):
+        if target.path.endswith("/records"):
+            files = [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+            sizes.update({file: file.stat().st_size for file in files})
+        return stage(target, rows, batch_id)
+
+    monkeypatch.setattr(BatchTable, "stage", watched)
+    feed.send(*map(reading, range(2_000)))
+    with StreamingJob(spark, output) as job:
+        table.start(job, feed.source.stream())
+    assert table.read().count() == 2_000
+    assert 0 < sum(sizes.values()) < 2_000 * 50
+    assert not any(file.exists() for file in sizes)

@@ -5,6 +5,8 @@ column. Each batch's commit notes all columns so far, and earlier files simply r
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -17,7 +19,6 @@ from wardbeat.functions.field_definitions import DEFINITIONS_TYPE, SQL_TYPES
 from wardbeat.functions.signals import is_finite, unsigned_zero
 from wardbeat.schemas import MESSAGE_SCHEMA, POSITION, POSITION_SCHEMA
 from wardbeat.sources.batch_tables import BatchTable
-from wardbeat.storage import cached
 from wardbeat.streaming.runner import StreamingJob
 
 _STORED_TYPES = {declared: "bigint" if loaded == "int" else loaded for declared, loaded in SQL_TYPES.items()}
@@ -104,6 +105,7 @@ class SchemaDrivenTable:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._table = BatchTable(spark, f"{output}/records", POSITION_SCHEMA)
+        self._scratch = f"{output}/_typed"
         self.quarantine = BatchTable(spark, f"{output}/unfit_messages", f"{MESSAGE_SCHEMA}, reason string")
 
     def start(self, job: StreamingJob, messages: DataFrame) -> None:
@@ -139,7 +141,20 @@ class SchemaDrivenTable:
         definitions = [f"`{column.name}` {column.stored_type}" for column in columns]
         return replace(self._table, schema=", ".join([POSITION_SCHEMA, *definitions]))
 
-    def _load(self, typed: DataFrame, batch_id: int) -> None:
+    @contextmanager
+    def _set_aside(self, typed: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Keep a batch as Parquet while it is loaded, so that it is parsed once.
+
+        A cache would spell out every field's name and type in every row, and each pass would read all of that again.
+        """
+        scratch = BatchTable(typed.sparkSession, self._scratch, typed.schema.toNullable().toDDL())
+        attempt = scratch.stage(typed, batch_id)
+        try:
+            yield attempt.rows()
+        finally:
+            attempt.discard()
+
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
         if self._table.has(batch_id):
             return
 
@@ -147,7 +162,7 @@ class SchemaDrivenTable:
             field = F.get("fields", (F.array_position("fields.field_name", column.field_name) - 1).cast("int"))
             return F.when(field.stored_type == column.stored_type, field.text).try_cast(column.stored_type)
 
-        with cached(typed):
+        with self._set_aside(batch, batch_id) as typed:
             self.quarantine.write(typed.dropna(subset="reason"), batch_id)
             accepted = typed.where(F.col("reason").isNull())
             declared = accepted.select(F.inline("fields")).select("field_name", "stored_type").distinct().collect()
