@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from wardbeat.functions.columns import sum_or_zero
 from wardbeat.functions.signals import is_finite
 from wardbeat.functions.times import utc_day
-from wardbeat.operators.joins import attach, fits_broadcast, size_in_bytes
+from wardbeat.operators.joins import attach, fits_broadcast, sift, size_in_bytes
 from wardbeat.operators.readings import unusable_reason, with_event_time
 from wardbeat.schemas import LAKE_COLUMNS, LAKE_SCHEMA, TABLE_SCHEMAS
 from wardbeat.sources.batch_tables import BatchTable, VersionedTable
 from wardbeat.storage import materialize
+from wardbeat.task_sizes import small_tasks, task_count
 
 _KEY = ["event_ms", "monitor_id"]
 _LANES_PER_DAY = 16
@@ -27,7 +28,28 @@ def import_lake(lake: DataFrame, output: str) -> None:
     """Store lake rows as the first version of `daily_lake`, unless there is one."""
     table = daily_lake(lake.sparkSession, output)
     if not table.has(0):
-        table.write(with_event_time(lake).withColumn("day", utc_day("event_ms")), 0)
+        with small_tasks(lake.sparkSession):
+            table.write(with_event_time(lake).withColumn("day", utc_day("event_ms")), 0)
+
+
+def _store_winners(table: VersionedTable, winners: DataFrame) -> DataFrame:
+    """Rewrite the winners' days with them in place of the rows that have their keys, and return those rows.
+
+    Stored rows that no winner can replace go from file to file without a shuffle, however many winners there are.
+    """
+    stored = table.current(table.partitions_of(winners))
+    keys = winners.select(*_KEY)
+    keys_bytes = size_in_bytes(keys)
+    if fits_broadcast(keys_bytes):
+        at_risk = stored
+        merged = attach(stored, keys, _KEY, "left_anti", keys_bytes).unionByName(winners.hint("rebalance", "day"))
+    else:
+        at_risk, safe = sift(stored, keys, _KEY)
+        at_risk = materialize(at_risk)
+        moved = attach(at_risk, keys, _KEY, "left_anti", keys_bytes).unionByName(winners)
+        merged = safe.unionByName(moved.hint("rebalance", "day"))
+    table.write_unshuffled(merged, table.next_batch_id())
+    return attach(at_risk, keys, _KEY, "left_semi", keys_bytes)
 
 
 def merge_gateway_readings(gateway_readings: DataFrame, output: str) -> DataFrame:
@@ -47,16 +69,10 @@ def merge_gateway_readings(gateway_readings: DataFrame, output: str) -> DataFram
 
     latest = F.max_by(F.struct(*LAKE_COLUMNS), "reading_id").alias("row")
     winners = offered.where(F.col("reason").isNull()).groupBy(*_KEY).agg(latest)
-    winners = materialize(winners.select("row.*", "event_ms", utc_day("event_ms").alias("day")))
-
-    stored = table.current(table.partitions_of(winners))
-    keys = winners.select(*_KEY)
-    keys_bytes = size_in_bytes(keys)
-    merged = attach(stored, keys, _KEY, "left_anti", keys_bytes).unionByName(winners.hint("rebalance", "day"))
-    write = table.write_unshuffled if fits_broadcast(keys_bytes) else table.write
-    write(merged, table.next_batch_id())
+    with small_tasks(spark, task_count(gateway_readings)):
+        winners = materialize(winners.select("row.*", "event_ms", utc_day("event_ms").alias("day")))
+        replaced = _store_winners(table, winners).groupBy(*_KEY).count()
 
-    replaced = attach(stored, keys, _KEY, "left_semi", keys_bytes).groupBy(*_KEY).count()
     counts = (F.count_if(F.col("count").isNull()), F.count("count"), sum_or_zero("count"))
     per_day = winners.join(replaced, _KEY, "left").groupBy("monitor_id", "day")
     return per_day.agg(*[count.alias(name) for name, count in zip(_MERGE_COUNTS, counts)])

@@ -1,6 +1,8 @@
 """Attaching per-key facts to rows, although one key may hold a large share of them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,11 @@ _STREAM_SALTS = 16
 
 _BYTES_PER_VALUE = 16
 
+# A key sets one bit in each 64-bit word of one block of a Bloom filter, which has 32 MB at most.
+_WORDS_PER_BLOCK = 4
+_KEYS_PER_BLOCK = 16
+_MAX_BLOCKS = 1 << 20
+
 
 def size_in_bytes(facts: DataFrame) -> int:
     """The measured size in memory of a table of numbers and strings."""
@@ -58,6 +65,24 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, fac
     return salted_rows.join(salted_facts.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def sift(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part `rows`, without moving them, into those that may have a key of `facts` and those that surely don't.
+
+    Only a Bloom filter of the keys is broadcast, so `facts` may be of any size. The first part needs an exact join.
+    """
+    blocks = min(facts.count() // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
+    typed = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    place = {"_block": F.pmod(F.hash(*typed), F.lit(blocks)), "_digest": F.xxhash64(*typed)}
+    bits = {
+        f"_word{word}": F.expr(f"shiftleft(1L, int(shiftright(_digest, {6 * word}) & 63))")
+        for word in range(_WORDS_PER_BLOCK)
+    }
+    words = facts.withColumns(place).groupBy("_block").agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()])
+    probed = rows.withColumns(place).join(F.broadcast(materialize(words)), "_block", "left")
+    may_match = reduce(and_, [F.coalesce(word, F.lit(0)).bitwiseAND(bit) != 0 for word, bit in bits.items()])
+    return probed.where(may_match).select(*rows.columns), probed.where(~may_match).select(*rows.columns)
+
+
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Compute `facts`, measure them, and `attach` them to `rows`, which may be a stream."""
     facts = materialize(facts)
