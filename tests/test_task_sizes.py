@@ -4,7 +4,7 @@ import pytest
 
 from tests.support.comparing import assert_same_rows, defined, rows_of
 from tests.support.records import T0, frame, write_table
-from tests.support.tasks import write_splittable
+from tests.support.tasks import rows_and_tasks, write_splittable
 from wardbeat import task_sizes
 from wardbeat.operators import joins
 from wardbeat.plans.lake import queries as lake
@@ -75,3 +75,10 @@ def test_a_large_merge_shuffles_few_rows_that_it_does_not_replace(spark, lake_di
     assert_same_rows(lake.lake_backfill_merge(spark, lake_dir, output), defined(lake_dir, "lake_backfill_merge"))
     assert max(joined) < 500 and reshuffled == [0]
     assert lake.lake_merge.daily_lake(spark, output).current().count() == 10_302 - 200 + 101
+
+
+def test_deduplication_scans_and_compares_in_many_small_tasks(session, lake_dir, output):
+    rows, tasks = rows_and_tasks(session, lambda: lake.lake_deduplicate(session, lake_dir, output))
+    assert_same_rows(rows, defined(lake_dir, "lake_deduplicate"))
+    assert sum(count >= 8 for count in tasks) >= 5
+    assert len(session.read.parquet(f"{output}/run=1/cleaned").inputFiles()) >= 8

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wardbeat.functions.times import utc_day
 from wardbeat.operators.readings import timed_rows, with_event_time
 from wardbeat.schemas import LAKE_COLUMNS
-from wardbeat.storage import store
+from wardbeat.storage import materialize, store
+from wardbeat.task_sizes import small_tasks, task_count
 
 # Rows that agree in these are copies, in whichever notation their time is written.
 _IDENTITY = ["event_ms", "monitor_id", "patient_id", "lead", "ecg_signal"]
@@ -24,7 +25,12 @@ def without_copies(lake: DataFrame) -> DataFrame:
 
 def deduplicate_lake(lake: DataFrame, output: str) -> DataFrame:
     """Write the table `cleaned`; report its rows per monitor and day, and the instants that still have several."""
-    cleaned = store(without_copies(lake), f"{output}/cleaned")
+    with small_tasks(lake.sparkSession, task_count(lake)):
+        cleaned = store(without_copies(lake), f"{output}/cleaned")
+        return materialize(_report(lake, cleaned))
+
+
+def _report(lake: DataFrame, cleaned: DataFrame) -> DataFrame:
     day = utc_day("event_ms").alias("day")
     before = timed_rows(lake, "monitor_id").groupBy("monitor_id", day).agg(F.count("*").alias("rows_before"))
     instants = timed_rows(cleaned, "monitor_id").groupBy("monitor_id", "event_ms").count()
