@@ -3,12 +3,14 @@
 import pytest
 
 from tests.support.comparing import assert_same_rows, defined, rows_of
-from tests.support.records import T0, frame, write_table
-from tests.support.tasks import rows_and_tasks, write_splittable
+from tests.support.records import T0, frame, minute_file, write_table
+from tests.support.tasks import rows_and_tasks, rows_per_file, write_splittable
 from wardbeat import task_sizes
 from wardbeat.operators import joins
+from wardbeat.plans.archive import queries as archive
 from wardbeat.plans.lake import queries as lake
 from wardbeat.sources.batch_tables import VersionedTable
+from wardbeat.sources.bucket import recorded_bucket
 
 
 @pytest.fixture
@@ -82,3 +84,21 @@ def test_deduplication_scans_and_compares_in_many_small_tasks(session, lake_dir,
     assert_same_rows(rows, defined(lake_dir, "lake_deduplicate"))
     assert sum(count >= 8 for count in tasks) >= 5
     assert len(session.read.parquet(f"{output}/run=1/cleaned").inputFiles()) >= 8
+
+
+@pytest.fixture
+def bucket_dir(tmp_path):
+    objects = [row for minute in range(1, 201) for row in minute_file(minute, readings=100)]
+    return write_splittable(tmp_path, "archive_objects", objects)
+
+
+def test_a_large_bucket_is_unpacked_by_more_tasks_than_there_are_cores(session, bucket_dir, monkeypatch):
+    cores = session.sparkContext.defaultParallelism
+    monkeypatch.setattr(task_sizes, "SPLIT_BYTES", (8 << 10) // cores)
+    objects = recorded_bucket(session, bucket_dir)
+    assert objects.rdd.getNumPartitions() > cores and objects.count() == 400
+
+
+def test_a_large_day_of_the_sql_lake_is_written_by_several_tasks(session, bucket_dir, output):
+    assert rows_of(archive.lake_sql_job(session, bucket_dir, output).select("readings", "objects")) == [(20_000, 200)]
+    assert max(rows_per_file(output, "day=*/*.parquet")) <= 10_000

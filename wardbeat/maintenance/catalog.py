@@ -7,6 +7,7 @@ from wardbeat.functions.object_names import layout_of
 from wardbeat.functions.times import utc_day
 from wardbeat.operators.parquet_objects import READING, is_broken, unpack_objects
 from wardbeat.operators.readings import with_event_time
+from wardbeat.task_sizes import small_tasks
 
 _DESCRIPTION = "The readings of an archive bucket, unpacked by wardbeat"
 
@@ -32,7 +33,8 @@ def register_lake(objects: DataFrame, output: str, table: str) -> DataFrame:
     spark = objects.sparkSession
     rows = with_event_time(unpack_objects(objects), "timestamp")
     rows = rows.withColumns({"layout": layout_of(), "day": utc_day("event_ms")})
-    unpacked = storage.store(rows.hint("rebalance", "content", "day"), f"{output}/lake", "content", "day")
+    with small_tasks(spark):
+        unpacked = storage.store(rows.hint("rebalance", "content", "day"), f"{output}/lake", "content", "day")
 
     location = storage.absolute(spark, f"{output}/lake/content={READING}")
     storage.make_folder(spark, location)
