@@ -102,3 +102,9 @@ def test_a_large_bucket_is_unpacked_by_more_tasks_than_there_are_cores(session,
 def test_a_large_day_of_the_sql_lake_is_written_by_several_tasks(session, bucket_dir, output):
     assert rows_of(archive.lake_sql_job(session, bucket_dir, output).select("readings", "objects")) == [(20_000, 200)]
     assert max(rows_per_file(output, "day=*/*.parquet")) <= 10_000
+
+
+def test_the_quality_profile_scans_and_compares_in_many_small_tasks(session, lake_dir):
+    rows, tasks = rows_and_tasks(session, lambda: lake.lake_quality_profile(session, lake_dir))
+    assert_same_rows(rows, defined(lake_dir, "lake_quality_profile"))
+    assert sum(count >= 8 for count in tasks) >= 2

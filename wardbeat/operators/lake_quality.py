@@ -11,6 +11,7 @@ from wardbeat.operators.joins import lookup
 from wardbeat.operators.readings import with_event_time
 from wardbeat.schemas import ICU_TOPIC, LAKE_COLUMNS, ROOM_TOPIC_SUFFIX
 from wardbeat.storage import materialize
+from wardbeat.task_sizes import small_tasks, task_count
 
 KNOWN_ROOMS = ("ICU", "ICC")
 
@@ -30,11 +31,14 @@ def quality_profile(lake: DataFrame) -> DataFrame:
         "bad_rate": ~(F.col("sampling_rate") > 0).eqNullSafe(True),
     }
     distinct_rows = with_event_time(lake.groupBy(*LAKE_COLUMNS).count())
-    return distinct_rows.groupBy("monitor_id").agg(
+    profile = distinct_rows.groupBy("monitor_id").agg(
         F.sum("count").alias("readings"),
         *[sum_or_zero(F.when(fault, F.col("count"))).alias(name) for name, fault in faults.items()],
         F.sum(F.col("count") - 1).alias("repeated_rows"),
     )
+    # Nearly all rows are distinct, so a task's hash table is as large as its input.
+    with small_tasks(lake.sparkSession, task_count(lake)):
+        return materialize(profile)
 
 
 def sampling_report(readings: DataFrame) -> DataFrame:
