@@ -108,3 +108,8 @@ def test_the_quality_profile_scans_and_compares_in_many_small_tasks(session, lak
     rows, tasks = rows_and_tasks(session, lambda: lake.lake_quality_profile(session, lake_dir))
     assert_same_rows(rows, defined(lake_dir, "lake_quality_profile"))
     assert sum(count >= 8 for count in tasks) >= 2
+
+
+def test_a_large_day_is_compacted_by_several_tasks(session, bucket_dir, output):
+    assert archive.archive_compaction(session, bucket_dir, output).count() == 20_000
+    assert max(rows_per_file(output, "archive_day=*/*.parquet")) <= 10_000

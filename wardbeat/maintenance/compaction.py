@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbeat.functions import object_names as names
-from wardbeat.functions.columns import evaluate_once
+from wardbeat.functions.columns import evaluate_once, sum_or_zero
 from wardbeat.functions.times import utc_day
 from wardbeat.operators.bucket_checks import data_name, latest_sidecar
 from wardbeat.operators.joins import attach, size_in_bytes
@@ -14,6 +14,7 @@ from wardbeat.settings import ARCHIVE_WINDOW_MS
 from wardbeat.sources.batch_tables import BatchTable
 from wardbeat.sources.checksums import CHECKSUM_SCHEMA, MAX_ROWS_PER_FILE, file_checksums
 from wardbeat.storage import materialize
+from wardbeat.task_sizes import SHUFFLE_BYTES, small_tasks
 
 _DAILY_SCHEMA = f"content string, archive_day date, object_name string, file_rows bigint, {ARCHIVE_SCHEMA}"
 _LAYOUT = ["content", "archive_day"]
@@ -58,7 +59,9 @@ class CompactedArchive:
         rows = unpack_objects(files, "archive_day", "reason", counted=True)
         rows = rows.withColumn("content", F.coalesce(reason, "content")).hint("rebalance", *_LAYOUT)
         rows = rows.sortWithinPartitions(*_LAYOUT, "object_name", "timestamp")
-        attempt = self.daily.stage(rows, self.daily.next_batch_id())
+        pending_bytes = pending.agg(sum_or_zero("size")).first()[0]
+        with small_tasks(objects.sparkSession, pending_bytes // SHUFFLE_BYTES):
+            attempt = self.daily.stage(rows, self.daily.next_batch_id())
 
         written = attempt.rows().groupBy("object_name", "file_rows").count().where(F.col("count") == F.col("file_rows"))
         if short := pending.join(written, "object_name", "left_anti").first():
@@ -68,13 +71,16 @@ class CompactedArchive:
         self._describe_new_runs()
 
     def _pending(self, objects: DataFrame) -> DataFrame:
-        """The data objects that the ledger lacks, with their day and what their latest sidecar says."""
+        """The data objects that the ledger lacks, with their size, their day and what their latest sidecar says."""
         pairs = objects.groupBy(data_name().alias("name")).agg(
-            latest_sidecar().alias("sidecar"), F.bool_or(names.is_data_object()).alias("exists")
+            latest_sidecar().alias("sidecar"),
+            F.bool_or(names.is_data_object()).alias("exists"),
+            F.sum(F.when(names.is_data_object(), F.octet_length("object_bytes"))).alias("size"),
         )
         present = pairs.where(F.col("exists")).withColumnRenamed("name", "object_name")
         return present.join(self.ledger.read(), "object_name", "left_anti").select(
             "object_name",
+            "size",
             F.col("sidecar").isNotNull().alias("has_sidecar"),
             "sidecar.digest",
             utc_day(names.claimed_window()["end_ms"] - ARCHIVE_WINDOW_MS).alias("archive_day"),
