@@ -1,13 +1,17 @@
 """Jobs on the lake and the bucket make more tasks as their input grows, and move no more rows than they must."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, defined, rows_of
 from tests.support.records import T0, frame, minute_file, write_table
 from tests.support.tasks import rows_and_tasks, rows_per_file, write_splittable
 from wardbeat import task_sizes
 from wardbeat.operators import joins
+from wardbeat.operators.beat_shapes import TRACE_KEYS
+from wardbeat.operators.waveforms import mark_candidates
 from wardbeat.plans.archive import queries as archive
+from wardbeat.plans.inputs import lake_readings
 from wardbeat.plans.lake import queries as lake
 from wardbeat.sources.batch_tables import VersionedTable
 from wardbeat.sources.bucket import recorded_bucket
@@ -113,3 +117,9 @@ def test_the_quality_profile_scans_and_compares_in_many_small_tasks(session, lak
 def test_a_large_day_is_compacted_by_several_tasks(session, bucket_dir, output):
     assert archive.archive_compaction(session, bucket_dir, output).count() == 20_000
     assert max(rows_per_file(output, "archive_day=*/*.parquet")) <= 10_000
+
+
+def test_more_readings_are_searched_for_beats_by_more_tasks(session, lake_dir):
+    marked = mark_candidates(lake_readings(session, lake_dir), TRACE_KEYS, 0).where("is_own")
+    shares = [count for _, count in rows_of(marked.select(F.spark_partition_id()).groupBy(1).count())]
+    assert sum(shares) == 10_000 and max(shares) <= 2_500

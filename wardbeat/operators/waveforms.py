@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardbeat.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, window_start
-from wardbeat.operators.sequences import IS_OWN, find_runs, in_slice, with_earlier_max, with_margins
+from wardbeat.operators.sequences import IS_OWN, SLICE, find_runs, in_slice, with_earlier_max, with_margins
 from wardbeat.storage import materialize
+from wardbeat.task_sizes import task_count
 
 MONITOR = ("monitor_id",)
 SLICE_MS = 2 * MINUTE_MS
@@ -30,9 +31,21 @@ MAINS_HZ = (50, 60)
 _MAGNITUDE_BANDS = (0.0, 1e3, 1e12, 1e21, 1e30, math.inf)
 
 
-def samples_of(readings: DataFrame, keys: Sequence[str] = MONITOR) -> DataFrame:
-    """Per key and instant, the greatest `signal`."""
-    return readings.groupBy(*keys, "event_ms").agg(F.max("ecg_signal").alias("signal"))
+def samples_of(
+    readings: DataFrame, keys: Sequence[str] = MONITOR, slice_ms: int = SLICE_MS, before_ms: int = 0, after_ms: int = 0
+) -> DataFrame:
+    """Per key and instant, the greatest `signal`, in slices `with_margins` that each lie in one task.
+
+    The readings are counted, so that tasks grow in number and not in size. Few readings share an instant, so they are
+    dealt out before they are aggregated, or a scan would hold its whole split in a hash table. Each split's share of an
+    instant is reduced apart, which keeps the readings of a stuck clock from meeting in one task.
+    """
+    tasks = max(task_count(readings), readings.sparkSession.sparkContext.defaultParallelism)
+    share = [*keys, "event_ms", "_split"]
+    dealt = readings.select(*keys, "event_ms", "ecg_signal").withColumn("_split", F.spark_partition_id())
+    reduced = dealt.repartition(tasks, *share).groupBy(*share).agg(F.max("ecg_signal").alias("signal")).drop("_split")
+    sliced = with_margins(reduced, "event_ms", slice_ms, before_ms, after_ms).repartition(tasks, SLICE, *keys)
+    return sliced.groupBy(SLICE, *keys, "event_ms", IS_OWN).agg(F.max("signal").alias("signal"))
 
 
 def _neighbourhood(order: WindowSpec, radius_ms: int) -> tuple[Column, Column]:
@@ -54,7 +67,7 @@ def _neighbourhood(order: WindowSpec, radius_ms: int) -> tuple[Column, Column]:
 
 def remove_baseline(readings: DataFrame, radius_ms: int = 500, min_samples: int = 50) -> DataFrame:
     """Each waveform sample less the mean of its neighbourhood. Sparser readings are no waveform and give no row."""
-    sliced = with_margins(samples_of(readings), "event_ms", SLICE_MS, before=radius_ms, after=radius_ms)
+    sliced = samples_of(readings, before_ms=radius_ms, after_ms=radius_ms)
     count, mean = _neighbourhood(in_slice(MONITOR, "event_ms"), radius_ms)
     corrected = F.col("signal") - F.col("baseline")
     return (
@@ -69,9 +82,7 @@ def mark_candidates(readings: DataFrame, keys: Sequence[str], before_ms: int, af
 
     Which of those is the highest of its neighbourhood can then be told exactly that far into the slices' margins.
     """
-    sliced = with_margins(
-        samples_of(readings, keys), "event_ms", SLICE_MS, before_ms + BEAT_RADIUS_MS, after_ms + BEAT_RADIUS_MS
-    )
+    sliced = samples_of(readings, keys, SLICE_MS, before_ms + BEAT_RADIUS_MS, after_ms + BEAT_RADIUS_MS)
     count, mean = _neighbourhood(in_slice(keys, "event_ms"), BEAT_RADIUS_MS)
     stands_out = (count >= BEAT_MIN_SAMPLES) & (F.col("signal") - mean >= BEAT_MIN_HEIGHT_MV)
     return sliced.withColumns({"neighbours": count, "stands_out": stands_out})
@@ -169,9 +180,10 @@ def mains_hum(
 
     amplitudes = {f"amplitude_{hertz}hz": amplitude(hertz) for hertz in MAINS_HZ}
     return (
-        samples_of(readings)
-        .groupBy(*MONITOR, window_start("event_ms", window_ms).alias("start_ms"))
+        samples_of(readings, slice_ms=window_ms)
+        .groupBy(SLICE, *MONITOR, window_start("event_ms", window_ms).alias("start_ms"))
         .agg(F.count("*").alias("samples"), *[value.alias(name) for name, value in amplitudes.items()])
+        .drop(SLICE)
         .where(F.col("samples") >= min_samples)
         .withColumn("interference", F.greatest(*amplitudes) > limit_mv)
     )
