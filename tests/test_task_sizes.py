@@ -9,10 +9,11 @@ from tests.support.tasks import rows_and_tasks, rows_per_file, write_splittable
 from wardbeat import task_sizes
 from wardbeat.operators import joins
 from wardbeat.operators.beat_shapes import TRACE_KEYS
-from wardbeat.operators.waveforms import mark_candidates
+from wardbeat.operators.waveforms import mark_candidates, samples_of
 from wardbeat.plans.archive import queries as archive
 from wardbeat.plans.inputs import lake_readings
 from wardbeat.plans.lake import queries as lake
+from wardbeat.plans.signals.queries import wave_intervals
 from wardbeat.sources.batch_tables import VersionedTable
 from wardbeat.sources.bucket import recorded_bucket
 
@@ -123,3 +124,15 @@ def test_more_readings_are_searched_for_beats_by_more_tasks(session, lake_dir):
     marked = mark_candidates(lake_readings(session, lake_dir), TRACE_KEYS, 0).where("is_own")
     shares = [count for _, count in rows_of(marked.select(F.spark_partition_id()).groupBy(1).count())]
     assert sum(shares) == 10_000 and max(shares) <= 2_500
+
+
+def test_no_scan_for_wave_intervals_fills_a_hash_table(session, lake_dir, capsys):
+    wave_intervals(session, lake_dir).explain()
+    scan_stage = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "FileScan" in scan_stage and "Aggregate" not in scan_stage
+
+
+def test_readings_of_one_instant_in_many_splits_make_one_sample(spark):
+    stuck = frame(spark, [("m1", T0, float(mv)) for mv in range(100)], "monitor_id string, event_ms long, mv float")
+    samples = samples_of(stuck.withColumnRenamed("mv", "ecg_signal").repartition(7), after_ms=1)
+    assert_same_rows(samples.select("event_ms", "signal", "is_own"), [(T0, 99.0, True), (T0, 99.0, False)])
