@@ -11,11 +11,13 @@ from wardbeat.operators import joins
 from wardbeat.operators.beat_shapes import TRACE_KEYS
 from wardbeat.operators.waveforms import mark_candidates, samples_of
 from wardbeat.plans.archive import queries as archive
+from wardbeat.plans.catalogue import all_queries
 from wardbeat.plans.inputs import lake_readings
 from wardbeat.plans.lake import queries as lake
 from wardbeat.plans.signals.queries import wave_intervals
 from wardbeat.sources.batch_tables import VersionedTable
 from wardbeat.sources.bucket import recorded_bucket
+from wardbeat.sources.tables import read_in_small_splits, read_table
 
 
 @pytest.fixture
@@ -132,6 +134,40 @@ def test_no_scan_for_wave_intervals_fills_a_hash_table(session, lake_dir, capsys
     assert "FileScan" in scan_stage and "Aggregate" not in scan_stage
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "wave_intervals",
+        "wave_interval_trends",
+        "beat_shape_families",
+        "baseline_wander_removal",
+        "heartbeat_detection",
+        "heart_rate_variability",
+        "heart_rate_episodes",
+        "mains_interference",
+    ],
+)
+def test_waveforms_are_scanned_in_small_splits_whatever_the_session_allows(session, lake_dir, name):
+    _, (counting, _, dealing, *_) = rows_and_tasks(session, lambda: all_queries()[name](session, lake_dir))
+    assert counting == dealing >= 8
+
+
+def test_small_splits_keep_all_rows_and_leave_the_session_and_its_other_scans_alone(session, lake_dir):
+    before = session.conf.getAll
+    fine, coarse = (read(session, lake_dir, "lake_readings") for read in (read_in_small_splits, read_table))
+    fine.createTempView("fine")
+    assert session.conf.getAll == before and fine.schema == coarse.schema
+    assert session.table("fine").rdd.getNumPartitions() >= 8 and coarse.rdd.getNumPartitions() == 1
+    assert_same_rows(fine, rows_of(coarse))
+
+
+def test_a_session_for_small_tasks_inherits_settings_and_finer_sizes(session):
+    settings = {"fs.s3a.endpoint": "store.invalid", "spark.sql.files.maxPartitionBytes": "1024"}
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    assert settings.items() <= task_sizes.small_task_session(session).conf.getAll.items()
+
+
 def test_readings_of_one_instant_in_many_splits_make_one_sample(spark):
     stuck = frame(spark, [("m1", T0, float(mv)) for mv in range(100)], "monitor_id string, event_ms long, mv float")
     samples = samples_of(stuck.withColumnRenamed("mv", "ecg_signal").repartition(7), after_ms=1)

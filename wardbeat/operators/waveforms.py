@@ -39,6 +39,8 @@ def samples_of(
     The readings are counted, so that tasks grow in number and not in size. Few readings share an instant, so they are
     dealt out before they are aggregated, or a scan would hold its whole split in a hash table. Each split's share of an
     instant is reduced apart, which keeps the readings of a stuck clock from meeting in one task.
+
+    A scan that deals to many tasks buffers its whole split, so a large table should come from `read_in_small_splits`.
     """
     tasks = max(task_count(readings), readings.sparkSession.sparkContext.defaultParallelism)
     share = [*keys, "event_ms", "_split"]

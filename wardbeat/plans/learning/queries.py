@@ -9,7 +9,7 @@ from wardbeat.models.clusters import cluster_windows
 from wardbeat.models.forecast import forecast_load
 from wardbeat.models.outliers import score_windows
 from wardbeat.operators.beat_shapes import measure_beats
-from wardbeat.plans.inputs import lake_readings, latest_alerts
+from wardbeat.plans.inputs import lake_readings, latest_alerts, waveform_readings
 from wardbeat.sources.tables import read_table
 from wardbeat.storage import run_folder
 
@@ -56,4 +56,4 @@ def alert_load_forecast(spark: SparkSession, data_dir: str, train_before: str =
 
 def beat_shape_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's heartbeats in families of like shape, so that a clinician looks at one template per family."""
-    return shape_families(measure_beats(lake_readings(spark, data_dir)))
+    return shape_families(measure_beats(waveform_readings(spark, data_dir)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbeat.operators import beat_shapes, signal_levels, signal_series, user_windows, waveforms
-from wardbeat.plans.inputs import lake_readings
+from wardbeat.plans.inputs import lake_readings, waveform_readings
 from wardbeat.settings import ALERT_WINDOW_MS
 from wardbeat.storage import run_folder, store
 
@@ -48,34 +48,34 @@ def clipped_noise_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_wander_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-rate waveforms without their slow drift, which a centred one-second mean estimates."""
-    return waveforms.remove_baseline(lake_readings(spark, data_dir))
+    return waveforms.remove_baseline(waveform_readings(spark, data_dir))
 
 
 def heartbeat_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heartbeats in full-rate waveforms, each with the interval to the one before."""
-    return waveforms.heartbeats(lake_readings(spark, data_dir)).drop("rr_change_ms")
+    return waveforms.heartbeats(waveform_readings(spark, data_dir)).drop("rr_change_ms")
 
 
 def heart_rate_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart rate and its variability per monitor and five minutes."""
-    return waveforms.rate_variability(waveforms.heartbeats(lake_readings(spark, data_dir)))
+    return waveforms.rate_variability(waveforms.heartbeats(waveform_readings(spark, data_dir)))
 
 
 def heart_rate_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of five or more beats above 100 or below 60 a minute, which no voltage threshold sees."""
-    return waveforms.rate_episodes(lake_readings(spark, data_dir))
+    return waveforms.rate_episodes(waveform_readings(spark, data_dir))
 
 
 def mains_interference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 and 60 Hz hum in full-rate waveforms, to find badly grounded monitors."""
-    return waveforms.mains_hum(lake_readings(spark, data_dir))
+    return waveforms.mains_hum(waveform_readings(spark, data_dir))
 
 
 def wave_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PR, QRS and QT intervals of each heartbeat, with its patient and lead."""
-    return beat_shapes.measure_beats(lake_readings(spark, data_dir)).drop("shape")
+    return beat_shapes.measure_beats(waveform_readings(spark, data_dir)).drop("shape")
 
 
 def wave_interval_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's median intervals per lead and day, in which a lengthening QT or PR shows."""
-    return beat_shapes.interval_trends(beat_shapes.measure_beats(lake_readings(spark, data_dir)))
+    return beat_shapes.interval_trends(beat_shapes.measure_beats(waveform_readings(spark, data_dir)))

@@ -7,8 +7,9 @@ a sort or a hash table, so one task of the usual size would need gigabytes.
 import math
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 500_000
@@ -29,22 +30,40 @@ def _in_bytes(size: str) -> int:
     return int(number) << 10 * "bkmgtp".index(unit or "b")
 
 
+def _small_sizes(spark: SparkSession) -> dict[str, int]:
+    limits = {
+        "spark.sql.files.maxPartitionBytes": SPLIT_BYTES,
+        "spark.sql.files.openCostInBytes": SPLIT_BYTES // _FILES_PER_SPLIT,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES,
+    }
+    given = {key: spark.conf.get(key, None) for key in limits}
+    return {key: min(limit, _in_bytes(given[key])) if given[key] else limit for key, limit in limits.items()}
+
+
+def small_task_session(spark: SparkSession) -> SparkSession:
+    """A new session with the settings of `spark`, in which the sizes of `small_tasks` hold for good."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A session refuses the settings of the whole application, which a builder may have left in `spark`.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, size in _small_sizes(spark).items():
+        session.conf.set(key, size)
+    return session
+
+
 @contextmanager
 def small_tasks(spark: SparkSession, shuffle_tasks: int = 1) -> Iterator[None]:
     """Cut the scans and shuffles that run inside a `with` block into small tasks. Finer settings of the session stay.
 
     A shuffle starts with at least `shuffle_tasks` partitions, of which Spark merges the tiny ones.
     """
-    limits = {
-        "spark.sql.files.maxPartitionBytes": SPLIT_BYTES,
-        "spark.sql.files.openCostInBytes": SPLIT_BYTES // _FILES_PER_SPLIT,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES,
-    }
+    sizes = _small_sizes(spark)
     partitions = "spark.sql.shuffle.partitions"
-    before = {key: spark.conf.get(key, None) for key in (*limits, partitions)}
+    before = {key: spark.conf.get(key, None) for key in (*sizes, partitions)}
     try:
-        for key, limit in limits.items():
-            spark.conf.set(key, min(limit, _in_bytes(before[key])) if before[key] else limit)
+        for key, size in sizes.items():
+            spark.conf.set(key, size)
         spark.conf.set(partitions, max(shuffle_tasks, int(spark.conf.get(partitions))))
         yield
     finally:
